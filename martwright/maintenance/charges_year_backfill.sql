@@ -1,0 +1,12 @@
+-- The refreshed charge mart per year, after 2020 was rebuilt on the next day.
+WITH repaired AS (
+    SELECT * FROM $charges_refresh WHERE year(appt_date) <> 2020
+    UNION ALL
+    SELECT * REPLACE (TIMESTAMP '2024-01-03' AS run_date) FROM $charges_mart
+    WHERE year(appt_date) = 2020
+)
+SELECT year(appt_date)::INT AS service_year, run_date, count(*) AS row_count,
+       count(DISTINCT chg_id) AS charges,
+       count(DISTINCT chg_id) FILTER (appt_dttm IS NOT NULL) AS linked_charges
+FROM repaired
+GROUP BY service_year, run_date

@@ -1,0 +1,21 @@
+-- Four deliveries of visits. A slip is delivered by the first run in which it is a visit.
+WITH revisions AS (SELECT * FROM schedule_rev),
+found AS (
+    (WITH schedule_rev AS (SELECT * FROM revisions WHERE year(create_dttm) < 2021)
+     SELECT 1 AS run_number, * FROM $visits_mart)
+    UNION ALL
+    (WITH schedule_rev AS (SELECT * FROM revisions WHERE year(create_dttm) < 2022)
+     SELECT 2, * FROM $visits_mart)
+    UNION ALL
+    (WITH schedule_rev AS (SELECT * FROM revisions WHERE year(create_dttm) < 2023)
+     SELECT 3, * FROM $visits_mart)
+    UNION ALL
+    SELECT 4, * FROM $visits_mart
+), delivered AS (
+    SELECT * FROM found QUALIFY run_number = min(run_number) OVER (PARTITION BY sch_set_id)
+)
+SELECT run_number, count(sch_set_id) AS row_count, count(DISTINCT sch_set_id) AS appointment_sets,
+       count(*) FILTER (run_number > 1 AND year(appt_dttm) < 2019 + run_number) AS late_rows,
+       sum(row_count) OVER (ORDER BY run_number)::BIGINT AS rows_so_far
+FROM unnest([1, 2, 3, 4]) AS runs(run_number) LEFT JOIN delivered USING (run_number)
+GROUP BY run_number

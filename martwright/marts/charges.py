@@ -55,6 +55,11 @@ def performed_since(floor: datetime) -> Column:
     return F.col("proc_dttm") >= moment(floor)
 
 
+def service_year() -> Column:
+    """The year in which the procedure was done."""
+    return F.year(day_of("proc_dttm")).alias("service_year")
+
+
 def modifiers() -> Column:
     """A charge's filled modifiers in slot order, trimmed and upper-cased."""
     return clean_tokens(F.array(*MODIFIER_SLOTS))

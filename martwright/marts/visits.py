@@ -30,6 +30,11 @@ def is_captured(site: Site) -> Column:
     return is_one_of("status", site.statuses.captured)
 
 
+def is_unstatused() -> Column:
+    """True for an appointment whose outcome nobody recorded."""
+    return unless_blank(F.col("status")).isNull()
+
+
 def visit_key(day: Column) -> Column:
     """The key that all of a patient's appointments on one day share, such as '20210304-7'."""
     return F.concat(compact_date(day), F.lit("-"), F.col("pat_id1").cast("string"))

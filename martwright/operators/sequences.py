@@ -61,6 +61,11 @@ def running_total(value: Column) -> Running:
     return Running(value, additive=True)
 
 
+def remaining_total(value: Column) -> Running:
+    """The sum of `value` from the row to the end of its group."""
+    return Running(value, additive=True, from_end=True)
+
+
 def row_position() -> Running:
     """The row's number in its group, from 1."""
     return running_total(F.lit(1))
@@ -94,7 +99,8 @@ def along(
     `order` ascends with nulls first and should tell a group's rows apart. Null keys form a group.
     """
     # Slice boundaries come from a sample, so they are fixed on disk before anything relies on them.
-    sliced = stage(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*keys, *order)
+    sliced = stage(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
     local = sliced.withColumns(
         {
             name: running.scan(running.value, [_SLICE, *keys], order, running.own_row)

@@ -31,8 +31,9 @@ from martwright.storage.tables import Table
 log = logging.getLogger(__name__)
 
 
-def _rebuild_patients(work: Workspace, changes: Changes) -> None:
-    changes.replace(PATIENTS, work.derive(PATIENTS).orderBy("pat_id1", "mrn", "pat_name"))
+def rebuild_patients(work: Workspace, changes: Changes) -> DataFrame:
+    """Write the patient mart in id order, so that a search by id can skip most of it."""
+    return changes.replace(PATIENTS, work.derive(PATIENTS).orderBy("pat_id1", "mrn", "pat_name"))
 
 
 def _rebuild_codes(work: Workspace, changes: Changes) -> None:
@@ -68,8 +69,8 @@ def _extend_drugs(work: Workspace, changes: Changes) -> None:
 
 
 # Every mart comes after the marts that it reads.
-_STEPS: dict[Table, Callable[[Workspace, Changes], None]] = {
-    PATIENTS: _rebuild_patients,
+_STEPS: dict[Table, Callable[[Workspace, Changes], object]] = {
+    PATIENTS: rebuild_patients,
     CODES: _rebuild_codes,
     VISITS: _extend_visits,
     CHARGES: _extend_charges,

@@ -58,6 +58,10 @@ class Workspace:
         options = replace(Options(self.store.root.path, self.site, self.run_time), **changed)
         return Workspace(sources or self.sources, options)
 
+    def from_scratch(self) -> Workspace:
+        """This run without its store, so that every mart is derived from the sources alone."""
+        return Workspace(self.sources, Options(None, self.site, self.run_time))
+
     def stamp(self, rows: DataFrame) -> DataFrame:
         """The rows with this run's time as run_date."""
         return rows.withColumn("run_date", moment(self.run_time))

@@ -27,7 +27,7 @@ class Segment(NamedTuple):
     """One written folder, relative to the store, and the partition that it belongs to."""
 
     path: str
-    partition: int | None = None
+    partition: int = 0
 
 
 class Store:
@@ -120,20 +120,19 @@ class Changes:
         self.tables[table.name] = self.tables.get(table.name, []) + segments
         if as_delta:
             self.tables[table.delta.name] = segments
-        paths = [(self._root / segment.path).path for segment in segments]
-        return _read(self._root.spark, table, paths)
+        return self._written(table, segments)
 
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None
-    ) -> None:
-        """Make `rows` the contents of the table, or of the given partitions only."""
-        segments = self._write(table, rows)
+    ) -> DataFrame:
+        """Make `rows` the whole table, or the given partitions of it, and return them as written."""
+        segments, kept = self._write(table, rows), []
         if partitions is not None:
             if strays := {segment.partition for segment in segments} - set(partitions):
                 raise ValueError(f"{table.name}: got rows for other partitions, {strays}")
-            stored = self.tables.get(table.name, [])
-            segments += [segment for segment in stored if segment.partition not in partitions]
-        self.tables[table.name] = segments
+            kept = [s for s in self.tables.get(table.name, []) if s.partition not in partitions]
+        self.tables[table.name] = kept + segments
+        return self._written(table, segments)
 
     def replace_folder(self, name: str, save: Callable[[str], None]) -> None:
         """Publish something that writes its own files, such as a fitted model."""
@@ -145,6 +144,10 @@ class Changes:
         """Note how far `writer` has come, so that a repeat of this step can be skipped."""
         self.progress[writer] = position
 
+    def _written(self, table: Table, segments: list[Segment]) -> DataFrame:
+        paths = [(self._root / segment.path).path for segment in segments]
+        return _read(self._root.spark, table, paths)
+
     def _write(self, table: Table, rows: DataFrame) -> list[Segment]:
         path = f"{table.name}/{unique_name('rows')}"
         folder = self._root / path
@@ -158,8 +161,8 @@ class Changes:
 
 
 def partitions_of(table: Table, rows: DataFrame) -> set[int]:
-    """The partitions of `table` that these rows fall into; few by definition."""
-    return {row[0] for row in rows.selectExpr(table.partition).distinct().collect()}
+    """The few partitions that these rows fall into. A table without any is all partition 0."""
+    return {row[0] for row in rows.selectExpr(table.partition or "0").distinct().collect()}
 
 
 def _read(spark: SparkSession, table: Table, paths: list[str]) -> DataFrame:
