@@ -1,4 +1,4 @@
-"""Joining each row to the closest event in time, without pairing rows with all events."""
+"""Matching rows with events near them in time, without pairing each row with all events."""
 
 from __future__ import annotations
 
@@ -6,10 +6,13 @@ from collections.abc import Sequence
 from datetime import timedelta
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.rules import holds, present
+from martwright.functions.times import time_slot
 from martwright.operators.frames import stack
+from martwright.operators.joins import lookup
 from martwright.operators.sequences import along, last_known, next_known
 
 _SEARCHES = {
@@ -46,7 +49,7 @@ def asof_join(
                 F.lit(events_first).alias("second_on_tie"),
                 F.struct(*rows.columns).alias("row"),
             ),
-            events.dropna(subset=[*keys, event_time]).select(
+            events.where(present(*keys, event_time)).select(
                 *keys,
                 F.col(event_time).alias("time"),
                 F.lit(not events_first).alias("second_on_tie"),
@@ -61,3 +64,31 @@ def asof_join(
     least = F.least(F.lit(within), *distance.values())
     match = F.coalesce(*(F.when(distance[side] == least, F.col(side)) for side in searches))
     return found.where(F.col("row").isNotNull()).select("row.*", match.alias("match"))
+
+
+def without_event_in(
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    *,
+    event_time: str,
+    start: Column,
+    length: timedelta,
+) -> DataFrame:
+    """The rows with no event of their keys from `start` to `length` later, both inclusive.
+
+    When time is cut into slots of that length, a row's period covers the end of one slot and the
+    beginning of the next. So of each slot's events only the last and the first matter.
+    """
+    time, slot = F.col(event_time), time_slot(F.col(event_time), length)
+    edges = (
+        events.select(*keys, time, F.posexplode(F.array(slot, slot - 1)).alias("ahead", "slot"))
+        .groupBy(*keys, "slot")
+        .agg(
+            F.max(F.when(F.col("ahead") == 0, time)).alias("last_in_slot"),
+            F.min(F.when(F.col("ahead") == 1, time)).alias("first_in_next"),
+        )
+    )
+    found = (F.col("last_in_slot") >= start) | (F.col("first_in_next") <= start + length)
+    slotted = rows.withColumn("slot", time_slot(start, length))
+    return lookup(slotted, edges, [*keys, "slot"]).where(~holds(found)).select(rows.columns)

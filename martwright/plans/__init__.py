@@ -1 +1,51 @@
-"""Refreshing the marts."""
+"""Loading and refreshing the six marts."""
+
+from martwright.plans.loads import (
+    charges_mart,
+    codes_mart,
+    diagnoses_mart,
+    drugs_mart,
+    patients_mart,
+    visits_mart,
+)
+from martwright.plans.replays import (
+    charges_refresh,
+    diagnoses_refresh,
+    drugs_refresh,
+    refresh_all_marts,
+    visits_refresh,
+)
+from martwright.plans.steps import (
+    administrative_codes,
+    appointment_facilities,
+    best_vocabulary_codes,
+    charge_visit_links,
+    code_warehouse_matches,
+    described_administrations,
+    eligible_visit_sets,
+    ordering_codes,
+    scheduling_codes,
+)
+
+__all__ = [
+    "administrative_codes",
+    "appointment_facilities",
+    "best_vocabulary_codes",
+    "charge_visit_links",
+    "charges_mart",
+    "charges_refresh",
+    "code_warehouse_matches",
+    "codes_mart",
+    "described_administrations",
+    "diagnoses_mart",
+    "diagnoses_refresh",
+    "drugs_mart",
+    "drugs_refresh",
+    "eligible_visit_sets",
+    "ordering_codes",
+    "patients_mart",
+    "refresh_all_marts",
+    "scheduling_codes",
+    "visits_mart",
+    "visits_refresh",
+]

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from copy import copy
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from martwright.operators.frames import stage
 from martwright.session import allow_hot_key_splits
 from martwright.settings import Site
 from martwright.sources.delivery import Sources
+from martwright.sources.schemas import SOURCE_TABLES
 from martwright.storage.folders import scratch_folder
 from martwright.storage.store import Store
 from martwright.storage.tables import Table
@@ -45,7 +47,8 @@ class Workspace:
         self.site = options.site
         self.run_time = options.run_time
         self.store = Store(self.spark, options.store_dir or scratch_folder(self.spark, "store"))
-        self._derived: dict[Table, DataFrame] = {}
+        self._derived: dict[str, DataFrame] = {}
+        self._narrowed: dict[str, DataFrame] = {}
         allow_hot_key_splits(self.spark)
 
     @classmethod
@@ -62,17 +65,26 @@ class Workspace:
         """This run without its store, so that every mart is derived from the sources alone."""
         return Workspace(self.sources, Options(None, self.site, self.run_time))
 
+    def narrowed(self, **tables: DataFrame) -> Workspace:
+        """This workspace with some source tables or marts cut down to what one batch can touch."""
+        view = copy(self)
+        view.sources = self.sources.replacing(
+            **{name: rows for name, rows in tables.items() if name in SOURCE_TABLES}
+        )
+        view._narrowed = tables
+        return view
+
     def stamp(self, rows: DataFrame) -> DataFrame:
         """The rows with this run's time as run_date."""
         return rows.withColumn("run_date", moment(self.run_time))
 
     def mart(self, table: Table) -> DataFrame:
         """The stored mart, or else what a first load would store."""
+        if table.name in self._narrowed:
+            return self._narrowed[table.name]
         if self.store.holds(table):
             return self.store.read(table)
-        if table not in self._derived:
-            self._derived[table] = self.derive(table)
-        return self._derived[table]
+        return self._once(table.name, lambda: self.derive(table))
 
     def derive(self, table: Table) -> DataFrame:
         """The rows that the sources now define for a mart, whatever is stored of it."""
@@ -91,7 +103,7 @@ class Workspace:
         """Compute once those marts that are not stored and that the job reads several times."""
         for table in tables:
             if not self.store.holds(table):
-                self._derived[table] = stage(self.mart(table))
+                self._derived[table.name] = stage(self.mart(table))
         return self
 
     @property
@@ -134,7 +146,7 @@ class Workspace:
         """The prs_id and sch_activity of the scheduling codes; a code can repeat."""
         if self.store.holds(codes.CODES):
             return self.store.read(codes.CODES).where(F.col("is_scheduling") == "Y")
-        return self._derived_scheduling
+        return self._code_list("scheduling", self._find_scheduling)
 
     @property
     def billing_codes(self) -> DataFrame:
@@ -213,17 +225,16 @@ class Workspace:
         return found.select("prs_id", "sch_activity")
 
     def _classified_codes(self) -> DataFrame:
-        stored = self.store.holds(codes.CODES)
-        return self.store.read(codes.CODES) if stored else self._derived_classes
-
-    # The two code lists below are staged so that Spark knows their true size before it plans a
-    # join with a fact table, and need not shuffle the facts to find that it could have broadcast.
-
-    @cached_property
-    def _derived_scheduling(self) -> DataFrame:
-        return stage(self._find_scheduling())
-
-    @cached_property
-    def _derived_classes(self) -> DataFrame:
-        """Orders decide neither the billing nor the drug flag, so they are not read here."""
-        return stage(self._classify(ordering=codes.CODES.empty(self.spark)))
+        if self.store.holds(codes.CODES):
+            return self.store.read(codes.CODES)
+        # Orders decide neither the billing nor the drug flag, so they need not be read for this.
+        return self._code_list("classes", lambda: self._classify(codes.CODES.empty(self.spark)))
+
+    def _code_list(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Staging tells Spark a list's true size, so it can broadcast it before shuffling facts."""
+        return self._once(name, lambda: stage(build()))
+
+    def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if name not in self._derived:
+            self._derived[name] = build()
+        return self._derived[name]

@@ -1 +1,27 @@
-"""x"""
+"""Tables for observational research: feeds, eras, cohorts and a common data model."""
+
+from martwright.research.cohorts import patient_summary, similar_patients
+from martwright.research.eras import condition_eras, drug_eras
+from martwright.research.feeds import (
+    drug_exposure_feed,
+    procedure_occurrence_feed,
+    visit_detail_feed,
+    visit_occurrence_feed,
+)
+from martwright.research.model import research_model_load
+from martwright.research.orders import assessments_mart, diagnosis_gap_fill, observation_orders_mart
+
+__all__ = [
+    "assessments_mart",
+    "condition_eras",
+    "diagnosis_gap_fill",
+    "drug_eras",
+    "drug_exposure_feed",
+    "observation_orders_mart",
+    "patient_summary",
+    "procedure_occurrence_feed",
+    "research_model_load",
+    "similar_patients",
+    "visit_detail_feed",
+    "visit_occurrence_feed",
+]
