@@ -1,30 +1,40 @@
-"""Logistic regression that can be fitted on any amount of data, including none."""
+"""Logistic regression over plain numeric columns, for any amount of data including none."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def one_hot(category: Column, size: int) -> list[Column]:
+    """One 0/1 feature for each value of a category that is numbered from 0."""
+    return [(category == value).cast("double") for value in range(size)]
+
+
 def fit_classifier(
-    examples: DataFrame, label: str, width: int, penalty: float
+    examples: DataFrame, label: str, features: Sequence[Column], penalty: float
 ) -> LogisticRegressionModel:
-    """Fit the boolean `label` to a `features` vector of `width` elements.
+    """Fit the boolean `label` to features that are never null.
 
     One featureless example of each class acts as a weak prior, so a clinic with no history, or
     with one class only, still gets finite probabilities.
     """
+    labelled = examples.select(F.col(label).cast("double"), F.array(*features))
     prior = examples.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double").alias("label"),
-        array_to_vector(F.array_repeat(F.lit(0.0), width)).alias("features"),
+        F.col("id").cast("double"), F.array_repeat(F.lit(0.0), len(features))
+    )
+    training = labelled.union(prior).toDF("label", "values")
+    return LogisticRegression(regParam=penalty, tol=1e-4).fit(
+        training.withColumn("features", array_to_vector(F.col("values")))
     )
-    labelled = examples.select(F.col(label).cast("double").alias("label"), "features")
-    return LogisticRegression(regParam=penalty, tol=1e-4).fit(labelled.unionByName(prior))
 
 
-def with_probability(rows: DataFrame, model: LogisticRegressionModel, name: str) -> DataFrame:
-    """The rows with the model's probability that their label is true."""
-    probability = vector_to_array(F.col(model.getProbabilityCol()))[1]
-    return model.transform(rows).select(*rows.columns, probability.alias(name))
+def probability(model: LogisticRegressionModel, features: Sequence[Column]) -> Column:
+    """The model's probability of a true label, as an expression that Spark can compile."""
+    weights = model.coefficients.toArray().tolist()
+    terms = (feature * weight for feature, weight in zip(features, weights, strict=True) if weight)
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -5,14 +5,13 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.rules import present
 from martwright.functions.text import canonical, is_one_of
 from martwright.functions.times import day_of, moment
-from martwright.learning.classifier import fit_classifier, with_probability
+from martwright.learning.classifier import fit_classifier, one_hot, probability
 from martwright.marts.visits import is_captured, slip_of_revision
 from martwright.operators.frames import stage
 from martwright.operators.joins import keep_matching, lookup
@@ -22,9 +21,9 @@ from martwright.settings import Site
 
 MODEL_NAME = "no_show_model"
 
-_CATEGORIES = ["dept", "weekday", "hour"]
-_MEASURES = ["lead", "earlier_odds", "earlier_volume"]
-_WIDTH = 1024
+# Categories with the number of values each can take. Departments are hashed to theirs.
+_CATEGORIES = {"dept": 32, "weekday": 7, "hour": 24}
+_MEASURES = ("lead", "earlier_odds", "earlier_volume")
 
 
 def decided_appointments(vw_schedule: DataFrame, real_patients: DataFrame, site: Site) -> DataFrame:
@@ -44,7 +43,8 @@ def describe_appointments(appointments: DataFrame, schedule_rev: DataFrame) -> D
     daily = dated.groupBy("pat_id1", "day").agg(
         F.count_if("no_show").alias("missed"), F.count_if(~F.col("no_show")).alias("kept")
     )
-    earlier = Window.partitionBy("pat_id1").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    history = Window.partitionBy("pat_id1").orderBy("day")
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
     missed, kept = (F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in ("missed", "kept"))
     record = daily.select(
         "pat_id1",
@@ -60,7 +60,7 @@ def describe_appointments(appointments: DataFrame, schedule_rev: DataFrame) -> D
         .transform(lookup, record, ["pat_id1", "day"])
         .withColumns(
             {
-                "dept": canonical("dept"),
+                "dept": F.pmod(F.xxhash64(canonical("dept")), F.lit(_CATEGORIES["dept"])),
                 "weekday": F.weekday("day"),
                 "hour": F.hour("app_dttm"),
                 "lead": F.log1p(F.greatest(F.datediff("day", "booked"), F.lit(0)) / 7),
@@ -73,20 +73,17 @@ def describe_appointments(appointments: DataFrame, schedule_rev: DataFrame) -> D
 def score_no_shows(work: Workspace, cutoff: datetime) -> DataFrame:
     """Fit and store a model of the appointments before `cutoff`, and score all later ones."""
     appointments = decided_appointments(work.sources.vw_schedule, work.real_patients, work.site)
-    encoder = FeatureHasher(
-        inputCols=_CATEGORIES + _MEASURES,
-        categoricalCols=_CATEGORIES,
-        numFeatures=_WIDTH,
-        outputCol="features",
-    )
-    rows = encoder.transform(stage(describe_appointments(appointments, work.sources.schedule_rev)))
+    rows = stage(describe_appointments(appointments, work.sources.schedule_rev))
+    features = [F.col(name) for name in _MEASURES]
+    for name, size in _CATEGORIES.items():
+        features += one_hot(F.col(name), size)
     past = F.col("app_dttm") < moment(cutoff)
 
-    fitted = fit_classifier(rows.where(past), "no_show", _WIDTH, penalty=0.002)
+    fitted = fit_classifier(rows.where(past), "no_show", features, penalty=0.002)
     with work.store.commit() as changes:
         changes.replace_folder(MODEL_NAME, fitted.save)
     model = LogisticRegressionModel.load(*work.store.paths(MODEL_NAME))
-    return with_probability(rows.where(~past), model, "risk").select("sch_id", "no_show", "risk")
+    return rows.where(~past).select("sch_id", "no_show", probability(model, features).alias("risk"))
 
 
 def no_show_risk(

@@ -65,7 +65,8 @@ def gather_clues(charges: DataFrame, clinical_orders: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("count"), *(F.max(n).alias(n) for n in ("tally", "order")))
     )
 
-    earlier = Window.partitionBy("pat_id1").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy("pat_id1").orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     usual, codings_before = F.max("tally").over(earlier), F.sum("count").over(earlier)
     fifths = F.floor(F.try_divide(usual["times"] * 5, codings_before))
     history = days.select(

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.rules import holds
 from martwright.functions.text import is_one_of
 from martwright.functions.times import day_of, is_weekday
-from martwright.learning.classifier import fit_classifier, with_probability
+from martwright.learning.classifier import fit_classifier, probability
 from martwright.marts.charges import is_finalized
 from martwright.marts.drugs import was_given
 from martwright.marts.patients import patient_standing
@@ -54,17 +53,14 @@ def behaviour(work: Workspace) -> DataFrame:
 
 def score_suspects(patients: DataFrame, habits: DataFrame, folds: int = 3) -> DataFrame:
     """Score each patient with a model fitted on the other folds, which never saw that patient."""
-    measures = [F.coalesce(name, F.lit(0.0)) for name in habits.columns if name != "pat_id1"]
-    rows = stage(
-        patient_standing(patients)
-        .join(habits, "pat_id1")
-        .select("pat_id1", "known_test", F.array(*measures).alias("features"))
-    ).withColumn("features", array_to_vector(F.col("features")))
+    features = [F.coalesce(name, F.lit(0.0)) for name in habits.columns if name != "pat_id1"]
+    rows = stage(patient_standing(patients).join(habits, "pat_id1"))
 
     def scored(fold: int) -> DataFrame:
         held_out = F.pmod(F.xxhash64("pat_id1"), F.lit(folds)) == fold
-        model = fit_classifier(rows.where(~held_out), "known_test", len(measures), penalty=0.01)
-        return with_probability(rows.where(held_out), model, "score").drop("features")
+        model = fit_classifier(rows.where(~held_out), "known_test", features, penalty=0.01)
+        score = probability(model, features).alias("score")
+        return rows.where(held_out).select("pat_id1", "known_test", score)
 
     return stack(scored(fold) for fold in range(folds))
 

@@ -8,19 +8,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.marts.charges import CHARGES
-from martwright.marts.diagnoses import DIAGNOSES
-from martwright.marts.drugs import DRUGS
 from martwright.marts.patients import patient_standing
-from martwright.marts.visits import VISITS
 from martwright.operators.frames import stack, stage, with_zero_rows
 from martwright.operators.joins import drop_matching, keep_matching
-from martwright.plans.refresh import DELTAS, rebuild_patients, refresh
+from martwright.plans.refresh import DELTAS, GROWING_MARTS, rebuild_patients, refresh
 from martwright.plans.workspace import DEFAULTS, Options, Workspace
 from martwright.storage.store import partitions_of
 
-FACT_MARTS = (VISITS, CHARGES, DIAGNOSES, DRUGS)
-
 
 def purge(work: Workspace) -> DataFrame:
     """Rebuild the patient mart under the workspace's rules and delete all test patients' rows.
@@ -29,11 +23,11 @@ def purge(work: Workspace) -> DataFrame:
     partitions that lose a row are rewritten. Rows of unknown patients stay. Returns the losses.
     """
     store = work.store
-    before = {mart: store.read(mart) for mart in FACT_MARTS}
+    before = {mart: store.read(mart) for mart in GROWING_MARTS}
     with store.commit() as changes:
         standing = patient_standing(rebuild_patients(work, changes))
         unwanted = stage(standing.where("known_test").select("pat_id1"))
-        for table in FACT_MARTS + DELTAS:
+        for table in GROWING_MARTS + DELTAS:
             doomed = keep_matching(store.read(table), unwanted, "pat_id1")
             if touched := partitions_of(table, doomed):
                 rest = drop_matching(store.read(table, touched), unwanted, "pat_id1")
@@ -45,7 +39,7 @@ def purge(work: Workspace) -> DataFrame:
     )
     measures = ["rows_before", "rows_removed", "rows_after", "patients_removed"]
     totals = counts.groupBy("mart").agg(*(F.sum(name).alias(name) for name in measures))
-    return with_zero_rows(totals, ["mart"], [(mart.name,) for mart in FACT_MARTS])
+    return with_zero_rows(totals, ["mart"], [(mart.name,) for mart in GROWING_MARTS])
 
 
 def _losses(before: DataFrame, after: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -68,7 +62,7 @@ def purge_test_patients(
 ) -> DataFrame:
     """Add name patterns to the test-patient rules and purge the marts, loading any not stored."""
     work = Workspace.open(spark, source_dir, options)
-    refresh(work, *(mart for mart in FACT_MARTS if not work.store.holds(mart)))
+    refresh(work, *(mart for mart in GROWING_MARTS if not work.store.holds(mart)))
     rules = work.site.patients
     extended = replace(rules, name_patterns=(*rules.name_patterns, *new_patterns))
     return purge(work.next_run(site=replace(work.site, patients=extended)))

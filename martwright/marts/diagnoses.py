@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.rules import present
 from martwright.marts.charges import DIAGNOSIS_SLOTS
 from martwright.storage.tables import Table
 
@@ -18,8 +19,13 @@ DIAGNOSES = Table(
 DIAGNOSIS_FACT = ("pat_id1", "appt_date", "tpg_id")
 
 
-def daily_diagnoses(charges: DataFrame, diagnosis_book: DataFrame) -> DataFrame:
-    """The four diagnosis slots of charge mart rows as distinct rows. Unknown ids are dropped."""
+def coded_diagnoses(charges: DataFrame) -> DataFrame:
+    """The filled diagnosis slots of charge mart rows, once per patient, day and visit key."""
     slots = F.explode(F.array(*DIAGNOSIS_SLOTS)).alias("tpg_id")
     coded = charges.select("pat_id1", "appt_date", "visit_key", slots)
-    return coded.distinct().join(diagnosis_book, "tpg_id")
+    return coded.where(present("tpg_id")).distinct()
+
+
+def daily_diagnoses(charges: DataFrame, diagnosis_book: DataFrame) -> DataFrame:
+    """The coded diagnoses with their code and description. Unknown ids are dropped."""
+    return coded_diagnoses(charges).join(diagnosis_book, "tpg_id")

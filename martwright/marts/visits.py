@@ -35,6 +35,17 @@ def is_unstatused() -> Column:
     return unless_blank(F.col("status")).isNull()
 
 
+def outcomes(site: Site) -> dict[str, Column]:
+    """The ways an appointment can end, to be tested in this order."""
+    return {
+        "captured": is_captured(site),
+        "no_shows": is_one_of("status", site.statuses.no_show),
+        "cancelled": is_one_of("status", site.statuses.cancelled),
+        "unstatused": is_unstatused(),
+        "other_status": F.lit(True),
+    }
+
+
 def visit_key(day: Column) -> Column:
     """The key that all of a patient's appointments on one day share, such as '20210304-7'."""
     return F.concat(compact_date(day), F.lit("-"), F.col("pat_id1").cast("string"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import stack, stage
 from martwright.operators.joins import lookup
 
+_ITERATIONS_PER_STAGE = 5
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for each node of the two-column `links` that is not its component's lowest.
@@ -55,24 +57,25 @@ def page_rank(
     `nodes` has one row per `node`, with `outgoing`, the total weight of its edges. `edges` has
     source, target and weight. A node without edges shares its score equally among all nodes.
     """
-    count, dead_ends = nodes.select(F.count("*"), F.count_if(F.col("outgoing") == 0)).first()
-    scores = nodes.select("node", F.lit(1 / max(count, 1)).alias("score"))
-    if count == 0:
-        return scores
-
+    nodes, is_dead_end = stage(nodes), F.col("outgoing") == 0
+    count, has_dead_ends = nodes.select(F.count("*"), F.some(is_dead_end)).first()
+    even = 1 / max(count, 1)
+    scores = nodes.select("node", F.lit(even).alias("score"))
     shares = stage(_shares(nodes, edges))
-    stranded = dead_ends / count
-    for _ in range(iterations):
-        base = (1 - damping + damping * stranded) / count
-        passed = lookup(shares, scores.toDF("source", "score"), "source", "inner")
-        updated = passed.groupBy("node").agg(
-            (base + damping * F.sum(F.col("score") * F.col("share"))).alias("score"),
-            F.some("dead_end").alias("dead_end"),
+
+    for iteration in range(1, iterations + 1):
+        stranded = 0.0
+        if has_dead_ends:
+            held = scores.join(nodes.where(is_dead_end), "node", "left_semi")
+            stranded = held.select(F.sum("score")).first()[0]
+        received = F.sum(F.col("score") * F.col("share")) + stranded * even
+        scores = (
+            lookup(shares, scores.toDF("source", "score"), "source", "inner")
+            .groupBy("node")
+            .agg(((1 - damping) * even + damping * received).alias("score"))
         )
-        tally = Observation()
-        at_dead_ends = F.sum(F.when(F.col("dead_end"), F.col("score")).otherwise(0.0))
-        scores = stage(updated.observe(tally, at_dead_ends.alias("stranded")).drop("dead_end"))
-        stranded = tally.get["stranded"]
+        if has_dead_ends or iteration % _ITERATIONS_PER_STAGE == 0:
+            scores = stage(scores)
     return scores
 
 
@@ -85,6 +88,6 @@ def _shares(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return stack(
         [
             weighted.selectExpr("source", "target AS node", "weight / outgoing AS share"),
-            nodes.selectExpr("node AS source", "node", "0D AS share", "outgoing = 0 AS dead_end"),
+            nodes.selectExpr("node AS source", "node", "0D AS share"),
         ]
     )

@@ -78,6 +78,7 @@ _STEPS: dict[Table, Callable[[Workspace, Changes], object]] = {
     DRUGS: _extend_drugs,
 }
 MARTS = tuple(_STEPS)
+GROWING_MARTS = (VISITS, CHARGES, DIAGNOSES, DRUGS)
 DELTAS = (VISITS.delta, CHARGES.delta, DIAGNOSES.delta)
 
 

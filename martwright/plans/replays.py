@@ -9,6 +9,7 @@ a cut-off. The last run sees everything.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +70,14 @@ def drugs_refresh(
     return replay(Workspace.open(spark, source_dir, options), cutoff, VISITS, DRUGS).drugs
 
 
+def drugs_refresh_by_key(
+    spark: SparkSession, source_dir: str, options: Options = DEFAULTS, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """Replay two refreshes of the drug mart that go by administration id and lose no late dose."""
+    site = replace(options.site, drugs=replace(options.site.drugs, accept_late_doses=True))
+    return drugs_refresh(spark, source_dir, replace(options, site=site), cutoff)
+
+
 def refresh_all_marts(
     spark: SparkSession, source_dir: str, options: Options = DEFAULTS, cutoff: datetime = CUTOFF
 ) -> DataFrame:

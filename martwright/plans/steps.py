@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.marts import codes, drugs, visits
+from martwright.marts import charges, codes, diagnoses, drugs, patients, visits
 from martwright.plans.workspace import DEFAULTS, Options, Workspace
 
+_CODE_WITH_PROCEDURE = ("prs_id", "cpt_code", "hsp_code", "proc_key", *codes.WAREHOUSE_ATTRIBUTES)
+
+
+def patient_roster(spark: SparkSession, source_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """List each patient's name and record numbers as the test-record rules see them."""
+    return patients.roster(Workspace.open(spark, source_dir, options).sources.patient)
+
 
 def administrative_codes(
     spark: SparkSession, source_dir: str, options: Options = DEFAULTS
@@ -17,6 +24,24 @@ def administrative_codes(
     return codes.find_administrative(work.sources.cpt, work.site.codes)
 
 
+def non_administrative_codes(
+    spark: SparkSession, source_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """List the codes that remain candidates for billing, drug and scheduling use."""
+    work = Workspace.open(spark, source_dir, options)
+    return codes.clinical_codes(work.sources.cpt, work.site.codes)
+
+
+def billing_codes(spark: SparkSession, source_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """List the codes of billable procedures, with what the billing warehouse calls them."""
+    return Workspace.open(spark, source_dir, options).billing_codes.select(*_CODE_WITH_PROCEDURE)
+
+
+def hcpcs_codes(spark: SparkSession, source_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """List the codes of drugs and supplies, including waste codes that the warehouse lacks."""
+    return Workspace.open(spark, source_dir, options).supply_codes.select(*_CODE_WITH_PROCEDURE)
+
+
 def scheduling_codes(
     spark: SparkSession, source_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
@@ -64,6 +89,15 @@ def appointment_facilities(
     return work.sources.vw_schedule.select("sch_id", *facility).distinct()
 
 
+def eligible_charges(
+    spark: SparkSession, source_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """List the reviewed, exported and unvoided charges of real patients, billable or not."""
+    work = Workspace.open(spark, source_dir, options)
+    floor = work.site.history_floor
+    return charges.eligible_charges(work.sources.charge, work.real_patients, floor)
+
+
 def charge_visit_links(
     spark: SparkSession, source_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
@@ -73,6 +107,13 @@ def charge_visit_links(
     return work.linked_charges(work.sources.charge).select("chg_id", "pat_id1", "appt_date", *link)
 
 
+def unpivot_diagnoses(
+    spark: SparkSession, source_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """List the diagnosis ids on staged charges per visit, also those the dictionary lacks."""
+    return diagnoses.coded_diagnoses(Workspace.open(spark, source_dir, options).charges)
+
+
 def described_administrations(
     spark: SparkSession, source_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:

@@ -20,10 +20,11 @@ from martwright.quality.patients import (
     patient_identity_clusters,
     patient_rule_hits,
 )
-from martwright.quality.schedule import reused_appointment_slips
+from martwright.quality.schedule import appointment_status_usage, reused_appointment_slips
 from martwright.quality.sources import source_column_profile, source_reference_check
 
 __all__ = [
+    "appointment_status_usage",
     "approx_charting_lag",
     "charge_exclusion_funnel",
     "charge_link_repair",

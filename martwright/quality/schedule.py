@@ -1,14 +1,16 @@
-"""Finding appointment slips that were used for more than one appointment."""
+"""Checks of the schedule: reused appointment slips, and statuses that the settings miss."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.rules import present
+from martwright.functions.rules import first_label, present
+from martwright.functions.text import canonical, unless_blank
 from martwright.functions.times import day_of
-from martwright.marts.visits import slip_of_revision
+from martwright.marts.visits import outcomes, slip_of_revision
 from martwright.plans.workspace import DEFAULTS, Options, Workspace
+from martwright.settings import Site
 
 
 def find_reused_slips(schedule_rev: DataFrame, vw_schedule: DataFrame) -> DataFrame:
@@ -41,6 +43,26 @@ def find_reused_slips(schedule_rev: DataFrame, vw_schedule: DataFrame) -> DataFr
     )
 
 
+def count_statuses(vw_schedule: DataFrame, site: Site) -> DataFrame:
+    """Each status in use, how the site's settings read it, and how often and when it occurs."""
+    return vw_schedule.groupBy(
+        canonical(unless_blank(F.col("status"))).alias("status"),
+        first_label(outcomes(site)).alias("outcome"),
+    ).agg(
+        F.count_distinct("sch_id").alias("appointments"),
+        F.min(day_of("app_dttm")).alias("first_date"),
+        F.max(day_of("app_dttm")).alias("last_date"),
+    )
+
+
+def appointment_status_usage(
+    spark: SparkSession, source_dir: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """List the statuses in use, so that a new one does not silently keep visits out of the mart."""
+    work = Workspace.open(spark, source_dir, options)
+    return count_statuses(work.sources.vw_schedule, work.site)
+
+
 def reused_appointment_slips(
     spark: SparkSession, source_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:

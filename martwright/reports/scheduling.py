@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.rules import first_label, present
-from martwright.functions.text import canonical, folded, is_one_of
+from martwright.functions.text import canonical, folded
 from martwright.functions.times import day_of, moment, month_number
 from martwright.marts.orders import standing_requests
-from martwright.marts.visits import is_captured, is_unstatused
+from martwright.marts.visits import is_captured, outcomes
 from martwright.operators.asof import asof_join
 from martwright.operators.joins import keep_matching, lookup
 from martwright.operators.sequences import along, running_total
@@ -23,13 +23,7 @@ MINUTES_PER_DAY = 1440
 
 def count_outcomes(vw_schedule: DataFrame, real_patients: DataFrame, site: Site) -> DataFrame:
     """Appointments by outcome per department and month, with monthly and yearly no-show rates."""
-    outcomes = {
-        "captured": is_captured(site),
-        "no_shows": is_one_of("status", site.statuses.no_show),
-        "cancelled": is_one_of("status", site.statuses.cancelled),
-        "unstatused": is_unstatused(),
-        "other_status": F.lit(True),
-    }
+    endings = outcomes(site)
     recent = vw_schedule.where(F.col("app_dttm") >= moment(site.history_floor))
     monthly = (
         keep_matching(recent, real_patients, "pat_id1")
@@ -38,11 +32,11 @@ def count_outcomes(vw_schedule: DataFrame, real_patients: DataFrame, site: Site)
             "sch_id",
             canonical("dept").alias("dept"),
             F.trunc(day_of("app_dttm"), "month").alias("month_start"),
-            first_label(outcomes).alias("outcome"),
+            first_label(endings).alias("outcome"),
         )
         .distinct()
         .groupBy("dept", "month_start")
-        .agg(*(F.count_if(F.col("outcome") == name).alias(name) for name in outcomes))
+        .agg(*(F.count_if(F.col("outcome") == name).alias(name) for name in endings))
     )
     missed, due = F.col("no_shows"), F.col("no_shows") + F.col("captured")
     year = Window.partitionBy("dept").orderBy(month_number("month_start")).rangeBetween(-11, 0)

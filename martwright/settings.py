@@ -6,6 +6,7 @@ Text values are compared ignoring case and trailing spaces, as the health record
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass, is_dataclass
 from datetime import datetime
 from typing import Any, get_args, get_origin, get_type_hints
@@ -124,20 +125,20 @@ class Site:
     @classmethod
     def from_json(cls, text: str) -> Site:
         """Read settings nested like these classes. Omitted ones keep their defaults."""
-        return _convert(cls, json.loads(text), "site")
+        return from_json_value(cls, json.loads(text), "site")
 
 
-def _convert(kind: Any, value: Any, path: str) -> Any:
+def from_json_value(kind: Any, value: Any, path: str) -> Any:
     """Turn a JSON value into `kind`, refusing misspelt names and wrong types."""
     if is_dataclass(kind) and isinstance(value, dict):
         fields = get_type_hints(kind)
         if unknown := sorted(value.keys() - fields.keys()):
             raise ValueError(f"{path} has no setting {', '.join(unknown)}")
-        return kind(**{key: _convert(fields[key], value[key], f"{path}.{key}") for key in value})
-    if get_origin(kind) is tuple:
+        return kind(**{k: from_json_value(fields[k], v, f"{path}.{k}") for k, v in value.items()})
+    if get_origin(kind) in (tuple, Sequence):
         if not isinstance(value, list):
             raise ValueError(f"{path} must be a list")
-        return tuple(_convert(get_args(kind)[0], item, path) for item in value)
+        return tuple(from_json_value(get_args(kind)[0], item, path) for item in value)
     if kind is datetime and isinstance(value, str):
         return datetime.fromisoformat(value)
     if not isinstance(value, kind):

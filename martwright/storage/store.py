@@ -100,6 +100,17 @@ class Store:
             changes.replace(table, rows)
         return self.read(table)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many appends have left in many small files."""
+        rows = self.read(table).withColumn(_PARTITION, F.expr(table.partition or "0"))
+        self.publish(table, rows.hint("rebalance", *([_PARTITION] if table.partition else [])))
+
+    def unused_folders(self) -> list[str]:
+        """Superseded and half-written folders. They can be deleted once no job is running."""
+        used = {"/".join(s.path.split("/")[:2]) for table in self._tables.values() for s in table}
+        found = (f"{name}/{folder}" for name in self._tables for folder in (self.root / name).names())
+        return [(self.root / path).path for path in found if path not in used]
+
 
 class Changes:
     """Writes that are on disk but that no reader sees yet."""
