@@ -48,8 +48,16 @@ def assign_segments(usage: DataFrame, segments: int = 5, seed: int = 0) -> DataF
         return usage.withColumn("segment", F.lit(0))
     point = array_to_vector(F.array(*(F.log1p(name) for name in USAGE)))
     points = usage.groupBy(*USAGE).count().withColumn("features", point)
-    means = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=100)
-    model = means.setTol(0.005).fit(points)
+    # The row solver, unlike the block solver, copes with fewer distinct points than segments.
+    model = KMeans(
+        k=segments,
+        seed=seed,
+        weightCol="count",
+        predictionCol="segment",
+        solver="row",
+        maxIter=100,
+        tol=0.005,
+    ).fit(points)
     return model.transform(usage.withColumn("features", point)).drop("features")
 
 

@@ -17,6 +17,7 @@ from martwright.marts.patients import patient_standing
 from martwright.marts.visits import facility_columns, is_radiation, is_unstatused
 from martwright.operators.frames import stack, stage
 from martwright.plans.workspace import DEFAULTS, Options, Workspace
+from martwright.session import side_by_side
 
 OPENING_HOURS = (7, 17)
 
@@ -62,7 +63,7 @@ def score_suspects(patients: DataFrame, habits: DataFrame, folds: int = 3) -> Da
         score = probability(model, features).alias("score")
         return rows.where(held_out).select("pat_id1", "known_test", score)
 
-    return stack(scored(fold) for fold in range(folds))
+    return stack(side_by_side(rows.sparkSession, scored, range(folds)))
 
 
 def suspected_test_patients(

@@ -13,7 +13,9 @@ from martwright.operators.frames import stack, stage, with_zero_rows
 from martwright.operators.joins import drop_matching, keep_matching
 from martwright.plans.refresh import DELTAS, GROWING_MARTS, rebuild_patients, refresh
 from martwright.plans.workspace import DEFAULTS, Options, Workspace
+from martwright.session import side_by_side
 from martwright.storage.store import partitions_of
+from martwright.storage.tables import Table
 
 
 def purge(work: Workspace) -> DataFrame:
@@ -27,12 +29,15 @@ def purge(work: Workspace) -> DataFrame:
     with store.commit() as changes:
         standing = patient_standing(rebuild_patients(work, changes))
         unwanted = stage(standing.where("known_test").select("pat_id1"))
-        for table in GROWING_MARTS + DELTAS:
+
+        def clear(table: Table) -> None:
             doomed = keep_matching(store.read(table), unwanted, "pat_id1")
             if touched := partitions_of(table, doomed):
                 rest = drop_matching(store.read(table, touched), unwanted, "pat_id1")
                 changes.replace(table, rest, touched)
 
+        side_by_side(work.spark, clear, GROWING_MARTS + DELTAS)
+
     counts = stack(
         _losses(rows, store.read(mart), unwanted).withColumn("mart", F.lit(mart.name))
         for mart, rows in before.items()

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.rules import first_label, holds, yes_no
+from martwright.functions.rules import first_label, holds, present, yes_no
 from martwright.functions.text import (
     code_stem,
     folded,
@@ -66,20 +66,20 @@ def clinical_codes(cpt: DataFrame, rules: CodeRules) -> DataFrame:
 
 def find_scheduling(cpt: DataFrame, vw_schedule: DataFrame, rules: CodeRules) -> DataFrame:
     """The clinical codes that were booked as an activity, or whose category allows it."""
-    booked = vw_schedule.groupBy(folded("activity").alias("activity_key")).agg(
+    booked = vw_schedule.groupBy(folded("activity").alias("booked_as")).agg(
         F.count_distinct("sch_id").alias("appointments")
     )
+    by_category = holds(is_one_of("cpt_code", rules.scheduling_categories))
     return (
         clinical_codes(cpt, rules)
-        .withColumn("activity_key", folded("hsp_code"))
-        .join(booked, "activity_key", "left")
+        .join(booked, folded("hsp_code") == F.col("booked_as"), "left")
+        .where(present("booked_as") | by_category)
         .select(
             "prs_id",
             or_space("hsp_code").alias("sch_activity"),
             F.coalesce("appointments", F.lit(0)).alias("appointments"),
-            holds(is_one_of("cpt_code", rules.scheduling_categories)).alias("by_category"),
+            by_category.alias("by_category"),
         )
-        .where((F.col("appointments") > 0) | F.col("by_category"))
     )
 
 
@@ -159,16 +159,15 @@ def classify_by_warehouse(
     )
 
 
-def add_usage_flags(codes: DataFrame, scheduling: DataFrame, ordering: DataFrame) -> DataFrame:
-    """Complete the classified codes with their use in appointments and orders."""
+def usage_flags(cpt: DataFrame, scheduling: DataFrame, ordering: DataFrame) -> DataFrame:
+    """For every code, the mart columns that tell of its use in appointments and orders."""
     return (
-        flag_matching(codes, ordering, "prs_id", "is_ordering")
-        .join(scheduling.select("prs_id", "sch_activity"), "prs_id", "left")
-        .withColumns(
-            {
-                "is_ordering": yes_no(F.col("is_ordering")),
-                "is_scheduling": yes_no(F.col("sch_activity").isNotNull()),
-                "sch_activity": or_space("sch_activity"),
-            }
+        flag_matching(cpt, ordering, "prs_id", "ordered")
+        .join(scheduling, "prs_id", "left")
+        .select(
+            "prs_id",
+            yes_no(present("sch_activity")).alias("is_scheduling"),
+            yes_no(F.col("ordered")).alias("is_ordering"),
+            or_space("sch_activity").alias("sch_activity"),
         )
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,7 @@ STATUS_LABELS = {
 VOCABULARIES = {1: "rxnorm", 2: "cvx"}
 # The adm_code of fluids that were charted under a procedure code instead of a drug.
 NO_DRUG = 0
+LINK_COLUMNS = ("order_type", "ordering_provider_id", "adm_date", "visit_key")
 
 
 def was_given(rules: DrugRules) -> Column:
@@ -57,9 +60,13 @@ def eligible_chartings(pharm_adm: DataFrame, site: Site) -> DataFrame:
 
 
 def describe_doses(
-    chartings: DataFrame, drug: DataFrame, cpt: DataFrame, label_book: DataFrame
+    chartings: DataFrame,
+    drug: DataFrame,
+    cpt: DataFrame,
+    label_book: DataFrame,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Distinct doses, with their drug, unit, route and status ids turned into labels."""
+    """Distinct doses with drug, unit, route and status as labels, and any `carried` columns."""
     known = chartings.join(drug, F.col("adm_code") == F.col("drg_id"), "left").join(
         cpt.select("prs_id", "description"), "prs_id", "left"
     )
@@ -90,6 +97,7 @@ def describe_doses(
             status.alias("adm_status"),
             "drg_id",
             "prs_id",
+            *carried,
         )
         .distinct()
     )
@@ -116,17 +124,22 @@ def best_codes(mapping: DataFrame) -> DataFrame:
     )
 
 
-def link_doses(
-    doses: DataFrame, clinical_orders: DataFrame, mapping: DataFrame, visits: DataFrame
-) -> DataFrame:
-    """Add each dose's current order, same-day visit and standard codes, where it has them."""
+def link_chartings(chartings: DataFrame, clinical_orders: DataFrame, visits: DataFrame) -> DataFrame:
+    """Add LINK_COLUMNS: each charting's current order and same-day visit, where it has them.
+
+    These joins shuffle, so they come before the labels that would widen the rows.
+    """
     orders = current_revisions(clinical_orders).select(
         "orc_set_id", "order_type", F.col("ord_provider").alias("ordering_provider_id")
     )
-    dated = doses.withColumn("adm_date", day_of("adm_start_dttm"))
-    ordered = lookup(dated, orders.distinct(), "orc_set_id")
-    seen = attach_same_day_visit(ordered, visits, F.col("adm_date"))
-    return lookup(seen, best_codes(mapping), "med_id")
+    ordered = lookup(chartings, orders.distinct(), "orc_set_id")
+    dated = ordered.withColumn("adm_date", day_of("adm_dttm"))
+    return attach_same_day_visit(dated, visits, "adm_date")
+
+
+def add_standard_codes(doses: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Add the best RxNorm and CVX code of each dose's drug."""
+    return lookup(doses, best_codes(mapping), "med_id")
 
 
 def ingredient() -> Column:

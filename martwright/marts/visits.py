@@ -143,10 +143,9 @@ def visit_days(visits: DataFrame) -> DataFrame:
     return days.withColumn("visit_key", visit_key(F.col("appt_date")))
 
 
-def attach_same_day_visit(rows: DataFrame, visits: DataFrame, day: Column) -> DataFrame:
-    """Add the key of the patient's visit on `day`, or null. Several visits give one row."""
-    dated = rows.withColumn("appt_date", day)
-    return lookup(dated, visit_days(visits), ["pat_id1", "appt_date"]).drop("appt_date")
+def attach_same_day_visit(rows: DataFrame, visits: DataFrame, day: str) -> DataFrame:
+    """Add the key of the patient's visit on the date in `day`, or null. No row is repeated."""
+    return lookup(rows, visit_days(visits).withColumnRenamed("appt_date", day), ["pat_id1", day])
 
 
 def is_radiation(facilities: FacilityRules) -> Column:

@@ -30,14 +30,18 @@ def lookup(facts: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> D
     return facts.join(detached, keys, how)
 
 
+def _filter(facts: DataFrame, other: DataFrame, on: Keys, how: str) -> DataFrame:
+    return lookup(facts, other.select(key_list(on)).distinct(), on, how).selectExpr(*facts.columns)
+
+
 def keep_matching(facts: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
     """The facts whose key occurs in `other`, however often. A null key matches nothing."""
-    return lookup(facts, other.select(key_list(on)).distinct(), on, "left_semi")
+    return _filter(facts, other, on, "left_semi")
 
 
 def drop_matching(facts: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
     """The facts whose key does not occur in `other`, including those with a null key."""
-    return lookup(facts, other.select(key_list(on)).distinct(), on, "left_anti")
+    return _filter(facts, other, on, "left_anti")
 
 
 def flag_matching(facts: DataFrame, other: DataFrame, on: Keys, flag: str) -> DataFrame:

@@ -24,6 +24,7 @@ from martwright.marts.visits import VISITS
 from martwright.operators.frames import stack
 from martwright.operators.incremental import high_water_mark, unseen_keys
 from martwright.plans.workspace import Options, Workspace
+from martwright.session import side_by_side
 from martwright.settings import Site
 from martwright.storage.store import Changes, Store
 from martwright.storage.tables import Table
@@ -68,7 +69,6 @@ def _extend_drugs(work: Workspace, changes: Changes) -> None:
     changes.append(DRUGS, work.stamp(work.drug_rows(new)))
 
 
-# Every mart comes after the marts that it reads.
 _STEPS: dict[Table, Callable[[Workspace, Changes], object]] = {
     PATIENTS: rebuild_patients,
     CODES: _rebuild_codes,
@@ -77,26 +77,42 @@ _STEPS: dict[Table, Callable[[Workspace, Changes], object]] = {
     DIAGNOSES: _extend_diagnoses,
     DRUGS: _extend_drugs,
 }
+# Each wave needs the one before. Its chains of marts do not read each other, and run side by side.
+_WAVES = (
+    [[PATIENTS], [CODES]],
+    [[VISITS]],
+    [[CHARGES, DIAGNOSES], [DRUGS]],
+)
+
 MARTS = tuple(_STEPS)
 GROWING_MARTS = (VISITS, CHARGES, DIAGNOSES, DRUGS)
 DELTAS = (VISITS.delta, CHARGES.delta, DIAGNOSES.delta)
 
 
+def _refresh_one(work: Workspace, mart: Table) -> None:
+    writer, run = f"refresh of {mart.name}", work.run_time.isoformat()
+    if work.store.has_applied(writer, run):
+        log.info("%s: run %s was finished earlier", mart.name, run)
+        return
+    with work.store.commit() as changes:
+        _STEPS[mart](work, changes)
+        changes.record(writer, run)
+    log.info("%s: run %s committed", mart.name, run)
+
+
 def refresh(work: Workspace, *marts: Table) -> None:
     """Refresh the given marts in dependency order, skipping those that this run has finished.
 
     A run is identified by its time, which must not be earlier than that of the run before.
     """
-    run = work.run_time.isoformat()
-    for mart in sorted(marts, key=MARTS.index):
-        writer = f"refresh of {mart.name}"
-        if work.store.has_applied(writer, run):
-            log.info("%s: run %s was finished earlier", mart.name, run)
-            continue
-        with work.store.commit() as changes:
-            _STEPS[mart](work, changes)
-            changes.record(writer, run)
-        log.info("%s: run %s committed", mart.name, run)
+
+    def refresh_chain(chain: list[Table]) -> None:
+        for mart in chain:
+            if mart in marts:
+                _refresh_one(work, mart)
+
+    for wave in _WAVES:
+        side_by_side(work.spark, refresh_chain, [chain for chain in wave if set(chain) & set(marts)])
 
 
 def refresh_all(work: Workspace) -> None:

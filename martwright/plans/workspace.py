@@ -139,7 +139,7 @@ class Workspace:
     @property
     def doses(self) -> DataFrame:
         """All doses given, with labels but without the drug mart's links."""
-        return self._doses_of(self.sources.pharm_adm)
+        return self._described(drugs.eligible_chartings(self.sources.pharm_adm, self.site))
 
     @property
     def scheduling_codes(self) -> DataFrame:
@@ -195,10 +195,10 @@ class Workspace:
     def drug_rows(self, pharm_adm: DataFrame) -> DataFrame:
         """The drug mart rows of the given chartings. The history floor itself is excluded."""
         recent = pharm_adm.where(F.col("adm_dttm") > moment(self.site.history_floor))
-        source = self.sources
-        return drugs.link_doses(
-            self._doses_of(recent), source.clinical_orders, source.drug_code_mapping, self.visits
-        )
+        given = drugs.eligible_chartings(recent, self.site)
+        linked = drugs.link_chartings(given, self.sources.clinical_orders, self.visits)
+        doses = self._described(linked, *drugs.LINK_COLUMNS)
+        return drugs.add_standard_codes(doses, self.sources.drug_code_mapping)
 
     def ordering_codes(self) -> DataFrame:
         """The codes used in observation orders."""
@@ -207,14 +207,14 @@ class Workspace:
             source.cpt, source.obs_req, source.clinical_orders, self.site.history_floor
         )
 
-    def _doses_of(self, pharm_adm: DataFrame) -> DataFrame:
+    def _described(self, chartings: DataFrame, *carried: str) -> DataFrame:
         source = self.sources
-        given = drugs.eligible_chartings(pharm_adm, self.site)
-        return drugs.describe_doses(given, source.drug, source.cpt, source.label_book)
+        return drugs.describe_doses(chartings, source.drug, source.cpt, source.label_book, carried)
 
     def _code_rows(self) -> DataFrame:
-        ordering = self.ordering_codes().select("prs_id")
-        return codes.add_usage_flags(self._classify(ordering), self._find_scheduling(), ordering)
+        cpt = self.sources.cpt
+        usage = stage(codes.usage_flags(cpt, self._find_scheduling(), self.ordering_codes()))
+        return self._classify(usage.where(F.col("is_ordering") == "Y")).join(usage, "prs_id")
 
     def _classify(self, ordering: DataFrame) -> DataFrame:
         source = self.sources

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.rules import present
 from martwright.marts.patients import deny_rules, valid_rows
-from martwright.operators.frames import stack, with_zero_rows
+from martwright.operators.frames import with_zero_rows
 from martwright.operators.graphs import connected_components
 from martwright.operators.joins import flag_matching, keep_matching, lookup
 from martwright.operators.spelling import near_matches
@@ -30,16 +30,12 @@ def count_rule_hits(
         .groupBy("rule_name", "pat_id1")
         .agg(F.count("*").alias("mart_rows"), F.count_if(F.size("met") == 1).alias("sole_rows"))
     )
-    records = stack([vw_schedule.select("pat_id1", "sch_id"), charge.select("pat_id1", "chg_id")])
-    activity = (
-        keep_matching(records, caught, "pat_id1")
-        .distinct()
-        .groupBy("pat_id1")
-        .agg(F.count("sch_id").alias("appointments"), F.count("chg_id").alias("charges"))
-    )
+    booked = vw_schedule.groupBy("pat_id1").agg(F.count_distinct("sch_id").alias("appointments"))
+    charged = charge.groupBy("pat_id1").agg(F.count_distinct("chg_id").alias("charges"))
     measures = ["mart_rows", "sole_rows", "patients", "appointments", "charges"]
     totals = (
-        hits.join(activity, "pat_id1", "left")
+        hits.join(booked, "pat_id1", "left")
+        .join(charged, "pat_id1", "left")
         .withColumn("patients", F.lit(1))
         .groupBy("rule_name")
         .agg(*(F.sum(name).alias(name) for name in measures))

@@ -36,8 +36,9 @@ def observation_requests(work: Workspace) -> DataFrame:
     recent = source.obs_req.where(F.col("obs_dttm") >= moment(work.site.history_floor))
     requests = standing_requests(recent, source.clinical_orders)
     real = keep_matching(requests, work.real_patients, "pat_id1")
+    dated = real.withColumn("obs_date", day_of("obs_dttm"))
     codes = source.cpt.select("prs_id", "hsp_code", F.col("description").alias("cpt_desc"))
-    return attach_same_day_visit(real, work.visits, day_of("obs_dttm")).join(codes, "prs_id")
+    return attach_same_day_visit(dated, work.visits, "obs_date").join(codes, "prs_id")
 
 
 def assessments(work: Workspace) -> DataFrame:

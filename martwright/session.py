@@ -1,11 +1,17 @@
-"""Spark session settings that the jobs rely on."""
+"""The Spark session: the settings that the jobs rely on, and sharing it among threads."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 SESSION_SETTINGS = {
@@ -14,6 +20,10 @@ SESSION_SETTINGS = {
     SPLIT_HOT_KEYS: "true",
     # Recording a Python call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh compiles more stages than the default cache holds, and every later run or batch
+    # needs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
@@ -32,3 +42,17 @@ def allow_hot_key_splits(spark: SparkSession) -> None:
     """
     if spark.conf.get(SPLIT_HOT_KEYS, None) is None:
         spark.conf.set(SPLIT_HOT_KEYS, "true")
+
+
+def side_by_side(
+    spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]
+) -> list[Result]:
+    """Run a few independent Spark actions at once, so that one's last tasks idle no executors.
+
+    If one fails, its error is raised after all have ended.
+    """
+    if len(items) <= 1:
+        return [action(item) for item in items]
+    with ThreadPoolExecutor(len(items)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in running]

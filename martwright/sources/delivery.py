@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.times import moment
+from martwright.session import side_by_side
 from martwright.sources.schemas import SOURCE_TABLES
 
 
@@ -53,8 +54,7 @@ class Sources:
 
     def check_all(self) -> None:
         """Open every table now, so that a faulty delivery stops a run before it writes."""
-        for name in SOURCE_TABLES:
-            self.table(name)
+        side_by_side(self.spark, self.table, SOURCE_TABLES)
 
     def replacing(self, **tables: DataFrame) -> Sources:
         """This delivery with some tables taken from elsewhere, such as a remote dimension."""

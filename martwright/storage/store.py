@@ -8,8 +8,9 @@ folders that make up each table. Folders that no such file lists are never read.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +34,15 @@ class Segment(NamedTuple):
 class Store:
     """The tables in a folder, as of the last commit before it was opened plus its own commits.
 
-    There can be many readers but one writer at a time: a commit fails if another came first.
+    There can be many readers but one writing process: a commit fails if another came first.
+    Threads of that process may commit different tables at the same time.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.root = Location(spark, folder)
         self._commits = self.root / "commits"
+        self._turn = Lock()
         self._version = 0
         self._tables: dict[str, list[Segment]] = {}
         self._progress: dict[str, Position] = {}
@@ -85,14 +88,17 @@ class Store:
     @contextmanager
     def commit(self) -> Iterator[Changes]:
         """Collect changes and publish them together, unless the block raises."""
-        changes = Changes(self.root, dict(self._tables), dict(self._progress))
-        version = self._version + 1
+        changes = Changes(self.root, self._tables)
         yield changes
-        text = json.dumps(
-            {"version": version, "progress": changes.progress, "tables": changes.tables}
-        )
-        self._commits.publish_text(f"{version:012d}.json", text)
-        self._load(text)
+        with self._turn:
+            commit = {
+                "version": self._version + 1,
+                "progress": self._progress | changes.progress,
+                "tables": self._tables | changes.tables,
+            }
+            text = json.dumps(commit)
+            self._commits.publish_text(f"{commit['version']:012d}.json", text)
+            self._load(text)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as read back."""
@@ -102,25 +108,24 @@ class Store:
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many appends have left in many small files."""
-        rows = self.read(table).withColumn(_PARTITION, F.expr(table.partition or "0"))
-        self.publish(table, rows.hint("rebalance", *([_PARTITION] if table.partition else [])))
+        rows = self.read(table)
+        self.publish(table, rows if table.partition else rows.hint("rebalance"))
 
     def unused_folders(self) -> list[str]:
         """Superseded and half-written folders. They can be deleted once no job is running."""
         used = {"/".join(s.path.split("/")[:2]) for table in self._tables.values() for s in table}
-        found = (f"{name}/{folder}" for name in self._tables for folder in (self.root / name).names())
+        found = (f"{name}/{entry}" for name in self._tables for entry in (self.root / name).names())
         return [(self.root / path).path for path in found if path not in used]
 
 
 class Changes:
     """Writes that are on disk but that no reader sees yet."""
 
-    def __init__(
-        self, root: Location, tables: dict[str, list[Segment]], progress: dict[str, Position]
-    ) -> None:
+    def __init__(self, root: Location, stored: Mapping[str, list[Segment]]) -> None:
         self._root = root
-        self.tables = tables
-        self.progress = progress
+        self._stored = stored
+        self.tables: dict[str, list[Segment]] = {}
+        self.progress: dict[str, Position] = {}
 
     def append(self, table: Table, rows: DataFrame, *, as_delta: bool = False) -> DataFrame:
         """Add rows without rewriting the stored ones, and return them as written.
@@ -128,7 +133,7 @@ class Changes:
         With `as_delta` the same files also become the table's delta, so the two cannot disagree.
         """
         segments = self._write(table, rows)
-        self.tables[table.name] = self.tables.get(table.name, []) + segments
+        self.tables[table.name] = self._segments(table) + segments
         if as_delta:
             self.tables[table.delta.name] = segments
         return self._written(table, segments)
@@ -136,12 +141,12 @@ class Changes:
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None
     ) -> DataFrame:
-        """Make `rows` the whole table, or the given partitions of it, and return them as written."""
+        """Make `rows` the whole table, or the given partitions, and return them as written."""
         segments, kept = self._write(table, rows), []
         if partitions is not None:
             if strays := {segment.partition for segment in segments} - set(partitions):
                 raise ValueError(f"{table.name}: got rows for other partitions, {strays}")
-            kept = [s for s in self.tables.get(table.name, []) if s.partition not in partitions]
+            kept = [s for s in self._segments(table) if s.partition not in partitions]
         self.tables[table.name] = kept + segments
         return self._written(table, segments)
 
@@ -155,6 +160,9 @@ class Changes:
         """Note how far `writer` has come, so that a repeat of this step can be skipped."""
         self.progress[writer] = position
 
+    def _segments(self, table: Table) -> list[Segment]:
+        return self.tables.get(table.name, self._stored.get(table.name, []))
+
     def _written(self, table: Table, segments: list[Segment]) -> DataFrame:
         paths = [(self._root / segment.path).path for segment in segments]
         return _read(self._root.spark, table, paths)
@@ -166,7 +174,8 @@ class Changes:
         if table.partition is None:
             rows.write.parquet(folder.path)
             return [Segment(path)]
-        rows = rows.withColumn(_PARTITION, F.expr(table.partition))
+        # Without the rebalance, every task would write a small file into every partition.
+        rows = rows.withColumn(_PARTITION, F.expr(table.partition)).hint("rebalance", _PARTITION)
         rows.write.partitionBy(_PARTITION).parquet(folder.path)
         return [Segment(f"{path}/{name}", int(name.split("=")[1])) for name in folder.names()]
 
