@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -38,9 +39,16 @@ def starts_with_any(text: Column | str, prefixes: Iterable[str]) -> Column:
 
 
 def like_any(text: Column | str, patterns: Iterable[str]) -> Column:
-    """True if the text matches one of the LIKE patterns."""
-    subject = folded(text)
-    return any_of(subject.like(pattern) for pattern in _fold_all(patterns))
+    """True if the text matches one of the patterns, where % is any text and _ any character.
+
+    The patterns become one regular expression, so the text is folded once however many there are.
+    """
+    choices = [_as_regex(pattern) for pattern in _fold_all(patterns)]
+    return folded(text).rlike(rf"(?s)\A(?:{'|'.join(choices)})\z") if choices else F.lit(False)
+
+
+def _as_regex(pattern: str) -> str:
+    return "".join({"%": ".*", "_": "."}.get(char) or re.escape(char) for char in pattern)
 
 
 def is_blank(text: Column | str) -> Column:

@@ -43,8 +43,7 @@ def time_slot(time: Column, width: timedelta) -> Column:
 
 def hours_and_minutes(minutes: Column) -> Column:
     """A duration as HH:MM, with at least two hour digits; null if null or negative."""
-    rest = minutes % 60
-    hours = ((minutes - rest).cast("decimal(19,0)") / 60).cast("long")
+    hours, rest = F.call_function("div", minutes, F.lit(60)), minutes % 60
     return F.when(minutes >= 0, F.concat(_two_digits(hours), F.lit(":"), _two_digits(rest)))
 
 

@@ -30,11 +30,8 @@ def decided_appointments(vw_schedule: DataFrame, real_patients: DataFrame, site:
     """The appointments that a real patient either attended or missed."""
     missed = is_one_of("status", site.statuses.no_show)
     decided = vw_schedule.where(present("app_dttm") & (is_captured(site) | missed))
-    return (
-        keep_matching(decided, real_patients, "pat_id1")
-        .select("sch_id", "pat_id1", "app_dttm", "dept", missed.alias("no_show"))
-        .distinct()
-    )
+    needed = decided.select("sch_id", "pat_id1", "app_dttm", "dept", missed.alias("no_show"))
+    return keep_matching(needed.distinct(), real_patients, "pat_id1")
 
 
 def describe_appointments(appointments: DataFrame, schedule_rev: DataFrame) -> DataFrame:

@@ -62,7 +62,8 @@ def backfill_year(work: Workspace, year: int) -> None:
     """Replace one service year of the stored charge mart by what the sources now say."""
     done = F.col("proc_dttm")
     in_year = (done >= moment(datetime(year, 1, 1))) & (done < moment(datetime(year + 1, 1, 1)))
-    rows = work.from_scratch().charge_rows(work.sources.charge.where(in_year))
+    fresh = work.from_scratch()
+    rows = fresh.charge_rows(fresh.billable_links(work.sources.charge.where(in_year)))
     with work.store.commit() as changes:
         changes.replace(CHARGES, work.stamp(rows), [year])
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from martwright.functions.text import clean_tokens
 from martwright.functions.times import compact_date, day_of, moment
 from martwright.marts.visits import slip_of_revision
-from martwright.operators.joins import keep_matching, label_roles, lookup
+from martwright.operators.frames import without_copies
+from martwright.operators.joins import label_roles, lookup
 from martwright.storage.tables import Table
 
 CHARGES = Table(
@@ -65,11 +66,11 @@ def modifiers() -> Column:
     return clean_tokens(F.array(*MODIFIER_SLOTS))
 
 
-def eligible_charges(charge: DataFrame, real_patients: DataFrame, floor: datetime) -> DataFrame:
-    """The finalized, standing charges of real patients, each once."""
+def finalized_charges(charge: DataFrame, floor: datetime) -> DataFrame:
+    """The finalized, standing charges since the history floor, without copies."""
     final = charge.where(is_standing() & is_finalized() & performed_since(floor))
-    final = final.drop("reviewed", "is_void", "prof_esi", "tech_esi", "hsp_code")
-    return keep_matching(final, real_patients, "pat_id1").distinct()
+    needed = final.drop("reviewed", "is_void", "prof_esi", "tech_esi", "hsp_code")
+    return without_copies(needed, "chg_id")
 
 
 def fallback_key() -> Column:

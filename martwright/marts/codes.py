@@ -88,7 +88,7 @@ def find_ordering(
 ) -> DataFrame:
     """The codes on current requests of orders that were ever observation orders."""
     requests = current_revisions(obs_req).where(F.col("obs_dttm") >= moment(floor))
-    requests = requests.join(cpt, "prs_id", "left_semi")
+    requests = requests.join(cpt, "prs_id", "left_semi").distinct()
     return (
         keep_matching(requests, observation_orders(clinical_orders), "orc_set_id")
         .groupBy("prs_id")

@@ -132,7 +132,7 @@ def link_chartings(chartings: DataFrame, clinical_orders: DataFrame, visits: Dat
     orders = current_revisions(clinical_orders).select(
         "orc_set_id", "order_type", F.col("ord_provider").alias("ordering_provider_id")
     )
-    ordered = lookup(chartings, orders.distinct(), "orc_set_id")
+    ordered = lookup(chartings.drop("create_dttm").distinct(), orders.distinct(), "orc_set_id")
     dated = ordered.withColumn("adm_date", day_of("adm_dttm"))
     return attach_same_day_visit(dated, visits, "adm_date")
 

@@ -32,4 +32,4 @@ def standing_requests(obs_req: DataFrame, clinical_orders: DataFrame) -> DataFra
     )
     request = ["orc_set_id", "prs_id", "obs_dttm"]
     requests = current_revisions(obs_req).where(present(*request)).select(request)
-    return lookup(requests, orders.distinct(), "orc_set_id", "inner").distinct()
+    return lookup(requests.distinct(), orders.distinct(), "orc_set_id", "inner")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from martwright.functions.rules import all_of, first_match, present
 from martwright.functions.text import folded, is_one_of, like_any, unless_blank
 from martwright.functions.times import compact_date, day_of, hours_and_minutes, moment
+from martwright.operators.frames import without_copies
 from martwright.operators.joins import keep_matching, lookup
 from martwright.settings import Facility, FacilityRule, FacilityRules, Site
 from martwright.storage.tables import Table
@@ -75,6 +76,12 @@ def slip_of_revision(schedule_rev: DataFrame) -> DataFrame:
     return schedule_rev.where(present("sch_set_id")).select("sch_id", "sch_set_id")
 
 
+def appointments_on_slips(vw_schedule: DataFrame, schedule_rev: DataFrame) -> DataFrame:
+    """Each appointment that has a slip, once, with its sch_set_id and its `day`."""
+    on_slips = without_copies(vw_schedule, "sch_id").join(slip_of_revision(schedule_rev), "sch_id")
+    return on_slips.withColumn("day", day_of("app_dttm"))
+
+
 def qualifying_appointments(
     vw_schedule: DataFrame,
     schedule_rev: DataFrame,
@@ -90,7 +97,8 @@ def qualifying_appointments(
         scheduling, folded("activity") == folded("sch_activity"), "left_semi"
     )
     booked = keep_matching(booked, real_patients, "pat_id1")
-    return captured.join(booked, "sch_id").select("sch_set_id", "sch_id", "app_dttm")
+    pairs = without_copies(captured, "sch_id").join(booked, "sch_id")
+    return pairs.select("sch_set_id", "sch_id", "app_dttm")
 
 
 def visit_details(
@@ -110,7 +118,8 @@ def visit_details(
         unless_blank(F.col("description")).alias("description"),
     )
     return (
-        vw_schedule.join(keep_matching(revisions, slips, "sch_set_id"), "sch_id")
+        without_copies(vw_schedule, "sch_id")
+        .join(keep_matching(revisions, slips, "sch_set_id"), "sch_id")
         .join(descriptions, folded("activity") == F.col("activity_key"), "left")
         .select(
             "pat_id1",

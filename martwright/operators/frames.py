@@ -1,4 +1,4 @@
-"""Materializing, stacking and completing DataFrames."""
+"""Materializing, stacking, deduplicating and completing DataFrames."""
 
 from __future__ import annotations
 
@@ -39,6 +39,16 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def without_copies(rows: DataFrame, *key: str) -> DataFrame:
+    """One row per key, for tables whose rows are all equal wherever the key is.
+
+    Unlike `distinct`, this lets Spark skip unused columns and reuse the shuffle for a join on the
+    key. Unlike `dropDuplicates`, it adds no marker per column to the shuffled rows.
+    """
+    others = (F.expr(f"max({name}) AS {name}") for name in rows.columns if name not in key)
+    return rows.groupBy(*key).agg(*others)
+
+
 def with_zero_rows(counts: DataFrame, keys: Sequence[str], expected: Iterable[tuple]) -> DataFrame:
     """One row for each of a report's fixed key values, with zeros where `counts` has none."""
     entries = [F.struct(*(F.lit(v).alias(k) for k, v in zip(keys, row))) for row in expected]

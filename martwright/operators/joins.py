@@ -4,6 +4,9 @@ Spark broadcasts a side whose measured size is under its limit. Beyond that it s
 and adaptive execution cuts an oversized partition (a house account, or all the null keys) into
 many tasks. It can do so only if both sides come straight from a shuffle of their own, which is
 what these helpers ensure.
+
+Partitions are judged by their bytes, and copies of one row compress to almost nothing. Callers
+therefore remove copies before they join.
 """
 
 from __future__ import annotations

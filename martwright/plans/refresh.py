@@ -26,7 +26,7 @@ from martwright.operators.incremental import high_water_mark, unseen_keys
 from martwright.plans.workspace import Options, Workspace
 from martwright.session import side_by_side
 from martwright.settings import Site
-from martwright.storage.store import Changes, Store
+from martwright.storage.store import Changes, Store, arrange
 from martwright.storage.tables import Table
 
 log = logging.getLogger(__name__)
@@ -47,9 +47,15 @@ def _extend_visits(work: Workspace, changes: Changes) -> None:
     changes.append(VISITS, work.stamp(new), as_delta=True)
 
 
+def append_charges(work: Workspace, changes: Changes, links: DataFrame) -> None:
+    """Add linked charges to the mart and its delta, arranging them before texts widen them."""
+    rows = work.stamp(work.charge_rows(arrange(CHARGES, links)))
+    changes.append(CHARGES, rows, as_delta=True, arranged=True)
+
+
 def _extend_charges(work: Workspace, changes: Changes) -> None:
-    new = work.charge_rows(unseen_keys(work.sources.charge, work.store.read(CHARGES), "chg_id"))
-    changes.append(CHARGES, work.stamp(new), as_delta=True)
+    stored = work.store.read(CHARGES)
+    append_charges(work, changes, work.billable_links(work.sources.charge, stored))
 
 
 def _extend_diagnoses(work: Workspace, changes: Changes) -> None:
@@ -112,7 +118,8 @@ def refresh(work: Workspace, *marts: Table) -> None:
                 _refresh_one(work, mart)
 
     for wave in _WAVES:
-        side_by_side(work.spark, refresh_chain, [chain for chain in wave if set(chain) & set(marts)])
+        wanted = [chain for chain in wave if set(chain) & set(marts)]
+        side_by_side(work.spark, refresh_chain, wanted)
 
 
 def refresh_all(work: Workspace) -> None:

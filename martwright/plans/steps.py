@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from martwright.marts import charges, codes, diagnoses, drugs, patients, visits
 from martwright.plans.workspace import DEFAULTS, Options, Workspace
 
-_CODE_WITH_PROCEDURE = ("prs_id", "cpt_code", "hsp_code", "proc_key", *codes.WAREHOUSE_ATTRIBUTES)
+
+def _flagged_codes(work: Workspace, flag: str) -> DataFrame:
+    flagged = work.mart(codes.CODES).where(F.col(flag) == "Y")
+    return flagged.select("prs_id", "cpt_code", "hsp_code", "proc_key", *codes.WAREHOUSE_ATTRIBUTES)
 
 
 def patient_roster(spark: SparkSession, source_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -34,25 +37,24 @@ def non_administrative_codes(
 
 def billing_codes(spark: SparkSession, source_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """List the codes of billable procedures, with what the billing warehouse calls them."""
-    return Workspace.open(spark, source_dir, options).billing_codes.select(*_CODE_WITH_PROCEDURE)
+    return _flagged_codes(Workspace.open(spark, source_dir, options), "is_billing")
 
 
 def hcpcs_codes(spark: SparkSession, source_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """List the codes of drugs and supplies, including waste codes that the warehouse lacks."""
-    return Workspace.open(spark, source_dir, options).supply_codes.select(*_CODE_WITH_PROCEDURE)
+    return _flagged_codes(Workspace.open(spark, source_dir, options), "is_drug")
 
 
 def scheduling_codes(
     spark: SparkSession, source_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """List the codes that are used, or set up for use, as appointment activities."""
-    work = Workspace.open(spark, source_dir, options)
-    return codes.find_scheduling(work.sources.cpt, work.sources.vw_schedule, work.site.codes)
+    return Workspace.open(spark, source_dir, options).codes.find_scheduling()
 
 
 def ordering_codes(spark: SparkSession, source_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """List the codes requested in observation orders, with how often and over what period."""
-    return Workspace.open(spark, source_dir, options).ordering_codes()
+    return Workspace.open(spark, source_dir, options).codes.find_ordering()
 
 
 def code_warehouse_matches(
@@ -61,7 +63,7 @@ def code_warehouse_matches(
     """Crosswalk the clinic's codes to the billing warehouse's procedures."""
     work = Workspace.open(spark, source_dir, options)
     return codes.match_warehouse(
-        work.sources.cpt, work.sources.proc_dim, work.ordering_codes(), work.site.codes
+        work.sources.cpt, work.sources.proc_dim, work.codes.find_ordering(), work.site.codes
     )
 
 
@@ -94,8 +96,7 @@ def eligible_charges(
 ) -> DataFrame:
     """List the reviewed, exported and unvoided charges of real patients, billable or not."""
     work = Workspace.open(spark, source_dir, options)
-    floor = work.site.history_floor
-    return charges.eligible_charges(work.sources.charge, work.real_patients, floor)
+    return work.eligible_charges(work.sources.charge)
 
 
 def charge_visit_links(
@@ -103,8 +104,10 @@ def charge_visit_links(
 ) -> DataFrame:
     """Link each finalized charge, billable or not, to its visit or give it a fallback key."""
     work = Workspace.open(spark, source_dir, options)
+    eligible = work.eligible_charges(work.sources.charge)
+    linked = charges.link_to_visits(eligible, work.sources.schedule_rev, work.visits)
     link = ["visit_key", "sch_set_id", "appt_dttm", "activity", "sch_loc", "sch_provider_id"]
-    return work.linked_charges(work.sources.charge).select("chg_id", "pat_id1", "appt_date", *link)
+    return linked.select("chg_id", "pat_id1", "appt_date", *link)
 
 
 def unpivot_diagnoses(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from copy import copy
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -11,8 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.times import moment
-from martwright.marts import charges, codes, diagnoses, drugs, patients, visits
+from martwright.marts import charges, diagnoses, drugs, patients, visits
+from martwright.marts.codes import CODES
 from martwright.operators.frames import stage
+from martwright.operators.incremental import unseen_keys
+from martwright.operators.joins import keep_matching
+from martwright.plans.code_lists import CodeLists
 from martwright.session import allow_hot_key_splits
 from martwright.settings import Site
 from martwright.sources.delivery import Sources
@@ -47,8 +50,8 @@ class Workspace:
         self.site = options.site
         self.run_time = options.run_time
         self.store = Store(self.spark, options.store_dir or scratch_folder(self.spark, "store"))
-        self._derived: dict[str, DataFrame] = {}
-        self._narrowed: dict[str, DataFrame] = {}
+        self.codes = CodeLists(sources, self.site, self.store)
+        self._kept: dict[str, DataFrame] = {}
         allow_hot_key_splits(self.spark)
 
     @classmethod
@@ -71,40 +74,38 @@ class Workspace:
         view.sources = self.sources.replacing(
             **{name: rows for name, rows in tables.items() if name in SOURCE_TABLES}
         )
-        view._narrowed = tables
+        view._kept = self._kept | tables
         return view
 
-    def stamp(self, rows: DataFrame) -> DataFrame:
-        """The rows with this run's time as run_date."""
-        return rows.withColumn("run_date", moment(self.run_time))
+    def keep(self, *marts: Table) -> Workspace:
+        """Compute once those marts that are not stored and that the job reads several times."""
+        for mart in marts:
+            if mart.name not in self._kept and not self.store.holds(mart):
+                self._kept[mart.name] = stage(self.derive(mart))
+        return self
 
-    def mart(self, table: Table) -> DataFrame:
+    def mart(self, mart: Table) -> DataFrame:
         """The stored mart, or else what a first load would store."""
-        if table.name in self._narrowed:
-            return self._narrowed[table.name]
-        if self.store.holds(table):
-            return self.store.read(table)
-        return self._once(table.name, lambda: self.derive(table))
+        if mart.name in self._kept:
+            return self._kept[mart.name]
+        return self.store.read(mart) if self.store.holds(mart) else self.derive(mart)
 
-    def derive(self, table: Table) -> DataFrame:
+    def derive(self, mart: Table) -> DataFrame:
         """The rows that the sources now define for a mart, whatever is stored of it."""
         source = self.sources
         build = {
             patients.PATIENTS: lambda: patients.flag_patients(source.patient, self.site.patients),
-            codes.CODES: self._code_rows,
+            CODES: self.codes.mart_rows,
             visits.VISITS: lambda: self.visit_rows(self.qualifying(source.vw_schedule)),
-            charges.CHARGES: lambda: self.charge_rows(source.charge),
+            charges.CHARGES: lambda: self.charge_rows(self.billable_links(source.charge)),
             diagnoses.DIAGNOSES: lambda: self.diagnosis_rows(self.charges),
             drugs.DRUGS: lambda: self.drug_rows(source.pharm_adm),
         }
-        return table.conform(self.stamp(build[table]()))
+        return mart.conform(self.stamp(build[mart]()))
 
-    def keep(self, *tables: Table) -> Workspace:
-        """Compute once those marts that are not stored and that the job reads several times."""
-        for table in tables:
-            if not self.store.holds(table):
-                self._derived[table.name] = stage(self.mart(table))
-        return self
+    def stamp(self, rows: DataFrame) -> DataFrame:
+        """The rows with this run's time as run_date."""
+        return rows.withColumn("run_date", moment(self.run_time))
 
     @property
     def patients(self) -> DataFrame:
@@ -141,31 +142,11 @@ class Workspace:
         """All doses given, with labels but without the drug mart's links."""
         return self._described(drugs.eligible_chartings(self.sources.pharm_adm, self.site))
 
-    @property
-    def scheduling_codes(self) -> DataFrame:
-        """The prs_id and sch_activity of the scheduling codes; a code can repeat."""
-        if self.store.holds(codes.CODES):
-            return self.store.read(codes.CODES).where(F.col("is_scheduling") == "Y")
-        return self._code_list("scheduling", self._find_scheduling)
-
-    @property
-    def billing_codes(self) -> DataFrame:
-        """The code mart rows of billable procedures."""
-        return self._classified_codes().where(F.col("is_billing") == "Y")
-
-    @property
-    def supply_codes(self) -> DataFrame:
-        """The code mart rows of drugs and supplies."""
-        return self._classified_codes().where(F.col("is_drug") == "Y")
-
     def qualifying(self, vw_schedule: DataFrame) -> DataFrame:
         """Those of the given appointments that make their slip a visit."""
+        revisions = self.sources.schedule_rev
         return visits.qualifying_appointments(
-            vw_schedule,
-            self.sources.schedule_rev,
-            self.real_patients,
-            self.scheduling_codes,
-            self.site,
+            vw_schedule, revisions, self.real_patients, self.codes.scheduling, self.site
         )
 
     def visit_rows(self, slips: DataFrame) -> DataFrame:
@@ -175,22 +156,28 @@ class Workspace:
             slips, source.vw_schedule, source.schedule_rev, source.cpt, self.site.facilities
         )
 
-    def linked_charges(self, charge: DataFrame) -> DataFrame:
-        """The eligible ones among the given charges, each with its visit or a fallback key."""
-        eligible = charges.eligible_charges(charge, self.real_patients, self.site.history_floor)
+    def eligible_charges(self, charge: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        """The finalized charges of real patients, other than those whose chg_id is `stored`."""
+        final = charges.finalized_charges(charge, self.site.history_floor)
+        if stored is not None:
+            final = unseen_keys(final, stored, "chg_id")
+        return keep_matching(final, self.real_patients, "pat_id1")
+
+    def billable_links(self, charge: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        """The eligible charges with a billing code, each with its visit or a fallback key."""
+        billable = charge.join(self.codes.billing, "prs_id", "left_semi")
+        eligible = self.eligible_charges(billable, stored)
         return charges.link_to_visits(eligible, self.sources.schedule_rev, self.visits)
 
-    def charge_rows(self, charge: DataFrame) -> DataFrame:
-        """The charge mart rows of the given charges."""
-        billing = self.billing_codes
-        linked = self.linked_charges(charge.join(billing, "prs_id", "left_semi"))
+    def charge_rows(self, links: DataFrame) -> DataFrame:
+        """The charge mart rows of the given `billable_links`."""
         return charges.describe_charges(
-            linked, billing, self.sources.facility_book, self.sources.diagnosis_book
+            links, self.codes.billing, self.sources.facility_book, self.sources.diagnosis_book
         )
 
-    def diagnosis_rows(self, charge_rows: DataFrame) -> DataFrame:
-        """The diagnosis mart rows of the given charge mart rows."""
-        return diagnoses.daily_diagnoses(charge_rows, self.sources.diagnosis_book)
+    def diagnosis_rows(self, links: DataFrame) -> DataFrame:
+        """The diagnosis mart rows of the given `billable_links` or charge mart rows."""
+        return diagnoses.daily_diagnoses(links, self.sources.diagnosis_book)
 
     def drug_rows(self, pharm_adm: DataFrame) -> DataFrame:
         """The drug mart rows of the given chartings. The history floor itself is excluded."""
@@ -200,41 +187,6 @@ class Workspace:
         doses = self._described(linked, *drugs.LINK_COLUMNS)
         return drugs.add_standard_codes(doses, self.sources.drug_code_mapping)
 
-    def ordering_codes(self) -> DataFrame:
-        """The codes used in observation orders."""
-        source = self.sources
-        return codes.find_ordering(
-            source.cpt, source.obs_req, source.clinical_orders, self.site.history_floor
-        )
-
     def _described(self, chartings: DataFrame, *carried: str) -> DataFrame:
         source = self.sources
         return drugs.describe_doses(chartings, source.drug, source.cpt, source.label_book, carried)
-
-    def _code_rows(self) -> DataFrame:
-        cpt = self.sources.cpt
-        usage = stage(codes.usage_flags(cpt, self._find_scheduling(), self.ordering_codes()))
-        return self._classify(usage.where(F.col("is_ordering") == "Y")).join(usage, "prs_id")
-
-    def _classify(self, ordering: DataFrame) -> DataFrame:
-        source = self.sources
-        return codes.classify_by_warehouse(source.cpt, source.proc_dim, ordering, self.site.codes)
-
-    def _find_scheduling(self) -> DataFrame:
-        found = codes.find_scheduling(self.sources.cpt, self.sources.vw_schedule, self.site.codes)
-        return found.select("prs_id", "sch_activity")
-
-    def _classified_codes(self) -> DataFrame:
-        if self.store.holds(codes.CODES):
-            return self.store.read(codes.CODES)
-        # Orders decide neither the billing nor the drug flag, so they need not be read for this.
-        return self._code_list("classes", lambda: self._classify(codes.CODES.empty(self.spark)))
-
-    def _code_list(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Staging tells Spark a list's true size, so it can broadcast it before shuffling facts."""
-        return self._once(name, lambda: stage(build()))
-
-    def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if name not in self._derived:
-            self._derived[name] = build()
-        return self._derived[name]

@@ -18,8 +18,9 @@ from martwright.marts.charges import (
     performed_since,
     service_year,
 )
-from martwright.marts.visits import is_captured, slip_of_revision
+from martwright.marts.visits import appointments_on_slips, is_captured, slip_of_revision
 from martwright.operators.asof import asof_join
+from martwright.operators.frames import without_copies
 from martwright.operators.joins import drop_matching, flag_matching, lookup
 from martwright.plans.workspace import DEFAULTS, Options, Workspace
 from martwright.settings import Site
@@ -38,9 +39,9 @@ def count_exclusions(
         holds(is_reviewed()).alias("reviewed"),
         holds(is_standing()).alias("standing"),
         holds(is_exported()).alias("exported"),
-    )
+    ).distinct()
     passed = flag_matching(passed, billing_codes, "prs_id", "billable")
-    passed = flag_matching(passed, real_patients, "pat_id1", "real").distinct()
+    passed = flag_matching(passed, real_patients, "pat_id1", "real")
     tests = {
         "out_of_range": "in_range",
         "invalid_patient": "real",
@@ -61,11 +62,13 @@ def find_faulty_links(
     charge: DataFrame, schedule_rev: DataFrame, vw_schedule: DataFrame
 ) -> DataFrame:
     """The charges whose appointment id is missing, unknown, or of another patient or day."""
-    slips = slip_of_revision(schedule_rev)
-    booked = vw_schedule.join(slips, "sch_id").withColumn("day", day_of("app_dttm"))
-    charges = charge.where(present("pat_id1", "proc_dttm")).withColumn("day", day_of("proc_dttm"))
+    charges = without_copies(charge.where(present("pat_id1", "proc_dttm")), "chg_id")
+    on_slips = lookup(charges, slip_of_revision(schedule_rev), "sch_id")
     checked = flag_matching(
-        lookup(charges, slips, "sch_id"), booked, ["sch_set_id", "pat_id1", "day"], "fits"
+        on_slips.withColumn("day", day_of("proc_dttm")),
+        appointments_on_slips(vw_schedule, schedule_rev),
+        ["sch_set_id", "pat_id1", "day"],
+        "fits",
     )
     fault = first_label(
         {
@@ -75,7 +78,7 @@ def find_faulty_links(
         }
     )
     faulty = checked.select("chg_id", "pat_id1", "proc_dttm", fault.alias("fault"))
-    return faulty.where(present("fault")).distinct()
+    return faulty.where(present("fault"))
 
 
 def suggest_links(
@@ -107,7 +110,7 @@ def find_duplicates(charge: DataFrame) -> DataFrame:
     """The charges that repeat an earlier one's patient, code, time, quantity and modifiers."""
     modifier_set = F.sort_array(F.array_distinct(modifiers())).alias("modifiers")
     occasion = ["pat_id1", "prs_id", "proc_dttm"]
-    # Structs are equal where their fields are both null, so a missing quantity joins like any other.
+    # Null fields of a struct equal each other, so a missing quantity joins like any other.
     details = F.struct("days_units", modifier_set).alias("details")
     charges = (
         charge.where(is_standing() & present(*occasion))
@@ -134,9 +137,9 @@ def find_unbilled(
     slips = visits.groupBy("sch_set_id").agg(F.max("appt_date").alias("last_appt_date"))
     pending = holds(is_standing()) & ~holds(is_finalized())
     entered = (
-        lookup(charge, slip_of_revision(schedule_rev), "sch_id", "inner")
-        .select("sch_id", "sch_set_id", "chg_id", pending.alias("pending"))
+        charge.select("chg_id", "sch_id", pending.alias("pending"))
         .distinct()
+        .join(slip_of_revision(schedule_rev), "sch_id")
         .groupBy("sch_set_id")
         .agg(F.count("*").alias("source_charges"), F.count_if("pending").alias("pending_charges"))
     )
@@ -165,7 +168,7 @@ def charge_exclusion_funnel(
     """Reconcile source charges with the mart: how many are staged each year, and why not more."""
     work = Workspace.open(spark, source_dir, options)
     return count_exclusions(
-        work.sources.charge, work.real_patients, work.billing_codes, work.site.history_floor
+        work.sources.charge, work.real_patients, work.codes.billing, work.site.history_floor
     )
 
 

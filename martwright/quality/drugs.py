@@ -114,11 +114,10 @@ def find_outliers(
     group = ["adm_code", "adm_units"]
     dose = ["rxa_set_id", *group, "adm_amount"]
     amount, usual = F.col("adm_amount"), F.col("median_amount")
-    doses = pharm_adm.where(
-        was_given(rules) & present(*dose) & (F.col("adm_code") != NO_DRUG)
-    ).select(dose)
+    given = pharm_adm.where(was_given(rules) & present(*dose) & (F.col("adm_code") != NO_DRUG))
+    doses = given.select(dose).distinct()
     medians = (
-        distribution(doses.distinct(), group, amount)
+        distribution(doses, group, amount)
         .groupBy(group)
         .agg(median().alias("median_amount"), F.sum("frequency").alias("group_doses"))
         .where((F.col("group_doses") >= min_doses) & (usual > 0))
@@ -128,7 +127,6 @@ def find_outliers(
         lookup(doses, medians, group, "inner")
         .select(*dose, usual.cast("double"), "group_doses", direction.alias("direction"))
         .where(present("direction"))
-        .distinct()
     )
 
 

@@ -52,11 +52,9 @@ def record_numbers(patients: DataFrame) -> DataFrame:
 def find_namesakes(patient: DataFrame, patients: DataFrame) -> DataFrame:
     """Pairs of real patients with one first name and last names at most one edit apart."""
     first, last = (F.lower(F.trim(name)) for name in ("first_name", "last_name"))
-    named = (
-        keep_matching(patient, valid_rows(patients), "pat_id1")
-        .where((first != "") & (last != ""))
-        .select("pat_id1", first.alias("first"), last.alias("last"))
-    )
+    names = patient.select("pat_id1", first.alias("first"), last.alias("last")).distinct()
+    filled = names.where((F.col("first") != "") & (F.col("last") != ""))
+    named = keep_matching(filled, valid_rows(patients), "pat_id1")
     pairs = near_matches(named, "pat_id1", "first", "last").toDF("pat_id_a", "pat_id_b", "edits")
     numbers = record_numbers(patients)
     offered = pairs.join(numbers.toDF("pat_id_a", "mrn"), "pat_id_a", "left")

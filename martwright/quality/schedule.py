@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions.rules import first_label, present
 from martwright.functions.text import canonical, unless_blank
 from martwright.functions.times import day_of
-from martwright.marts.visits import outcomes, slip_of_revision
+from martwright.marts.visits import appointments_on_slips, outcomes
 from martwright.plans.workspace import DEFAULTS, Options, Workspace
 from martwright.settings import Site
 
@@ -27,8 +27,7 @@ def find_reused_slips(schedule_rev: DataFrame, vw_schedule: DataFrame) -> DataFr
         )
     )
     days = (
-        vw_schedule.join(slip_of_revision(schedule_rev), "sch_id")
-        .withColumn("day", day_of("app_dttm"))
+        appointments_on_slips(vw_schedule, schedule_rev)
         .groupBy("sch_set_id")
         .agg(
             F.count_distinct("day").alias("appointment_days"),

@@ -7,10 +7,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.rules import present
 from martwright.marts.visits import keyed_visits, visit_days
 from martwright.operators.frames import stack, stage
-from martwright.operators.sequences import along, following, next_known, running_total
+from martwright.operators.sequences import along, following, remaining_total, running_total
 from martwright.plans.workspace import DEFAULTS, Options, Workspace
 
 _DIMENSIONS = ("facility_id", "visit_year", "visit_month")
@@ -96,24 +95,20 @@ def count_active_patients(visits: DataFrame, span: timedelta = timedelta(days=90
         ["day"],
         active=running_total(F.col("starts") - F.col("ends")),
         later=following("day"),
-        next_visit=next_known(F.when(F.col("seen") > 0, F.col("day"))),
-    ).where(present("next_visit"))
-    last_visit = timeline.select(F.max("day")).scalar()
-    until = F.least(F.date_sub("later.day", 1), last_visit)
+        still_to_see=remaining_total(F.col("seen")),
+    ).where(F.col("still_to_see") > 0)
+    is_last = F.col("still_to_see") == F.col("seen")
+    until = F.when(is_last, F.col("day")).otherwise(F.date_sub("later.day", 1))
 
     def on_the_day(name: str) -> Column:
         return F.when(F.col("census_date") == F.col("day"), F.col(name)).otherwise(0)
 
-    return (
-        timeline.withColumn("until", until)
-        .withColumn("census_date", F.explode(F.sequence("day", "until")))
-        .select(
-            "census_date",
-            on_the_day("seen").alias("seen_patients"),
-            F.col("active").alias("active_patients"),
-            on_the_day("starts").alias("became_active"),
-            on_the_day("ends").alias("lapsed"),
-        )
+    return timeline.withColumn("census_date", F.explode(F.sequence("day", until))).select(
+        "census_date",
+        on_the_day("seen").alias("seen_patients"),
+        F.col("active").alias("active_patients"),
+        on_the_day("starts").alias("became_active"),
+        on_the_day("ends").alias("lapsed"),
     )
 
 

@@ -137,7 +137,7 @@ def charge_capture_lag(
 def drug_waste(spark: SparkSession, source_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Report used and discarded units of each drug or supply code per year."""
     work = Workspace.open(spark, source_dir, options)
-    return total_waste(work.sources.charge, work.supply_codes, work.site)
+    return total_waste(work.sources.charge, work.codes.supplies, work.site)
 
 
 def approx_patient_counts(

@@ -25,16 +25,15 @@ def count_outcomes(vw_schedule: DataFrame, real_patients: DataFrame, site: Site)
     """Appointments by outcome per department and month, with monthly and yearly no-show rates."""
     endings = outcomes(site)
     recent = vw_schedule.where(F.col("app_dttm") >= moment(site.history_floor))
+    appointments = recent.select(
+        "pat_id1",
+        "sch_id",
+        canonical("dept").alias("dept"),
+        F.trunc(day_of("app_dttm"), "month").alias("month_start"),
+        first_label(endings).alias("outcome"),
+    )
     monthly = (
-        keep_matching(recent, real_patients, "pat_id1")
-        .select(
-            "pat_id1",
-            "sch_id",
-            canonical("dept").alias("dept"),
-            F.trunc(day_of("app_dttm"), "month").alias("month_start"),
-            first_label(endings).alias("outcome"),
-        )
-        .distinct()
+        keep_matching(appointments.distinct(), real_patients, "pat_id1")
         .groupBy("dept", "month_start")
         .agg(*(F.count_if(F.col("outcome") == name).alias(name) for name in endings))
     )
@@ -135,4 +134,4 @@ def order_wait_times(
     """Measure the wait from each ordered activity to the first appointment that fulfils it."""
     work = Workspace.open(spark, source_dir, options)
     requests = standing_requests(work.sources.obs_req, work.sources.clinical_orders)
-    return measure_waits(requests, work.scheduling_codes, work.sources.vw_schedule, work.site)
+    return measure_waits(requests, work.codes.scheduling, work.sources.vw_schedule, work.site)

@@ -34,24 +34,27 @@ class Segment(NamedTuple):
 class Store:
     """The tables in a folder, as of the last commit before it was opened plus its own commits.
 
+    Opening an earlier `version` shows the tables and deltas as that commit left them.
+
     There can be many readers but one writing process: a commit fails if another came first.
     Threads of that process may commit different tables at the same time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, version: int | None = None) -> None:
         self.spark = spark
         self.root = Location(spark, folder)
         self._commits = self.root / "commits"
         self._turn = Lock()
-        self._version = 0
+        self.version = 0
         self._tables: dict[str, list[Segment]] = {}
         self._progress: dict[str, Position] = {}
-        if names := self._commits.names():
+        names = self._commits.names() if version is None else [_commit_name(version)]
+        if names:
             self._load((self._commits / names[-1]).read_text())
 
     def _load(self, text: str) -> None:
         commit = json.loads(text)
-        self._version, self._progress = commit["version"], commit["progress"]
+        self.version, self._progress = commit["version"], commit["progress"]
         self._tables = {
             name: [Segment(*entry) for entry in entries]
             for name, entries in commit["tables"].items()
@@ -92,12 +95,12 @@ class Store:
         yield changes
         with self._turn:
             commit = {
-                "version": self._version + 1,
+                "version": self.version + 1,
                 "progress": self._progress | changes.progress,
                 "tables": self._tables | changes.tables,
             }
             text = json.dumps(commit)
-            self._commits.publish_text(f"{commit['version']:012d}.json", text)
+            self._commits.publish_text(_commit_name(self.version + 1), text)
             self._load(text)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -127,12 +130,15 @@ class Changes:
         self.tables: dict[str, list[Segment]] = {}
         self.progress: dict[str, Position] = {}
 
-    def append(self, table: Table, rows: DataFrame, *, as_delta: bool = False) -> DataFrame:
+    def append(
+        self, table: Table, rows: DataFrame, *, as_delta: bool = False, arranged: bool = False
+    ) -> DataFrame:
         """Add rows without rewriting the stored ones, and return them as written.
 
         With `as_delta` the same files also become the table's delta, so the two cannot disagree.
+        `arranged` says that the rows have been through `arrange` already.
         """
-        segments = self._write(table, rows)
+        segments = self._write(table, rows, arranged)
         self.tables[table.name] = self._segments(table) + segments
         if as_delta:
             self.tables[table.delta.name] = segments
@@ -167,23 +173,38 @@ class Changes:
         paths = [(self._root / segment.path).path for segment in segments]
         return _read(self._root.spark, table, paths)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[Segment]:
+    def _write(self, table: Table, rows: DataFrame, arranged: bool = False) -> list[Segment]:
         path = f"{table.name}/{unique_name('rows')}"
         folder = self._root / path
         rows = table.conform(rows)
         if table.partition is None:
             rows.write.parquet(folder.path)
             return [Segment(path)]
-        # Without the rebalance, every task would write a small file into every partition.
-        rows = rows.withColumn(_PARTITION, F.expr(table.partition)).hint("rebalance", _PARTITION)
+        rows = _with_partition(table, rows) if arranged else arrange(table, rows)
         rows.write.partitionBy(_PARTITION).parquet(folder.path)
         return [Segment(f"{path}/{name}", int(name.split("=")[1])) for name in folder.names()]
 
 
+def _with_partition(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_PARTITION, F.expr(table.partition))
+
+
+def arrange(table: Table, rows: DataFrame) -> DataFrame:
+    """Gather each partition's rows into full tasks, or every task would write a small file each.
+
+    Adaptive execution spreads a large partition over as many tasks as it needs.
+    """
+    return _with_partition(table, rows).hint("rebalance", _PARTITION)
+
+
 def partitions_of(table: Table, rows: DataFrame) -> set[int]:
     """The few partitions that these rows fall into. A table without any is all partition 0."""
     return {row[0] for row in rows.selectExpr(table.partition or "0").distinct().collect()}
 
 
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 def _read(spark: SparkSession, table: Table, paths: list[str]) -> DataFrame:
     return spark.read.schema(table.schema).parquet(*paths) if paths else table.empty(spark)

@@ -51,7 +51,7 @@ def follow_uncharged_appointments(
     slips = slip_of_revision(work.sources.schedule_rev)
 
     def merge(batch: DataFrame, changes: Changes) -> None:
-        with cached(batch.join(slips, "sch_id")) as news:
+        with cached(batch.distinct().join(slips, "sch_id")) as news:
             appointments = listed.conform(news.where(present("app_dttm")))
             entries = changes.append(CHARGE_ENTRIES, news.where(present("create_dttm")))
             affected = keep_matching(store.read(listed), entries, _VISIT)

@@ -22,6 +22,7 @@ from martwright.marts.visits import VISITS
 from martwright.operators.frames import cached
 from martwright.operators.incremental import unseen_keys, unseen_rows
 from martwright.operators.joins import keep_matching
+from martwright.plans.refresh import append_charges
 from martwright.plans.workspace import Workspace
 from martwright.sources.delivery import Sources
 from martwright.storage.store import Changes
@@ -71,8 +72,7 @@ def follow_charges(work: Workspace, streams: Sources) -> DataStreamWriter:
     def merge(batch: DataFrame, changes: Changes) -> None:
         stored = keep_matching(work.store.read(CHARGES), batch, "chg_id")
         with _around(work, batch) as near:
-            rows = near.charge_rows(unseen_keys(batch, stored, "chg_id"))
-            changes.append(CHARGES, work.stamp(rows), as_delta=True)
+            append_charges(work, changes, near.billable_links(batch, stored))
 
     return apply_batches(streams.charge, work.store, CHARGES.name, merge)
 
@@ -84,8 +84,8 @@ def follow_diagnoses(work: Workspace, streams: Sources) -> DataStreamWriter:
     def merge(batch: DataFrame, changes: Changes) -> None:
         stored = _on_days_of(work.store.read(DIAGNOSES), batch, "proc_dttm")
         with _around(work, batch) as near:
-            rows = unseen_keys(near.diagnosis_rows(near.charge_rows(batch)), stored, DIAGNOSIS_FACT)
-            changes.append(DIAGNOSES, work.stamp(rows), as_delta=True)
+            found = work.stamp(near.diagnosis_rows(near.billable_links(batch)))
+            changes.append(DIAGNOSES, unseen_keys(found, stored, DIAGNOSIS_FACT), as_delta=True)
 
     return apply_batches(streams.charge, work.store, DIAGNOSES.name, merge)
 

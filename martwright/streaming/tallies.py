@@ -6,8 +6,6 @@ batch, and only what is left is folded into the summary.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,7 +14,7 @@ from martwright.functions.rules import holds
 from martwright.functions.times import day_of
 from martwright.marts.charges import is_finalized, is_standing, performed_since
 from martwright.marts.orders import CURRENT_VERSION
-from martwright.operators.frames import stack
+from martwright.operators.frames import stack, without_copies
 from martwright.operators.incremental import unseen_keys
 from martwright.operators.joins import keep_matching
 from martwright.plans.workspace import Workspace
@@ -43,11 +41,11 @@ DAILY_CHARGE_TOTALS = Table(
 
 
 def _first_sightings(
-    store: Store, changes: Changes, ledger: Table, rows: DataFrame, keys: Sequence[str]
+    store: Store, changes: Changes, ledger: Table, rows: DataFrame, keys: list[str]
 ) -> DataFrame:
     """Add the rows with new keys to the ledger, and return them."""
     known = keep_matching(store.read(ledger), rows, keys)
-    return changes.append(ledger, unseen_keys(rows, known, keys).distinct())
+    return changes.append(ledger, unseen_keys(without_copies(rows, *keys), known, keys))
 
 
 def follow_current_orders(work: Workspace, streams: Sources) -> DataStreamWriter:

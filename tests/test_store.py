@@ -49,6 +49,14 @@ def test_the_delta_is_the_latest_append(reopen, ids, table):
         assert values_of(reopen().read(table.delta), "id") == added
 
 
+def test_earlier_deltas_stay_readable_by_version(spark, tmp_path, reopen, ids):
+    for value in (1, 2):
+        with reopen().commit() as changes:
+            changes.append(PLAIN, ids(value), as_delta=True)
+    assert reopen().version == 2
+    assert values_of(Store(spark, str(tmp_path), version=1).read(PLAIN.delta), "id") == [1]
+
+
 def test_nothing_of_a_stopped_commit_is_visible(reopen, ids):
     reopen().publish(PLAIN, ids(1))
     with pytest.raises(KeyboardInterrupt), reopen().commit() as changes:
