@@ -71,7 +71,7 @@ def receive(receiver: Store, mart: Table, outbox: Location, number: int) -> None
 
 
 def summarize_deliveries(received: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
-    """Per delivery of visits: its rows, its slips and the rows that an earlier one could have had."""
+    """Per delivery of visits: its rows, its slips and its rows dated before the last cut-off."""
     run = F.col("run_number")
     previous_cutoff = first_match((run == n, moment(cutoff)) for n, cutoff in enumerate(cutoffs, 2))
     per_run = received.groupBy(run).agg(

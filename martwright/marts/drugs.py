@@ -124,7 +124,9 @@ def best_codes(mapping: DataFrame) -> DataFrame:
     )
 
 
-def link_chartings(chartings: DataFrame, clinical_orders: DataFrame, visits: DataFrame) -> DataFrame:
+def link_chartings(
+    chartings: DataFrame, clinical_orders: DataFrame, visits: DataFrame
+) -> DataFrame:
     """Add LINK_COLUMNS: each charting's current order and same-day visit, where it has them.
 
     These joins shuffle, so they come before the labels that would widen the rows.

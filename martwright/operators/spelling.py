@@ -35,7 +35,8 @@ def near_matches(
     )
     pairs = stack([repeated, _one_edit_apart(spellings)])
     for side in "ab":
-        tiled = pairs.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col(f"tiles_{side}") - 1)))
+        tiles = F.sequence(F.lit(0), F.col(f"tiles_{side}") - 1)
+        tiled = pairs.withColumn("tile", F.explode(tiles))
         pairs = tiled.join(members.toDF(side, "tile", f"key_{side}"), [side, "tile"])
     return (
         pairs.where(F.col("key_a") != F.col("key_b"))

@@ -1,4 +1,4 @@
-"""Checks of drug chartings: doses without a visit or a standard code, lost doses and odd amounts."""
+"""Checks of drug chartings: unlinked, unmapped, lost, late and implausible doses."""
 
 from __future__ import annotations
 

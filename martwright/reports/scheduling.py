@@ -64,7 +64,8 @@ def find_peak_loads(vw_schedule: DataFrame, site: Site) -> DataFrame:
     instants = (
         appointments.selectExpr(
             *day,
-            "stack(2, app_dttm, 1, duration_time, end_dttm, -1, NULL) AS (instant, change, minutes)",
+            """stack(2, app_dttm, 1, duration_time, end_dttm, -1, NULL)
+            AS (instant, change, minutes)""",
         )
         .groupBy(*day, "instant")
         .agg(

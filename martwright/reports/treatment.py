@@ -94,7 +94,7 @@ def mine_regimens(
     )
     total = max(baskets.count(), 1)
     needed = max(min_baskets, math.ceil(min_support * total))
-    # FP-growth takes a share and rounds the count up, so half a basket less lands on it exactly.
+    # FP-growth takes the ceiling of share times total, so half a basket less gives `needed`.
     model = FPGrowth(minSupport=min(1.0, (needed - 0.5) / total)).fit(baskets)
     return model.freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
         F.sort_array("items").alias("ingredients"),

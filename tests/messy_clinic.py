@@ -13,10 +13,13 @@ from decimal import Decimal
 PATIENTS = [*[7] * 8, *range(1, 13), 0, -3, 123456, 99]
 ACTIVITIES = ["V7", "v7 ", "V8", "v8", " V8", "INF", "HUDDLE", "", "  ", "unknown"]
 DIAGNOSES = [1, 1, 2, 3, 4, 5, 6, 7, 8, 0, 900]
+LABELS = ["", "Anticancer", "ANTICANCER ", "mg", "mg", "MG", None]
+AMOUNTS = [Decimal(text) for text in ("10", "10", "10", "2", "1.9999", "50", "50.0001", "0")]
+DAY_OFFSETS = (0, 1, 7, 8, 14, 15, 29, 30, 31, 61, 151, 180)
 DAYS = [
     datetime(2009, 12, 31),
     datetime(2010, 1, 1),
-    *(datetime(2020, 12, 1) + timedelta(n) for n in (0, 1, 7, 8, 14, 15, 29, 30, 31, 61, 151, 180)),
+    *(datetime(2020, 12, 1) + timedelta(n) for n in DAY_OFFSETS),
     datetime(2022, 3, 13),
     datetime(2023, 12, 31),
     datetime(2024, 1, 1),
@@ -96,7 +99,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         for kind, code, text in (
             ("facility", None, pick("East", "West", "")),
             ("topog", pick("TU1", "tu1 ", "TU2", "EN1", "EN2", " "), pick("Tumour", "Pain", "")),
-            ("obs_def", None, ["", "Anticancer", "ANTICANCER ", "mg", "mg", "MG", None][entry_id % 7]),
+            ("obs_def", None, LABELS[entry_id % len(LABELS)]),
         )
     ]
 
@@ -180,7 +183,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             "adm_dttm": start,
             "adm_end_dttm": after(start, -30, 0, 1, 24, 800),
             "adm_code": pick(1, 1, 1, 1, 2, 3, 4, 5, 0, 929, 77),
-            "adm_amount": pick(*map(Decimal, ("10", "10", "10", "2", "1.9999", "50", "50.0001", "0"))),
+            "adm_amount": pick(*AMOUNTS),
             "adm_units": mostly(3, pick(4, 5, 6, 40)),
             "admin_route": pick(0, 3, 40),
             "status_enum": mostly(3, pick(*range(9))),

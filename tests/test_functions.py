@@ -11,6 +11,7 @@ from martwright.functions.rules import first_label
 from tests.support import at, frame
 
 a_few_times = settings(max_examples=5, deadline=None, database=None, derandomize=True)
+dates = st.dates(date(1900, 1, 1), date(2100, 1, 1))
 
 
 def evaluate(spark, ddl, rows, expression):
@@ -26,7 +27,7 @@ def test_hours_and_minutes(spark, minutes):
 
 
 @a_few_times
-@given(st.lists(st.tuples(st.dates(date(1900, 1, 1), date(2100, 1, 1)), st.integers(0, 30)), min_size=40))
+@given(st.lists(st.tuples(dates, st.integers(0, 30)), min_size=40))
 def test_weekdays_between(spark, spans):
     rows = [(first, first + timedelta(days)) for first, days in spans]
     found = evaluate(spark, "a date, b date", rows, times.weekdays_between(F.col("a"), F.col("b")))

@@ -50,8 +50,8 @@ def test_no_show_risk_ignores_its_own_day_and_later_outcomes(spark, delivery):
     settled = ids_up_to_turning_day(swapped, "sch_id", "app_dttm")
 
     def risks(**changed):
-        found = rows_of(learning.no_show_risk(spark, delivery(**tables | changed)), "sch_id", "risk")
-        return {sch_id: risk for sch_id, risk in found if sch_id in settled}
+        found = learning.no_show_risk(spark, delivery(**tables | changed))
+        return {row.sch_id: row.risk for row in found.collect() if row.sch_id in settled}
 
     original = risks()
     assert original and risks(vw_schedule=swapped) == pytest.approx(original, abs=1e-6)
@@ -72,8 +72,8 @@ def test_a_suspect_score_does_not_depend_on_the_patients_own_label(spark, delive
 
     def score(name):
         people = [person(pat_id1=n, last_name=name if n == 9 else "OAK") for n in range(1, 20)]
-        found = learning.suspected_test_patients(spark, delivery(patient=people, vw_schedule=booked))
-        return found.where("pat_id1 = 9").first()
+        folder = delivery(patient=people, vw_schedule=booked)
+        return learning.suspected_test_patients(spark, folder).where("pat_id1 = 9").first()
 
     real, known = score("OAK"), score("PHANTOM")
     assert (real.known_test, known.known_test) == (False, True)

@@ -124,10 +124,11 @@ def test_the_receiver_refuses_gaps_and_wrong_counts(feed):
 
 
 def test_upserts_do_not_depend_on_the_order_of_batches(spark, clinic, tmp_path):
+    ids = (1, 2**25)
     work = clinic(
         pharm_adm=[
-            *(charting(rxa_set_id=n, create_dttm=at("2021-04-01")) for n in (1, 2**30)),
-            *(charting(rxa_set_id=n, create_dttm=at("2021-04-02"), status_enum=1) for n in (1, 2**30)),
+            *(charting(rxa_set_id=n, create_dttm=at("2021-04-01")) for n in ids),
+            *(charting(rxa_set_id=n, create_dttm=at("2021-04-02"), status_enum=1) for n in ids),
             charting(create_dttm=at("2021-04-03"), adm_amount=Decimal(12)),
         ]
     )

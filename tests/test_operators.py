@@ -32,8 +32,8 @@ def chance():
 
 
 def timed(chance, count):
-    start = at("2022-03-12")
-    return [(chance.choice(KEYS), start + timedelta(hours=chance.randrange(90))) for _ in range(count)]
+    start, hour = at("2022-03-12"), timedelta(hours=1)
+    return [(chance.choice(KEYS), start + hour * chance.randrange(90)) for _ in range(count)]
 
 
 def sets_frame(spark, sets):
@@ -126,7 +126,7 @@ def test_rows_without_an_event_in_their_period(spark, chance):
 
 
 def test_exact_quantiles(spark, chance):
-    groups = {size: sorted(chance.randrange(-9, 40) for _ in range(size)) for size in (1, 2, 10, 301)}
+    groups = {size: sorted(chance.choices(range(-9, 40), k=size)) for size in (1, 2, 10, 301)}
     rows = frame(spark, "key int, x int", [(k, x) for k, values in groups.items() for x in values])
     found = distribution(rows, ["key"], F.col("x")).groupBy("key").agg(median(), percentile(90))
     assert rows_of(found) == [

@@ -82,4 +82,5 @@ def test_diagnoses_read_seven_columns_of_the_charge_mart_once(clinic, like_a_clu
 
 
 def test_sampling_limits_each_stratum_before_the_shuffle(spark, sample_dir):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(reports.coding_audit_sample(spark, sample_dir)))
+    plan = plan_of(reports.coding_audit_sample(spark, sample_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)

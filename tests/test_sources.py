@@ -44,7 +44,8 @@ def test_a_missing_column_is_not_read_as_nulls(spark, tmp_path):
 
 def test_views_serve_as_sources_whatever_their_case_or_extra_columns(spark):
     codes = frame(spark, CPT.ddl, [(1, "a", "b", None, "c")])
-    codes.toDF(*map(str.upper, codes.columns)).selectExpr("0 AS extra", "*").createGlobalTempView("cpt")
+    shouted = codes.toDF(*map(str.upper, codes.columns))
+    shouted.selectExpr("0 AS extra", "*").createGlobalTempView("cpt")
     found = Sources.from_catalog(spark, "global_temp").cpt
     assert (found.columns, rows_of(found)) == (CPT.columns, rows_of(codes))
     spark.catalog.dropGlobalTempView("cpt")
@@ -64,7 +65,8 @@ def test_unreadable_records_are_quarantined_with_a_reason(store, inbox):
     # The damage in these records is made up for the test.
     records = ["a,1,2021-03-04T10:00:00,z", "b,1.5,n/a,z", "c,3,2021,z", "d,4", "e,5,,z,extra"]
     (inbox / "day [1].csv").write_text(HEADER + "\n".join(records))
-    assert rows_of(land_extracts(store, str(inbox), NOTES)) == [("a", 1, at("2021-03-04 10:00"), "z")]
+    landed = land_extracts(store, str(inbox), NOTES)
+    assert rows_of(landed) == [("a", 1, at("2021-03-04 10:00"), "z")]
     held = store.read(quarantine_of(NOTES))
     assert rows_of(held.selectExpr("raw_values[0]", "reason")) == [
         ("b", "id is not a bigint; written is not a timestamp_ntz"),
@@ -83,7 +85,9 @@ def test_each_extract_file_is_loaded_once(store, inbox):
             assert land_extracts(store, str(inbox), NOTES).count() == number
 
 
-@pytest.mark.parametrize("header", ["last,id,written,first", "first,id,written", HEADER[:-1] + ",x"])
+@pytest.mark.parametrize(
+    "header", ["last,id,written,first", "first,id,written", "first,id,written,last,extra"]
+)
 def test_a_file_with_another_header_is_refused(store, inbox, header):
     (inbox / "good.csv").write_text(HEADER + "a,1,,\n")
     (inbox / "other.csv").write_text(header + "\na,1,,\n")
@@ -101,7 +105,8 @@ def test_the_warehouse_is_read_once_and_unchanged(spark, warehouse):
     assert rows_of(copy) == rows
 
     codes = [(1, "J0001", "J0001 JW"), (2, None, "j0001"), (3, "", " J0001")]
-    counted = count_local_codes(copy, frame(spark, "id int, cpt_code string, hsp_code string", codes))
+    cpt = frame(spark, "prs_id int, cpt_code string, hsp_code string", codes)
+    counted = count_local_codes(copy, cpt)
     assert rows_of(counted, "proc_key", "local_codes") == [(1, 2), (2, 0), (3, 0)]
 
 

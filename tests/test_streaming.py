@@ -8,7 +8,7 @@ import pytest
 
 from martwright import Workspace, streaming
 from martwright.marts.charges import CHARGES
-from martwright.marts.diagnoses import DIAGNOSES, DIAGNOSIS_FACT
+from martwright.marts.diagnoses import DIAGNOSES
 from martwright.marts.drugs import DRUGS
 from martwright.marts.visits import VISITS
 from martwright.sources.schemas import CHARGE
@@ -71,7 +71,11 @@ def test_streamed_marts_equal_a_first_load(stream_shuffled, messy_dir, follow, s
         (streaming.follow_current_orders, ["clinical_orders"], CURRENT_ORDERS),
         (streaming.follow_daily_charge_totals, ["charge"], DAILY_CHARGE_TOTALS),
         (streaming.follow_infusion_sessions, ["pharm_adm"], SESSIONS),
-        (streaming.follow_uncharged_appointments, ["vw_schedule", "charge"], UNCHARGED_APPOINTMENTS),
+        (
+            streaming.follow_uncharged_appointments,
+            ["vw_schedule", "charge"],
+            UNCHARGED_APPOINTMENTS,
+        ),
     ],
 )
 def test_streamed_tables_equal_their_statements(stream_shuffled, messy_dir, follow, sources, table):
@@ -81,7 +85,7 @@ def test_streamed_tables_equal_their_statements(stream_shuffled, messy_dir, foll
 
 def test_streamed_diagnoses_are_those_of_a_first_load(stream_shuffled, messy_dir):
     stored = stream_shuffled(streaming.follow_diagnoses, "charge").read(DIAGNOSES)
-    facts = f"SELECT DISTINCT {', '.join(DIAGNOSIS_FACT)}, diag_code, diag_desc FROM $diagnoses_mart"
+    facts = "SELECT DISTINCT * EXCLUDE (visit_key, run_date) FROM $diagnoses_mart"
     sql = database(messy_dir).sql
     assert_same_result(diagnosis_facts(stored).drop("visit_key"), sql(expand(facts)))
     assert set(rows_of(stored)) <= set(sql(statement("diagnoses_mart")).fetchall())
