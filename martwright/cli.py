@@ -10,8 +10,6 @@ from datetime import datetime
 from pathlib import Path
 from typing import get_type_hints
 
-from pyspark.sql import DataFrame
-
 from martwright import streaming
 from martwright.jobs import JOBS
 from martwright.maintenance.corrections import merge_charge_corrections
@@ -24,14 +22,22 @@ from martwright.sources.extracts import land_extracts, quarantine_of
 from martwright.sources.schemas import VW_SCHEDULE
 from martwright.sources.warehouse import Warehouse, read_procedures
 from martwright.storage.store import Store
+from martwright.streaming.coverage import CHARGE_ENTRIES
 from martwright.streaming.runner import arrivals
+from martwright.streaming.sessions import SESSION_CHARTINGS
+from martwright.streaming.tallies import COUNTED_CHARGES, SEEN_REVISIONS
 
 STREAMS = {name.removeprefix("follow_"): getattr(streaming, name) for name in streaming.__all__}
+STREAM_LEDGERS = (CHARGE_ENTRIES, COUNTED_CHARGES, SEEN_REVISIONS, SESSION_CHARTINGS)
 
 
-def _workspace(args: argparse.Namespace) -> Workspace:
+def _options(args: argparse.Namespace) -> Options:
     site = Site.from_json(args.site.read_text()) if args.site else Site()
-    spark = build_session()
+    return Options(args.store, site, args.run_time)
+
+
+def _workspace(args: argparse.Namespace) -> Workspace:
+    options, spark = _options(args), build_session()
     if args.database:
         sources = Sources.from_catalog(spark, args.database)
     else:
@@ -39,7 +45,7 @@ def _workspace(args: argparse.Namespace) -> Workspace:
     if args.warehouse:
         warehouse = Warehouse(**json.loads(args.warehouse.read_text()))
         sources = sources.replacing(proc_dim=read_procedures(spark, warehouse))
-    return Workspace(sources, Options(args.store, site, args.run_time))
+    return Workspace(sources, options)
 
 
 def _refresh(args: argparse.Namespace) -> None:
@@ -70,9 +76,7 @@ def _run(args: argparse.Namespace) -> None:
     if unknown := sorted(args.parameters.keys() - types.keys()):
         raise ValueError(f"{args.job} has no parameter {', '.join(unknown)}")
     parameters = {key: from_json_value(types[key], v, key) for key, v in args.parameters.items()}
-    site = Site.from_json(args.site.read_text()) if args.site else Site()
-    options = Options(args.store, site, args.run_time)
-    result: DataFrame = job(build_session(), args.sources, options, **parameters)
+    result = job(build_session(), args.sources, _options(args), **parameters)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -87,10 +91,10 @@ def _land(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Rewrite the growing marts into fewer files, and print the folders no longer in use."""
+    """Rewrite the growing tables into fewer files, and print the folders no longer in use."""
     store = Store(build_session(), args.store)
-    for mart in filter(store.holds, GROWING_MARTS):
-        store.compact(mart)
+    for table in filter(store.holds, GROWING_MARTS + STREAM_LEDGERS):
+        store.compact(table)
     for folder in store.unused_folders():
         print(folder)
 

@@ -11,7 +11,7 @@ from martwright.functions.text import clean_tokens
 from martwright.functions.times import compact_date, day_of, moment
 from martwright.marts.visits import slip_of_revision
 from martwright.operators.frames import without_copies
-from martwright.operators.joins import label_roles, lookup
+from martwright.operators.joins import label_roles, lookup, lookup_optional
 from martwright.storage.tables import Table
 
 CHARGES = Table(
@@ -79,6 +79,11 @@ def fallback_key() -> Column:
     return F.concat_ws("-", entered, "chg_id", "pat_id1")
 
 
+def attach_slip(charges: DataFrame, schedule_rev: DataFrame) -> DataFrame:
+    """Add the sch_set_id of the revision that each charge names, or null."""
+    return lookup_optional(charges, slip_of_revision(schedule_rev), "sch_id", salt="chg_id")
+
+
 def link_to_visits(charges: DataFrame, schedule_rev: DataFrame, visits: DataFrame) -> DataFrame:
     """Pair each charge with the staged rows of its appointment slip.
 
@@ -93,8 +98,8 @@ def link_to_visits(charges: DataFrame, schedule_rev: DataFrame, visits: DataFram
         "sch_loc",
         F.col("provider_id").alias("sch_provider_id"),
     ).distinct()
-    on_slips = lookup(charges, slip_of_revision(schedule_rev), "sch_id")
-    return lookup(on_slips, staged, "sch_set_id").withColumns(
+    on_slips = attach_slip(charges, schedule_rev)
+    return lookup_optional(on_slips, staged, "sch_set_id", salt="chg_id").withColumns(
         {
             "appt_date": day_of("proc_dttm"),
             "visit_key": F.coalesce("visit_key", fallback_key()),

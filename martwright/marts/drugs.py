@@ -12,7 +12,7 @@ from martwright.functions.text import is_one_of, or_space
 from martwright.functions.times import day_of, moment
 from martwright.marts.orders import current_revisions
 from martwright.marts.visits import attach_same_day_visit
-from martwright.operators.joins import label_roles, lookup
+from martwright.operators.joins import label_roles, lookup, lookup_optional
 from martwright.settings import DrugRules, Site
 from martwright.storage.tables import Table
 
@@ -134,7 +134,8 @@ def link_chartings(
     orders = current_revisions(clinical_orders).select(
         "orc_set_id", "order_type", F.col("ord_provider").alias("ordering_provider_id")
     )
-    ordered = lookup(chartings.drop("create_dttm").distinct(), orders.distinct(), "orc_set_id")
+    distinct = chartings.drop("create_dttm").distinct()
+    ordered = lookup_optional(distinct, orders.distinct(), "orc_set_id", salt="rxa_set_id")
     dated = ordered.withColumn("adm_date", day_of("adm_dttm"))
     return attach_same_day_visit(dated, visits, "adm_date")
 

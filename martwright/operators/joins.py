@@ -1,9 +1,9 @@
 """Equi-joins that stay parallel when one key holds a large share of the rows.
 
 Spark broadcasts a side whose measured size is under its limit. Beyond that it shuffles both sides,
-and adaptive execution cuts an oversized partition (a house account, or all the null keys) into
-many tasks. It can do so only if both sides come straight from a shuffle of their own, which is
-what these helpers ensure.
+and adaptive execution cuts an oversized partition, such as a house account's, into many tasks.
+It can do so only if both sides come straight from a shuffle of their own, which is what these
+helpers ensure.
 
 Partitions are judged by their bytes, and copies of one row compress to almost nothing. Callers
 therefore remove copies before they join.
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Keys = str | Sequence[str]
@@ -24,13 +24,28 @@ def key_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def _detached(key: str) -> Column:
+    """The key's value as a new column, which gets a shuffle of its own.
+
+    A table just grouped by its key would be joined where it lies, and such a join cannot be split.
+    """
+    return F.greatest(key, key)
+
+
 def lookup(facts: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
     """Join `facts`, whose keys may be hot, to a table with few rows per key."""
     keys = key_list(on)
-    # A table just grouped by these keys would be joined where it lies, and such a join cannot be
-    # split. greatest(k, k) equals k, but as a new column it gets a shuffle of its own.
-    detached = table.withColumn(keys[0], F.greatest(keys[0], keys[0]))
-    return facts.join(detached, keys, how)
+    return facts.join(table.withColumn(keys[0], _detached(keys[0])), keys, how)
+
+
+def lookup_optional(facts: DataFrame, table: DataFrame, key: str, salt: str) -> DataFrame:
+    """A left `lookup` by an id that is often null.
+
+    Facts without the id are scattered over all tasks by their `salt` column, and match nothing.
+    """
+    target = table.withColumn("_target", _detached(key)).drop(key)
+    matches = (F.coalesce(key, salt) == F.col("_target")) & F.col(key).isNotNull()
+    return facts.join(target, matches, "left").drop("_target")
 
 
 def _filter(facts: DataFrame, other: DataFrame, on: Keys, how: str) -> DataFrame:

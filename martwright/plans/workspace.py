@@ -30,7 +30,8 @@ class Options:
     """How to run a job.
 
     Without `store_dir` the job gets an empty store in scratch space. `run_time` is stamped on the
-    rows that the job stores; it has a fixed default so that results can be reproduced.
+    rows that the job stores and identifies the run, so each refresh of a store needs a later one.
+    Its default is fixed so that results can be reproduced.
     """
 
     store_dir: str | None = None

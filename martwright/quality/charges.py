@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martwright.functions.rules import first_label, holds, present
 from martwright.functions.times import day_of
 from martwright.marts.charges import (
+    attach_slip,
     is_exported,
     is_finalized,
     is_reviewed,
@@ -63,9 +64,8 @@ def find_faulty_links(
 ) -> DataFrame:
     """The charges whose appointment id is missing, unknown, or of another patient or day."""
     charges = without_copies(charge.where(present("pat_id1", "proc_dttm")), "chg_id")
-    on_slips = lookup(charges, slip_of_revision(schedule_rev), "sch_id")
     checked = flag_matching(
-        on_slips.withColumn("day", day_of("proc_dttm")),
+        attach_slip(charges, schedule_rev).withColumn("day", day_of("proc_dttm")),
         appointments_on_slips(vw_schedule, schedule_rev),
         ["sch_set_id", "pat_id1", "day"],
         "fits",

@@ -18,6 +18,9 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     SPLIT_HOT_KEYS: "true",
+    # Beyond 2,000 shuffle partitions Spark reports only average block sizes, which hides a hot
+    # key, unless it is told to keep the sizes that stand out.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording a Python call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh compiles more stages than the default cache holds, and every later run or batch

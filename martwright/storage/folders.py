@@ -51,16 +51,18 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Add a small file to this folder. It appears whole or not at all, and replaces nothing."""
+    def publish_text(self, name: str, text: str) -> bool:
+        """Add a small file to this folder, whole or not at all. False if the name is taken."""
         draft, target = self / f"_{unique_name('draft')}", self / name
         stream = self._files.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if target.exists() or not self._files.rename(draft._path, target._path):
-            raise FileExistsError(f"{target.path} was published by another writer")
+        if not target.exists() and self._files.rename(draft._path, target._path):
+            return True
+        self._files.delete(draft._path, False)
+        return False
 
 
 def unique_name(label: str) -> str:

@@ -24,6 +24,10 @@ _PARTITION = "part"
 Position = int | str
 
 
+class WriteConflict(RuntimeError):
+    """Another writer changed a table first."""
+
+
 class Segment(NamedTuple):
     """One written folder, relative to the store, and the partition that it belongs to."""
 
@@ -32,12 +36,10 @@ class Segment(NamedTuple):
 
 
 class Store:
-    """The tables in a folder, as of the last commit before it was opened plus its own commits.
-
-    Opening an earlier `version` shows the tables and deltas as that commit left them.
+    """The tables in a folder, as they were when it was opened or when it last committed.
 
-    There can be many readers but one writing process: a commit fails if another came first.
-    Threads of that process may commit different tables at the same time.
+    Opening an earlier `version` shows the tables and deltas as that commit left them. Jobs and
+    threads can share a store as long as they write different tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str, version: int | None = None) -> None:
@@ -48,12 +50,13 @@ class Store:
         self.version = 0
         self._tables: dict[str, list[Segment]] = {}
         self._progress: dict[str, Position] = {}
-        names = self._commits.names() if version is None else [_commit_name(version)]
-        if names:
-            self._load((self._commits / names[-1]).read_text())
+        if version is not None:
+            self._load(_commit_name(version))
+        elif names := self._commits.names():
+            self._load(names[-1])
 
-    def _load(self, text: str) -> None:
-        commit = json.loads(text)
+    def _load(self, name: str) -> None:
+        commit = json.loads((self._commits / name).read_text())
         self.version, self._progress = commit["version"], commit["progress"]
         self._tables = {
             name: [Segment(*entry) for entry in entries]
@@ -91,17 +94,22 @@ class Store:
     @contextmanager
     def commit(self) -> Iterator[Changes]:
         """Collect changes and publish them together, unless the block raises."""
-        changes = Changes(self.root, self._tables)
+        before = self._tables
+        changes = Changes(self.root, before)
         yield changes
         with self._turn:
-            commit = {
-                "version": self.version + 1,
-                "progress": self._progress | changes.progress,
-                "tables": self._tables | changes.tables,
-            }
-            text = json.dumps(commit)
-            self._commits.publish_text(_commit_name(self.version + 1), text)
-            self._load(text)
+            published = False
+            while not published:
+                if changed := [n for n in changes.tables if self._tables.get(n) != before.get(n)]:
+                    raise WriteConflict(f"changed by another writer: {', '.join(changed)}")
+                commit = {
+                    "version": self.version + 1,
+                    "progress": self._progress | changes.progress,
+                    "tables": self._tables | changes.tables,
+                }
+                name = _commit_name(self.version + 1)
+                published = self._commits.publish_text(name, json.dumps(commit))
+                self._load(name)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as read back."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright import Workspace, reports
 from martwright.marts.charges import CHARGES
 from martwright.marts.diagnoses import DIAGNOSES
-from martwright.operators.joins import drop_matching, keep_matching, lookup
+from martwright.operators.joins import drop_matching, keep_matching, lookup, lookup_optional
 from martwright.operators.sequences import along, row_position
 from martwright.plans.refresh import MARTS, refresh
 
@@ -54,6 +54,14 @@ def test_joins_to_grouped_tables_split_a_hot_key(spark, like_a_cluster, join, ho
     assert "skew=true" in plan_of(per_row)
 
 
+def test_null_ids_are_scattered_and_match_nothing(spark, like_a_cluster, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": False})
+    table = spark.range(ROWS).selectExpr("id AS key", "id AS found")
+    joined = lookup_optional(facts_with_hot_key(spark, None), table, "key", salt="id")
+    assert joined.where("key IS DISTINCT FROM found").isEmpty()
+    assert largest_task_share(joined) < 0.1
+
+
 def test_numbering_spreads_a_hot_group_over_tasks(spark, like_a_cluster):
     numbered = along(facts_with_hot_key(spark, -1), ["key"], ["id"], position=row_position())
     assert numbered.where("key = -1 AND position <> id / 2 + 1").isEmpty()

@@ -8,7 +8,7 @@ import pytest
 from martwright import Store
 from martwright.operators.frames import stage
 from martwright.storage.folders import SHARED_FOLDER_SETTING, scratch_folder
-from martwright.storage.store import partitions_of
+from martwright.storage.store import WriteConflict, partitions_of
 from martwright.storage.tables import SchemaError, Table, id_stripes
 from tests.support import frame, values_of
 
@@ -83,12 +83,14 @@ def test_replacing_partitions_leaves_the_others_files_alone(reopen, ids):
         changes.replace(BY_TENS, ids(31), [1])
 
 
-def test_the_second_of_two_writers_is_refused(reopen, ids):
-    first, second = reopen(), reopen()
+def test_writers_may_share_a_store_but_not_a_table(reopen, ids):
+    first, second, third = reopen(), reopen(), reopen()
     first.publish(PLAIN, ids(1))
-    with pytest.raises(FileExistsError):
-        second.publish(PLAIN, ids(2))
+    second.publish(BY_TENS, ids(2))
+    with pytest.raises(WriteConflict, match="plain"):
+        third.publish(PLAIN, ids(3))
     assert values_of(reopen().read(PLAIN), "id") == [1]
+    assert values_of(reopen().read(BY_TENS), "id") == [2]
 
 
 def test_rows_of_another_type_are_refused(reopen, ids):
