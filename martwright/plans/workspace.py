@@ -81,7 +81,7 @@ class Workspace:
     def keep(self, *marts: Table) -> Workspace:
         """Compute once those marts that are not stored and that the job reads several times."""
         for mart in marts:
-            if mart.name not in self._kept and not self.store.holds(mart):
+            if not self._at_hand(mart):
                 self._kept[mart.name] = stage(self.derive(mart))
         return self
 
@@ -99,7 +99,7 @@ class Workspace:
             CODES: self.codes.mart_rows,
             visits.VISITS: lambda: self.visit_rows(self.qualifying(source.vw_schedule)),
             charges.CHARGES: lambda: self.charge_rows(self.billable_links(source.charge)),
-            diagnoses.DIAGNOSES: lambda: self.diagnosis_rows(self.charges),
+            diagnoses.DIAGNOSES: lambda: self.diagnosis_rows(self._charges_or_links()),
             drugs.DRUGS: lambda: self.drug_rows(source.pharm_adm),
         }
         return mart.conform(self.stamp(build[mart]()))
@@ -188,6 +188,15 @@ class Workspace:
         doses = self._described(linked, *drugs.LINK_COLUMNS)
         return drugs.add_standard_codes(doses, self.sources.drug_code_mapping)
 
+    def _at_hand(self, mart: Table) -> bool:
+        return mart.name in self._kept or self.store.holds(mart)
+
+    def _charges_or_links(self) -> DataFrame:
+        """Diagnoses need none of the charge mart's texts, so those are not looked up for them."""
+        if self._at_hand(charges.CHARGES):
+            return self.charges
+        return self.billable_links(self.sources.charge)
+
     def _described(self, chartings: DataFrame, *carried: str) -> DataFrame:
         source = self.sources
         return drugs.describe_doses(chartings, source.drug, source.cpt, source.label_book, carried)

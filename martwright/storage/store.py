@@ -55,8 +55,8 @@ class Store:
         elif names := self._commits.names():
             self._load(names[-1])
 
-    def _load(self, name: str) -> None:
-        commit = json.loads((self._commits / name).read_text())
+    def _load(self, file_name: str) -> None:
+        commit = json.loads((self._commits / file_name).read_text())
         self.version, self._progress = commit["version"], commit["progress"]
         self._tables = {
             name: [Segment(*entry) for entry in entries]
@@ -146,6 +146,9 @@ class Changes:
         With `as_delta` the same files also become the table's delta, so the two cannot disagree.
         `arranged` says that the rows have been through `arrange` already.
         """
+        if table.partition is None and self._segments(table):
+            # Few rows are left after a comparison with all history, but spread over all its tasks.
+            rows = rows.hint("rebalance")
         segments = self._write(table, rows, arranged)
         self.tables[table.name] = self._segments(table) + segments
         if as_delta:
