@@ -10,6 +10,8 @@ from datetime import datetime
 from pathlib import Path
 from typing import get_type_hints
 
+from pyspark.errors import AnalysisException
+
 from martwright import streaming
 from martwright.jobs import JOBS
 from martwright.maintenance.corrections import merge_charge_corrections
@@ -167,5 +169,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = parser.parse_args(arguments)
     try:
         args.action(args)
-    except ValueError as fault:
+    except (ValueError, AnalysisException) as fault:
         parser.exit(2, f"martwright: {fault}\n")

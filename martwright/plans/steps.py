@@ -75,10 +75,7 @@ def eligible_visit_sets(
     return (
         work.qualifying(work.sources.vw_schedule)
         .groupBy("sch_set_id")
-        .agg(
-            F.count_distinct("sch_id").alias("captured_rows"),
-            F.min("app_dttm").alias("first_dttm"),
-        )
+        .agg(F.count("*").alias("captured_rows"), F.min("app_dttm").alias("first_dttm"))
     )
 
 

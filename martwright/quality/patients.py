@@ -56,10 +56,22 @@ def find_namesakes(patient: DataFrame, patients: DataFrame) -> DataFrame:
     filled = names.where((F.col("first") != "") & (F.col("last") != ""))
     named = keep_matching(filled, valid_rows(patients), "pat_id1")
     pairs = near_matches(named, "pat_id1", "first", "last").toDF("pat_id_a", "pat_id_b", "edits")
-    numbers = record_numbers(patients)
-    offered = pairs.join(numbers.toDF("pat_id_a", "mrn"), "pat_id_a", "left")
+    return _flag_shared_numbers(pairs, record_numbers(patients))
+
+
+def _flag_shared_numbers(pairs: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Add shares_mrn. Of each pair, the record with fewer numbers offers them to the other."""
+    counts, sized = numbers.groupBy("pat_id1").count(), pairs
+    for side in "ab":
+        sized = lookup(sized, counts.toDF(f"pat_id_{side}", f"count_{side}"), f"pat_id_{side}")
+    roles = sized.selectExpr(
+        *pairs.columns,
+        "if(count_a <= count_b, pat_id_a, if(count_a > count_b, pat_id_b, NULL)) AS giver",
+        "if(count_a <= count_b, pat_id_b, pat_id_a) AS taker",
+    )
+    offered = roles.join(numbers.toDF("giver", "mrn"), "giver", "left")
     return (
-        flag_matching(offered, numbers.toDF("pat_id_b", "mrn"), ["pat_id_b", "mrn"], "shared")
+        flag_matching(offered, numbers.toDF("taker", "mrn"), ["taker", "mrn"], "shared")
         .groupBy(pairs.columns)
         .agg(F.some("shared").alias("shares_mrn"))
     )

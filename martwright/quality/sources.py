@@ -54,18 +54,26 @@ def _link_targets(sources: Sources) -> DataFrame:
     return stack(ids.toDF("id").withColumn("target", F.lit(name)) for name, ids in targets.items())
 
 
-def _link_values(sources: Sources, table: str) -> DataFrame:
-    links = (f"'{column}', '{target}', {column}" for column, target in LINKS[table].items())
-    return sources.table(table).selectExpr(
-        f"'{table}' AS table_name",
-        f"stack({len(LINKS[table])}, {', '.join(links)}) AS (column_name, target, id)",
+def _ids_in_use(sources: Sources, table: str) -> DataFrame:
+    """The rows per link column and id. Columns go by number until they have been counted."""
+    columns, targets = map(list, zip(*LINKS[table].items()))
+    ids = sources.table(table).select(F.posexplode(F.array(*columns)).alias("link", "id"))
+    return (
+        ids.groupBy("link", "id")
+        .count()
+        .withColumns(
+            {
+                "table_name": F.lit(table),
+                "column_name": F.get(F.lit(columns), "link"),
+                "target": F.get(F.lit(targets), "link"),
+            }
+        )
     )
 
 
 def check_links(sources: Sources) -> DataFrame:
     """Count each link's null, zero, matched and orphan rows, with one scan per table."""
-    used = stack(_link_values(sources, table) for table in LINKS)
-    counted = used.groupBy(*_COLUMN, "target", "id").count()
+    counted = stack(_ids_in_use(sources, table) for table in LINKS)
     checked = flag_matching(counted, _link_targets(sources), ["id", "target"], "found")
     outcomes = {
         "null_rows": F.col("id").isNull(),

@@ -54,6 +54,11 @@ def database(source_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> list:
         return [(value is not None, value) for value in row if not isinstance(value, float)]

@@ -11,14 +11,11 @@ from martwright.marts.diagnoses import DIAGNOSES
 from martwright.operators.joins import drop_matching, keep_matching, lookup, lookup_optional
 from martwright.operators.sequences import along, row_position
 from martwright.plans.refresh import MARTS, refresh
+from tests.support import plan_of
 
 ROWS = 120_000
 
 
-def plan_of(result):
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 def largest_task_share(result):
     per_task = result.groupBy(F.spark_partition_id()).count().collect()
     return max(row["count"] for row in per_task) / sum(row["count"] for row in per_task)
