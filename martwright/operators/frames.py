@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.storage.folders import scratch_folder
+from martwright.storage.folders import scratch_folder, temporary_folder
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -18,20 +18,19 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and gives the planner the true
     size of the result.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written_to(scratch_folder(rows.sparkSession, "stage"), rows)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the length of a block. For streams, where staged files would pile up."""
-    rows.persist().count()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """`stage` for the length of a block, so that a long-running stream leaves nothing behind."""
+    with temporary_folder(rows.sparkSession) as folder:
+        yield _written_to(folder, rows)
+
+
+def _written_to(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

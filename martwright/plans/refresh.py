@@ -59,10 +59,19 @@ def _extend_charges(work: Workspace, changes: Changes) -> None:
 
 
 def _extend_diagnoses(work: Workspace, changes: Changes) -> None:
-    stored = work.store.read(DIAGNOSES)
+    """Charges that an earlier run has read are read again only if the dictionary's ids changed."""
+    store, version = work.store, work.store.version
+    stored = store.read(DIAGNOSES)
     log.info("diagnoses held %d rows before this run", stored.count())
-    new = unseen_keys(work.derive(DIAGNOSES), stored, DIAGNOSIS_FACT)
-    changes.append(DIAGNOSES, new, as_delta=True)
+
+    (edition,) = work.sources.diagnosis_book.select(F.bit_xor(F.xxhash64("tpg_id"))).first()
+    reader = f"diagnoses from charges, dictionary {edition}"
+    if store.holds(CHARGES) and (read_up_to := store.progress(reader)):
+        found = work.stamp(work.diagnosis_rows(store.read_since(CHARGES, read_up_to)))
+    else:
+        found = work.derive(DIAGNOSES)
+    changes.append(DIAGNOSES, unseen_keys(found, stored, DIAGNOSIS_FACT), as_delta=True)
+    changes.record(reader, version)
 
 
 def _extend_drugs(work: Workspace, changes: Changes) -> None:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache, cached_property
 
@@ -75,6 +77,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return (_application_folder(spark, _shared_folder(spark)) / unique_name(label)).path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new scratch path that is removed again at the end of the block."""
+    folder = Location(spark, scratch_folder(spark, "temporary"))
+    try:
+        yield folder.path
+    finally:
+        folder._files.delete(folder._path, True)
+
+
 @cache
 def _application_folder(spark: SparkSession, shared: str) -> Location:
     """A folder made for this application alone, and therefore safe to remove when it ends."""

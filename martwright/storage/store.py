@@ -57,11 +57,11 @@ class Store:
 
     def _load(self, file_name: str) -> None:
         commit = json.loads((self._commits / file_name).read_text())
-        self.version, self._progress = commit["version"], commit["progress"]
         self._tables = {
             name: [Segment(*entry) for entry in entries]
             for name, entries in commit["tables"].items()
         }
+        self.version, self._progress = commit["version"], commit["progress"]
 
     def holds(self, table: Table) -> bool:
         """Whether the table was ever published, even if empty."""
@@ -80,6 +80,11 @@ class Store:
         paths = self.paths(table.name, partitions)
         return _read(self.spark, table, paths)
 
+    def read_since(self, table: Table, version: int) -> DataFrame:
+        """The table's rows that were written, or rewritten, after the given version."""
+        known = set(Store(self.spark, self.root.path, version).paths(table.name))
+        return _read(self.spark, table, [p for p in self.paths(table.name) if p not in known])
+
     def progress(self, writer: str) -> Position | None:
         """The position that `writer` recorded last, if any."""
         return self._progress.get(writer)

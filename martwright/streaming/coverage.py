@@ -12,7 +12,7 @@ from martwright.functions.rules import present
 from martwright.marts.charges import is_standing
 from martwright.marts.visits import is_captured, slip_of_revision
 from martwright.operators.asof import without_event_in
-from martwright.operators.frames import cached, stack
+from martwright.operators.frames import stack, staged
 from martwright.operators.joins import keep_matching
 from martwright.plans.workspace import Workspace
 from martwright.sources.delivery import Sources
@@ -51,7 +51,7 @@ def follow_uncharged_appointments(
     slips = slip_of_revision(work.sources.schedule_rev)
 
     def merge(batch: DataFrame, changes: Changes) -> None:
-        with cached(batch.distinct().join(slips, "sch_id")) as news:
+        with staged(batch.distinct().join(slips, "sch_id")) as news:
             appointments = listed.conform(news.where(present("app_dttm")))
             entries = changes.append(CHARGE_ENTRIES, news.where(present("create_dttm")))
             affected = keep_matching(store.read(listed), entries, _VISIT)

@@ -19,7 +19,7 @@ from martwright.marts.diagnoses import DIAGNOSES, DIAGNOSIS_FACT
 from martwright.marts.drugs import DRUGS
 from martwright.marts.patients import PATIENTS
 from martwright.marts.visits import VISITS
-from martwright.operators.frames import cached
+from martwright.operators.frames import staged
 from martwright.operators.incremental import unseen_keys, unseen_rows
 from martwright.operators.joins import keep_matching
 from martwright.plans.refresh import append_charges
@@ -37,7 +37,7 @@ def _on_days_of(mart: DataFrame, batch: DataFrame, time: str) -> DataFrame:
 @contextmanager
 def _around(work: Workspace, charges: DataFrame) -> Iterator[Workspace]:
     """The workspace as far as these charges can reach into it."""
-    with cached(keep_matching(work.sources.schedule_rev, charges, "sch_id")) as revisions:
+    with staged(keep_matching(work.sources.schedule_rev, charges, "sch_id")) as revisions:
         yield work.narrowed(
             schedule_rev=revisions,
             visits=keep_matching(work.visits, revisions, "sch_set_id"),
@@ -52,8 +52,8 @@ def follow_visits(work: Workspace, streams: Sources) -> DataStreamWriter:
 
     def merge(batch: DataFrame, changes: Changes) -> None:
         with (
-            cached(keep_matching(schedule_rev, batch, "sch_id")) as named,
-            cached(keep_matching(schedule_rev, named, "sch_set_id")) as revisions,
+            staged(keep_matching(schedule_rev, batch, "sch_id")) as named,
+            staged(keep_matching(schedule_rev, named, "sch_set_id")) as revisions,
         ):
             near = work.narrowed(
                 schedule_rev=revisions, patients=keep_matching(work.patients, named, "pat_id1")

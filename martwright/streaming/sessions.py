@@ -17,7 +17,7 @@ from martwright.functions.rules import present
 from martwright.functions.times import time_slot
 from martwright.marts.drugs import NO_DRUG, was_given
 from martwright.operators.episodes import number_episodes
-from martwright.operators.frames import cached, stack
+from martwright.operators.frames import stack, staged
 from martwright.operators.joins import drop_matching, keep_matching, lookup
 from martwright.plans.workspace import Workspace
 from martwright.sources.delivery import Sources
@@ -72,7 +72,7 @@ def follow_infusion_sessions(work: Workspace, streams: Sources) -> DataStreamWri
     def merge(batch: DataFrame, changes: Changes) -> None:
         new = changes.append(SESSION_CHARTINGS, batch.distinct())
         reached = keep_matching(_per_slot(store.read(SESSIONS), margin=1), new, _SLOT)
-        with cached(reached.drop("slot").distinct()) as outdated:
+        with staged(reached.drop("slot").distinct()) as outdated:
             earlier = keep_matching(
                 store.read(SESSION_CHARTINGS), _per_slot(outdated, margin=0), _SLOT
             )

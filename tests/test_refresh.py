@@ -14,7 +14,7 @@ from martwright.marts.visits import VISITS
 from martwright.plans.refresh import DELTAS, MARTS, refresh, refresh_all, table_sizes
 from martwright.settings import DrugRules
 from martwright.storage.tables import SchemaError
-from tests.plain_clinic import appointment, charge, charting, person, revision
+from tests.plain_clinic import appointment, charge, charting, person, plain_tables, revision
 from tests.support import at, rows_of, values_of
 
 SECOND_DAY = {
@@ -58,6 +58,24 @@ def test_a_diagnosis_takes_further_visit_keys_only_within_one_run(clinic, caplog
     assert "diagnoses held 2 rows" in caplog.text
 
 
+def test_old_charges_yield_a_diagnosis_once_the_dictionary_knows_it(clinic):
+    coded = [charge(tpg_id2=3)]
+    for _ in range(2):
+        refresh(clinic(charge=coded), CHARGES, DIAGNOSES)
+    extended = [*plain_tables()["code_book"], {"entry_id": 3, "kind": "topog"}]
+    work = clinic(charge=coded, code_book=extended)
+    refresh(work, CHARGES, DIAGNOSES)
+    assert rows_of(work.diagnoses.selectExpr("tpg_id", "day(run_date)")) == [(1, 1), (3, 3)]
+
+
+def test_diagnoses_catch_up_on_several_charge_refreshes(clinic):
+    refresh(clinic(), CHARGES, DIAGNOSES)
+    refresh(clinic(charge=[charge(chg_id=56, tpg_id1=2)]), CHARGES)
+    work = clinic(charge=[])
+    refresh(work, CHARGES, DIAGNOSES)
+    assert values_of(work.store.read(DIAGNOSES.delta), "tpg_id") == [2]
+
+
 @pytest.mark.parametrize(("accept_late", "loaded"), [(False, [1, 11]), (True, [1, 9, 10, 11])])
 def test_late_and_tied_doses(clinic, accept_late, loaded):
     refresh(clinic(), DRUGS)

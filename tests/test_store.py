@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from martwright import Store
-from martwright.operators.frames import stage
-from martwright.storage.folders import SHARED_FOLDER_SETTING, scratch_folder
+from martwright.operators.frames import stage, staged
+from martwright.storage.folders import SHARED_FOLDER_SETTING, Location, scratch_folder
 from martwright.storage.store import WriteConflict, partitions_of
 from martwright.storage.tables import SchemaError, Table, id_stripes
 from tests.support import frame, values_of
@@ -117,9 +117,15 @@ def test_sparse_ids_fall_into_few_stripes(ids):
 
 
 def test_staged_rows_lie_in_the_shared_folder(spark, ids):
-    staged = stage(ids(1))
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert all(Path(shared).name in Path(file).parts for file in staged.inputFiles())
+    assert all(Path(shared).name in Path(file).parts for file in stage(ids(1)).inputFiles())
+
+
+def test_rows_staged_for_a_block_are_gone_after_it(spark, ids):
+    with staged(ids(1)) as rows:
+        files = [Location(spark, file) for file in rows.inputFiles()]
+        assert values_of(rows, "id") == [1]
+    assert files and not any(file.exists() for file in files)
 
 
 def test_a_cluster_must_name_a_shared_folder():
