@@ -89,7 +89,7 @@ def charges_year_backfill(
 ) -> DataFrame:
     """Rebuild one service year of the charge mart, and report on all years.
 
-    If the store has no charge mart yet, two refreshes are replayed first to load one.
+    On an empty store this is a rehearsal: two refreshes are replayed first to load the mart.
     """
     work = Workspace.open(spark, source_dir, options)
     if not work.store.holds(CHARGES):

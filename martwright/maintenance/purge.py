@@ -65,7 +65,10 @@ def purge_test_patients(
     options: Options = DEFAULTS,
     new_patterns: Sequence[str] = ("training,%",),
 ) -> DataFrame:
-    """Add name patterns to the test-patient rules and purge the marts, loading any not stored."""
+    """Add name patterns to the test-patient rules and purge the marts, loading any not stored.
+
+    Put the patterns into the site's settings too, or the next refresh brings the patients back.
+    """
     work = Workspace.open(spark, source_dir, options)
     refresh(work, *(mart for mart in GROWING_MARTS if not work.store.holds(mart)))
     rules = work.site.patients

@@ -24,7 +24,7 @@ def frequent_pairs(sets: DataFrame, min_owners: int) -> DataFrame:
 
     The `min_owners - 1` largest sets cannot make a pair frequent by themselves. They are therefore
     never expanded, only consulted for pairs that other sets hold, so a catch-all owner with every
-    item costs next to nothing.
+    item costs next to nothing. Their ids are all that is broadcast.
     """
     sets = stage(sets)
     largest = sets.orderBy(F.size("items").desc(), "owner").limit(min_owners - 1)

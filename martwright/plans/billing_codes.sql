@@ -1,4 +1,2 @@
--- Billable codes with their warehouse procedures.
-SELECT prs_id, cpt_code, hsp_code, proc_key, proc_cd, proc_name, proc_cat, proc_group_cat
-FROM $codes_mart
-WHERE is_billing = 'Y'
+-- Billable codes with their warehouse procedures and other uses.
+SELECT * EXCLUDE (is_billing, run_date) FROM $codes_mart WHERE is_billing = 'Y'

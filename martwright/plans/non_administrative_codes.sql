@@ -1,2 +1,2 @@
--- The codes that no administrative rule catches.
-SELECT * FROM cpt ANTI JOIN $administrative_codes USING (prs_id)
+-- The codes that no administrative rule catches, with their uses.
+SELECT * EXCLUDE (is_administrative, run_date) FROM $codes_mart WHERE is_administrative = 'N'

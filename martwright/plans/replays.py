@@ -29,6 +29,8 @@ CUTOFF = datetime(2021, 1, 1)
 
 def daily_runs(work: Workspace, cutoffs: Sequence[datetime | None]) -> Iterator[Workspace]:
     """One workspace per cut-off, a day apart and on one store. None stands for all rows."""
+    if work.store.version:
+        raise ValueError("a replay dates its runs ahead, so it needs an empty store")
     for day, cutoff in enumerate(cutoffs):
         sources = work.sources.entered_before(cutoff) if cutoff else work.sources
         yield work.next_run(sources, run_time=work.run_time + timedelta(days=day))

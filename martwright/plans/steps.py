@@ -9,9 +9,8 @@ from martwright.marts import charges, codes, diagnoses, drugs, patients, visits
 from martwright.plans.workspace import DEFAULTS, Options, Workspace
 
 
-def _flagged_codes(work: Workspace, flag: str) -> DataFrame:
-    flagged = work.mart(codes.CODES).where(F.col(flag) == "Y")
-    return flagged.select("prs_id", "cpt_code", "hsp_code", "proc_key", *codes.WAREHOUSE_ATTRIBUTES)
+def _codes_where(work: Workspace, flag: str, value: str) -> DataFrame:
+    return work.mart(codes.CODES).where(F.col(flag) == value).drop(flag, "run_date")
 
 
 def patient_roster(spark: SparkSession, source_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -30,19 +29,18 @@ def administrative_codes(
 def non_administrative_codes(
     spark: SparkSession, source_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
-    """List the codes that remain candidates for billing, drug and scheduling use."""
-    work = Workspace.open(spark, source_dir, options)
-    return codes.clinical_codes(work.sources.cpt, work.site.codes)
+    """List the codes that no administrative rule catches, with the uses found for each."""
+    return _codes_where(Workspace.open(spark, source_dir, options), "is_administrative", "N")
 
 
 def billing_codes(spark: SparkSession, source_dir: str, options: Options = DEFAULTS) -> DataFrame:
-    """List the codes of billable procedures, with what the billing warehouse calls them."""
-    return _flagged_codes(Workspace.open(spark, source_dir, options), "is_billing")
+    """List the codes of billable procedures, with their warehouse names and other uses."""
+    return _codes_where(Workspace.open(spark, source_dir, options), "is_billing", "Y")
 
 
 def hcpcs_codes(spark: SparkSession, source_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """List the codes of drugs and supplies, including waste codes that the warehouse lacks."""
-    return _flagged_codes(Workspace.open(spark, source_dir, options), "is_drug")
+    return _codes_where(Workspace.open(spark, source_dir, options), "is_drug", "Y")
 
 
 def scheduling_codes(

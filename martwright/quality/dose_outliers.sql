@@ -14,4 +14,4 @@ WITH doses AS (
 SELECT rxa_set_id, adm_code, adm_units, adm_amount, middle::DOUBLE AS median_amount, group_doses,
        if(adm_amount > middle, 'high', 'low') AS direction
 FROM doses JOIN usual USING (adm_code, adm_units)
-WHERE adm_amount > middle * 5 OR adm_amount * 5 < middle
+WHERE adm_amount > middle * 5 OR adm_amount::DECIMAL(28, 6) * 5 < middle

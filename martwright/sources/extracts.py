@@ -23,6 +23,8 @@ DIALECT = {
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from text with quotes in it.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -45,10 +47,13 @@ def ledger_of(table: Table) -> Table:
     return Table(f"{table.name}_files", "file_name string")
 
 
-def write_extract(rows: DataFrame, folder: str) -> None:
-    """Write rows to a new folder in the form that `land_extracts` reads."""
+def write_extract(rows: DataFrame, folder: str, rows_per_file: int = 200_000) -> None:
+    """Write rows to a new folder in the form that `land_extracts` reads.
+
+    A field may hold line breaks, so one task has to read a whole file. Hence the bounded files.
+    """
     as_text = rows.select(*(F.col(name).cast("string") for name in rows.columns))
-    as_text.write.options(**DIALECT).csv(folder)
+    as_text.write.options(**DIALECT, maxRecordsPerFile=rows_per_file).csv(folder)
 
 
 def _typed(field: StructField) -> Column:

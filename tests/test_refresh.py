@@ -12,6 +12,7 @@ from martwright.marts.drugs import DRUGS
 from martwright.marts.patients import PATIENTS
 from martwright.marts.visits import VISITS
 from martwright.plans.refresh import DELTAS, MARTS, refresh, refresh_all, table_sizes
+from martwright.plans.replays import visits_refresh
 from martwright.settings import DrugRules
 from martwright.storage.tables import SchemaError
 from tests.plain_clinic import appointment, charge, charting, person, plain_tables, revision
@@ -121,6 +122,12 @@ def test_a_run_cannot_go_back_in_time(clinic):
         refresh(earlier.next_run(), PATIENTS)
 
 
+def test_a_replay_refuses_a_store_that_is_in_use(spark, clinic, delivery, options):
+    refresh(clinic(), PATIENTS)
+    with pytest.raises(ValueError, match="empty store"):
+        visits_refresh(spark, delivery(), options)
+
+
 def test_a_faulty_source_stops_the_run_before_it_writes(clinic, options):
     work = clinic()
     faulty = work.sources.drug.drop("med_id").withColumn("drug_type", F.lit("pill"))

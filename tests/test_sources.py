@@ -52,7 +52,7 @@ def test_views_serve_as_sources_whatever_their_case_or_extra_columns(spark):
 
 
 def test_any_text_survives_an_extract(spark, store, tmp_path):
-    pieces = ["", " ", '"', ",", "\n", "\r", "\\", "#", "é𝔈", "\t"]
+    pieces = ["", " ", '"', ",", "\n", "\r", "\\", "#", "é𝔈", "\t", "\x00", "\ufeff", "\u2028"]
     texts = [None, "null", "\\N", "x" * 50_000, *{"".join(p) for p in product(pieces, repeat=3)}]
     moments = [None, at("2022-03-13 02:30:00.000001"), at("1500-03-01")]
     rows = [(text, n, moments[n % 3], text) for n, text in enumerate(texts)]
