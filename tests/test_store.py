@@ -117,8 +117,9 @@ def test_sparse_ids_fall_into_few_stripes(ids):
 
 
 def test_staged_rows_lie_in_the_shared_folder(spark, ids):
+    files = stage(ids(1)).inputFiles()
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert all(Path(shared).name in Path(file).parts for file in stage(ids(1)).inputFiles())
+    assert all(Path(shared).name in Path(file).parts for file in files)
 
 
 def test_rows_staged_for_a_block_are_gone_after_it(spark, ids):
