@@ -48,6 +48,11 @@ def lookup_optional(facts: DataFrame, table: DataFrame, key: str, salt: str) ->
     return facts.join(target, matches, "left").drop("_target")
 
 
+def never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Mark the result of an explode, which Spark takes to be as small as its input."""
+    return exploded.hint("merge")
+
+
 def _filter(facts: DataFrame, other: DataFrame, on: Keys, how: str) -> DataFrame:
     return lookup(facts, other.select(key_list(on)).distinct(), on, how).selectExpr(*facts.columns)
 

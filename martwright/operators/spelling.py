@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import stack, stage
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, never_broadcast
 
 
 def near_matches(
@@ -60,7 +60,7 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("text") - F.col("width"))))
         .select(F.xxhash64("block", "cut", before, after), "spelling")
     )
-    met = gaps.toDF("gap", "a").join(gaps.toDF("gap", "b"), "gap")
+    met = gaps.toDF("gap", "a").join(never_broadcast(gaps.toDF("gap", "b")), "gap")
     pairs = met.where(F.col("a") < F.col("b")).select("a", "b").distinct()
     for side in "ab":
         named = spellings.selectExpr(
