@@ -27,7 +27,8 @@ def key_list(keys: Keys) -> list[str]:
 def _detached(key: str) -> Column:
     """The key's value as a new column, which gets a shuffle of its own.
 
-    A table just grouped by its key would be joined where it lies, and such a join cannot be split.
+    Spark would otherwise run a join and a grouping on one key in the same tasks, and could not
+    split those.
     """
     return F.greatest(key, key)
 
@@ -58,8 +59,13 @@ def _filter(facts: DataFrame, other: DataFrame, on: Keys, how: str) -> DataFrame
 
 
 def keep_matching(facts: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
-    """The facts whose key occurs in `other`, however often. A null key matches nothing."""
-    return _filter(facts, other, on, "left_semi")
+    """The facts whose key occurs in `other`, however often. A null key matches nothing.
+
+    `other` often proves small only after the facts are shuffled. Spark then broadcasts it and
+    splits nothing, so the next step must not inherit that shuffle's partitions.
+    """
+    key = key_list(on)[0]
+    return _filter(facts, other, on, "left_semi").withColumn(key, _detached(key))
 
 
 def drop_matching(facts: DataFrame, other: DataFrame, on: Keys) -> DataFrame:

@@ -79,16 +79,19 @@ def clinic(spark: SparkSession, delivery: Callable, options: Options) -> Callabl
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
     """Changes session settings for one test."""
-    original: dict[str, str] = {}
+    original: dict[str, str | None] = {}
 
     def change(settings: dict) -> None:
         for key, value in settings.items():
-            original.setdefault(key, spark.conf.get(key))
+            original.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in original.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

@@ -51,6 +51,12 @@ def test_joins_to_grouped_tables_split_a_hot_key(spark, like_a_cluster, join, ho
     assert "skew=true" in plan_of(per_row)
 
 
+def test_a_late_switch_to_broadcast_does_not_trap_a_hot_key(spark, like_a_cluster, configure):
+    configure({"spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"})
+    matching = keep_matching(facts_with_hot_key(spark, 1), spark.range(5000).toDF("key"), "key")
+    assert largest_task_share(matching.distinct()) < 0.1
+
+
 def test_null_ids_are_scattered_and_match_nothing(spark, like_a_cluster, configure):
     configure({"spark.sql.adaptive.skewJoin.enabled": False})
     table = spark.range(ROWS).selectExpr("id AS key", "id AS found")
