@@ -24,7 +24,7 @@ from martwright.llm.corpus import (
     using,
 )
 from martwright.llm.cuckoo import CuckooFilter
-from martwright.operators.joins import drop_matching, keep_matching, lookup
+from martwright.operators.joins import drop_matching, keep_matching, lookup, never_broadcast
 
 _LINES_PER_SHARD = 500_000
 _FILTERS = "shard long, filter binary"
@@ -101,7 +101,7 @@ class LineIndex:
             .agg(F.collect_list("line").alias("dropped"))
         )
         shortened = using(_lines(), lambda each: _without(each, F.col("dropped")))
-        return texts.join(dropped, "doc_id", "left").select(
+        return texts.join(never_broadcast(dropped), "doc_id", "left").select(
             "doc_id",
             F.when(F.col("dropped").isNull(), F.col("text")).otherwise(shortened).alias("text"),
             F.size(_lines()).cast("long").alias("n_lines"),

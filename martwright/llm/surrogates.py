@@ -16,7 +16,7 @@ from martwright.llm.corpus import matches, record, settle, texts_of, using
 from martwright.llm.entities import kind_of, lead_of, mention_pattern, person_names
 from martwright.llm.lookalikes import dressed_like, identity_of, lookalike
 from martwright.operators.frames import stack
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, never_broadcast
 
 _ENTITY = ["kind", "identity"]
 
@@ -49,7 +49,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     gaps = F.split("text", mention_pattern(F.col("has_names")))
     rewritten = F.array_join(F.zip_with(gaps, "edits", spliced), "")
     replaced = F.filter(F.coalesce("edits", F.array()), lambda edit: edit["kind"].isNotNull())
-    return texts.join(edits, "doc_id", "left").select(
+    return texts.join(never_broadcast(edits), "doc_id", "left").select(
         "doc_id",
         F.when(F.col("edits").isNull(), F.col("text")).otherwise(rewritten).alias("text"),
         F.size(replaced).cast("long").alias("n_replaced"),
