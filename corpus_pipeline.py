@@ -31,10 +31,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove widely shared lines, and correct `n_chars` where a text gets shorter."""
-    shortened = settle(remove_boilerplate(docs).where("n_dropped > 0").select("doc_id", "text"))
-    shortened = shortened.withColumn("n_chars", F.length("text").cast("long"))
-    changed = identified(docs).drop("text", "n_chars").join(shortened, "doc_id")
-    return _without(docs, shortened).unionByName(changed)
+    cleaned, docs = remove_boilerplate(docs).alias("after"), identified(docs)
+    joined = docs.drop("text").alias("before").join(cleaned, "doc_id")
+    length = F.when(F.col("after.n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    own = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": length}
+    return joined.select(*(own.get(n, F.col(f"before.`{n}`")).alias(n) for n in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
