@@ -107,9 +107,6 @@ def along(
             for name, running in columns.items()
         }
     )
-    if len(sliced.inputFiles()) <= 1:
-        return local.drop(_SLICE)
-
     group = F.struct(*keys) if keys else F.lit(0)
     carried = _carried(sliced.withColumn(_GROUP, group), order, columns)
     return (
