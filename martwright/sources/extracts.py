@@ -6,15 +6,13 @@ and a quote inside a quoted field is doubled. An empty field is null; a quoted o
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType
 
 from martwright.functions.rules import present
-from martwright.operators.frames import stage
-from martwright.storage.folders import Location, unique_name
+from martwright.operators.frames import stage, staged
+from martwright.storage.folders import Location, literal_path, unique_name
 from martwright.storage.store import Store
 from martwright.storage.tables import Table
 
@@ -38,13 +36,13 @@ def quarantine_of(table: Table) -> Table:
     """The records that could not be landed. raw_record is set if the field count was wrong."""
     return Table(
         f"{table.name}_quarantine",
-        "file_name string, reason string, raw_values array<string>, raw_record string",
+        "file_path string, reason string, raw_values array<string>, raw_record string",
     )
 
 
 def ledger_of(table: Table) -> Table:
-    """The names of the files that have been loaded."""
-    return Table(f"{table.name}_files", "file_name string")
+    """The files that have been loaded, as they were then. `modified` is in Unix microseconds."""
+    return Table(f"{table.name}_files", "path string, length bigint, modified bigint")
 
 
 def write_extract(rows: DataFrame, folder: str, rows_per_file: int = 200_000) -> None:
@@ -70,7 +68,7 @@ def read_extracts(spark: SparkSession, paths: list[str], table: Table) -> DataFr
     """
     as_text = ", ".join(f"{name} string" for name in [*table.columns, _MISSHAPEN])
     raw = spark.read.options(**DIALECT).csv(
-        [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths],
+        [literal_path(path) for path in paths],
         schema=as_text,
         multiLine=True,
         enforceSchema=False,
@@ -88,26 +86,43 @@ def read_extracts(spark: SparkSession, paths: list[str], table: Table) -> DataFr
     faults = F.concat_ws("; ", F.when(present(_MISSHAPEN), "wrong number of fields"), *misfits)
     return raw.withColumn("reason", F.nullif(faults, F.lit(""))).select(
         *(_typed(field).alias(field.name) for field in table.schema),
-        "_metadata.file_name",
+        "_metadata.file_path",
         "reason",
         F.when(present("reason"), F.array(*table.columns)).alias("raw_values"),
         F.col(_MISSHAPEN).alias("raw_record"),
     )
 
 
-def land_extracts(store: Store, folder: str, table: Table) -> DataFrame:
-    """Load the folder's files that were not loaded before, and return the landed table.
+def land_extracts(
+    store: Store, folder: str, table: Table, files_per_commit: int = 10_000
+) -> DataFrame:
+    """Load the files under a folder that were not loaded before, and return the landed table.
 
-    Typed rows, quarantined records and the files' names are committed together.
+    A file is known by its full path. One that has changed since it was loaded stops the job, as
+    nobody can tell which of its records are new. Typed rows, quarantined records and the ledger of
+    files are committed together.
     """
-    inbox, ledger = Location(store.spark, folder), ledger_of(table)
-    names = F.explode(F.lit(inbox.names()).cast("array<string>")).alias("file_name")
-    offered = store.spark.range(1, numPartitions=1).select(names)
-    pending = offered.join(store.read(ledger), "file_name", "left_anti")
-    if paths := [(inbox / row.file_name).path for row in pending.collect()]:
-        records = stage(read_extracts(store.spark, paths, table))
-        with store.commit() as changes:
+    spark, ledger = store.spark, ledger_of(table)
+    offered = _files_under(Location(spark, folder), ledger)
+    unseen = offered.join(store.read(ledger), ledger.columns, "left_anti")
+    if altered := unseen.join(store.read(ledger), "path", "left_semi").first():
+        raise ValueError(f"{altered.path} has changed since it was loaded; send it under a new name")
+
+    def next_files() -> list[Row]:
+        pending = offered.join(store.read(ledger), "path", "left_anti")
+        return pending.orderBy("path").take(files_per_commit)
+
+    while paths := [file.path for file in next_files()]:
+        with staged(read_extracts(spark, paths, table)) as records, store.commit() as changes:
             changes.append(table, records.where(~present("reason")))
             changes.append(quarantine_of(table), records.where(present("reason")))
-            changes.append(ledger, pending)
+            changes.append(ledger, unseen.where(F.col("path").between(paths[0], paths[-1])))
     return store.read(table)
+
+
+def _files_under(inbox: Location, ledger: Table) -> DataFrame:
+    if not inbox.exists():
+        return ledger.empty(inbox.spark)
+    listing = inbox.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    modified = F.unix_micros("modificationTime").alias("modified")
+    return stage(listing.load(literal_path(inbox.path)).select("path", "length", modified))

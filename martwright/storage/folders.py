@@ -34,6 +34,11 @@ class Location:
     def _files(self) -> JavaObject:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def full_path(self) -> str:
+        """The path with its file system, which means the same from any working folder."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
@@ -67,6 +72,11 @@ class Location:
         return False
 
 
+def literal_path(path: str) -> str:
+    """A path in which Spark's readers will take no character for a wildcard."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def unique_name(label: str) -> str:
     """A file or folder name that no other write uses."""
     return f"{label}-{uuid.uuid4().hex}"

@@ -85,6 +85,25 @@ def test_each_extract_file_is_loaded_once(store, inbox):
             assert land_extracts(store, str(inbox), NOTES).count() == number
 
 
+def test_a_new_file_with_an_old_name_is_landed(store, inbox):
+    for day in (1, 2, 3, 4):
+        (inbox / f"day {day}").mkdir()
+        (inbox / f"day {day}" / "notes.csv").write_text(HEADER + f"a,{day},,\n")
+    for day in (1, 3, 3):
+        landed = land_extracts(store, str(inbox / f"day {day}"), NOTES)
+    assert values_of(landed, "id") == [1, 3]
+    landed = land_extracts(store, str(inbox), NOTES, files_per_commit=1)
+    assert values_of(landed, "id") == [1, 2, 3, 4]
+
+
+def test_a_loaded_file_that_has_changed_is_refused(store, inbox):
+    (inbox / "notes.csv").write_text(HEADER + "a,1,,\n")
+    land_extracts(store, str(inbox), NOTES)
+    (inbox / "notes.csv").write_text(HEADER + "a,1,,\nb,2,,\n")
+    with pytest.raises(ValueError, match="notes.csv has changed"):
+        land_extracts(store, str(inbox), NOTES)
+
+
 @pytest.mark.parametrize(
     "header", ["last,id,written,first", "first,id,written", "first,id,written,last,extra"]
 )
