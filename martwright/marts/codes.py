@@ -129,6 +129,22 @@ def match_warehouse(
     )
 
 
+def is_waste(rules: CodeRules) -> Column:
+    """True for a code that bills the discarded rest of a drug."""
+    return F.lower("hsp_code").endswith(rules.waste_modifier.lower())
+
+
+def procedures_by_route(
+    cpt: DataFrame, proc_dim: DataFrame, route: str, rules: CodeRules
+) -> DataFrame:
+    """Each clinical code with the procedures that it matches by one route, or else with nulls."""
+    matches = match_warehouse(cpt, proc_dim, CODES.empty(cpt.sparkSession), rules)
+    keys = matches.where(F.col("route") == route).select("prs_id", "proc_key")
+    own = ["prs_id", "cpt_code", "hsp_code", F.col("description").alias("cpt_desc")]
+    matched = clinical_codes(cpt, rules).join(keys.join(proc_dim, "proc_key"), "prs_id", "left")
+    return matched.select(*own, "proc_key", *WAREHOUSE_ATTRIBUTES)
+
+
 def classify_by_warehouse(
     cpt: DataFrame, proc_dim: DataFrame, ordering: DataFrame, rules: CodeRules
 ) -> DataFrame:
@@ -139,7 +155,7 @@ def classify_by_warehouse(
     )
     described = proc_dim.where(F.rtrim("proc_cd") != UNKNOWN_PROCEDURE)
     administrative = administrative_reason(rules).isNotNull()
-    waste = ~administrative & F.lower("hsp_code").endswith(rules.waste_modifier.lower())
+    waste = ~administrative & is_waste(rules)
     return (
         cpt.join(per_code, "prs_id", "left")
         .withColumn("proc_key", F.explode_outer("proc_keys"))
