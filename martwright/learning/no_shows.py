@@ -14,7 +14,7 @@ from martwright.functions.times import day_of, moment
 from martwright.learning.classifier import fit_classifier, one_hot, probability
 from martwright.marts.visits import is_captured, slip_of_revision
 from martwright.operators.frames import stage
-from martwright.operators.joins import keep_matching, lookup
+from martwright.operators.joins import keep_matching, lookup, lookup_optional
 from martwright.plans.replays import CUTOFF
 from martwright.plans.workspace import DEFAULTS, Options, Workspace
 from martwright.settings import Site
@@ -54,7 +54,7 @@ def describe_appointments(appointments: DataFrame, schedule_rev: DataFrame) -> D
     booked = schedule_rev.groupBy("sch_set_id").agg(F.min(day_of("create_dttm")).alias("booked"))
     return (
         lookup(dated, slip_of_revision(schedule_rev), "sch_id")
-        .transform(lookup, booked, "sch_set_id")
+        .transform(lookup_optional, booked, "sch_set_id", salt="sch_id")
         .transform(lookup, record, ["pat_id1", "day"])
         .withColumns(
             {

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 Keys = str | Sequence[str]
 
+_ROUTES_PER_TASK = 8
+
 
 def key_list(keys: Keys) -> list[str]:
     """One column name or several, as a list."""
@@ -40,18 +42,24 @@ def lookup(facts: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> D
 
 
 def lookup_optional(facts: DataFrame, table: DataFrame, key: str, salt: str) -> DataFrame:
-    """A left `lookup` by an id that is often null.
+    """A left `lookup` by an id that is often missing, which the sources write as null or as 0.
 
-    Facts without the id are scattered over all tasks by their `salt` column, and match nothing.
+    Such facts are scattered over all tasks by their `salt` column. Null matches nothing. Should the
+    table have a row 0, a copy of it goes to each of those tasks.
     """
-    target = table.withColumn("_target", _detached(key)).drop(key)
-    matches = (F.coalesce(key, salt) == F.col("_target")) & F.col(key).isNotNull()
-    return facts.join(target, matches, "left").drop("_target")
-
-
-def never_broadcast(exploded: DataFrame) -> DataFrame:
-    """Mark the result of an explode, which Spark takes to be as small as its input."""
-    return exploded.hint("merge")
+    routes = _ROUTES_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_given = F.col(key) != 0
+    route = F.when(is_given, F.col(key)).otherwise(F.pmod(F.xxhash64(salt), F.lit(routes)))
+    served = F.when(is_given, F.array(key)).when(~is_given, F.sequence(F.lit(0), F.lit(routes - 1)))
+    target = table.withColumn("_route", F.explode(served)).withColumnRenamed(key, "_target")
+    # Written as an equality, the second test would become a join key and undo the scattering.
+    matches = (route == F.col("_route")) & (F.col(key).bitwiseXOR(F.col("_target")) == 0)
+    return facts.join(target, matches, "left").drop("_route", "_target")
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark rows whose size Spark underestimates, such as exploded ones or those holding lists."""
+    return rows.hint("merge")
 
 
 def _filter(facts: DataFrame, other: DataFrame, on: Keys, how: str) -> DataFrame:
