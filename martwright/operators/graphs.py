@@ -49,6 +49,23 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """(source, target, hops) for all different nodes that a path of (source, target) edges joins.
+
+    Each pass extends only the longest paths found so far, by all known ones. That doubles the reach,
+    so a chain of a thousand edges takes ten passes. Loops and repeated edges add nothing.
+    """
+    apart = F.col("source") != F.col("target")
+    paths = stage(edges.where(apart).selectExpr("source", "target", "1 AS hops").distinct())
+    reach = 1
+    while not (longest := paths.where(F.col("hops") == reach)).isEmpty():
+        onward = paths.selectExpr("source AS via", "target", f"hops + {reach} AS hops")
+        longer = longest.selectExpr("source", "target AS via").join(onward, "via").where(apart)
+        both = stack([paths, longer]).groupBy("source", "target")
+        paths, reach = stage(both.agg(F.min("hops").alias("hops"))), 2 * reach
+    return paths
+
+
 def page_rank(
     nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85
 ) -> DataFrame:

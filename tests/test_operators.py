@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from martwright.operators import sequences
 from martwright.operators.asof import asof_join, without_event_in
 from martwright.operators.cooccurrence import frequent_pairs
-from martwright.operators.graphs import connected_components, page_rank
+from martwright.operators.graphs import connected_components, page_rank, shortest_paths
 from martwright.operators.joins import drop_matching, flag_matching, keep_matching
-from martwright.operators.neighbours import nearest_sets
+from martwright.operators.neighbours import nearest_sets, sorted_neighbours
 from martwright.operators.quantiles import distribution, median, percentile
 from martwright.operators.spelling import near_matches
 from tests.support import at, frame, rows_of, values_of
@@ -171,17 +171,52 @@ def test_frequent_pairs(spark, chance, min_owners):
     ]
 
 
-@pytest.mark.parametrize("short", [0, 4, 10])
-def test_nearest_sets_are_exact_whichever_way_they_are_searched(spark, chance, short):
-    sets = [set(chance.sample(range(18), chance.randint(1, 15))) for _ in range(120)]
-    sets += [{1, 2, 3}] * 8 + [set(range(12))] * 8
+def nearest_by_brute_force(sets, count):
     expected = []
     for owner, own in enumerate(sets):
         scores = {n: len(own & other) / len(own | other) for n, other in enumerate(sets)}
         close = [n for n in scores if n != owner and scores[n] >= 0.4]
-        best = sorted(close, key=lambda n: -scores[n])[:3]
+        best = sorted(close, key=lambda n: -scores[n])[:count]
         expected += [(owner, n, scores[n], position) for position, n in enumerate(best, 1)]
-    assert rows_of(nearest_sets(sets_frame(spark, sets), 3, 0.4, short)) == sorted(expected)
+    return sorted(expected)
+
+
+def long_sets(chance, count):
+    popularity = [1 / rank**1.2 for rank in range(1, 101)]
+    return [set(chance.choices(range(100), popularity, k=chance.randint(8, 30))) for _ in range(count)]
+
+
+def test_nearest_short_sets_are_exact(spark, chance):
+    sets = [set(chance.sample(range(18), chance.randint(1, 10))) for _ in range(120)]
+    sets += [{1, 2, 3}] * 8 + [set(range(20, 32))] * 8
+    assert rows_of(nearest_sets(sets_frame(spark, sets), 3, 0.4)) == nearest_by_brute_force(sets, 3)
+
+
+def test_nearest_long_sets_reach_nine_tenths_of_the_best_similarities(spark, chance):
+    sets = long_sets(chance, 1200)
+    found = rows_of(nearest_sets(sets_frame(spark, sets), 5, 0.4))
+    assert all(s == len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.4 for a, b, s, _ in found)
+
+    def of_long_sets(rows):
+        return sum(similarity for owner, _, similarity, _ in rows if len(sets[owner]) > 10)
+
+    assert of_long_sets(found) >= 0.9 * of_long_sets(nearest_by_brute_force(sets, 5)) > 500
+
+
+def test_twice_the_long_sets_make_twice_the_candidates(spark, chance):
+    few, many = (sorted_neighbours(sets_frame(spark, long_sets(chance, n))) for n in (200, 400))
+    assert many.count() / few.count() == pytest.approx(2, abs=0.01)
+    assert many.select("owner").distinct().count() == 400
+
+
+def test_shortest_paths_equal_those_of_relaxation(spark, chance):
+    edges = [(n, n + 1) for n in range(20)] + [tuple(chance.choices(range(12), k=2)) for _ in "12345"]
+    hops = dict.fromkeys(edges, 1)
+    for via, a, b in product(range(21), repeat=3):
+        if (a, via) in hops and (via, b) in hops:
+            hops[a, b] = min(hops.get((a, b), 99), hops[a, via] + hops[via, b])
+    found = shortest_paths(frame(spark, "source int, target int", edges * 2))
+    assert rows_of(found) == sorted((a, b, count) for (a, b), count in hops.items() if a != b)
 
 
 def edit_distance(a, b):
