@@ -15,7 +15,10 @@ from pyspark.errors import AnalysisException
 from martwright import streaming
 from martwright.jobs import JOBS
 from martwright.maintenance.corrections import merge_charge_corrections
-from martwright.plans.refresh import GROWING_MARTS, refresh_all, table_sizes
+from martwright.maintenance.deliveries import Outbox, catch_up, deliver, forget_delivered
+from martwright.marts.listing import GROWING_MARTS
+from martwright.plans.refresh import refresh_all, table_sizes
+from martwright.plans.views import publish_views, update_views
 from martwright.plans.workspace import Options, Workspace
 from martwright.session import build_session
 from martwright.settings import Site, from_json_value
@@ -23,6 +26,7 @@ from martwright.sources.delivery import Sources
 from martwright.sources.extracts import land_extracts, quarantine_of
 from martwright.sources.schemas import VW_SCHEDULE
 from martwright.sources.warehouse import Warehouse, read_procedures
+from martwright.storage.folders import Location
 from martwright.storage.store import Store
 from martwright.streaming.coverage import CHARGE_ENTRIES
 from martwright.streaming.runner import arrivals
@@ -59,7 +63,8 @@ def _refresh(args: argparse.Namespace) -> None:
 
 def _repair(args: argparse.Namespace) -> None:
     """Merge voids, relinks and other corrections into the stored charge mart."""
-    merge_charge_corrections(_workspace(args)).groupBy("action").count().show()
+    actions = merge_charge_corrections(_workspace(args), args.stored_visits)
+    actions.groupBy("action").count().show()
 
 
 def _follow(args: argparse.Namespace) -> None:
@@ -97,10 +102,31 @@ def _compact(args: argparse.Namespace) -> None:
     store = Store(build_session(), args.store)
     for table in filter(store.holds, GROWING_MARTS + STREAM_LEDGERS):
         store.compact(table)
+    forget_delivered(store)
+    update_views(store)
     for folder in store.unused_folders():
         print(folder)
 
 
+def _deliver(args: argparse.Namespace) -> None:
+    """Put all unsent changes of the visit, charge and diagnosis marts into the store's outbox."""
+    print(f"delivery {deliver(Store(build_session(), args.store))} is the newest")
+
+
+def _receive(args: argparse.Namespace) -> None:
+    """Apply an outbox's new deliveries to a downstream store."""
+    spark = build_session()
+    catch_up(Store(spark, args.store), Outbox(Location(spark, args.outbox)))
+
+
+def _views(args: argparse.Namespace) -> None:
+    """Publish the marts and deltas as SQL views, and optionally query them."""
+    spark = build_session()
+    publish_views(Store(spark, args.store), args.database)
+    if args.query:
+        spark.sql(args.query).show(truncate=False)
+
+
 def _jobs(_: argparse.Namespace) -> None:
     """List the jobs that `run` accepts."""
     for name, job in JOBS.items():
@@ -138,7 +164,9 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     _add_workspace_options(add("refresh", _refresh))
-    _add_workspace_options(add("repair", _repair))
+    repair = add("repair", _repair)
+    repair.add_argument("--stored-visits", action="store_true", help="link to the stored visits")
+    _add_workspace_options(repair)
 
     follow = add("follow", _follow)
     follow.add_argument("stream", choices=STREAMS)
@@ -155,7 +183,12 @@ def _parser() -> argparse.ArgumentParser:
 
     land = add("land", _land)
     land.add_argument("--extracts", required=True, help="folder of comma-separated files")
-    for command in (land, add("compact", _compact)):
+    receive = add("receive", _receive)
+    receive.add_argument("--outbox", required=True, help="the sender's outbox, or a copy of it")
+    views = add("views", _views)
+    views.add_argument("--database", default="marts", help="catalog database for the views")
+    views.add_argument("--query", help="SQL to run once they are published")
+    for command in (land, receive, views, add("deliver", _deliver), add("compact", _compact)):
         command.add_argument("--store", required=True, help="folder of the stored tables")
     add("jobs", _jobs)
     return parser

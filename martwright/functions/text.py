@@ -75,3 +75,9 @@ def clean_tokens(pieces: Column) -> Column:
     """An array's elements trimmed and upper-cased, without null and empty ones."""
     cleaned = F.transform(pieces, lambda piece: F.upper(F.trim(piece)))
     return F.filter(cleaned, lambda piece: piece != "")
+
+
+def fingerprint(*names: str) -> Column:
+    """128 bits that stand for the exact values of these columns, nulls and their places included."""
+    spelled = F.to_json(F.array(*(F.col(name).cast("string") for name in names)))
+    return F.unhex(F.substring(F.sha2(spelled, 256), 1, 32))

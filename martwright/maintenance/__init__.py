@@ -1,8 +1,7 @@
-"""Repairing stored marts, delivering their deltas and keeping tables that change in place."""
+"""Repairing stored marts, delivering their changes and keeping tables that change in place."""
 
 from martwright.maintenance.administrations import administrations_upsert
 from martwright.maintenance.corrections import charges_year_backfill
-from martwright.maintenance.deliveries import visits_delta_feed
 from martwright.maintenance.order_history import order_revision_history
 from martwright.maintenance.purge import purge_test_patients
 
@@ -11,5 +10,4 @@ __all__ = [
     "charges_year_backfill",
     "order_revision_history",
     "purge_test_patients",
-    "visits_delta_feed",
 ]

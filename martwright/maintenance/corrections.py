@@ -1,8 +1,12 @@
-"""Repairing the charge mart, whose rows a refresh never revisits."""
+"""Repairing the charge mart, whose rows a refresh never revisits.
+
+A repair is one commit. It holds the charges, the diagnoses that follow from them, and for both
+marts the rows added and removed, from which the next delivery downstream is made.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +14,13 @@ from pyspark.sql import functions as F
 from martwright.functions.rules import first_label
 from martwright.functions.times import moment
 from martwright.marts.charges import CHARGES
-from martwright.marts.visits import VISITS
+from martwright.marts.diagnoses import DIAGNOSES
+from martwright.operators.differences import net_difference, without_rows
 from martwright.operators.frames import stack, stage
 from martwright.operators.joins import drop_matching, keep_matching
-from martwright.plans.replays import CUTOFF, replay
+from martwright.plans.views import update_views
 from martwright.plans.workspace import DEFAULTS, Options, Workspace
-from martwright.storage.store import Store, partitions_of
-from martwright.storage.tables import Table
+from martwright.storage.store import Changes, partitions_of
 
 
 def compare_by_key(stored: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
@@ -37,35 +41,56 @@ def compare_by_key(stored: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
     )
 
 
-def merge_by_key(store: Store, table: Table, fresh: DataFrame, key: str) -> DataFrame:
-    """Make a stored table equal to `fresh`, and return what happened to each key.
+def merge_charge_corrections(work: Workspace, stored_visits: bool = False) -> DataFrame:
+    """Insert new charges, update relinked ones and delete those voided since they were staged.
 
-    Unchanged keys keep their rows and run_date, and partitions without a change are not rewritten.
+    Unchanged charges keep their rows and run_date, and years without a change are not rewritten.
+    Charges are linked to today's appointments or, with `stored_visits`, to the visit mart as it is.
+    Returns what happened to each chg_id.
     """
-    stored, fresh = store.read(table), stage(table.conform(fresh))
-    actions = stage(compare_by_key(stored, fresh, key))
-    changed = actions.where(F.col("action") != "keep")
-    incoming = keep_matching(fresh, changed, key)
-    if touched := partitions_of(table, stack([keep_matching(stored, changed, key), incoming])):
-        kept = drop_matching(store.read(table, touched), changed, key)
+    store, stored = work.store, work.store.read(CHARGES)
+    fresh = stage(_as_of_today(work, stored_visits).charges)
+    actions = stage(compare_by_key(stored, fresh, "chg_id"))
+    changed = stage(actions.where(F.col("action") != "keep").select("chg_id"))
+    outgoing, incoming = (keep_matching(rows, changed, "chg_id") for rows in (stored, fresh))
+    if years := partitions_of(CHARGES, stack([outgoing, incoming])):
+        kept = drop_matching(store.read(CHARGES, years), changed, "chg_id")
         with store.commit() as changes:
-            changes.replace(table, stack([kept, incoming]), touched)
+            changes.journal(CHARGES, added=incoming, removed=outgoing)
+            changes.replace(CHARGES, stack([kept, changes.read(CHARGES.delta)]), years)
+            _reconcile_diagnoses(work, changes)
+    update_views(store)
     return actions
 
 
-def merge_charge_corrections(work: Workspace) -> DataFrame:
-    """Insert new charges, update relinked ones and delete those voided since they were staged."""
-    return merge_by_key(work.store, CHARGES, work.from_scratch().charges, "chg_id")
-
-
-def backfill_year(work: Workspace, year: int) -> None:
+def backfill_year(work: Workspace, year: int, stored_visits: bool = False) -> None:
     """Replace one service year of the stored charge mart by what the sources now say."""
     done = F.col("proc_dttm")
     in_year = (done >= moment(datetime(year, 1, 1))) & (done < moment(datetime(year + 1, 1, 1)))
-    fresh = work.from_scratch()
+    fresh = _as_of_today(work, stored_visits)
     rows = fresh.charge_rows(fresh.billable_links(work.sources.charge.where(in_year)))
     with work.store.commit() as changes:
-        changes.replace(CHARGES, work.stamp(rows), [year])
+        written = changes.replace(CHARGES, work.stamp(rows), [year])
+        changes.journal(CHARGES, *net_difference(written, work.store.read(CHARGES, [year])))
+        _reconcile_diagnoses(work, changes)
+    update_views(work.store)
+
+
+def _as_of_today(work: Workspace, stored_visits: bool) -> Workspace:
+    fresh = work.from_scratch()
+    return fresh.narrowed(visits=work.visits) if stored_visits else fresh
+
+
+def _reconcile_diagnoses(work: Workspace, changes: Changes) -> None:
+    """Make a stored diagnosis mart say what the repaired charges say."""
+    if not work.store.holds(DIAGNOSES):
+        return
+    fresh = DIAGNOSES.conform(work.stamp(work.diagnosis_rows(changes.read(CHARGES))))
+    added, removed = net_difference(fresh, work.diagnoses)
+    years = partitions_of(DIAGNOSES, stack([added, removed]))
+    kept = without_rows(work.store.read(DIAGNOSES, years), removed)
+    changes.replace(DIAGNOSES, stack([kept, added]), years)
+    changes.journal(DIAGNOSES, added, removed)
 
 
 def charges_per_year(charges: DataFrame) -> DataFrame:
@@ -87,13 +112,7 @@ def charges_per_year(charges: DataFrame) -> DataFrame:
 def charges_year_backfill(
     spark: SparkSession, source_dir: str, options: Options = DEFAULTS, year: int = 2020
 ) -> DataFrame:
-    """Rebuild one service year of the charge mart, and report on all years.
-
-    On an empty store this is a rehearsal: two refreshes are replayed first to load the mart.
-    """
+    """Rebuild one service year of the stored charge mart, and report on all years."""
     work = Workspace.open(spark, source_dir, options)
-    if not work.store.holds(CHARGES):
-        loaded = replay(work, CUTOFF, VISITS, CHARGES)
-        work = loaded.next_run(run_time=loaded.run_time + timedelta(days=1))
     backfill_year(work, year)
     return charges_per_year(work.charges)

@@ -1,105 +1,144 @@
-"""Sending a mart's deltas to a downstream warehouse that rebuilds the mart from them alone."""
+"""Sending the marts' changes to a downstream warehouse that rebuilds them from those alone.
+
+Every refresh, stream batch, repair, backfill and purge commits what it adds and removes to the
+marts' journals. A delivery is the net change since the delivery before, and the first one is the
+marts as they stand. Deliveries are numbered folders in the store's `outbox`.
+"""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.rules import first_match
-from martwright.functions.times import moment
-from martwright.marts.visits import VISITS
-from martwright.operators.frames import with_zero_rows
-from martwright.operators.sequences import along, running_total
-from martwright.plans.refresh import refresh
-from martwright.plans.replays import daily_runs
-from martwright.plans.workspace import DEFAULTS, Options, Workspace
+from martwright.marts.listing import DELIVERED_MARTS
+from martwright.operators.differences import net_difference, without_rows
+from martwright.session import side_by_side
 from martwright.storage.folders import Location, unique_name
-from martwright.storage.store import Store
+from martwright.storage.store import Store, partitions_of
 from martwright.storage.tables import Table
 
-YEARLY_CUTOFFS = (datetime(2021, 1, 1), datetime(2022, 1, 1), datetime(2023, 1, 1))
-
 _NOTE = "delivery.json"
+_PARTS = tuple(part for mart in DELIVERED_MARTS for part in (mart.added, mart.removed))
 
 
 class DeliveryError(ValueError):
     """A delivery is incomplete or comes out of turn."""
 
 
-def received_copy(mart: Table) -> Table:
-    """The receiver's table: the mart's rows, each with the number of its delivery."""
-    return replace(mart, ddl=f"{mart.ddl}, run_number int")
+class Outbox:
+    """A folder of deliveries. One exists once its note, which is written last, does."""
 
+    def __init__(self, root: Location) -> None:
+        self.root = root
 
-def delivery_folder(outbox: Location, number: int) -> Location:
-    """Where one delivery lies."""
-    return outbox / f"run-{number:06d}"
+    @classmethod
+    def of(cls, store: Store) -> Outbox:
+        """Where a store's deliveries are left."""
+        return cls(store.root / "outbox")
 
+    def folder(self, number: int) -> Location:
+        """Where one delivery lies."""
+        return self.root / f"run-{number:06d}"
 
-def deliver(store: Store, mart: Table, outbox: Location, number: int) -> None:
-    """Copy the mart's delta to a folder of its own, and last a note with its row count."""
-    folder = delivery_folder(outbox, number)
-    if (folder / _NOTE).exists():
-        return
-    delta, files = store.read(mart.delta), unique_name("rows")
-    delta.write.parquet((folder / files).path)
-    folder.publish_text(_NOTE, json.dumps({"files": files, "row_count": delta.count()}))
+    def latest(self) -> int:
+        """The number of the newest complete delivery, or 0."""
+        begun = max((int(name.removeprefix("run-")) for name in self.root.names()), default=1)
+        return begun if (self.folder(begun) / _NOTE).exists() else begun - 1
+
+    def note(self, number: int) -> dict:
+        """A delivery's `files`, their `row_counts`, and the sender's `version` that it leads to."""
+        return json.loads((self.folder(number) / _NOTE).read_text())
+
+    def rows(self, number: int, part: Table) -> DataFrame:
+        """One mart's `added` or `removed` rows in a delivery."""
+        files = self.folder(number) / self.note(number)["files"] / part.name
+        return self.root.spark.read.schema(part.schema).parquet(files.path)
+
+
+def received_copy(mart: Table) -> Table:
+    """The receiver's table: the mart's rows, each with the number of its delivery."""
+    return replace(mart, ddl=f"{mart.ddl}, run_number int")
 
 
-def receive(receiver: Store, mart: Table, outbox: Location, number: int) -> None:
-    """Check a delivery against its note and append it. One applied earlier adds nothing."""
-    writer = f"deliveries of {mart.name}"
-    due = (receiver.progress(writer) or 0) + 1
+def deliver(store: Store) -> int:
+    """Put all unsent changes of the visit, charge and diagnosis marts into one new delivery.
+
+    Returns the newest delivery's number. Nothing is written if the store has not changed.
+    """
+    outbox = Outbox.of(store)
+    number = outbox.latest()
+    sent = outbox.note(number)["version"] if number else 0
+    if store.version <= sent:
+        return number
+    folder, files = outbox.folder(number + 1), unique_name("rows")
+
+    def write(mart: Table) -> list[tuple[str, int]]:
+        counts = []
+        for part, rows in zip((mart.added, mart.removed), _changes_since(store, mart, sent)):
+            rows.write.parquet((folder / files / part.name).path)
+            counts.append((part.name, rows.count()))
+        return counts
+
+    counts = dict(sum(side_by_side(store.spark, write, DELIVERED_MARTS), []))
+    note = {"files": files, "row_counts": counts, "version": store.version}
+    folder.publish_text(_NOTE, json.dumps(note))
+    return number + 1
+
+
+def forget_delivered(store: Store) -> None:
+    """Release the journal entries that no delivery will need."""
+    outbox = Outbox.of(store)
+    number = outbox.latest()
+    sent = outbox.note(number)["version"] if number else store.version
+    for part in filter(store.holds, _PARTS):
+        store.forget(part, sent)
+
+
+def receive(receiver: Store, outbox: Outbox, number: int) -> None:
+    """Check a delivery against its note and apply it in one commit, unless that was done before."""
+    due = _received(receiver) + 1
     if number < due:
         return
     if number > due:
         raise DeliveryError(f"delivery {number} came before delivery {due}")
+    counts = outbox.note(number)["row_counts"]
+
+    def checked(part: Table) -> DataFrame:
+        rows = outbox.rows(number, part)
+        if (found := rows.count()) != counts[part.name]:
+            raise DeliveryError(f"{part.name} has {found} rows instead of {counts[part.name]}")
+        return rows
 
-    folder = delivery_folder(outbox, number)
-    note = json.loads((folder / _NOTE).read_text())
-    rows = receiver.spark.read.schema(mart.schema).parquet((folder / note["files"]).path)
-    if (found := rows.count()) != note["row_count"]:
-        raise DeliveryError(f"delivery {number} has {found} rows instead of {note['row_count']}")
+    parts = dict(zip(_PARTS, side_by_side(receiver.spark, checked, _PARTS)))
     with receiver.commit() as changes:
-        changes.append(received_copy(mart), rows.withColumn("run_number", F.lit(number)))
-        changes.record(writer, number)
-
-
-def summarize_deliveries(received: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
-    """Per delivery of visits: its rows, its slips and its rows dated before the last cut-off."""
-    run = F.col("run_number")
-    previous_cutoff = first_match((run == n, moment(cutoff)) for n, cutoff in enumerate(cutoffs, 2))
-    per_run = received.groupBy(run).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("sch_set_id").alias("appointment_sets"),
-        F.count_if(F.col("appt_dttm") < previous_cutoff).alias("late_rows"),
-    )
-    runs = with_zero_rows(per_run, ["run_number"], [(n,) for n in range(1, len(cutoffs) + 2)])
-    return along(runs, [], ["run_number"], rows_so_far=running_total(F.col("row_count")))
-
-
-def visits_delta_feed(
-    spark: SparkSession,
-    source_dir: str,
-    options: Options = DEFAULTS,
-    cutoffs: Sequence[datetime] = YEARLY_CUTOFFS,
-    sent_twice: Sequence[int] = (2,),
-) -> DataFrame:
-    """Replay the visit mart's feed from sender to receiver, and report what has arrived.
-
-    Transport is at least once, so the deliveries in `sent_twice` reach the receiver again.
-    """
-    work = Workspace.open(spark, source_dir, options)
-    outbox = work.store.root / "outbox"
-    receiver = Store(spark, (work.store.root / "receiver").path)
-    for number, run in enumerate(daily_runs(work, [*cutoffs, None]), start=1):
-        refresh(run, VISITS)
-        deliver(run.store, VISITS, outbox, number)
-        for _ in range(2 if number in sent_twice else 1):
-            receive(receiver, VISITS, outbox, number)
-    return summarize_deliveries(receiver.read(received_copy(VISITS)), cutoffs)
+
+        def apply(mart: Table) -> None:
+            copy, removed = received_copy(mart), parts[mart.removed]
+            if counts[mart.removed.name]:
+                touched = partitions_of(copy, removed)
+                changes.replace(copy, without_rows(receiver.read(copy, touched), removed), touched)
+            if counts[mart.added.name]:
+                changes.append(copy, parts[mart.added].withColumn("run_number", F.lit(number)))
+
+        side_by_side(receiver.spark, apply, DELIVERED_MARTS)
+        changes.record("deliveries", number)
+
+
+def catch_up(receiver: Store, outbox: Outbox) -> None:
+    """Apply, in order, all deliveries that the receiver has not had."""
+    for number in range(_received(receiver) + 1, outbox.latest() + 1):
+        receive(receiver, outbox, number)
+
+
+def _received(receiver: Store) -> int:
+    return receiver.progress("deliveries") or 0
+
+
+def _changes_since(store: Store, mart: Table, version: int) -> tuple[DataFrame, DataFrame]:
+    if not version:
+        return store.read(mart), mart.empty(store.spark)
+    added, removed = (store.read_since(part, version) for part in (mart.added, mart.removed))
+    return (added, removed) if removed.isEmpty() else net_difference(added, removed)

@@ -8,10 +8,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.marts.listing import DELIVERED_MARTS, DELTAS, GROWING_MARTS
 from martwright.marts.patients import patient_standing
 from martwright.operators.frames import stack, stage, with_zero_rows
 from martwright.operators.joins import drop_matching, keep_matching
-from martwright.plans.refresh import DELTAS, GROWING_MARTS, rebuild_patients, refresh
+from martwright.plans.refresh import rebuild_patients, refresh
+from martwright.plans.views import update_views
 from martwright.plans.workspace import DEFAULTS, Options, Workspace
 from martwright.session import side_by_side
 from martwright.storage.store import partitions_of
@@ -22,7 +24,8 @@ def purge(work: Workspace) -> DataFrame:
     """Rebuild the patient mart under the workspace's rules and delete all test patients' rows.
 
     The patient mart, the four fact marts and their deltas change in one commit, and only
-    partitions that lose a row are rewritten. Rows of unknown patients stay. Returns the losses.
+    partitions that lose a row are rewritten. Rows of unknown patients stay. The next delivery
+    takes the same rows out downstream. Returns the losses.
     """
     store = work.store
     before = {mart: store.read(mart) for mart in GROWING_MARTS}
@@ -35,8 +38,11 @@ def purge(work: Workspace) -> DataFrame:
             if touched := partitions_of(table, doomed):
                 rest = drop_matching(store.read(table, touched), unwanted, "pat_id1")
                 changes.replace(table, rest, touched)
+                if table in DELIVERED_MARTS:
+                    changes.append(table.removed, doomed)
 
         side_by_side(work.spark, clear, GROWING_MARTS + DELTAS)
+    update_views(store)
 
     counts = stack(
         _losses(rows, store.read(mart), unwanted).withColumn("mart", F.lit(mart.name))

@@ -13,17 +13,22 @@ DIAGNOSES = Table(
     "diagnoses",
     """pat_id1 bigint, appt_date date, visit_key string, tpg_id bigint, diag_code string,
     diag_desc string, run_date timestamp_ntz""",
+    partition="year(appt_date)",
 )
 
 # What makes a diagnosis known to a refresh. The visit key is deliberately no part of it.
 DIAGNOSIS_FACT = ("pat_id1", "appt_date", "tpg_id")
 
 
+def filled_slots(charges: DataFrame, *carried: str) -> DataFrame:
+    """One row per filled diagnosis slot: pat_id1, appt_date, any `carried` columns and tpg_id."""
+    slots = F.explode(F.array(*DIAGNOSIS_SLOTS)).alias("tpg_id")
+    return charges.select("pat_id1", "appt_date", *carried, slots).where(present("tpg_id"))
+
+
 def coded_diagnoses(charges: DataFrame) -> DataFrame:
     """The filled diagnosis slots of charge mart rows, once per patient, day and visit key."""
-    slots = F.explode(F.array(*DIAGNOSIS_SLOTS)).alias("tpg_id")
-    coded = charges.select("pat_id1", "appt_date", "visit_key", slots)
-    return coded.where(present("tpg_id")).distinct()
+    return filled_slots(charges, "visit_key").distinct()
 
 
 def daily_diagnoses(charges: DataFrame, diagnosis_book: DataFrame) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.rules import first_match, present
-from martwright.functions.text import is_one_of, or_space
+from martwright.functions.text import fingerprint, is_one_of, or_space
 from martwright.functions.times import day_of, moment
 from martwright.marts.orders import current_revisions
 from martwright.marts.visits import attach_same_day_visit
 from martwright.operators.joins import label_roles, lookup, lookup_optional
 from martwright.settings import DrugRules, Site
-from martwright.storage.tables import Table
+from martwright.storage.tables import Table, id_stripes
 
 DRUGS = Table(
     "drugs",
@@ -24,6 +24,7 @@ DRUGS = Table(
     adm_amount decimal(18,4), adm_units string, adm_route string, adm_status string,
     order_type int, ordering_provider_id bigint, drg_id bigint, prs_id bigint, visit_key string,
     rxa_set_id bigint, rxo_set_id bigint, orc_set_id bigint, run_date timestamp_ntz""",
+    partition=id_stripes("rxa_set_id"),
 )
 
 # The meanings of pharm_adm.status_enum.
@@ -42,6 +43,12 @@ VOCABULARIES = {1: "rxnorm", 2: "cvx"}
 # The adm_code of fluids that were charted under a procedure code instead of a drug.
 NO_DRUG = 0
 LINK_COLUMNS = ("order_type", "ordering_provider_id", "adm_date", "visit_key")
+# What a charting itself says. Its links and its drug's description may change between runs.
+CHARTED_COLUMNS = (
+    *("rxo_set_id", "orc_set_id", "pat_id1", "adm_start_dttm", "adm_end_dttm", "adm_code"),
+    *("adm_amount", "adm_units", "adm_route", "adm_status", "prs_id"),
+)
+CHARTING_KEY = ("rxa_set_id", "charted")
 
 
 def was_given(rules: DrugRules) -> Column:
@@ -59,6 +66,21 @@ def eligible_chartings(pharm_adm: DataFrame, site: Site) -> DataFrame:
     )
 
 
+def as_charted(chartings: DataFrame, label_book: DataFrame) -> DataFrame:
+    """The chartings with their CHARTED_COLUMNS named and decoded as in the mart."""
+    status = first_match(
+        ((F.col("status_enum") == number, text) for number, text in STATUS_LABELS.items()), "other"
+    )
+    renamed = chartings.withColumnsRenamed({"adm_dttm": "adm_start_dttm", "adm_units": "unit_id"})
+    roles = {"unit_id": "adm_units", "admin_route": "adm_route"}
+    return label_roles(renamed, label_book, roles).withColumn("adm_status", status)
+
+
+def with_charting_key(doses: DataFrame) -> DataFrame:
+    """Complete CHARTING_KEY, which tells a correction from the charting that it corrects."""
+    return doses.withColumn("charted", fingerprint(*CHARTED_COLUMNS))
+
+
 def describe_doses(
     chartings: DataFrame,
     drug: DataFrame,
@@ -67,24 +89,22 @@ def describe_doses(
     carried: Sequence[str] = (),
 ) -> DataFrame:
     """Distinct doses with drug, unit, route and status as labels, and any `carried` columns."""
-    known = chartings.join(drug, F.col("adm_code") == F.col("drg_id"), "left").join(
-        cpt.select("prs_id", "description"), "prs_id", "left"
+    known = (
+        as_charted(chartings, label_book)
+        .join(drug, F.col("adm_code") == F.col("drg_id"), "left")
+        .join(cpt.select("prs_id", "description"), "prs_id", "left")
     )
-    roles = {"drug_type": "type_label", "adm_units": "unit_label", "admin_route": "route_label"}
     label = F.when(F.col("adm_code") == NO_DRUG, or_space("description")).otherwise(
         F.col("drug_label")
     )
-    status = first_match(
-        ((F.col("status_enum") == number, text) for number, text in STATUS_LABELS.items()), "other"
-    )
     return (
-        label_roles(known, label_book, roles)
+        label_roles(known, label_book, {"drug_type": "type_label"})
         .select(
             "rxa_set_id",
             "rxo_set_id",
             "orc_set_id",
             "pat_id1",
-            F.col("adm_dttm").alias("adm_start_dttm"),
+            "adm_start_dttm",
             "adm_end_dttm",
             "adm_code",
             label.alias("drug_label"),
@@ -92,9 +112,9 @@ def describe_doses(
             or_space("type_label").alias("drug_type"),
             "med_id",
             "adm_amount",
-            F.col("unit_label").alias("adm_units"),
-            F.col("route_label").alias("adm_route"),
-            status.alias("adm_status"),
+            "adm_units",
+            "adm_route",
+            "adm_status",
             "drg_id",
             "prs_id",
             *carried,

@@ -15,7 +15,7 @@ from martwright.functions.times import compact_date, day_of, hours_and_minutes,
 from martwright.operators.frames import without_copies
 from martwright.operators.joins import keep_matching, lookup
 from martwright.settings import Facility, FacilityRule, FacilityRules, Site
-from martwright.storage.tables import Table
+from martwright.storage.tables import Table, id_stripes
 
 VISITS = Table(
     "visits",
@@ -23,6 +23,7 @@ VISITS = Table(
     activity_desc string, sch_loc bigint, provider_id bigint, duration_hrmin string,
     sch_set_create_dttm timestamp_ntz, visit_key string, facility_name string, facility_id bigint,
     run_date timestamp_ntz""",
+    partition=id_stripes("sch_set_id"),
 )
 
 

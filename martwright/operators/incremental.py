@@ -5,17 +5,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import Keys, drop_matching
+from martwright.operators.joins import Keys, keep_matching, key_list
 
+_MOST_IDS_BROADCAST = 1_000_000
+_BITS_PER_COARSENING = 6
 
-def unseen_keys(candidates: DataFrame, stored: DataFrame, keys: Keys) -> DataFrame:
-    """All candidates whose key is not stored yet, however late they come."""
-    return drop_matching(candidates, stored, keys)
 
+def cut_down_to(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose serial id occurs in a batch, without shuffling the others.
+
+    The batch's range of ids is pushed into the scan, with the id 0 ("none") apart. A batch that is
+    counted to be small is then broadcast. Of a larger one only blocks of neighbouring ids are, made
+    as coarse as it takes, and the rows in those blocks go on to an ordinary join. The batch is read
+    several times, so it should be on disk.
+    """
+    given = F.nullif(key, F.lit(0))
+    size, lowest, highest = batch.select(F.count(key), F.min(given), F.max(given)).first()
+    in_range = history.where(F.col(key).between(lowest, highest) | (F.col(key) == 0))
+    bits, blocks = 0, batch.select(F.col(key).alias("_block"))
+    while size > _MOST_IDS_BROADCAST:
+        bits += _BITS_PER_COARSENING
+        blocks = batch.select(F.shiftright(key, bits).alias("_block")).distinct()
+        size = blocks.count()
+    in_block = F.shiftright(key, bits) == F.col("_block")
+    near = in_range.join(F.broadcast(blocks), in_block, "left_semi")
+    return keep_matching(near, batch, key) if bits else near
 
-def unseen_rows(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct candidates that no stored row equals. Nulls equal each other."""
-    return candidates.subtract(stored.select(candidates.columns))
+
+def unseen_keys(candidates: DataFrame, stored: DataFrame, keys: Keys) -> DataFrame:
+    """The candidates, one per key, whose key is not stored yet, however late they come."""
+    known = stored.select(key_list(keys)).distinct()
+    return candidates.join(known, key_list(keys), "left_anti").select(candidates.columns)
 
 
 def high_water_mark(stored: DataFrame, time: str, floor: Column) -> Column:

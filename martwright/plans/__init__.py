@@ -13,6 +13,7 @@ from martwright.plans.replays import (
     diagnoses_refresh,
     drugs_refresh,
     drugs_refresh_by_key,
+    mart_sql_views,
     refresh_all_marts,
     visits_refresh,
 )
@@ -53,6 +54,7 @@ __all__ = [
     "eligible_charges",
     "eligible_visit_sets",
     "hcpcs_codes",
+    "mart_sql_views",
     "non_administrative_codes",
     "ordering_codes",
     "patient_roster",

@@ -1,4 +1,7 @@
-"""Jobs that refresh one mart and return it as stored. On an empty store this is a first load."""
+"""Jobs that refresh one mart, after those that it reads, and return it as stored.
+
+On an empty store this is a first load.
+"""
 
 from __future__ import annotations
 
@@ -15,8 +18,8 @@ from martwright.plans.workspace import DEFAULTS, Options, Workspace
 from martwright.storage.tables import Table
 
 
-def _load(work: Workspace, mart: Table, *upstream: Table) -> DataFrame:
-    refresh(work, *upstream, mart)
+def _load(work: Workspace, mart: Table, *also: Table) -> DataFrame:
+    refresh(work, mart, *also)
     return work.store.read(mart)
 
 
@@ -37,12 +40,12 @@ def visits_mart(spark: SparkSession, source_dir: str, options: Options = DEFAULT
 
 def charges_mart(spark: SparkSession, source_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Load the charge mart and its delta, after the patient, code and visit marts that it reads."""
-    return _load(Workspace.open(spark, source_dir, options), CHARGES, PATIENTS, CODES, VISITS)
+    return _load(Workspace.open(spark, source_dir, options), CHARGES, PATIENTS, CODES)
 
 
 def diagnoses_mart(spark: SparkSession, source_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Load the charge mart, then the diagnosis mart and its delta from the stored charges."""
-    return _load(Workspace.open(spark, source_dir, options), DIAGNOSES, CHARGES)
+    return _load(Workspace.open(spark, source_dir, options), DIAGNOSES)
 
 
 def drugs_mart(spark: SparkSession, source_dir: str, options: Options = DEFAULTS) -> DataFrame:

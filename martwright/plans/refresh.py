@@ -3,26 +3,32 @@
 The patient and code marts are rebuilt. The other four only grow: a stored row is never changed,
 so what downstream systems have received stays true. Each mart is committed together with its
 delta and with the time of the run, which lets a stopped run be started again safely.
+
+A row may come with any lateness, so all history has to be compared. That is done on key columns
+alone. The wide tables and the lookups are then cut down to the new keys before anything is joined.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.times import moment
-from martwright.marts.charges import CHARGES
+from martwright.marts.charges import CHARGES, finalized_charges
 from martwright.marts.codes import CODES
 from martwright.marts.diagnoses import DIAGNOSES, DIAGNOSIS_FACT
-from martwright.marts.drugs import DRUGS
+from martwright.marts.drugs import CHARTING_KEY, DRUGS, as_charted, with_charting_key
+from martwright.marts.listing import DELTAS, MARTS, REBUILT_MARTS, UPSTREAM
 from martwright.marts.patients import PATIENTS
 from martwright.marts.visits import VISITS
-from martwright.operators.frames import stack
-from martwright.operators.incremental import high_water_mark, unseen_keys
+from martwright.operators.frames import stack, staged
+from martwright.operators.incremental import cut_down_to, high_water_mark, unseen_keys
+from martwright.operators.joins import drop_matching
+from martwright.plans.views import Publication
 from martwright.plans.workspace import Options, Workspace
 from martwright.session import side_by_side
 from martwright.settings import Site
@@ -41,10 +47,18 @@ def _rebuild_codes(work: Workspace, changes: Changes) -> None:
     changes.replace(CODES, work.derive(CODES))
 
 
+def append_visits(work: Workspace, changes: Changes, slips: DataFrame, stored: DataFrame) -> None:
+    """Add to the mart and its delta the rows of those slips that are not `stored`."""
+    new = unseen_keys(slips.select("sch_set_id").distinct(), stored, "sch_set_id")
+    with staged(new) as new, work.around_slips(new) as near:
+        changes.append(VISITS, work.stamp(near.visit_rows(new)), as_delta=True)
+
+
 def _extend_visits(work: Workspace, changes: Changes) -> None:
-    slips = work.qualifying(work.sources.vw_schedule).select("sch_set_id").distinct()
-    new = work.visit_rows(unseen_keys(slips, work.store.read(VISITS), "sch_set_id"))
-    changes.append(VISITS, work.stamp(new), as_delta=True)
+    if work.store.holds(VISITS):
+        append_visits(work, changes, work.qualifying(work.sources.vw_schedule), work.visits)
+    else:
+        changes.append(VISITS, work.derive(VISITS), as_delta=True)
 
 
 def append_charges(work: Workspace, changes: Changes, links: DataFrame) -> None:
@@ -54,15 +68,30 @@ def append_charges(work: Workspace, changes: Changes, links: DataFrame) -> None:
 
 
 def _extend_charges(work: Workspace, changes: Changes) -> None:
-    stored = work.store.read(CHARGES)
-    append_charges(work, changes, work.billable_links(work.sources.charge, stored))
+    charge = work.sources.charge
+    if not work.store.holds(CHARGES):
+        append_charges(work, changes, work.billable_links(charge))
+        return
+    new = work.billable(charge, work.store.read(CHARGES)).select("chg_id", "sch_id")
+    with staged(new) as new, work.around_charges(new) as near:
+        rows = finalized_charges(cut_down_to(charge, new, "chg_id"), work.site.history_floor)
+        append_charges(work, changes, near.linked(rows))
+
+
+def append_diagnoses(work: Workspace, changes: Changes, found: DataFrame) -> None:
+    """Add to the mart and its delta the rows of patient-day diagnoses that it does not know."""
+    if not work.store.holds(DIAGNOSES):
+        changes.append(DIAGNOSES, found, as_delta=True)
+        return
+    with staged(found) as found:
+        known = cut_down_to(work.store.read_around(DIAGNOSES, found), found, "pat_id1")
+        changes.append(DIAGNOSES, drop_matching(found, known, DIAGNOSIS_FACT), as_delta=True)
 
 
 def _extend_diagnoses(work: Workspace, changes: Changes) -> None:
     """Charges that an earlier run has read are read again only if the dictionary's ids changed."""
     store, version = work.store, work.store.version
-    stored = store.read(DIAGNOSES)
-    log.info("diagnoses held %d rows before this run", stored.count())
+    log.info("diagnoses held %d rows before this run", store.read(DIAGNOSES).count())
 
     (edition,) = work.sources.diagnosis_book.select(F.bit_xor(F.xxhash64("tpg_id"))).first()
     reader = f"diagnoses from charges, dictionary {edition}"
@@ -70,18 +99,32 @@ def _extend_diagnoses(work: Workspace, changes: Changes) -> None:
         found = work.stamp(work.diagnosis_rows(store.read_since(CHARGES, read_up_to)))
     else:
         found = work.derive(DIAGNOSES)
-    changes.append(DIAGNOSES, unseen_keys(found, stored, DIAGNOSIS_FACT), as_delta=True)
+    append_diagnoses(work, changes, found)
     changes.record(reader, version)
 
 
+def append_doses(work: Workspace, changes: Changes, chartings: DataFrame, stored: DataFrame) -> None:
+    """Add every dose that was charted otherwise than all `stored` ones, however late it comes."""
+    charted = with_charting_key(as_charted(work.given(chartings), work.sources.label_book))
+    keys = charted.select(*CHARTING_KEY).distinct()
+    with (
+        staged(unseen_keys(keys, with_charting_key(stored), CHARTING_KEY)) as new,
+        staged(cut_down_to(chartings, new, "rxa_set_id")) as batch,
+    ):
+        doses = with_charting_key(work.around_chartings(batch).drug_rows(batch))
+        changes.append(DRUGS, work.stamp(doses.join(new, list(CHARTING_KEY), "left_semi")))
+
+
 def _extend_drugs(work: Workspace, changes: Changes) -> None:
     stored, chartings = work.store.read(DRUGS), work.sources.pharm_adm
-    if work.site.drugs.accept_late_doses:
-        new = unseen_keys(chartings, stored, "rxa_set_id")
+    if not work.store.holds(DRUGS):
+        changes.append(DRUGS, work.derive(DRUGS))
+    elif work.site.drugs.accept_late_doses:
+        append_doses(work, changes, chartings, stored)
     else:
         mark = high_water_mark(stored, "adm_start_dttm", moment(work.site.history_floor))
-        new = chartings.where(F.col("adm_dttm") > mark)
-    changes.append(DRUGS, work.stamp(work.drug_rows(new)))
+        with staged(work.given(chartings).where(F.col("adm_dttm") > mark)) as batch:
+            changes.append(DRUGS, work.stamp(work.around_chartings(batch).drug_rows(batch)))
 
 
 _STEPS: dict[Table, Callable[[Workspace, Changes], object]] = {
@@ -92,19 +135,9 @@ _STEPS: dict[Table, Callable[[Workspace, Changes], object]] = {
     DIAGNOSES: _extend_diagnoses,
     DRUGS: _extend_drugs,
 }
-# Each wave needs the one before. Its chains of marts do not read each other, and run side by side.
-_WAVES = (
-    [[PATIENTS], [CODES]],
-    [[VISITS]],
-    [[CHARGES, DIAGNOSES], [DRUGS]],
-)
 
-MARTS = tuple(_STEPS)
-GROWING_MARTS = (VISITS, CHARGES, DIAGNOSES, DRUGS)
-DELTAS = (VISITS.delta, CHARGES.delta, DIAGNOSES.delta)
 
-
-def _refresh_one(work: Workspace, mart: Table) -> None:
+def _refresh_one(work: Workspace, mart: Table, publication: Publication) -> None:
     writer, run = f"refresh of {mart.name}", work.run_time.isoformat()
     if work.store.has_applied(writer, run):
         log.info("%s: run %s was finished earlier", mart.name, run)
@@ -112,23 +145,32 @@ def _refresh_one(work: Workspace, mart: Table) -> None:
     with work.store.commit() as changes:
         _STEPS[mart](work, changes)
         changes.record(writer, run)
+        publication.hold_back(changes)
     log.info("%s: run %s committed", mart.name, run)
 
 
-def refresh(work: Workspace, *marts: Table) -> None:
-    """Refresh the given marts in dependency order, skipping those that this run has finished.
+def _with_upstream(store: Store, marts: Iterable[Table]) -> set[Table]:
+    """A rebuilt mart that is not stored is left out: deriving it gives the very same rows."""
+    due = set(marts)
+    for mart in reversed(MARTS):
+        if mart in due:
+            due |= {m for m in UPSTREAM[mart] if m not in REBUILT_MARTS or store.holds(m)}
+    return due
 
-    A run is identified by its time, which must not be earlier than that of the run before.
-    """
 
-    def refresh_chain(chain: list[Table]) -> None:
-        for mart in chain:
-            if mart in marts:
-                _refresh_one(work, mart)
+def refresh(work: Workspace, *marts: Table) -> None:
+    """Refresh the given marts after those that they read, skipping any that this run has finished.
 
-    for wave in _WAVES:
-        wanted = [chain for chain in wave if set(chain) & set(marts)]
-        side_by_side(work.spark, refresh_chain, wanted)
+    A run is identified by its time, which must not be earlier than that of the run before. Marts
+    that do not read each other are refreshed side by side.
+    """
+    due, publication = _with_upstream(work.store, marts), Publication(work.store)
+    while due:
+        ready = [mart for mart in MARTS if mart in due and due.isdisjoint(UPSTREAM[mart])]
+        side_by_side(work.spark, lambda mart: _refresh_one(work, mart, publication), ready)
+        due -= set(ready)
+    if marts:
+        publication.release()
 
 
 def refresh_all(work: Workspace) -> None:

@@ -21,6 +21,7 @@ from martwright.marts.drugs import DRUGS
 from martwright.marts.visits import VISITS
 from martwright.operators.frames import stack
 from martwright.plans.refresh import refresh, refresh_all, table_sizes
+from martwright.plans.views import describe_views, publish_views
 from martwright.plans.workspace import DEFAULTS, Options, Workspace
 from martwright.storage.tables import Table
 
@@ -54,28 +55,27 @@ def charges_refresh(
     spark: SparkSession, source_dir: str, options: Options = DEFAULTS, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """Replay two refreshes of the charge mart, each adding the charges not staged yet."""
-    return replay(Workspace.open(spark, source_dir, options), cutoff, VISITS, CHARGES).charges
+    return replay(Workspace.open(spark, source_dir, options), cutoff, CHARGES).charges
 
 
 def diagnoses_refresh(
     spark: SparkSession, source_dir: str, options: Options = DEFAULTS, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """Replay two refreshes of the diagnosis mart, each adding unseen patient-day diagnoses."""
-    work = Workspace.open(spark, source_dir, options)
-    return replay(work, cutoff, VISITS, CHARGES, DIAGNOSES).diagnoses
+    return replay(Workspace.open(spark, source_dir, options), cutoff, DIAGNOSES).diagnoses
 
 
 def drugs_refresh(
     spark: SparkSession, source_dir: str, options: Options = DEFAULTS, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """Replay two refreshes of the drug mart, each adding doses later than the newest staged."""
-    return replay(Workspace.open(spark, source_dir, options), cutoff, VISITS, DRUGS).drugs
+    return replay(Workspace.open(spark, source_dir, options), cutoff, DRUGS).drugs
 
 
 def drugs_refresh_by_key(
     spark: SparkSession, source_dir: str, options: Options = DEFAULTS, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """Replay two refreshes of the drug mart that go by administration id and lose no late dose."""
+    """Replay two refreshes of the drug mart that lose no late, tied or corrected dose."""
     site = replace(options.site, drugs=replace(options.site.drugs, accept_late_doses=True))
     return drugs_refresh(spark, source_dir, replace(options, site=site), cutoff)
 
@@ -90,3 +90,22 @@ def refresh_all_marts(
         refresh_all(run)
         reports.append(table_sizes(run.store).select(F.lit(number).alias("run_number"), "*"))
     return stack(reports)
+
+
+def mart_sql_views(
+    spark: SparkSession,
+    source_dir: str,
+    options: Options = DEFAULTS,
+    cutoff: datetime = CUTOFF,
+    database: str = "replayed_marts",
+) -> DataFrame:
+    """Replay two full refreshes under published views, and report what SQL sees after each."""
+    reports = []
+    runs = daily_runs(Workspace.open(spark, source_dir, options), [cutoff, None])
+    for number, run in enumerate(runs, start=1):
+        refresh_all(run)
+        if number == 1:
+            publish_views(run.store, database)
+        shown = describe_views(spark, database)
+        reports.append(shown.select(F.lit(number).alias("run_number"), "*"))
+    return stack(reports)

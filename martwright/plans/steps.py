@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.marts import charges, codes, diagnoses, drugs, patients, visits
+from martwright.functions.rules import present
+from martwright.marts import codes, diagnoses, drugs, patients, visits
 from martwright.plans.workspace import DEFAULTS, Options, Workspace
 
 
-def _codes_where(work: Workspace, flag: str, value: str) -> DataFrame:
-    return work.mart(codes.CODES).where(F.col(flag) == value).drop(flag, "run_date")
+def _by_route(work: Workspace, route: str) -> DataFrame:
+    source = work.sources
+    return codes.procedures_by_route(source.cpt, source.proc_dim, route, work.site.codes)
 
 
 def patient_roster(spark: SparkSession, source_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -30,17 +32,20 @@ def non_administrative_codes(
     spark: SparkSession, source_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """List the codes that no administrative rule catches, with the uses found for each."""
-    return _codes_where(Workspace.open(spark, source_dir, options), "is_administrative", "N")
+    mart = Workspace.open(spark, source_dir, options).mart(codes.CODES)
+    return mart.where(F.col("is_administrative") == "N").drop("is_administrative", "run_date")
 
 
 def billing_codes(spark: SparkSession, source_dir: str, options: Options = DEFAULTS) -> DataFrame:
-    """List the codes of billable procedures, with their warehouse names and other uses."""
-    return _codes_where(Workspace.open(spark, source_dir, options), "is_billing", "Y")
+    """List the codes of billable procedures, each with the procedures that its cpt_code names."""
+    work = Workspace.open(spark, source_dir, options)
+    return _by_route(work, "billing").where(present("proc_key"))
 
 
 def hcpcs_codes(spark: SparkSession, source_dir: str, options: Options = DEFAULTS) -> DataFrame:
-    """List the codes of drugs and supplies, including waste codes that the warehouse lacks."""
-    return _codes_where(Workspace.open(spark, source_dir, options), "is_drug", "Y")
+    """List drug and supply codes with the procedures that their hsp_code names, and waste codes."""
+    work = Workspace.open(spark, source_dir, options)
+    return _by_route(work, "drug").where(present("proc_key") | codes.is_waste(work.site.codes))
 
 
 def scheduling_codes(
@@ -99,8 +104,7 @@ def charge_visit_links(
 ) -> DataFrame:
     """Link each finalized charge, billable or not, to its visit or give it a fallback key."""
     work = Workspace.open(spark, source_dir, options)
-    eligible = work.eligible_charges(work.sources.charge)
-    linked = charges.link_to_visits(eligible, work.sources.schedule_rev, work.visits)
+    linked = work.linked(work.eligible_charges(work.sources.charge))
     link = ["visit_key", "sch_set_id", "appt_dttm", "activity", "sch_loc", "sch_provider_id"]
     return linked.select("chg_id", "pat_id1", "appt_date", *link)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from copy import copy
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -9,11 +11,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.times import moment
+from martwright.functions.times import day_of, moment
 from martwright.marts import charges, diagnoses, drugs, patients, visits
 from martwright.marts.codes import CODES
-from martwright.operators.frames import stage
-from martwright.operators.incremental import unseen_keys
+from martwright.operators.frames import stage, staged
+from martwright.operators.incremental import cut_down_to, unseen_keys
 from martwright.operators.joins import keep_matching
 from martwright.plans.code_lists import CodeLists
 from martwright.session import allow_hot_key_splits
@@ -29,16 +31,21 @@ from martwright.storage.tables import Table
 class Options:
     """How to run a job.
 
-    Without `store_dir` the job gets an empty store in scratch space. `run_time` is stamped on the
-    rows that the job stores and identifies the run, so each refresh of a store needs a later one.
-    Its default is fixed so that results can be reproduced.
+    `run_time` is stamped on the rows that the job stores and identifies the run: a refresh with the
+    time of a finished one does nothing. It must therefore be given with a `store_dir`. Without one,
+    the job gets an empty store in scratch space and a fixed time, so that results can be reproduced.
     """
 
     store_dir: str | None = None
     site: Site = Site()
-    run_time: datetime = datetime(2024, 1, 1)
+    run_time: datetime | None = None
 
+    def __post_init__(self) -> None:
+        if self.store_dir and not self.run_time:
+            raise ValueError("a job on a store needs a run_time")
 
+
+TRIAL_RUN_TIME = datetime(2024, 1, 1)
 DEFAULTS = Options()
 
 
@@ -49,7 +56,7 @@ class Workspace:
         self.spark = sources.spark
         self.sources = sources
         self.site = options.site
-        self.run_time = options.run_time
+        self.run_time = options.run_time or TRIAL_RUN_TIME
         self.store = Store(self.spark, options.store_dir or scratch_folder(self.spark, "store"))
         self.codes = CodeLists(sources, self.site, self.store)
         self._kept: dict[str, DataFrame] = {}
@@ -78,6 +85,30 @@ class Workspace:
         view._kept = self._kept | tables
         return view
 
+    @contextmanager
+    def around_slips(self, slips: DataFrame) -> Iterator[Workspace]:
+        """This workspace with only the revisions and appointments of some staged slips."""
+        revisions = cut_down_to(self.sources.schedule_rev, slips, "sch_set_id")
+        with staged(revisions) as revisions:
+            appointments = cut_down_to(self.sources.vw_schedule, revisions, "sch_id")
+            yield self.narrowed(schedule_rev=revisions, vw_schedule=appointments)
+
+    @contextmanager
+    def around_charges(self, batch: DataFrame) -> Iterator[Workspace]:
+        """This workspace with only the revisions and visits that some staged charges name."""
+        with staged(cut_down_to(self.sources.schedule_rev, batch, "sch_id")) as revisions:
+            slips = cut_down_to(self.mart(visits.VISITS, around=revisions), revisions, "sch_set_id")
+            yield self.narrowed(schedule_rev=revisions, visits=slips)
+
+    def around_chartings(self, batch: DataFrame) -> Workspace:
+        """This workspace with only the orders and visits that some staged chartings can link to."""
+        first, last = batch.select(F.min(day_of("adm_dttm")), F.max(day_of("adm_dttm"))).first()
+        in_period = self.visits.where(F.col("appt_date").between(first, last))
+        return self.narrowed(
+            clinical_orders=cut_down_to(self.sources.clinical_orders, batch, "orc_set_id"),
+            visits=cut_down_to(in_period, batch, "pat_id1"),
+        )
+
     def keep(self, *marts: Table) -> Workspace:
         """Compute once those marts that are not stored and that the job reads several times."""
         for mart in marts:
@@ -85,11 +116,16 @@ class Workspace:
                 self._kept[mart.name] = stage(self.derive(mart))
         return self
 
-    def mart(self, mart: Table) -> DataFrame:
-        """The stored mart, or else what a first load would store."""
+    def mart(self, mart: Table, around: DataFrame | None = None) -> DataFrame:
+        """The stored mart, or else what a first load would store.
+
+        Stored partitions into which none of the rows in `around` falls are left out.
+        """
         if mart.name in self._kept:
             return self._kept[mart.name]
-        return self.store.read(mart) if self.store.holds(mart) else self.derive(mart)
+        if not self.store.holds(mart):
+            return self.derive(mart)
+        return self.store.read(mart) if around is None else self.store.read_around(mart, around)
 
     def derive(self, mart: Table) -> DataFrame:
         """The rows that the sources now define for a mart, whatever is stored of it."""
@@ -143,6 +179,31 @@ class Workspace:
         """All doses given, with labels but without the drug mart's links."""
         return self._described(drugs.eligible_chartings(self.sources.pharm_adm, self.site))
 
+    @property
+    def billed(self) -> DataFrame:
+        """The charge mart's id, patient, day and diagnosis slots, for which no visit is needed."""
+        if self._at_hand(charges.CHARGES):
+            rows = self.charges
+        else:
+            rows = self.billable(self.sources.charge).withColumn("appt_date", day_of("proc_dttm"))
+        return rows.select("chg_id", "pat_id1", "appt_date", *charges.DIAGNOSIS_SLOTS)
+
+    @property
+    def diagnosed(self) -> DataFrame:
+        """The diagnosis mart without its visit keys, and so without visits. Rows can repeat."""
+        if self._at_hand(diagnoses.DIAGNOSES):
+            return self.diagnoses.drop("visit_key", "run_date")
+        return diagnoses.filled_slots(self.billed).join(self.sources.diagnosis_book, "tpg_id")
+
+    @property
+    def dosed(self) -> DataFrame:
+        """The drug mart's id, patient and day, for which no link is needed. Rows can repeat."""
+        if self._at_hand(drugs.DRUGS):
+            rows = self.drugs
+        else:
+            rows = self.given(self.sources.pharm_adm).withColumn("adm_date", day_of("adm_dttm"))
+        return rows.select("rxa_set_id", "pat_id1", "adm_date")
+
     def qualifying(self, vw_schedule: DataFrame) -> DataFrame:
         """Those of the given appointments that make their slip a visit."""
         revisions = self.sources.schedule_rev
@@ -164,11 +225,17 @@ class Workspace:
             final = unseen_keys(final, stored, "chg_id")
         return keep_matching(final, self.real_patients, "pat_id1")
 
+    def billable(self, charge: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        """The eligible charges with a billing code."""
+        return self.eligible_charges(charge.join(self.codes.billing, "prs_id", "left_semi"), stored)
+
     def billable_links(self, charge: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-        """The eligible charges with a billing code, each with its visit or a fallback key."""
-        billable = charge.join(self.codes.billing, "prs_id", "left_semi")
-        eligible = self.eligible_charges(billable, stored)
-        return charges.link_to_visits(eligible, self.sources.schedule_rev, self.visits)
+        """The `billable` charges, each with its visit or a fallback key."""
+        return self.linked(self.billable(charge, stored))
+
+    def linked(self, finalized: DataFrame) -> DataFrame:
+        """Finalized charges, each with its visit or a fallback key."""
+        return charges.link_to_visits(finalized, self.sources.schedule_rev, self.visits)
 
     def charge_rows(self, links: DataFrame) -> DataFrame:
         """The charge mart rows of the given `billable_links`."""
@@ -180,11 +247,15 @@ class Workspace:
         """The diagnosis mart rows of the given `billable_links` or charge mart rows."""
         return diagnoses.daily_diagnoses(links, self.sources.diagnosis_book)
 
-    def drug_rows(self, pharm_adm: DataFrame) -> DataFrame:
-        """The drug mart rows of the given chartings. The history floor itself is excluded."""
+    def given(self, pharm_adm: DataFrame) -> DataFrame:
+        """The chartings that belong in the drug mart. The history floor itself is excluded."""
         recent = pharm_adm.where(F.col("adm_dttm") > moment(self.site.history_floor))
-        given = drugs.eligible_chartings(recent, self.site)
-        linked = drugs.link_chartings(given, self.sources.clinical_orders, self.visits)
+        return drugs.eligible_chartings(recent, self.site)
+
+    def drug_rows(self, pharm_adm: DataFrame) -> DataFrame:
+        """The drug mart rows of the given chartings."""
+        orders = self.sources.clinical_orders
+        linked = drugs.link_chartings(self.given(pharm_adm), orders, self.visits)
         doses = self._described(linked, *drugs.LINK_COLUMNS)
         return drugs.add_standard_codes(doses, self.sources.drug_code_mapping)
 

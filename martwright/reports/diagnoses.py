@@ -42,9 +42,9 @@ def pair_diagnoses(diagnoses: DataFrame, min_patients: int = 3) -> DataFrame:
 
 def top_diagnoses(spark: SparkSession, source_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Report each year's ten most common diagnosis codes, against the year before."""
-    return rank_diagnoses(Workspace.open(spark, source_dir, options).diagnoses)
+    return rank_diagnoses(Workspace.open(spark, source_dir, options).diagnosed)
 
 
 def diagnosis_pairs(spark: SparkSession, source_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Find diagnoses that occur in the same patients, and how much more often than by chance."""
-    return pair_diagnoses(Workspace.open(spark, source_dir, options).diagnoses)
+    return pair_diagnoses(Workspace.open(spark, source_dir, options).diagnosed)

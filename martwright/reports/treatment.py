@@ -111,7 +111,7 @@ def time_to_treatment(
     work = Workspace.open(spark, source_dir, options)
     last_day = work.run_time.date() - timedelta(days=1)
     return estimate_waiting(
-        treatment_waits(work.diagnoses, work.visits, work.doses, work.site, last_day)
+        treatment_waits(work.diagnosed, work.visits, work.doses, work.site, last_day)
     )
 
 

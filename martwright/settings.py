@@ -48,7 +48,6 @@ class CodeRules:
     invalid_codes: tuple[str, ...] = ("X",)
     invalid_prefixes: tuple[str, ...] = ("X99",)
     scheduling_categories: tuple[str, ...] = ("clinicvisit", "consult", "infusion")
-    assessment_categories: tuple[str, ...] = ("consult", "lab", "scan")
     # First letters of the HCPCS ranges for drugs and supplies, and the modifier for waste.
     supply_prefixes: tuple[str, ...] = ("A", "C", "G", "J", "P", "Q", "S")
     waste_modifier: str = "JW"
@@ -106,7 +105,7 @@ class DrugRules:
     not_given_statuses: tuple[int, ...] = (1, 4, 7)
     retired_drug_ids: tuple[int, ...] = (929,)
     anticancer_types: tuple[str, ...] = ("Anticancer",)
-    # Refresh the drug mart by administration id, not by time, so that late chartings are loaded.
+    # Refresh the drug mart by content, not by time, so that late and corrected doses are loaded.
     accept_late_doses: bool = False
 
 

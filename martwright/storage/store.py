@@ -50,9 +50,9 @@ class Store:
         self.version = 0
         self._tables: dict[str, list[Segment]] = {}
         self._progress: dict[str, Position] = {}
-        if version is not None:
+        if version:
             self._load(_commit_name(version))
-        elif names := self._commits.names():
+        elif version is None and (names := self._commits.names()):
             self._load(names[-1])
 
     def _load(self, file_name: str) -> None:
@@ -127,6 +127,16 @@ class Store:
         rows = self.read(table)
         self.publish(table, rows if table.partition else rows.hint("rebalance"))
 
+    def forget(self, table: Table, version: int) -> None:
+        """Let go of the rows that a journal held at the given version already."""
+        known = set(Store(self.spark, self.root.path, version)._tables.get(table.name, []))
+        with self.commit() as changes:
+            changes.tables[table.name] = [s for s in self._tables[table.name] if s not in known]
+
+    def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Just the partitions of the table into which the given rows would fall."""
+        return self.read(table, partitions_of(table, rows) if self.paths(table.name) else [])
+
     def unused_folders(self) -> list[str]:
         """Superseded and half-written folders. They can be deleted once no job is running."""
         used = {"/".join(s.path.split("/")[:2]) for table in self._tables.values() for s in table}
@@ -148,8 +158,8 @@ class Changes:
     ) -> DataFrame:
         """Add rows without rewriting the stored ones, and return them as written.
 
-        With `as_delta` the same files also become the table's delta, so the two cannot disagree.
-        `arranged` says that the rows have been through `arrange` already.
+        With `as_delta` the same files also become the table's delta and join its journal, so these
+        cannot disagree. `arranged` says that the rows have been through `arrange` already.
         """
         if table.partition is None and self._segments(table):
             # Few rows are left after a comparison with all history, but spread over all its tasks.
@@ -157,9 +167,18 @@ class Changes:
         segments = self._write(table, rows, arranged)
         self.tables[table.name] = self._segments(table) + segments
         if as_delta:
-            self.tables[table.delta.name] = segments
+            self._announce(table, segments)
         return self._written(table, segments)
 
+    def journal(self, table: Table, added: DataFrame, removed: DataFrame) -> None:
+        """Say how a `replace` in this commit changes the table. `added` becomes its delta."""
+        self._announce(table, self._write(table.added, added))
+        self.append(table.removed, removed)
+
+    def read(self, table: Table) -> DataFrame:
+        """The table as it will be once these changes are committed."""
+        return self._written(table, self._segments(table))
+
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None
     ) -> DataFrame:
@@ -182,6 +201,10 @@ class Changes:
         """Note how far `writer` has come, so that a repeat of this step can be skipped."""
         self.progress[writer] = position
 
+    def _announce(self, table: Table, segments: list[Segment]) -> None:
+        self.tables[table.delta.name] = segments
+        self.tables[table.added.name] = self._segments(table.added) + segments
+
     def _segments(self, table: Table) -> list[Segment]:
         return self.tables.get(table.name, self._stored.get(table.name, []))
 

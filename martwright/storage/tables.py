@@ -37,9 +37,19 @@ class Table:
 
     @cached_property
     def delta(self) -> Table:
-        """The companion table that holds only the rows of the latest append."""
+        """The companion table that holds only the rows that the latest run brought."""
         return replace(self, name=f"{self.name}_delta")
 
+    @cached_property
+    def added(self) -> Table:
+        """The journal of the rows that runs have brought, for delivery downstream."""
+        return replace(self, name=f"{self.name}_added")
+
+    @cached_property
+    def removed(self) -> Table:
+        """The journal of the rows that runs have taken out."""
+        return replace(self, name=f"{self.name}_removed")
+
     def check(self, actual: StructType) -> None:
         """Raise `SchemaError` naming each missing or mistyped column. Extra columns are fine."""
         found = {field.name.lower(): field.dataType.simpleString() for field in actual}
@@ -56,10 +66,15 @@ class Table:
         self.check(rows.schema)
         return rows.selectExpr(*self.columns)
 
-    def empty(self, spark: SparkSession) -> DataFrame:
-        """No rows, in a form that lets the optimizer drop joins and unions with it."""
+    @property
+    def empty_query(self) -> str:
+        """SQL for no rows, in a form that lets the optimizer drop joins and unions with it."""
         nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
-        return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        return f"SELECT {', '.join(nulls)} WHERE false"
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The table without rows."""
+        return spark.sql(self.empty_query)
 
 
 def id_stripes(column: str, span: int = 1 << 20, stripes: int = 256) -> str:
@@ -69,3 +84,8 @@ def id_stripes(column: str, span: int = 1 << 20, stripes: int = 256) -> str:
     are never more than `stripes` of them however sparse the ids are.
     """
     return f"pmod({column} div {span}, {stripes})"
+
+
+def months(column: str) -> str:
+    """A partition expression that numbers the calendar months of a date or time."""
+    return f"year({column}) * 12 + month({column})"

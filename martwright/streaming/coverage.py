@@ -13,20 +13,22 @@ from martwright.marts.charges import is_standing
 from martwright.marts.visits import is_captured, slip_of_revision
 from martwright.operators.asof import without_event_in
 from martwright.operators.frames import stack, staged
-from martwright.operators.joins import keep_matching
+from martwright.operators.incremental import cut_down_to
 from martwright.plans.workspace import Workspace
 from martwright.sources.delivery import Sources
 from martwright.storage.store import Changes, partitions_of
-from martwright.storage.tables import Table
-from martwright.streaming.runner import apply_batches
+from martwright.storage.tables import Table, months
+from martwright.streaming.runner import apply_batches, months_near
 
 CHARGE_ENTRIES = Table(
-    "charge_entries", "sch_set_id bigint, pat_id1 bigint, create_dttm timestamp_ntz"
+    "charge_entries",
+    "sch_set_id bigint, pat_id1 bigint, create_dttm timestamp_ntz",
+    partition=months("create_dttm"),
 )
 UNCHARGED_APPOINTMENTS = Table(
     "uncharged_appointments",
     "sch_id bigint, sch_set_id bigint, pat_id1 bigint, app_dttm timestamp_ntz",
-    partition="year(app_dttm)",
+    partition=months("app_dttm"),
 )
 
 _VISIT = ["sch_set_id", "pat_id1"]
@@ -51,19 +53,23 @@ def follow_uncharged_appointments(
     slips = slip_of_revision(work.sources.schedule_rev)
 
     def merge(batch: DataFrame, changes: Changes) -> None:
-        with staged(batch.distinct().join(slips, "sch_id")) as news:
+        with staged(batch.distinct().join(cut_down_to(slips, batch, "sch_id"), "sch_id")) as news:
             appointments = listed.conform(news.where(present("app_dttm")))
-            entries = changes.append(CHARGE_ENTRIES, news.where(present("create_dttm")))
-            affected = keep_matching(store.read(listed), entries, _VISIT)
-            years = partitions_of(listed, stack([appointments, affected]))
+            entries = CHARGE_ENTRIES.conform(news.where(present("create_dttm")))
+            changes.append(CHARGE_ENTRIES, entries)
+            waiting = store.read(listed, months_near(entries, "create_dttm", latest, earliest))
+            affected = cut_down_to(waiting, entries, "sch_set_id")
+            touched = partitions_of(listed, stack([appointments, affected]))
+            near = months_near(appointments, "app_dttm", earliest, latest)
+            known = cut_down_to(store.read(CHARGE_ENTRIES, near), appointments, "sch_set_id")
             uncovered = without_event_in(
-                stack([store.read(listed, years), appointments]),
-                stack([keep_matching(store.read(CHARGE_ENTRIES), appointments, _VISIT), entries]),
+                stack([store.read(listed, touched), appointments]),
+                stack([known, entries]),
                 _VISIT,
                 event_time="create_dttm",
                 start=F.col("app_dttm") - earliest,
                 length=earliest + latest,
             )
-            changes.replace(listed, uncovered.distinct(), years)
+            changes.replace(listed, uncovered.distinct(), touched)
 
     return apply_batches(both, store, listed.name, merge)

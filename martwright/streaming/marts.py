@@ -1,66 +1,42 @@
 """Keeping the four growing marts current from streams, by the same rules as the batch refresh.
 
-The large lookup tables and the stored mart are first cut down to the keys of the batch. A small
-batch therefore only scans them, and shuffles nothing but its own share.
+The large lookup tables and the stored marts are first cut down to the partitions and the ids of the
+batch. A small batch therefore skips most of their files, and shuffles nothing but its own share.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from martwright.functions.times import day_of
 from martwright.marts.charges import CHARGES
 from martwright.marts.diagnoses import DIAGNOSES, DIAGNOSIS_FACT
 from martwright.marts.drugs import DRUGS
 from martwright.marts.patients import PATIENTS
 from martwright.marts.visits import VISITS
 from martwright.operators.frames import staged
-from martwright.operators.incremental import unseen_keys, unseen_rows
-from martwright.operators.joins import keep_matching
-from martwright.plans.refresh import append_charges
+from martwright.operators.incremental import cut_down_to
+from martwright.plans.refresh import append_charges, append_diagnoses, append_doses, append_visits
 from martwright.plans.workspace import Workspace
 from martwright.sources.delivery import Sources
 from martwright.storage.store import Changes
 from martwright.streaming.runner import apply_batches
 
 
-def _on_days_of(mart: DataFrame, batch: DataFrame, time: str) -> DataFrame:
-    days = batch.select("pat_id1", day_of(time).alias("appt_date"))
-    return keep_matching(mart, days, days.columns)
-
-
-@contextmanager
-def _around(work: Workspace, charges: DataFrame) -> Iterator[Workspace]:
-    """The workspace as far as these charges can reach into it."""
-    with staged(keep_matching(work.sources.schedule_rev, charges, "sch_id")) as revisions:
-        yield work.narrowed(
-            schedule_rev=revisions,
-            visits=keep_matching(work.visits, revisions, "sch_set_id"),
-            patients=keep_matching(work.patients, charges, "pat_id1"),
-        )
+def _with_patients_of(work: Workspace, batch: DataFrame) -> Workspace:
+    return work.narrowed(patients=cut_down_to(work.patients, batch, "pat_id1"))
 
 
 def follow_visits(work: Workspace, streams: Sources) -> DataStreamWriter:
     """Stage all rows of a slip as soon as a streamed appointment makes it a visit."""
     work.keep(PATIENTS)
-    schedule_rev = work.sources.schedule_rev
 
     def merge(batch: DataFrame, changes: Changes) -> None:
-        with (
-            staged(keep_matching(schedule_rev, batch, "sch_id")) as named,
-            staged(keep_matching(schedule_rev, named, "sch_set_id")) as revisions,
-        ):
-            near = work.narrowed(
-                schedule_rev=revisions, patients=keep_matching(work.patients, named, "pat_id1")
-            )
-            stored = keep_matching(work.store.read(VISITS), named, "sch_set_id")
-            slips = unseen_keys(near.qualifying(batch), stored, "sch_set_id")
-            changes.append(VISITS, work.stamp(near.visit_rows(slips)), as_delta=True)
+        with staged(cut_down_to(work.sources.schedule_rev, batch, "sch_id")) as named:
+            slips = _with_patients_of(work, named).narrowed(schedule_rev=named).qualifying(batch)
+            stored = cut_down_to(work.store.read_around(VISITS, named), named, "sch_set_id")
+            append_visits(work, changes, slips, stored)
 
     return apply_batches(streams.vw_schedule, work.store, VISITS.name, merge)
 
@@ -70,8 +46,10 @@ def follow_charges(work: Workspace, streams: Sources) -> DataStreamWriter:
     work.keep(PATIENTS, VISITS)
 
     def merge(batch: DataFrame, changes: Changes) -> None:
-        stored = keep_matching(work.store.read(CHARGES), batch, "chg_id")
-        with _around(work, batch) as near:
+        # A charge that is sent again is a copy, so it can only be stored under its own year.
+        dated = batch.withColumnRenamed("proc_dttm", "appt_date")
+        stored = cut_down_to(work.store.read_around(CHARGES, dated), batch, "chg_id")
+        with _with_patients_of(work, batch).around_charges(batch) as near:
             append_charges(work, changes, near.billable_links(batch, stored))
 
     return apply_batches(streams.charge, work.store, CHARGES.name, merge)
@@ -82,10 +60,9 @@ def follow_diagnoses(work: Workspace, streams: Sources) -> DataStreamWriter:
     work.keep(PATIENTS, VISITS)
 
     def merge(batch: DataFrame, changes: Changes) -> None:
-        stored = _on_days_of(work.store.read(DIAGNOSES), batch, "proc_dttm")
-        with _around(work, batch) as near:
-            found = work.stamp(near.diagnosis_rows(near.billable_links(batch)))
-            changes.append(DIAGNOSES, unseen_keys(found, stored, DIAGNOSIS_FACT), as_delta=True)
+        with _with_patients_of(work, batch).around_charges(batch) as near:
+            found = near.diagnosis_rows(near.billable_links(batch))
+            append_diagnoses(work, changes, work.stamp(found))
 
     return apply_batches(streams.charge, work.store, DIAGNOSES.name, merge)
 
@@ -95,12 +72,8 @@ def follow_administrations(work: Workspace, streams: Sources) -> DataStreamWrite
     work.keep(VISITS)
 
     def merge(batch: DataFrame, changes: Changes) -> None:
-        near = work.narrowed(
-            clinical_orders=keep_matching(work.sources.clinical_orders, batch, "orc_set_id"),
-            visits=_on_days_of(work.visits, batch, "adm_dttm"),
-        )
-        stored = keep_matching(work.store.read(DRUGS), batch, "rxa_set_id")
-        changes.append(DRUGS, work.stamp(unseen_rows(near.drug_rows(batch), stored)))
+        stored = cut_down_to(work.store.read_around(DRUGS, batch), batch, "rxa_set_id")
+        append_doses(work, changes, batch, stored)
 
     return apply_batches(streams.pharm_adm, work.store, DRUGS.name, merge)
 

@@ -8,14 +8,18 @@ and a batch that Spark delivers again after a failure is recognised and skipped.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from martwright.plans.views import update_views
 from martwright.sources.delivery import Sources
 from martwright.sources.schemas import SOURCE_TABLES
 from martwright.storage.folders import Location
 from martwright.storage.store import Changes, Store
+from martwright.storage.tables import months
 
 
 def arrivals(spark: SparkSession, landing_dir: str, files_per_batch: int = 1000) -> Sources:
@@ -46,6 +50,7 @@ def apply_batches(
         with store.commit() as changes:
             merge(batch, changes)
             changes.record(writer, number)
+        update_views(store)
 
     checkpoint = store.root / "checkpoints" / name
     return (
@@ -53,3 +58,10 @@ def apply_batches(
         .option("checkpointLocation", checkpoint.path)
         .trigger(availableNow=True)
     )
+
+
+def months_near(rows: DataFrame, time: str, before: timedelta, after: timedelta) -> set[int]:
+    """The `months` partitions that overlap the given stretch around any of the rows' times."""
+    ends = rows.select(F.col(time) - before, F.col(time) + after).toDF("earliest", "latest")
+    reached = F.sequence(F.expr(months("earliest")), F.expr(months("latest")))
+    return {month for (month,) in ends.select(F.explode(reached)).distinct().collect()}

@@ -3,6 +3,9 @@
 Time is cut into slots as long as the greatest pause within a session. A patient's chartings in one
 slot always belong together, and a new charting can only change sessions that reach into its own
 slot or the two beside it. Only those sessions are rebuilt, however long the patient's history.
+
+Sessions are stored by the month of their start, so a batch reads and rewrites only the months near
+it. The few that last over a day, and so might reach into any month, have a partition of their own.
 """
 
 from __future__ import annotations
@@ -18,26 +21,31 @@ from martwright.functions.times import time_slot
 from martwright.marts.drugs import NO_DRUG, was_given
 from martwright.operators.episodes import number_episodes
 from martwright.operators.frames import stack, staged
+from martwright.operators.incremental import cut_down_to
 from martwright.operators.joins import drop_matching, keep_matching, lookup
 from martwright.plans.workspace import Workspace
 from martwright.sources.delivery import Sources
-from martwright.storage.store import Changes, partitions_of
-from martwright.storage.tables import Table
-from martwright.streaming.runner import apply_batches
+from martwright.storage.store import Changes, Store, partitions_of
+from martwright.storage.tables import Table, months
+from martwright.streaming.runner import apply_batches, months_near
 
 SESSION_CHARTINGS = Table(
     "session_chartings",
     "pat_id1 bigint, slot bigint, adm_dttm timestamp_ntz, rxa_set_id bigint, adm_code bigint",
+    partition=months("adm_dttm"),
 )
+_LONG_SESSIONS = 0
 SESSIONS = Table(
     "infusion_sessions",
     """pat_id1 bigint, session_start timestamp_ntz, session_end timestamp_ntz,
     administrations bigint, drugs bigint""",
-    partition="year(session_start)",
+    partition=f"""if(session_end > session_start + INTERVAL 1 DAY,
+    {_LONG_SESSIONS}, {months("session_start")})""",
 )
 MAX_PAUSE = timedelta(minutes=120)
 
 _SLOT = ["pat_id1", "slot"]
+_SESSION = ["pat_id1", "session_start"]
 
 
 def sessions_of(chartings: DataFrame) -> DataFrame:
@@ -63,6 +71,13 @@ def _per_slot(sessions: DataFrame, margin: int) -> DataFrame:
     return sessions.withColumn("slot", F.explode(F.sequence(first - margin, last + margin)))
 
 
+def _chartings_of(store: Store, sessions: DataFrame) -> DataFrame:
+    spanned = F.sequence(F.expr(months("session_start")), F.expr(months("session_end")))
+    wanted = {month for (month,) in sessions.select(F.explode(spanned)).distinct().collect()}
+    stored = cut_down_to(store.read(SESSION_CHARTINGS, wanted), sessions, "pat_id1")
+    return keep_matching(stored, _per_slot(sessions, margin=0), _SLOT)
+
+
 def follow_infusion_sessions(work: Workspace, streams: Sources) -> DataStreamWriter:
     """Keep the table of sessions, replacing those that a late charting extends or unites."""
     store = work.store
@@ -71,16 +86,15 @@ def follow_infusion_sessions(work: Workspace, streams: Sources) -> DataStreamWri
 
     def merge(batch: DataFrame, changes: Changes) -> None:
         new = changes.append(SESSION_CHARTINGS, batch.distinct())
-        reached = keep_matching(_per_slot(store.read(SESSIONS), margin=1), new, _SLOT)
+        margin = 2 * MAX_PAUSE
+        near = months_near(new, "adm_dttm", timedelta(days=1) + margin, margin) | {_LONG_SESSIONS}
+        nearby = cut_down_to(store.read(SESSIONS, near), new, "pat_id1")
+        reached = keep_matching(_per_slot(nearby, margin=1), new, _SLOT)
         with staged(reached.drop("slot").distinct()) as outdated:
-            earlier = keep_matching(
-                store.read(SESSION_CHARTINGS), _per_slot(outdated, margin=0), _SLOT
-            )
-            starts = stack([outdated, new.withColumnRenamed("adm_dttm", "session_start")])
-            years = partitions_of(SESSIONS, starts)
-            kept = drop_matching(
-                store.read(SESSIONS, years), outdated, ["pat_id1", "session_start"]
-            )
-            changes.replace(SESSIONS, stack([kept, sessions_of(stack([earlier, new]))]), years)
+            earlier = _chartings_of(store, outdated)
+            with staged(sessions_of(stack([earlier, new]))) as rebuilt:
+                touched = partitions_of(SESSIONS, stack([outdated, rebuilt]))
+                kept = drop_matching(store.read(SESSIONS, touched), outdated, _SESSION)
+                changes.replace(SESSIONS, stack([kept, rebuilt]), touched)
 
     return apply_batches(SESSION_CHARTINGS.conform(slotted), store, SESSIONS.name, merge)

@@ -15,8 +15,7 @@ from martwright.functions.times import day_of
 from martwright.marts.charges import is_finalized, is_standing, performed_since
 from martwright.marts.orders import CURRENT_VERSION
 from martwright.operators.frames import stack, without_copies
-from martwright.operators.incremental import unseen_keys
-from martwright.operators.joins import keep_matching
+from martwright.operators.incremental import cut_down_to, unseen_keys
 from martwright.plans.workspace import Workspace
 from martwright.sources.delivery import Sources
 from martwright.sources.schemas import CLINICAL_ORDERS
@@ -24,7 +23,7 @@ from martwright.storage.store import Changes, Store, partitions_of
 from martwright.storage.tables import Table, id_stripes
 from martwright.streaming.runner import apply_batches
 
-SEEN_REVISIONS = Table("seen_order_revisions", CLINICAL_ORDERS.ddl)
+SEEN_REVISIONS = Table("seen_order_revisions", CLINICAL_ORDERS.ddl, id_stripes("orc_set_id"))
 CURRENT_ORDERS = Table(
     "current_orders", f"{CLINICAL_ORDERS.ddl}, revisions bigint", id_stripes("orc_set_id")
 )
@@ -32,11 +31,13 @@ COUNTED_CHARGES = Table(
     "counted_charges",
     """chg_id bigint, service_date date, rend_fac_id bigint, finalized_charges bigint,
     units decimal(18,4)""",
+    partition=id_stripes("chg_id"),
 )
 DAILY_CHARGE_TOTALS = Table(
     "daily_charge_totals",
     """service_date date, rend_fac_id bigint, charges bigint, finalized_charges bigint,
     units decimal(28,4)""",
+    partition="year(service_date)",
 )
 
 
@@ -44,7 +45,7 @@ def _first_sightings(
     store: Store, changes: Changes, ledger: Table, rows: DataFrame, keys: list[str]
 ) -> DataFrame:
     """Add the rows with new keys to the ledger, and return them."""
-    known = keep_matching(store.read(ledger), rows, keys)
+    known = cut_down_to(store.read_around(ledger, rows), rows, keys[0])
     return changes.append(ledger, unseen_keys(without_copies(rows, *keys), known, keys))
 
 
@@ -82,8 +83,9 @@ def follow_daily_charge_totals(work: Workspace, streams: Sources) -> DataStreamW
 
     def merge(batch: DataFrame, changes: Changes) -> None:
         new = _first_sightings(store, changes, COUNTED_CHARGES, batch, ["chg_id"])
+        years = partitions_of(DAILY_CHARGE_TOTALS, new)
         totals = (
-            stack([store.read(DAILY_CHARGE_TOTALS), new.withColumn("charges", F.lit(1))])
+            stack([store.read(DAILY_CHARGE_TOTALS, years), new.withColumn("charges", F.lit(1))])
             .groupBy("service_date", "rend_fac_id")
             .agg(
                 F.sum("charges").alias("charges"),
@@ -91,6 +93,6 @@ def follow_daily_charge_totals(work: Workspace, streams: Sources) -> DataStreamW
                 F.sum("units").cast("decimal(28,4)").alias("units"),
             )
         )
-        changes.replace(DAILY_CHARGE_TOTALS, totals)
+        changes.replace(DAILY_CHARGE_TOTALS, totals, years)
 
     return apply_batches(entries, store, DAILY_CHARGE_TOTALS.name, merge)

@@ -7,13 +7,14 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from martwright import Options, Workspace
+from martwright.plans.workspace import TRIAL_RUN_TIME
 from martwright.session import build_session
 from tests.messy_clinic import messy_tables
 from tests.plain_clinic import plain_tables
-from tests.support import write_delivery
+from tests.support import plan_of, write_delivery
 
 
 @pytest.fixture(scope="session")
@@ -61,7 +62,7 @@ def delivery(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> C
 
 @pytest.fixture
 def options(tmp_path: Path) -> Options:
-    return Options(store_dir=str(tmp_path / "store"))
+    return Options(store_dir=str(tmp_path / "store"), run_time=TRIAL_RUN_TIME)
 
 
 @pytest.fixture
@@ -98,3 +99,16 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 def many_tasks(configure: Callable[[dict], None]) -> None:
     """Keeps even tiny shuffles in several partitions, as they would be on a cluster."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+
+
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plans of everything that is staged or stored during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans

@@ -9,6 +9,7 @@ from martwright import Site, Store
 from martwright.cli import main
 from martwright.jobs import JOBS
 from martwright.marts.charges import CHARGES
+from martwright.plans.refresh import refresh
 from martwright.sources.schemas import VW_SCHEDULE
 from tests.plain_clinic import charge
 from tests.support import rows_of, values_of, write_table
@@ -50,6 +51,16 @@ def test_refresh_follow_repair_and_compact(spark, delivery, options, tmp_path, c
     assert "/charges/rows-" in capsys.readouterr().out
 
 
+def test_views_deliver_and_receive(spark, clinic, options, tmp_path, capsys):
+    refresh(clinic(), CHARGES)
+    store, query = ["--store", options.store_dir], "SELECT visit_key FROM by_command.charges"
+    main(["views", *store, "--database", "by_command", "--query", query])
+    assert "20210304-7" in capsys.readouterr().out
+    main(["deliver", *store])
+    main(["receive", "--outbox", f"{options.store_dir}/outbox", "--store", f"{tmp_path}/copy"])
+    assert values_of(Store(spark, f"{tmp_path}/copy").read(CHARGES), "chg_id") == [55]
+
+
 def test_run_passes_parameters_and_writes_the_result(spark, delivery, tmp_path):
     folder = delivery(charge=[charge(chg_id=n) for n in range(6)])
     job = ["run", "coding_audit_sample", "--parameters", '{"per_stratum": 2}']

@@ -1,5 +1,6 @@
 """Repairs, purges, deliveries and upserts of stored tables."""
 
+import shutil
 from dataclasses import replace
 from decimal import Decimal
 from itertools import permutations
@@ -11,17 +12,20 @@ from martwright.maintenance.administrations import live_administrations, upsert_
 from martwright.maintenance.corrections import backfill_year, merge_charge_corrections
 from martwright.maintenance.deliveries import (
     DeliveryError,
+    Outbox,
+    catch_up,
     deliver,
-    delivery_folder,
+    forget_delivered,
     receive,
     received_copy,
 )
 from martwright.maintenance.purge import purge
 from martwright.marts.charges import CHARGES
+from martwright.marts.diagnoses import DIAGNOSES
+from martwright.marts.listing import DELIVERED_MARTS, DELTAS
 from martwright.marts.visits import VISITS
-from martwright.plans.refresh import DELTAS, refresh, refresh_all
+from martwright.plans.refresh import refresh, refresh_all
 from martwright.settings import PatientRules
-from martwright.storage.folders import Location
 from tests.plain_clinic import appointment, charge, charting, person, revision
 from tests.support import at, rows_of, values_of
 
@@ -94,35 +98,76 @@ def test_a_purge_removes_test_patients_and_keeps_unknown_ones(clinic):
 @pytest.fixture
 def feed(spark, clinic, tmp_path):
     """An outbox with two deliveries of one visit each, the sender's mart and an empty receiver."""
-    outbox = Location(spark, str(tmp_path / "outbox"))
     for number in (1, 2):
         work = clinic(
             schedule_rev=[revision(sch_id=number, sch_set_id=number)],
             vw_schedule=[appointment(sch_id=number)],
         )
         refresh(work, VISITS)
-        deliver(work.store, VISITS, outbox, number)
-    return outbox, work.visits, Store(spark, str(tmp_path / "receiver"))
+        assert deliver(work.store) == deliver(work.store) == number
+    return Outbox.of(work.store), work.visits, Store(spark, str(tmp_path / "receiver"))
 
 
 def test_the_receiver_rebuilds_the_mart_despite_repeats(feed):
     outbox, mart, receiver = feed
     for number in (1, 1, 2, 1, 2):
-        receive(receiver, VISITS, outbox, number)
+        receive(receiver, outbox, number)
     assert rows_of(receiver.read(received_copy(VISITS)).drop("run_number")) == rows_of(mart)
 
 
 def test_the_receiver_refuses_gaps_and_wrong_counts(feed):
     outbox, mart, receiver = feed
     with pytest.raises(DeliveryError, match="before delivery 1"):
-        receive(receiver, VISITS, outbox, 2)
-    folder = delivery_folder(outbox, 1)
-    mart.write.mode("append").parquet((folder / folder.names()[-1]).path)
+        receive(receiver, outbox, 2)
+    files = outbox.folder(1) / outbox.note(1)["files"] / VISITS.added.name
+    mart.write.mode("append").parquet(files.path)
     with pytest.raises(DeliveryError, match="3 rows instead of 1"):
-        receive(receiver, VISITS, outbox, 1)
+        receive(receiver, outbox, 1)
     assert not receiver.holds(VISITS)
 
 
+def test_a_repair_reaches_the_delta_and_the_diagnoses(clinic):
+    refresh(clinic(charge=[OLD_CHARGE, charge()]), DIAGNOSES)
+    work = clinic(charge=[OLD_CHARGE, charge(is_void=1), charge(chg_id=56, tpg_id1=2)])
+    merge_charge_corrections(work)
+    assert values_of(work.store.read(CHARGES.delta), "chg_id") == [56]
+    stamped = work.diagnoses.selectExpr("year(appt_date)", "tpg_id", "day(run_date)")
+    assert rows_of(stamped) == [(2015, 1, 1), (2021, 2, 2)]
+
+
+def test_the_receiver_follows_every_kind_of_change_in_a_store_in_use(spark, clinic, tmp_path):
+    receiver = Store(spark, str(tmp_path / "receiver"))
+
+    def charges_delivered(work):
+        forget_delivered(work.store)
+        for folder in work.store.unused_folders():
+            shutil.rmtree(folder)
+        outbox = Outbox.of(work.store)
+        counts = outbox.note(deliver(work.store))["row_counts"]
+        catch_up(receiver, outbox)
+        receive(receiver, outbox, 1)
+        for mart in DELIVERED_MARTS:
+            copy = receiver.read(received_copy(mart)).drop("run_number", "run_date")
+            assert rows_of(copy) == rows_of(work.mart(mart).drop("run_date"))
+        return counts[CHARGES.added.name], counts[CHARGES.removed.name]
+
+    refresh(work := clinic(vw_schedule=[], charge=[OLD_CHARGE, charge()]), DIAGNOSES)
+    assert charges_delivered(work) == (2, 0)
+
+    refresh(clinic(charge=[charge(chg_id=56)]), DIAGNOSES)
+    merge_charge_corrections(work := clinic(charge=[OLD_CHARGE, charge()]))
+    assert charges_delivered(work) == (1, 1)
+
+    for year in (2015, 2021):
+        backfill_year(work := clinic(), year)
+    refresh(work := clinic(charge=[charge(chg_id=57)]), DIAGNOSES)
+    work.store.compact(CHARGES)
+    assert charges_delivered(work) == (1, 1)
+
+    purge(work := work.next_run(site=replace(work.site, patients=PatientRules(ids=(7,)))))
+    assert charges_delivered(work) == (0, 2)
+
+
 def test_upserts_do_not_depend_on_the_order_of_batches(spark, clinic, tmp_path):
     ids = (1, 2**25)
     work = clinic(

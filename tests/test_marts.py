@@ -92,6 +92,15 @@ def test_code_flags(clinic):
     assert rows_of(codes.where("proc_key = 3"), "proc_cd", "proc_name", "drg_id") == [(" ", " ", 0)]
 
 
+def test_billing_and_supply_codes_show_only_their_own_route(spark, delivery):
+    both = code(prs_id=1, cpt_code="70001", hsp_code="J0001")
+    folder = delivery(cpt=[both, code(prs_id=2, cpt_code="", hsp_code="J0009 JW")])
+    shown = ["prs_id", "proc_key", "proc_name"]
+    assert rows_of(plans.billing_codes(spark, folder), *shown) == [(1, 1, "SCAN")]
+    supplies = rows_of(plans.hcpcs_codes(spark, folder), *shown)
+    assert supplies == [(1, 2, "INJECTION"), (2, None, None)]
+
+
 def test_which_slips_are_visits(clinic):
     booked = {
         1: {},

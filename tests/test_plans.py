@@ -1,17 +1,30 @@
 """Physical plans have the shape that large, skewed tables need."""
 
 import re
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
 
-from martwright import Workspace, reports
+from martwright import Workspace, reports, research
 from martwright.marts.charges import CHARGES
 from martwright.marts.diagnoses import DIAGNOSES
-from martwright.operators.joins import drop_matching, keep_matching, lookup, lookup_optional
+from martwright.marts.listing import MARTS
+from martwright.marts.patients import PATIENTS
+from martwright.marts.visits import VISITS
+from martwright.operators import incremental
+from martwright.operators.frames import stage
+from martwright.operators.joins import (
+    drop_matching,
+    keep_matching,
+    lookup,
+    lookup_optional,
+    never_broadcast,
+)
 from martwright.operators.sequences import along, row_position
-from martwright.plans.refresh import MARTS, refresh
-from tests.support import plan_of
+from martwright.plans.refresh import refresh
+from tests.plain_clinic import charge
+from tests.support import plan_of, values_of
 
 ROWS = 120_000
 
@@ -57,14 +70,86 @@ def test_a_late_switch_to_broadcast_does_not_trap_a_hot_key(spark, like_a_cluste
     assert largest_task_share(matching.distinct()) < 0.1
 
 
-def test_null_ids_are_scattered_and_match_nothing(spark, like_a_cluster, configure):
+@pytest.mark.parametrize("none", [None, 0])
+def test_missing_ids_are_scattered_and_only_zero_matches(spark, like_a_cluster, configure, none):
     configure({"spark.sql.adaptive.skewJoin.enabled": False})
     table = spark.range(ROWS).selectExpr("id AS key", "id AS found")
-    joined = lookup_optional(facts_with_hot_key(spark, None), table, "key", salt="id")
-    assert joined.where("key IS DISTINCT FROM found").isEmpty()
+    joined = lookup_optional(facts_with_hot_key(spark, none), table, "key", salt="id")
+    assert joined.where("key IS NOT DISTINCT FROM found").count() == joined.count() == ROWS
     assert largest_task_share(joined) < 0.1
 
 
+@pytest.mark.parametrize("sch_id", [None, 0])
+def test_the_charge_mart_spreads_a_house_account_without_appointments(
+    clinic, like_a_cluster, configure, sch_id
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    work = clinic().keep(PATIENTS, VISITS)
+    many = work.sources.charge.withColumn("chg_id", F.expr(f"explode(sequence(1L, {ROWS}))"))
+    as_if_large = work.narrowed(
+        charge=stage(many.withColumn("sch_id", F.lit(sch_id).cast("long")).repartition(16)),
+        schedule_rev=never_broadcast(work.sources.schedule_rev),
+        patients=never_broadcast(work.patients),
+        visits=never_broadcast(work.visits),
+    )
+    placed = as_if_large.derive(CHARGES).select("*", F.spark_partition_id().alias("task"))
+    assert placed.toArrow()["task"].to_pandas().value_counts().max() < 0.1 * ROWS
+    assert "skew=true" in plan_of(placed)
+
+
+@pytest.mark.parametrize("most_broadcast", [2, 1000])
+def test_cutting_down_is_exact_however_coarse_the_broadcast(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(incremental, "_MOST_IDS_BROADCAST", most_broadcast)
+    ids = [None, 0, 5, 5, 70, 4000, 9000]
+    batch = spark.range(1).select(F.explode(F.lit(ids)).alias("id"))
+    for wanted, found in ((batch, [0, 5, 70, 4000]), (batch.where("id IS NULL"), [])):
+        assert values_of(incremental.cut_down_to(spark.range(-9, 5000), wanted, "id"), "id") == found
+
+
+def shuffles_in(plan):
+    """The text of each shuffle's input, down to its scans but without what is broadcast to it."""
+    lines = [(len(line) - len(line.lstrip(" :+-")), line) for line in plan.splitlines()]
+    for start, (depth, line) in enumerate(lines):
+        if re.search(r"\bExchange", line):
+            own, skip_below = [], None
+            for indent, text in takewhile(lambda entry: entry[0] > depth, lines[start + 1 :]):
+                if skip_below is None or indent <= skip_below:
+                    skip_below = indent if "Exchange" in text else None
+                    own.append(text)
+            yield "\n".join(own)
+
+
+def test_a_nightly_refresh_shuffles_history_only_as_keys(clinic, like_a_cluster, written_plans):
+    refresh(clinic(), *MARTS)
+    written_plans.clear()
+    refresh(clinic(charge=[charge(), charge(chg_id=56)]), *MARTS)
+    shuffled = [each for plan in written_plans for each in shuffles_in(plan)]
+    payload = "ReadSchema.*(modifier1|short_desc|sch_loc|ord_provider)"
+    wide = [each for each in shuffled if re.search(payload, each)]
+    assert len(wide) == 4 and all("_block" in each for each in wide)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        research.condition_eras,
+        research.similar_patients,
+        reports.top_diagnoses,
+        reports.diagnosis_pairs,
+    ],
+)
+def test_jobs_without_visit_keys_read_no_schedule(
+    spark, delivery, like_a_cluster, written_plans, job
+):
+    plans = plan_of(job(spark, delivery())) + "".join(written_plans)
+    assert "charge.parquet" in plans and "schedule" not in plans
+
+
+def test_the_patient_summary_scans_charges_once(spark, delivery, like_a_cluster, written_plans):
+    research.patient_summary(spark, delivery())
+    assert "".join(written_plans).count("charge.parquet") == 1
+
+
 def test_numbering_spreads_a_hot_group_over_tasks(spark, like_a_cluster):
     numbered = along(facts_with_hot_key(spark, -1), ["key"], ["id"], position=row_position())
     assert numbered.where("key = -1 AND position <> id / 2 + 1").isEmpty()

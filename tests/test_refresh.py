@@ -1,21 +1,25 @@
 """What successive refreshes add, leave alone and survive."""
 
+import shutil
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from martwright import Site, Store
+from martwright import Options, Site, Store
+from martwright.jobs import JOBS
 from martwright.marts.charges import CHARGES
 from martwright.marts.diagnoses import DIAGNOSES
 from martwright.marts.drugs import DRUGS
+from martwright.marts.listing import DELTAS, GROWING_MARTS, MARTS
 from martwright.marts.patients import PATIENTS
 from martwright.marts.visits import VISITS
-from martwright.plans.refresh import DELTAS, MARTS, refresh, refresh_all, table_sizes
+from martwright.plans.refresh import refresh, refresh_all, table_sizes
 from martwright.plans.replays import visits_refresh
 from martwright.settings import DrugRules
 from martwright.storage.tables import SchemaError
-from tests.plain_clinic import appointment, charge, charting, person, plain_tables, revision
+from tests.plain_clinic import appointment, charge, charting, order, person, plain_tables, revision
 from tests.support import at, rows_of, values_of
 
 SECOND_DAY = {
@@ -87,6 +91,46 @@ def test_late_and_tied_doses(clinic, accept_late, loaded):
     assert values_of(work.drugs, "rxa_set_id") == loaded
 
 
+def test_a_corrected_dose_is_loaded_but_one_with_new_links_is_not_loaded_again(clinic):
+    site = Site(drugs=DrugRules(accept_late_doses=True))
+    refresh(clinic(vw_schedule=[]).next_run(site=site), DRUGS)
+    corrected = [charting(), charting(adm_amount=Decimal(12)), charting(adm_units=None)]
+    for _ in range(2):
+        work = clinic(pharm_adm=corrected * 2, clinical_orders=[order(ord_provider=43)])
+        refresh(work := work.next_run(site=site), DRUGS)
+        assert rows_of(work.drugs, "adm_amount", "adm_units", "ordering_provider_id") == [
+            (10, None, 43),
+            (10, "mg", 42),
+            (12, "mg", 43),
+        ]
+
+
+def test_each_single_mart_job_links_as_the_full_refresh_does(spark, clinic, delivery, tmp_path):
+    refresh_all(first_day := clinic())
+    seen = at("2022-05-05 09:00")
+    newcomer = {
+        "patient": [person(pat_id1=8)],
+        "schedule_rev": [revision(sch_id=2, sch_set_id=20, pat_id1=8)],
+        "vw_schedule": [appointment(sch_id=2, pat_id1=8, app_dttm=seen)],
+        "charge": [charge(chg_id=56, sch_id=2, pat_id1=8, proc_dttm=seen)],
+        "pharm_adm": [charting(rxa_set_id=2, pat_id1=8, adm_dttm=seen)],
+    }
+    alone = {}
+    for mart in GROWING_MARTS:
+        copy = shutil.copytree(first_day.store.root.path, tmp_path / mart.name)
+        next_day = Options(str(copy), run_time=at("2024-01-02"))
+        alone[mart] = JOBS[f"{mart.name}_mart"](spark, delivery(**newcomer), next_day)
+    refresh_all(second_day := clinic(**newcomer))
+    for mart, rows in alone.items():
+        assert values_of(rows, "visit_key") == ["20210304-7", "20220505-8"]
+        assert rows_of(rows) == rows_of(second_day.mart(mart))
+
+
+def test_a_job_on_a_store_needs_a_run_time():
+    with pytest.raises(ValueError, match="run_time"):
+        Options(store_dir="marts")
+
+
 def test_the_patient_mart_is_stored_in_id_order(clinic):
     work = clinic(patient=[person(pat_id1=n) for n in (9, 3, 12, 5)])
     refresh(work, PATIENTS)

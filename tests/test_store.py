@@ -107,6 +107,8 @@ def test_compaction_keeps_the_rows_and_the_delta(reopen, ids):
     assert len(store.paths(BY_TENS.name)) == 1
     assert values_of(store.read(BY_TENS), "id") == [1, 2, 3]
     assert values_of(store.read(BY_TENS.delta), "id") == [3]
+    assert values_of(store.read(BY_TENS.added), "id") == [1, 2, 3] and not store.unused_folders()
+    store.forget(BY_TENS.added, store.version)
     assert len(store.unused_folders()) == 2
 
 

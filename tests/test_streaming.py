@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -20,7 +21,7 @@ from martwright.streaming.runner import apply_batches, arrivals
 from martwright.streaming.sessions import SESSIONS
 from martwright.streaming.tallies import CURRENT_ORDERS, DAILY_CHARGE_TOTALS
 from tests.messy_clinic import messy_tables
-from tests.plain_clinic import SEEN, appointment, charge, charting, revision
+from tests.plain_clinic import SEEN, appointment, charge, charting, order, revision
 from tests.support import assert_same_result, database, frame, rows_of, values_of, write_table
 
 
@@ -124,6 +125,50 @@ def test_an_appointment_is_withdrawn_when_its_charge_comes_and_stays_away(clinic
     assert listed_after(vw_schedule=[appointment()]) == []
 
 
+def test_a_charting_extends_a_session_that_began_months_ago(clinic, arrive):
+    work, follow = clinic(), streaming.follow_infusion_sessions
+    given = [charting(rxa_set_id=n, adm_dttm=SEEN + timedelta(hours=2 * n)) for n in range(1000)]
+    arrive(follow, work, pharm_adm=given[:-1])
+    sessions = arrive(follow, work, pharm_adm=given[-1:]).read(SESSIONS)
+    assert rows_of(sessions, "session_start", "administrations") == [(SEEN, 1000)]
+
+
+@pytest.mark.parametrize(
+    ("follow", "sources"),
+    [
+        (streaming.follow_visits, ["vw_schedule"]),
+        (streaming.follow_charges, ["charge"]),
+        (streaming.follow_diagnoses, ["charge"]),
+        (streaming.follow_administrations, ["pharm_adm"]),
+        (streaming.follow_current_orders, ["clinical_orders"]),
+        (streaming.follow_daily_charge_totals, ["charge"]),
+        (streaming.follow_infusion_sessions, ["pharm_adm"]),
+        (streaming.follow_uncharged_appointments, ["vw_schedule", "charge"]),
+    ],
+)
+def test_a_small_batch_leaves_distant_partitions_unread(clinic, arrive, follow, sources):
+    def rows(number, time):
+        return {
+            "schedule_rev": revision(sch_id=number, sch_set_id=number),
+            "vw_schedule": appointment(sch_id=number, app_dttm=time),
+            "charge": charge(
+                chg_id=number, sch_id=number, proc_dttm=time, create_dttm=time + timedelta(9)
+            ),
+            "pharm_adm": charting(rxa_set_id=number, adm_dttm=time),
+            "clinical_orders": order(orc_set_id=number),
+        }
+
+    history = [rows(1, SEEN.replace(year=2015)), rows(2**21, SEEN), rows(2**21 + 1, SEEN)]
+    work = clinic(**{name: [tables[name] for tables in history] for name in history[0]})
+    first, *later = ({name: [tables[name]] for name in sources} for tables in history)
+    old_files = list(Path(arrive(follow, work, **first).root.path).rglob("*.parquet"))
+    assert old_files
+    for file in old_files:
+        file.write_text("damaged on purpose, so that any read of it fails")
+    for tables in later:
+        arrive(follow, work, **tables)
+
+
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_a_batch_counts_once_wherever_the_job_dies(clinic, arrive, monkeypatch, after_commit):
     def follow(work, streams):
