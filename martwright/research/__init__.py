@@ -1,5 +1,6 @@
-"""Tables for observational research: feeds, eras, cohorts and a common data model."""
+"""Tables for observational research: feeds, eras, cohorts, a common data model and its release."""
 
+from martwright.research.assessments import assessments_mart
 from martwright.research.cohorts import patient_summary, similar_patients
 from martwright.research.eras import condition_eras, drug_eras
 from martwright.research.feeds import (
@@ -9,19 +10,29 @@ from martwright.research.feeds import (
     visit_occurrence_feed,
 )
 from martwright.research.model import research_model_load
-from martwright.research.orders import assessments_mart, diagnosis_gap_fill, observation_orders_mart
+from martwright.research.orders import diagnosis_gap_fill, observation_orders_mart
+from martwright.research.persons import person_feed
+from martwright.research.records import concept_rollup
+from martwright.research.release import research_release
+from martwright.research.therapy import lines_of_therapy
+from martwright.research.vocabulary import standard_concept_map
 
 __all__ = [
     "assessments_mart",
+    "concept_rollup",
     "condition_eras",
     "diagnosis_gap_fill",
     "drug_eras",
     "drug_exposure_feed",
+    "lines_of_therapy",
     "observation_orders_mart",
     "patient_summary",
+    "person_feed",
     "procedure_occurrence_feed",
     "research_model_load",
+    "research_release",
     "similar_patients",
+    "standard_concept_map",
     "visit_detail_feed",
     "visit_occurrence_feed",
 ]

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.marts.charges import CHARGES
 from martwright.operators.cooccurrence import item_sets
+from martwright.operators.frames import stage
 from martwright.operators.neighbours import nearest_sets
 from martwright.plans.workspace import DEFAULTS, Options, Workspace
 from martwright.storage.tables import Table
@@ -19,17 +21,19 @@ PATIENT_SUMMARY = Table(
 
 def summarize_patients(work: Workspace) -> DataFrame:
     """One row per real patient. Each mart is reduced to that grain before it is joined."""
+    if not work.store.holds(CHARGES):
+        work = work.narrowed(charges=stage(work.billed))
     seen = work.visits.groupBy("pat_id1").agg(
         F.min("appt_date").alias("first_visit"),
         F.max("appt_date").alias("last_visit"),
         F.count_distinct("appt_date").alias("visit_days"),
     )
-    charged = work.charges.groupBy("pat_id1").agg(F.count_distinct("chg_id").alias("charges"))
-    dosed = work.drugs.groupBy("pat_id1").agg(
+    charged = work.billed.groupBy("pat_id1").agg(F.count_distinct("chg_id").alias("charges"))
+    dosed = work.dosed.groupBy("pat_id1").agg(
         F.count_distinct("rxa_set_id").alias("administrations")
     )
     diagnosed = (
-        work.diagnoses.groupBy("pat_id1", "tpg_id")
+        work.diagnosed.groupBy("pat_id1", "tpg_id")
         .agg(F.count_distinct("appt_date").alias("days"))
         .groupBy("pat_id1")
         .agg(
@@ -62,4 +66,4 @@ def similar_patients(
     spark: SparkSession, source_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """Find for each patient up to five others with the most similar diagnoses."""
-    return match_cases(Workspace.open(spark, source_dir, options).diagnoses)
+    return match_cases(Workspace.open(spark, source_dir, options).diagnosed)

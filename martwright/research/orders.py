@@ -1,4 +1,4 @@
-"""What orders add to the marts: requested tests, assessments and provisional diagnoses."""
+"""What orders add to the marts: requested tests and provisional diagnoses."""
 
 from __future__ import annotations
 
@@ -7,12 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.text import folded, is_one_of
 from martwright.functions.times import day_of, moment
 from martwright.marts.orders import current_revisions, standing_requests
-from martwright.marts.visits import VISITS, attach_same_day_visit, keyed_visits, visit_days
+from martwright.marts.visits import attach_same_day_visit, visit_days
 from martwright.operators.asof import asof_join
-from martwright.operators.frames import stack
 from martwright.operators.joins import drop_matching, keep_matching
 from martwright.plans.workspace import DEFAULTS, Options, Workspace
 from martwright.storage.tables import Table
@@ -22,12 +20,6 @@ OBSERVATION_ORDERS = Table(
     """orc_set_id bigint, prs_id bigint, obs_dttm timestamp_ntz, pat_id1 bigint,
     ordering_provider_id bigint, hsp_code string, cpt_desc string, visit_key string""",
 )
-ASSESSMENTS = Table(
-    "assessments",
-    """pat_id1 bigint, assessment_dttm timestamp_ntz, category string, prs_id bigint,
-    description string, evidence string, sch_set_id bigint, orc_set_id bigint, provider_id bigint,
-    visit_key string""",
-)
 
 
 def observation_requests(work: Workspace) -> DataFrame:
@@ -41,30 +33,6 @@ def observation_requests(work: Workspace) -> DataFrame:
     return attach_same_day_visit(dated, work.visits, "obs_date").join(codes, "prs_id")
 
 
-def assessments(work: Workspace) -> DataFrame:
-    """Consults, laboratory tests and scans of real patients, as attended or as requested.
-
-    The sources hold no results, so an assessment is known by its code's category, and `evidence`
-    tells whether it comes from a staged visit or from an order.
-    """
-    codes = work.sources.cpt.where(is_one_of("cpt_code", work.site.codes.assessment_categories))
-    codes = codes.select(
-        "prs_id", "description", folded("cpt_code").alias("category"), "hsp_code"
-    )
-    attended = (
-        keep_matching(keyed_visits(work.visits), work.real_patients, "pat_id1")
-        .join(codes, folded("activity") == folded("hsp_code"))
-        .withColumns({"evidence": F.lit("visit"), "assessment_dttm": F.col("appt_dttm")})
-    )
-    requested = (
-        observation_requests(work)
-        .join(codes.drop("hsp_code"), "prs_id")
-        .withColumnsRenamed({"obs_dttm": "assessment_dttm", "ordering_provider_id": "provider_id"})
-        .withColumn("evidence", F.lit("order"))
-    )
-    return ASSESSMENTS.conform(stack([attended, requested])).distinct()
-
-
 def fill_diagnosis_gaps(
     visits: DataFrame,
     diagnoses: DataFrame,
@@ -107,14 +75,6 @@ def observation_orders_mart(
     return work.store.publish(OBSERVATION_ORDERS, observation_requests(work))
 
 
-def assessments_mart(
-    spark: SparkSession, source_dir: str, options: Options = DEFAULTS
-) -> DataFrame:
-    """Rebuild the mart of real patients' consults, tests and scans, linked to their visits."""
-    work = Workspace.open(spark, source_dir, options).keep(VISITS)
-    return work.store.publish(ASSESSMENTS, assessments(work))
-
-
 def diagnosis_gap_fill(
     spark: SparkSession, source_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
@@ -122,5 +82,5 @@ def diagnosis_gap_fill(
     work = Workspace.open(spark, source_dir, options)
     source = work.sources
     return fill_diagnosis_gaps(
-        work.visits, work.diagnoses, source.clinical_orders, source.diagnosis_book
+        work.visits, work.diagnosed, source.clinical_orders, source.diagnosis_book
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.times import moment
 from martwright.session import side_by_side
-from martwright.sources.schemas import SOURCE_TABLES
+from martwright.sources.schemas import MART_SOURCES, SOURCE_TABLES
 
 
 class Sources:
@@ -53,8 +53,8 @@ class Sources:
         return self.table(name)
 
     def check_all(self) -> None:
-        """Open every table now, so that a faulty delivery stops a run before it writes."""
-        side_by_side(self.spark, self.table, SOURCE_TABLES)
+        """Open all that the marts read, so that a faulty delivery stops a run before it writes."""
+        side_by_side(self.spark, self.table, [table.name for table in MART_SOURCES])
 
     def replacing(self, **tables: DataFrame) -> Sources:
         """This delivery with some tables taken from elsewhere, such as a remote dimension."""

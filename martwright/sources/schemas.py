@@ -1,4 +1,4 @@
-"""The twelve source tables. Any reference may be null, 0 ("none") or point nowhere."""
+"""The source tables. Any reference may be null, 0 ("none") or point nowhere."""
 
 from martwright.storage.tables import Table
 
@@ -79,20 +79,48 @@ DRUG_CODE_MAPPING = Table(
 # The facility, diagnosis ('topog') and label ('obs_def') dictionaries; unique entry_id per kind.
 CODE_BOOK = Table("code_book", "entry_id bigint, kind string, diag_code string, entry_text string")
 
-SOURCE_TABLES = {
-    table.name: table
-    for table in (
-        PATIENT,
-        SCHEDULE_REV,
-        VW_SCHEDULE,
-        CHARGE,
-        PHARM_ADM,
-        CLINICAL_ORDERS,
-        OBS_REQ,
-        CPT,
-        PROC_DIM,
-        DRUG,
-        DRUG_CODE_MAPPING,
-        CODE_BOOK,
-    )
-}
+# One revision of an assessment result. Rows with one obx_set_id and version are copies.
+OBS_RESULT = Table(
+    "obs_result",
+    """obx_set_id bigint, version int, pat_id1 bigint, obs_dttm timestamp_ntz, obd_id bigint,
+    obs_value string, obs_units bigint, is_void int, orc_set_id bigint, staff_id bigint,
+    create_dttm timestamp_ntz""",
+)
+
+# One entry of a patient's birth date and sex. A later entry replaces an earlier one.
+DEMOGRAPHICS = Table(
+    "demographics",
+    "demo_id bigint, pat_id1 bigint, birth_dttm timestamp_ntz, sex string, edit_dttm timestamp_ntz",
+)
+
+# One provider or scheduling template; unique staff_id.
+STAFF = Table(
+    "staff",
+    """staff_id bigint, last_name string, first_name string, specialty string, fac_id bigint,
+    is_template int""",
+)
+
+# One concept of the research vocabulary, with the links that start at it; unique concept_id.
+CONCEPT = Table(
+    "concept",
+    """concept_id bigint, vocabulary_id string, concept_code string, concept_name string,
+    domain_id string, standard_concept string, invalid_reason string,
+    links array<struct<target_id bigint, relationship_id string, invalid_reason string>>""",
+)
+
+MART_SOURCES = (
+    PATIENT,
+    SCHEDULE_REV,
+    VW_SCHEDULE,
+    CHARGE,
+    PHARM_ADM,
+    CLINICAL_ORDERS,
+    OBS_REQ,
+    CPT,
+    PROC_DIM,
+    DRUG,
+    DRUG_CODE_MAPPING,
+    CODE_BOOK,
+)
+RESEARCH_SOURCES = (OBS_RESULT, DEMOGRAPHICS, STAFF, CONCEPT)
+SOURCE_TABLES = {table.name: table for table in MART_SOURCES + RESEARCH_SOURCES}

@@ -25,10 +25,22 @@ DAYS = [
     datetime(2024, 1, 1),
 ]
 TIMES = [timedelta(hours=h) for h in (0, 0, 2, 2.5, 4)] + [timedelta(hours=4, microseconds=1)]
+RESULTS = ["7", " -0.25 ", "1.", ".5", "+1", "1e3", "1.23456", "9" * 14, "9" * 15, "7\n", "٧", ""]
+CODES = {
+    "CPT": ["70001", "70002 ", "7003"],
+    "Diagnosis": ["TU1", "tu2", "EN1", " "],
+    "RxNorm": ["9", "10", "A"],
+    "CVX": ["9", "b"],
+    "Local": ["0", "1", "77"],
+    "Supply": ["4", "500"],
+    "Ingredient": ["Alpha", "BÉTA"],
+    "Assessment": ["1", "2", "40"],
+    "Gender": ["F", "M"],
+}
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
-    """All twelve tables. Only what the schemas promise about keys and copies holds."""
+    """All source tables. Only what the schemas promise about keys and copies holds."""
     chance = random.Random(seed)
 
     def pick(*values: object) -> object:
@@ -215,7 +227,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         }
         for _ in range(25)
     ]
-    return {
+    tables = {
         "patient": with_copies(patient),
         "schedule_rev": schedule_rev,
         "vw_schedule": with_copies(vw_schedule),
@@ -229,3 +241,63 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "drug_code_mapping": with_copies(drug_code_mapping),
         "code_book": code_book,
     }
+
+    obs_result = [
+        {
+            "obx_set_id": obx_set_id,
+            "version": version,
+            "pat_id1": pick(*PATIENTS),
+            "obs_dttm": time(),
+            "obd_id": pick(1, 2, 3, 40),
+            "obs_value": pick(*RESULTS),
+            "obs_units": pick(0, 3, 40),
+            "is_void": mostly(0, pick(1, 2)),
+            "orc_set_id": pick(0, 0, None, *range(9)),
+            "staff_id": pick(*range(9)),
+            "create_dttm": time(),
+        }
+        for obx_set_id in range(150)
+        for version in chance.sample([0, 1, 2], 2)
+    ]
+    demographics = [
+        {
+            "demo_id": demo_id,
+            "pat_id1": pick(*PATIENTS),
+            "birth_dttm": pick(datetime(1901, 5, 6, 23), datetime(1980, 2, 29), datetime(2031, 1, 1)),
+            "sex": pick("F", "f ", " F", "M", ""),
+            "edit_dttm": pick(*DAYS[:2], None),
+        }
+        for demo_id in range(30)
+    ]
+    staff = [
+        {"staff_id": n, "last_name": pick("OAK", ""), "specialty": pick("A"), "fac_id": pick(1, 60)}
+        for n in range(2, 7)
+    ]
+    coded = [(vocabulary, code) for vocabulary, codes in CODES.items() for code in codes] * 2
+    concept = [
+        {
+            "concept_id": concept_id,
+            "vocabulary_id": pick(vocabulary),
+            "concept_code": pick(code),
+            "domain_id": pick("Drug", "Condition"),
+            "standard_concept": pick("S", "S", "C", "s", None),
+            "invalid_reason": mostly(None, "D"),
+            "links": pick(
+                [
+                    {
+                        "target_id": pick(*range(len(coded) + 3)),
+                        "relationship_id": pick("Maps to", "Replaced by", "Is a", "Is a", "is a"),
+                        "invalid_reason": mostly(None, "D"),
+                    }
+                    for _ in range(chance.randrange(7))
+                ]
+            ),
+        }
+        for concept_id, (vocabulary, code) in enumerate(coded, 1)
+    ]
+    return tables | {
+        "obs_result": with_copies(obs_result),
+        "demographics": with_copies(demographics),
+        "staff": staff,
+        "concept": concept,
+    }

@@ -60,6 +60,25 @@ charting = _row(
 order = _row(orc_set_id=1, version=0, order_type=1, ord_provider=42, pat_id1=7, edit_dttm=SEEN)
 request = _row(orc_set_id=1, prs_id=VISIT_CODE, version=0, obs_dttm=SEEN)
 code = _row(prs_id=VISIT_CODE, cpt_code="clinicvisit", hsp_code="V1", description="Follow-up")
+result = _row(
+    obx_set_id=1, version=0, pat_id1=7, obs_dttm=SEEN, obd_id=2, obs_value="70", is_void=0
+)
+
+
+def concept(concept_id: int, name: str, standard: bool = True, **links: list[int]) -> dict:
+    """A concept named "vocabulary:code", with links such as `maps_to=[2]` and `is_a=[3, 4]`."""
+    vocabulary, _, concept_code = name.partition(":")
+    return {
+        "concept_id": concept_id,
+        "vocabulary_id": vocabulary,
+        "concept_code": concept_code,
+        "standard_concept": "S" if standard else None,
+        "links": [
+            {"target_id": target, "relationship_id": kind.replace("_", " ").capitalize()}
+            for kind, targets in links.items()
+            for target in targets
+        ],
+    }
 
 
 def plain_tables() -> dict[str, list[dict]]:

@@ -40,7 +40,7 @@ def write_table(path: Path, name: str, records: Iterable[dict]) -> None:
 
 
 def write_delivery(folder: Path, tables: Tables) -> str:
-    """Write all twelve source tables; those not given are empty."""
+    """Write all source tables; those not given are empty."""
     for name in SOURCE_TABLES:
         write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
