@@ -5,14 +5,18 @@ from __future__ import annotations
 import json
 import string
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from martwright.operators.frames import stage
+from martwright.operators.frames import stage, staged
 from martwright.session import allow_hot_key_splits
 
+_TEMPORARIES: ContextVar[ExitStack] = ContextVar("temporaries")
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -62,11 +66,23 @@ def settle(rows: DataFrame) -> DataFrame:
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return stage(rows)
+        scope = _TEMPORARIES.get(None)
+        return scope.enter_context(staged(rows)) if scope else stage(rows)
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def settle_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """`settle` what `build` returns, and remove the tables that it settled on the way."""
+    with ExitStack() as scope:
+        outer = _TEMPORARIES.set(scope)
+        try:
+            result = build()
+        finally:
+            _TEMPORARIES.reset(outer)
+        return settle(result)
+
+
 def total(rows: DataFrame, amount: Column | str) -> int:
     """The sum of `amount`; 0 without rows."""
     return rows.select(F.sum(amount)).first()[0] or 0

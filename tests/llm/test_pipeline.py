@@ -6,7 +6,8 @@ import pytest
 
 import corpus_pipeline
 from martwright.llm import queries
-from martwright.llm.corpus import settle
+from martwright.llm.corpus import settle, settle_alone
+from martwright.storage.folders import Location
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 from tests.support import frame, plan_of
 
@@ -42,6 +43,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert len({row.position for row in found.values()}) == 70
 
 
+def test_a_finished_step_leaves_only_its_result_on_disk(spark):
+    files = []
+
+    def build():
+        files.extend((interim := settle(spark.range(3))).inputFiles())
+        return interim
+
+    assert settle_alone(build).count() == 3
+    assert files and not any(Location(spark, file).exists() for file in files)
+
+
 @pytest.mark.parametrize(
     ("name", "gone"),
     [
