@@ -80,7 +80,8 @@ def plan_mix(
     Equal moments go by doc_id, so reruns agree. See the package for other odd input.
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size")
-    sized = settle(texts_of(docs, F.col("source")).select("doc_id", "source", size))
+    source = F.col("source").cast("string").alias("source")
+    sized = settle(texts_of(docs, source).select("doc_id", "source", size))
     sources = settle(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     targets = _targets(weigh(sources), volume * total(sources, "source_size"), epochs)
     per_source = settle(_by_source(sources, targets).fillna(0, ["target"]))

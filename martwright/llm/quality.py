@@ -97,7 +97,7 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
         return record(n_lines=F.size(lines), n_dup_lines=F.size(lines) - distinct)
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    counted = texts_of(docs, F.col(stratum).alias("stratum")).select(
+    counted = texts_of(docs, F.col(stratum).cast("string").alias("stratum")).select(
         "doc_id",
         "stratum",
         F.inline(F.transform(F.array(matches(text, WORD)), of_words)),
