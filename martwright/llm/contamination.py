@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.corpus import settle, texts_of, total
+from martwright.llm.corpus import WORD, settle, texts_of, total
 from martwright.llm.ragged import Words, alphabet, chunks, ranges, split_words, window_hashes
 from martwright.operators.frames import stack
 
@@ -59,13 +59,24 @@ def find_items(
     return named.select("doc_id", "item_id", *_FOUND[2:])
 
 
+def with_long_lines(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
+    """The items, and under the same ids each of their lines that is long enough to give one away.
+
+    This also finds a question that is quoted without its answer, or an item that has lost a line.
+    """
+    lines = F.split("text", "\n")
+    long = F.filter(lines, lambda line: F.regexp_count(line, F.lit(WORD)) >= min_words)
+    return benchmark.select("item_id", F.explode(F.array_union(F.array("text"), long)).alias("text"))
+
+
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """(doc_id, contaminated, n_items, distance) for every document, by `find_items`.
 
     `distance` is that of the closest item, and null for a clean document.
     """
     found = find_items(docs, benchmark, **options).groupBy("doc_id")
-    found = found.agg(F.count("*").alias("n_items"), F.min("distance").alias("distance"))
+    items = F.count_distinct(F.struct("item_id")).alias("n_items")
+    found = found.agg(items, F.min("distance").alias("distance"))
     flagged = texts_of(docs).select("doc_id").join(found, "doc_id", "left").fillna(0, ["n_items"])
     contaminated = (F.col("n_items") > 0).alias("contaminated")
     return flagged.select("doc_id", contaminated, "n_items", "distance")

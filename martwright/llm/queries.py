@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.contamination import flag_contaminated
+from martwright.llm.contamination import flag_contaminated, with_long_lines
 from martwright.llm.corpus import WHITE_SPACE, read_table, text_or_empty
 from martwright.llm.curriculum import in_rotation, plan_mix
 from martwright.llm.language_model import LanguageModel
@@ -122,9 +122,9 @@ def surrogate_texts(spark: SparkSession, folder: str, key: str = TRIAL_KEY) -> D
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: whether it contains benchmark items, how many, and how closely."""
+    """Per document: whether it has benchmark items or long lines of them, and how closely."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
-    return flag_contaminated(docs, benchmark)
+    return flag_contaminated(docs, with_long_lines(benchmark))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from martwright.llm import queries
-from martwright.llm.contamination import closest_passage, find_items, flag_contaminated
+from martwright.llm.contamination import (
+    closest_passage,
+    find_items,
+    flag_contaminated,
+    with_long_lines,
+)
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 from tests.support import frame, rows_of
 
@@ -43,6 +48,13 @@ def test_an_item_is_found_up_to_its_error_budget(spark):
     assert rows_of(found) == [(0, 7, 20, 0, 50), (1, 7, 20, 4, 20)]
 
 
+def test_a_long_line_gives_its_item_away_and_a_short_one_does_not(spark):
+    lines = [prose(13, 1), prose(12, 2)]
+    items = with_long_lines(frame(spark, ITEMS, [(7, "\n".join(lines)), (8, None)]))
+    flagged = flag_contaminated(documents(spark, [*lines, " ".join(lines)]), items)
+    assert rows_of(flagged, "doc_id", "n_items") == [(0, 1), (1, 0), (2, 1)]
+
+
 @pytest.mark.parametrize("block_bytes", [300, 1 << 20])
 def test_no_occurrence_is_missed(spark, block_bytes):
     texts = [prose(3 * n, n, vocabulary=3) for n in range(40)]
