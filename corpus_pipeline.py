@@ -11,11 +11,14 @@ unchanged, nulls included, except that the mix sets `epoch`, `progress` and `pos
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.contamination import find_items
-from martwright.llm.corpus import identified, read_table, settle
+from martwright.llm.contamination import find_items, with_long_lines
+from martwright.llm.corpus import identified, read_table, settle_alone
 from martwright.llm.curriculum import plan_mix
 from martwright.llm.lines import remove_boilerplate
 from martwright.llm.near_duplicates import group_near_duplicates
@@ -25,8 +28,8 @@ from martwright.llm.queries import SOURCE_WEIGHTS
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the base rules and the calibrated ones."""
-    verdicts = judge_quality(docs, read_table(spark, sf_dir, "labels"))
-    return _without(docs, verdicts.where(~F.col("kept")))
+    labels = read_table(spark, sf_dir, "labels")
+    return _without(docs, lambda: judge_quality(docs, labels).where(~F.col("kept")))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,12 +43,13 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest doc_id of each group of near duplicates."""
-    return _without(docs, group_near_duplicates(docs).where(~F.col("kept")))
+    return _without(docs, lambda: group_near_duplicates(docs).where(~F.col("kept")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that contain no benchmark item."""
-    return _without(docs, find_items(docs, read_table(spark, sf_dir, "benchmark")))
+    """Keep the documents that contain no benchmark item, nor a long line of one."""
+    items = with_long_lines(read_table(spark, sf_dir, "benchmark"))
+    return _without(docs, lambda: find_items(docs, items))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,11 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, writing each result to the shared folder for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, step in STAGES:
-        docs = settle(step(spark, docs, sf_dir))
+        docs = settle_alone(partial(step, spark, docs, sf_dir))
     return docs
 
 
-def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+def _without(docs: DataFrame, find: Callable[[], DataFrame]) -> DataFrame:
     """The ids are written first, so that Spark sees whether they are few enough to broadcast."""
-    unwanted, docs = settle(unwanted.select("doc_id")), identified(docs)
+    unwanted, docs = settle_alone(lambda: find().select("doc_id")), identified(docs)
     return docs.join(unwanted, docs["doc_id"] == unwanted["doc_id"], "left_anti")
