@@ -21,8 +21,8 @@ from martwright.marts.charges import (
 )
 from martwright.marts.visits import appointments_on_slips, is_captured, slip_of_revision
 from martwright.operators.asof import asof_join
-from martwright.operators.frames import without_copies
-from martwright.operators.joins import drop_matching, flag_matching, lookup
+from martwright.operators.frames import stage, without_copies
+from martwright.operators.joins import drop_matching, flag_matching, keep_matching, lookup
 from martwright.plans.workspace import DEFAULTS, Options, Workspace
 from martwright.settings import Site
 
@@ -85,8 +85,12 @@ def suggest_links(
     faulty: DataFrame, vw_schedule: DataFrame, site: Site, reach: timedelta = timedelta(hours=24)
 ) -> DataFrame:
     """For each faulty charge, the patient's captured appointment that is nearest in time."""
+    faulty = stage(faulty)
+    first, last = ((F.col("proc_dttm") + shift).cast("date") for shift in (-reach, reach))
+    in_reach = faulty.select("pat_id1", F.explode(F.sequence(first, last)).alias("day"))
+    captured = vw_schedule.where(is_captured(site)).withColumn("day", day_of("app_dttm"))
     candidates = (
-        vw_schedule.where(is_captured(site))
+        keep_matching(captured, in_reach, ["pat_id1", "day"])
         .groupBy("pat_id1", "app_dttm")
         .agg(F.min("sch_id").alias("sch_id"))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.rules import first_label, holds, present
@@ -15,7 +15,6 @@ from martwright.marts.visits import is_captured, is_unstatused
 from martwright.operators.frames import stage
 from martwright.operators.joins import flag_matching, lookup
 from martwright.operators.quantiles import distribution, median
-from martwright.operators.sequences import along, row_position
 from martwright.plans.replays import CUTOFF
 from martwright.plans.workspace import DEFAULTS, Options, Workspace
 from martwright.settings import DrugRules, Site
@@ -101,10 +100,10 @@ def rank_unmapped(doses: DataFrame, mapping: DataFrame) -> DataFrame:
         count,
         "patients",
         (count / used.select(F.sum(count)).scalar()).alias("share"),
-        (-count).alias("most_first"),
     )
-    ranked = along(unmapped, [], ["most_first", "adm_code"], priority=row_position())
-    return ranked.withColumn("priority", F.col("priority").cast("int")).drop("most_first")
+    # There is one row per drug here, which bounds the window.
+    most_used_first = Window.orderBy(count.desc(), "adm_code")
+    return unmapped.withColumn("priority", F.row_number().over(most_used_first))
 
 
 def find_outliers(
