@@ -78,6 +78,6 @@ def clean_tokens(pieces: Column) -> Column:
 
 
 def fingerprint(*names: str) -> Column:
-    """128 bits that stand for the exact values of these columns, nulls and their places included."""
+    """128 bits that stand for the exact values of these columns, nulls included."""
     spelled = F.to_json(F.array(*(F.col(name).cast("string") for name in names)))
     return F.unhex(F.substring(F.sha2(spelled, 256), 1, 32))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from martwright.storage.folders import scratch_folder, temporary_folder
 
@@ -33,6 +35,14 @@ def _written_to(folder: str, rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def constant_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A few given rows as part of the plan, so that reading them starts no Python worker."""
+    schema = StructType.fromDDL(columns)
+    listed = json.dumps([dict(zip(schema.names, row)) for row in rows])
+    parsed = F.from_json(F.lit(listed), ArrayType(schema))
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -52,8 +52,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """(source, target, hops) for all different nodes that a path of (source, target) edges joins.
 
-    Each pass extends only the longest paths found so far, by all known ones. That doubles the reach,
-    so a chain of a thousand edges takes ten passes. Loops and repeated edges add nothing.
+    Each pass extends only the longest paths found so far, by all known ones. That doubles the
+    reach, so a chain of a thousand edges takes ten passes. Loops and repeated edges add nothing.
     """
     apart = F.col("source") != F.col("target")
     paths = stage(edges.where(apart).selectExpr("source", "target", "1 AS hops").distinct())

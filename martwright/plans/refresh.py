@@ -103,7 +103,9 @@ def _extend_diagnoses(work: Workspace, changes: Changes) -> None:
     changes.record(reader, version)
 
 
-def append_doses(work: Workspace, changes: Changes, chartings: DataFrame, stored: DataFrame) -> None:
+def append_doses(
+    work: Workspace, changes: Changes, chartings: DataFrame, stored: DataFrame
+) -> None:
     """Add every dose that was charted otherwise than all `stored` ones, however late it comes."""
     charted = with_charting_key(as_charted(work.given(chartings), work.sources.label_book))
     keys = charted.select(*CHARTING_KEY).distinct()

@@ -33,7 +33,8 @@ class Options:
 
     `run_time` is stamped on the rows that the job stores and identifies the run: a refresh with the
     time of a finished one does nothing. It must therefore be given with a `store_dir`. Without one,
-    the job gets an empty store in scratch space and a fixed time, so that results can be reproduced.
+    the job gets an empty store in scratch space and a fixed time, so that results can be
+    reproduced.
     """
 
     store_dir: str | None = None

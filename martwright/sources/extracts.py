@@ -106,7 +106,7 @@ def land_extracts(
     offered = _files_under(Location(spark, folder), ledger)
     unseen = offered.join(store.read(ledger), ledger.columns, "left_anti")
     if altered := unseen.join(store.read(ledger), "path", "left_semi").first():
-        raise ValueError(f"{altered.path} has changed since it was loaded; send it under a new name")
+        raise ValueError(f"{altered.path} has changed since it was loaded")
 
     def next_files() -> list[Row]:
         pending = offered.join(store.read(ledger), "path", "left_anti")

@@ -25,6 +25,7 @@ DAYS = [
     datetime(2024, 1, 1),
 ]
 TIMES = [timedelta(hours=h) for h in (0, 0, 2, 2.5, 4)] + [timedelta(hours=4, microseconds=1)]
+BIRTHS = [datetime(1901, 5, 6, 23), datetime(1980, 2, 29), datetime(2031, 1, 1)]
 RESULTS = ["7", " -0.25 ", "1.", ".5", "+1", "1e3", "1.23456", "9" * 14, "9" * 15, "7\n", "٧", ""]
 CODES = {
     "CPT": ["70001", "70002 ", "7003"],
@@ -263,7 +264,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         {
             "demo_id": demo_id,
             "pat_id1": pick(*PATIENTS),
-            "birth_dttm": pick(datetime(1901, 5, 6, 23), datetime(1980, 2, 29), datetime(2031, 1, 1)),
+            "birth_dttm": pick(*BIRTHS),
             "sex": pick("F", "f ", " F", "M", ""),
             "edit_dttm": pick(*DAYS[:2], None),
         }

@@ -183,7 +183,8 @@ def nearest_by_brute_force(sets, count):
 
 def long_sets(chance, count):
     popularity = [1 / rank**1.2 for rank in range(1, 101)]
-    return [set(chance.choices(range(100), popularity, k=chance.randint(8, 30))) for _ in range(count)]
+    draws = [chance.randint(8, 30) for _ in range(count)]
+    return [set(chance.choices(range(100), popularity, k=k)) for k in draws]
 
 
 def test_nearest_short_sets_are_exact(spark, chance):
@@ -210,7 +211,8 @@ def test_twice_the_long_sets_make_twice_the_candidates(spark, chance):
 
 
 def test_shortest_paths_equal_those_of_relaxation(spark, chance):
-    edges = [(n, n + 1) for n in range(20)] + [tuple(chance.choices(range(12), k=2)) for _ in "12345"]
+    edges = [(n, n + 1) for n in range(20)]
+    edges += [tuple(chance.choices(range(12), k=2)) for _ in range(5)]
     hops = dict.fromkeys(edges, 1)
     for via, a, b in product(range(21), repeat=3):
         if (a, via) in hops and (via, b) in hops:

@@ -103,7 +103,8 @@ def test_cutting_down_is_exact_however_coarse_the_broadcast(spark, monkeypatch,
     ids = [None, 0, 5, 5, 70, 4000, 9000]
     batch = spark.range(1).select(F.explode(F.lit(ids)).alias("id"))
     for wanted, found in ((batch, [0, 5, 70, 4000]), (batch.where("id IS NULL"), [])):
-        assert values_of(incremental.cut_down_to(spark.range(-9, 5000), wanted, "id"), "id") == found
+        cut = incremental.cut_down_to(spark.range(-9, 5000), wanted, "id")
+        assert values_of(cut, "id") == found
 
 
 def shuffles_in(plan):

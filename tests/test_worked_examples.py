@@ -22,7 +22,7 @@ from tests.support import rows_of
 
 DAY = SEEN.date()
 ANTICANCER = {
-    "drug": [{"drg_id": n, "generic_name": name, "drug_type": 9} for n, name in enumerate("abc", 1)],
+    "drug": [{"drg_id": n, "generic_name": x, "drug_type": 9} for n, x in enumerate("abc", 1)],
     "code_book": [
         *plain_tables()["code_book"],
         {"entry_id": 9, "kind": "obs_def", "entry_text": "ANTICANCER "},
@@ -73,7 +73,11 @@ def test_a_link_is_suggested_within_a_day_and_the_earlier_wins_a_tie(run):
 
 
 def test_why_a_visit_is_unbilled(run):
-    charges = [charge(), charge(chg_id=2, sch_id=2, reviewed=None), charge(chg_id=3, sch_id=3, is_void=1)]
+    charges = [
+        charge(),
+        charge(chg_id=2, sch_id=2, reviewed=None),
+        charge(chg_id=3, sch_id=3, is_void=1),
+    ]
     assert run("unbilled_visits", charge=charges * 2, **slips({}, {}, {}, {})) == [
         (2, DAY, 1033, 1, 1, "pending"),
         (3, DAY, 1033, 1, 0, "nothing_billable"),
