@@ -66,7 +66,8 @@ def with_long_lines(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
     """
     lines = F.split("text", "\n")
     long = F.filter(lines, lambda line: F.regexp_count(line, F.lit(WORD)) >= min_words)
-    return benchmark.select("item_id", F.explode(F.array_union(F.array("text"), long)).alias("text"))
+    texts = F.array_union(F.array("text"), long)
+    return benchmark.select("item_id", F.explode(texts).alias("text"))
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:

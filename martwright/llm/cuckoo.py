@@ -15,7 +15,7 @@ _MOST_MOVES = 500
 
 
 class CuckooFilter:
-    """Buckets of 16-bit fingerprints. It never misses a key, and errs on about 1 in 8,000 others."""
+    """Buckets of 16-bit fingerprints. It misses no key, and errs on at most 1 in 8,000 others."""
 
     def __init__(self, stored: bytes) -> None:
         self._table = np.frombuffer(stored, "<u2").reshape(-1, _SLOTS).copy()
@@ -45,7 +45,7 @@ class CuckooFilter:
         for _ in range(_MOST_MOVES):
             if not len(marks):
                 break
-            # One waiting fingerprint per bucket takes a slot. Whatever sat there waits in its place.
+            # One waiting fingerprint per bucket takes a slot. What sat there waits in its place.
             entered, movers = np.unique(buckets, return_index=True)
             free = self._table[entered] == 0
             evicted = random.integers(_SLOTS, size=len(entered))

@@ -6,9 +6,9 @@ two bytes. Within its group a word's chance follows its corpus count plus one, w
 for unseen words, so that the model is a proper distribution over the whole vocabulary.
 
 Training is local descent with averaging. The training documents are dealt to a few phases. In each,
-every task improves the current weights on its own documents and Spark averages the results, so every
-training token is learned from. The driver holds the weights and a fixed number of counts; all other
-counts stay in a table and are joined.
+every task improves the current weights on its own documents and Spark averages the results, so
+every training token is learned from. Only the weights and a fixed number of counts are collected;
+all other counts stay in a table and are joined.
 """
 
 from __future__ import annotations
@@ -93,8 +93,9 @@ class LanguageModel:
         """(doc_id, n_tokens, n_known, train_tokens, base_score, score, perplexity) per document.
 
         `score` is the model's log10 chance of the whole text and `base_score` that of an add-one
-        unigram model. `n_known` counts the tokens seen in training. A text without words is just its
-        end token; see the package for other odd input. A model fitted on nothing knows no token.
+        unigram model. `n_known` counts the tokens seen in training. A text without words is just
+        its end token; see the package for other odd input. A model fitted on nothing knows no
+        token.
         """
         vocabulary = self.vocabulary
         scorer = partial(_score, vocabulary=vocabulary, network=self.network, weights=self.weights)

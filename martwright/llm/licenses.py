@@ -1,10 +1,10 @@
 """Find licence notices through a positional index of their rarest words.
 
 One pass reduces each file to its licence words and their positions. Those words are weighed by
-their inverse document frequency (IDF) in the corpus. A file's highest-IDF words propose a notice and
-where it would start. The notice's postings are then intersected with the file by relative position,
-and its key phrases must stand intact. So many words propose that no match can do without all of
-them, so none is missed.
+their inverse document frequency (IDF) in the corpus. A file's highest-IDF words propose a notice
+and where it would start. The notice's postings are then intersected with the file by relative
+position, and its key phrases must stand intact. So many words propose that no match can do without
+all of them, so none is missed.
 
 Everything here is built from DataFrame functions. The notices bound all that is broadcast.
 """

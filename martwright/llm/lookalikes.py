@@ -78,14 +78,11 @@ def dressed_like(surrogate: Column, value: Column, kind: Column) -> Column:
     """A surrogate with the separators and the capitals of the mention that it replaces."""
 
     def fill(gaps: Column) -> Column:
-        last = F.size(gaps) - 1
-        filled = F.transform(
-            gaps,
-            lambda gap, n: F.concat(
-                gap, F.substring(surrogate, n + 1, F.when(n < last, 1).otherwise(F.length(surrogate)))
-            ),
-        )
-        return F.upper(F.array_join(filled, ""))
+        def filled(gap: Column, n: Column) -> Column:
+            width = F.when(n < F.size(gaps) - 1, 1).otherwise(F.length(surrogate))
+            return F.concat(gap, F.substring(surrogate, n + 1, width))
+
+        return F.upper(F.array_join(F.transform(gaps, filled), ""))
 
     def cased(letter: Column, n: Column) -> Column:
         return _in_case_of(F.substring(value, n + 1, 1), letter)
@@ -123,10 +120,11 @@ def _redraw(text: Column, seed: Column, is_hex: Column) -> Column:
         options = F.when(is_hex & letter.rlike("[a-fA-F]"), "abcdef")
         for pattern, letters in _ALPHABETS.items():
             options = options.when(letter.rlike(f"(?iu){pattern}"), letters)
-        return using(
+        drawn = using(
             options.otherwise(letter),
-            lambda some: _in_case_of(letter, F.substring(some, _draw(seed, n, F.length(some)) + 1, 1)),
+            lambda some: F.substring(some, _draw(seed, n, F.length(some)) + 1, 1),
         )
+        return using(drawn, lambda new: _in_case_of(letter, new))
 
     return F.array_join(F.transform(_letters(text), replace), "")
 
@@ -135,7 +133,8 @@ def _address(address: Column, seed: Column) -> Column:
     """An IPv4 address whose parts have as many digits as the given one's."""
 
     def replace(part: Column, n: Column) -> Column:
-        lowest, choices = (F.lit(each)[F.length(part) - 1] for each in ([0, 10, 100], [10, 90, 156]))
+        width = F.length(part) - 1
+        lowest, choices = F.lit([0, 10, 100])[width], F.lit([10, 90, 156])[width]
         return (lowest + _draw(seed, n, choices)).cast("string")
 
     return F.array_join(F.transform(F.split(address, r"\."), replace), ".")

@@ -3,8 +3,8 @@
 The rules tighten together along a fixed ladder of levels. Nothing about the ladder is fitted, so
 all labelled documents serve as a holdout. For each stratum and level, an exact binomial test asks
 whether the share of good documents rejected is above the allowed risk. Levels are tested in
-sequence from lenient to strict, and the error rate is split among the strata (Bonferroni). Any level
-that passes may then be chosen; see Angelopoulos et al., "Learn then Test", 2021.
+sequence from lenient to strict, and the error rate is split among the strata (Bonferroni). Any
+level that passes may then be chosen; see Angelopoulos et al., "Learn then Test", 2021.
 
 Everything here is built from DataFrame functions.
 """
@@ -71,8 +71,8 @@ def judge_quality(
     known_as = F.struct("stratum").alias("known_as")
     judged = lookup(measured.select("*", known_as), levels.select(known_as, "level"), "known_as")
     failed = F.array_compact(F.array(*(F.when(r.rejects(F.col("level")), r.name) for r in rules)))
-    kept = ~F.col("base_failed") & (F.size(failed) == 0)
-    return judged.select(*measured.columns, "level", failed.alias("failed_rules"), kept.alias("kept"))
+    kept = (~F.col("base_failed") & (F.size(failed) == 0)).alias("kept")
+    return judged.select(*measured.columns, "level", failed.alias("failed_rules"), kept)
 
 
 def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -97,6 +97,7 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
         return record(n_lines=F.size(lines), n_dup_lines=F.size(lines) - distinct)
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    exclamations = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!")))
     counted = texts_of(docs, F.col(stratum).cast("string").alias("stratum")).select(
         "doc_id",
         "stratum",
@@ -104,7 +105,7 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
         F.inline(F.transform(F.array(lines), of_lines)),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).alias("n_symbols"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).alias("n_capitals"),
-        (F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!")))).alias("n_exclamations"),
+        exclamations.alias("n_exclamations"),
     )
     counted = counted.withColumns({name: F.col(name).cast("long") for name in counted.columns[2:]})
     return counted.withColumn("base_failed", F.expr("n_words < 50 OR 2 * n_repeat_words > n_words"))
@@ -149,13 +150,14 @@ def calibrate(
         )
         .withColumn("p_value", binomial_cdf(F.col("lost"), F.col("good"), risk))
     )
+    outcome = F.struct("level", "good", "lost", "p_value")
     # Losses only grow along the ladder, so the levels that pass are those before the first failure.
     best = (
         tests.where(F.col("p_value") <= error)
         .withColumn("most", F.max("gain").over(Window.partitionBy("family")))
         .where("gain = most")
         .groupBy("family")
-        .agg(F.sort_array(F.collect_list(F.struct("level", "good", "lost", "p_value"))).alias("tied"))
+        .agg(F.sort_array(F.collect_list(outcome)).alias("tied"))
         .select("family", F.expr("tied[cast((size(tied) - 1) / 2 AS int)]").alias("chosen"))
     )
     cutoffs = F.struct(*(rule.cutoff(F.col("chosen.level")).alias(rule.name) for rule in rules))
@@ -177,7 +179,7 @@ def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
 
 
 def _words_in_repeats(words: Column) -> Column:
-    """Sorting hashed windows finds suspects cheaply; sorting the suspects' own text confirms them."""
+    """Sorting hashed windows finds suspects cheaply; sorting their own text confirms them."""
 
     def window(start: Column) -> list[Column]:
         return [F.get(words, start + step) for step in range(_WINDOW)]
@@ -190,8 +192,8 @@ def _words_in_repeats(words: Column) -> Column:
         return record(text=F.concat_ws(" ", *window(start)), start=start)
 
     def covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda at, n: F.least(F.lit(_WINDOW), at - F.get(starts, n - 1)))
-        return F.aggregate(added, F.lit(0), lambda so_far, more: so_far + more)
+        steps = F.transform(starts, lambda at, n: at - F.get(starts, n - 1))
+        return F.aggregate(steps, F.lit(0), lambda sums, step: sums + F.least(F.lit(_WINDOW), step))
 
     openers = F.slice(words, 1, F.greatest(F.size(words) - _WINDOW + 1, F.lit(0)))
     suspects = _with_equals(F.transform(openers, hashed), lambda item: F.shiftright(item, 32))

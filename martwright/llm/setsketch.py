@@ -62,7 +62,7 @@ class Comparison:
         self._most = smaller / (1 - smaller)
 
     def log_likelihood(self, similarity: np.ndarray | float) -> np.ndarray:
-        """How well a Jaccard similarity explains the numbers of higher, lower and equal registers."""
+        """How well a similarity explains the numbers of higher, lower and equal registers."""
         higher = _chance_of_lead(self._share - (1 - self._share) * similarity)
         lower = _chance_of_lead(1 - self._share - self._share * similarity)
         return (

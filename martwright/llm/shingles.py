@@ -124,7 +124,8 @@ def _plausible_pairs(
     tiles = owners(left.counts)
     firsts, partners = bounds_of(right.counts)[tiles], right.counts[tiles]
     for some in slices(partners, _PAIRS_AT_ONCE):
-        pairs = np.stack([some.start + owners(partners[some]), ranges(firsts[some], partners[some])])
+        counts = partners[some]
+        pairs = np.stack([some.start + owners(counts), ranges(firsts[some], counts)])
         sizes = left.size[pairs[0]], right.size[pairs[1]]
         is_open = left.tied_to[pairs[0]] != right.tied_to[pairs[1]]
         a, b = pairs = pairs[:, is_open & rule.is_met(np.minimum(*sizes), np.maximum(*sizes))]

@@ -47,8 +47,9 @@ def remove_repeats(docs: DataFrame, length: int = 20, first_length: int = 5) ->
     """Cut every window of `length` words that also starts earlier, in doc_id and then word order.
 
     Returns (doc_id, text, spans, n_words, n_removed). `spans` are the word ranges cut, from 0 with
-    exclusive ends; they may overlap. A word goes together with the white space after it. All windows
-    are judged on the input. Texts with fewer words stay; see the package for other odd input.
+    exclusive ends; they may overlap. A word goes together with the white space after it. All
+    windows are judged on the input. Texts with fewer words stay; see the package for other odd
+    input.
     """
     texts = texts_of(docs)
     candidates = _narrowed(texts, first_length, length)

@@ -35,12 +35,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     mentions = settle(find_mentions(texts))
     surrogates = assign_surrogates(mentions, key)
     surrogate = dressed_like(F.col("surrogate"), F.col("value"), F.col("kind")).alias("surrogate")
+    in_order = F.sort_array(F.collect_list(F.struct("n", "lead", "kind", "surrogate")))
     edits = (
         lookup(mentions.where("kind IS NOT NULL"), surrogates, _ENTITY, "inner")
         .withColumn("surrogate", surrogate)
         .unionByName(mentions.where("kind IS NULL").withColumn("surrogate", F.col("value")))
         .groupBy("doc_id", "has_names")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "lead", "kind", "surrogate"))).alias("edits"))
+        .agg(in_order.alias("edits"))
     )
 
     def spliced(gap: Column, edit: Column) -> Column:
@@ -85,9 +86,9 @@ def find_mentions(texts: DataFrame) -> DataFrame:
 def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
     """(kind, identity, surrogate) for each entity mentioned, one to one within a kind.
 
-    A candidate is refused if it is taken already or is itself in the corpus, where it would point to
-    somebody real. Of several entities with one candidate the least gets it. The others draw again.
-    Known given names are exchanged among themselves.
+    A candidate is refused if it is taken already or is itself in the corpus, where it would point
+    to somebody real. Of several entities with one candidate the least gets it. The others draw
+    again. Known given names are exchanged among themselves.
     """
     if not key:
         raise ValueError("surrogates need a key")

@@ -27,7 +27,7 @@ _CHUNK_BYTES = 4 << 20
 _BYTES_AT_ONCE = 200_000
 _REMEMBERED_BYTES = 12 << 20
 _NO_MERGE = np.iinfo(np.int32).max
-_UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -52,7 +52,7 @@ class Merges:
         self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in pairs], np.int64)
         self._merged = np.array([ids[left + right] for left, right in pairs], np.int64)
         letters = {token[0] for token in ids if token[1:] in ("", suffix)}
-        # By code point: the id within a pre-token and the id at its end. The last row is for others.
+        # By code point: the id within a pre-token and at its end. The last row is for others.
         self._letters = np.full((ord(max(letters)) + 2, 2), -1)
         for letter in letters:
             self._letters[ord(letter)] = ids.get(letter, -1), ids.get(letter + suffix, -1)
