@@ -20,6 +20,8 @@ from martwright.storage.folders import Location, unique_name
 from martwright.storage.tables import Table
 
 _PARTITION = "part"
+# Goes up whenever a table's partitions change their meaning, as reading by them would lose rows.
+_LAYOUT = 2
 
 Position = int | str
 
@@ -57,6 +59,8 @@ class Store:
 
     def _load(self, file_name: str) -> None:
         commit = json.loads((self._commits / file_name).read_text())
+        if commit.get("layout") != _LAYOUT:
+            raise ValueError(f"{self.root.path} has another release's layout; load a new store")
         self._tables = {
             name: [Segment(*entry) for entry in entries]
             for name, entries in commit["tables"].items()
@@ -108,6 +112,7 @@ class Store:
                 if changed := [n for n in changes.tables if self._tables.get(n) != before.get(n)]:
                     raise WriteConflict(f"changed by another writer: {', '.join(changed)}")
                 commit = {
+                    "layout": _LAYOUT,
                     "version": self.version + 1,
                     "progress": self._progress | changes.progress,
                     "tables": self._tables | changes.tables,
