@@ -52,7 +52,8 @@ def group_near_duplicates(
     members = _shared_buckets(distinct, rule.band_width)
     nodes = _with_cells(_hubs(members).join(sketches.drop("digest"), "doc_id"))
     expanded = partial(shingles.expand_texts, words=shingle_words)
-    sets = settle(texts.join(nodes, "doc_id", "left_semi").mapInArrow(expanded, shingles.SETS))
+    compared = texts.join(never_broadcast(nodes), "doc_id", "left_semi")
+    sets = settle(compared.mapInArrow(expanded, shingles.SETS))
 
     to_hubs = _links(_hub_tiles(nodes), sets, rule)
     others = _links(_bucket_tiles(members, nodes, to_hubs), sets, rule)
