@@ -4,7 +4,8 @@
 2. Representatives that agree in a band of registers share a bucket.
 3. Each is compared with one hub, the best connected member of any of its buckets. This alone ties
    most of a group of near copies together, at one comparison per member.
-4. Bucket mates that are not yet tied together are compared in tiles of bounded size.
+4. Bucket mates that are not yet tied together are compared in tiles of bounded size. In crowded
+   buckets, pairs whose shingles are too much their own for a link are ruled out first, exactly.
 
 A comparison first estimates the similarity from the registers, by likelihood, and then confirms it
 on the full sets. No bucket is capped. A pair exactly at a threshold of 0.75 shares no band about
@@ -37,9 +38,9 @@ def group_near_duplicates(
     """(doc_id, n_shingles, component_id, kept) for every document.
 
     Two documents are linked if the Jaccard similarity of their sets of word shingles, with A-Z
-    lower-cased, is at least `threshold`. `component_id` is the smallest doc_id reachable over links,
-    and that document is the one kept. A text with fewer words than a shingle is one shingle. One
-    without words is linked with nothing. See the package for other odd input.
+    lower-cased, is at least `threshold`. `component_id` is the smallest doc_id reachable over
+    links, and that document is the one kept. A text with fewer words than a shingle is one shingle.
+    One without words is linked with nothing. See the package for other odd input.
     """
     rule = shingles.LinkRule(Fraction(str(threshold)), _band_width(threshold))
     texts = texts_of(docs)
@@ -56,7 +57,9 @@ def group_near_duplicates(
     sets = settle(compared.mapInArrow(expanded, shingles.SETS))
 
     to_hubs = _links(_hub_tiles(nodes), sets, rule)
-    others = _links(_bucket_tiles(members, nodes, to_hubs), sets, rule)
+    tied = nodes.join(to_hubs.toDF("doc_id", "tied_to"), "doc_id", "left")
+    tied = settle(tied.join(_own_shingles(members, sets), "doc_id", "left"))
+    others = _links(_bucket_tiles(members, tied, rule), sets, rule)
     components = connected_components(to_hubs.unionByName(others)).toDF("original", "component")
     classes = originals.toDF("digest", "original").join(components, "original", "left")
     component = F.coalesce("component", "original", "doc_id")
@@ -113,28 +116,49 @@ def _part(parts: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), parts)
 
 
-def _node(tied_to: str) -> Column:
-    return F.struct("doc_id", F.col(tied_to).alias("tied_to"), "cell", "size", "registers")
+def _node(tied_to: Column, own: Column) -> Column:
+    known = tied_to.alias("tied_to"), own.alias("own")
+    return F.struct("doc_id", "cell", "size", "registers", *known)
 
 
 def _hub_tiles(nodes: DataFrame) -> DataFrame:
     """A tile of one pair for each document and its hub."""
-    alone = F.array(_node("doc_id"))
+    alone = F.array(_node(F.col("doc_id"), F.lit(shingles.NOT_COUNTED)))
     followers = nodes.where("doc_id != hub").select("hub", alone.alias("left"))
     hubs = nodes.select(F.col("doc_id").alias("hub"), alone.alias("right"))
     pairs = lookup(followers, hubs, "hub", "inner")
     return pairs.select(F.lit(shingles.ANY_BAND).alias("band"), "left", "right")
 
 
-def _bucket_tiles(members: DataFrame, nodes: DataFrame, to_hubs: DataFrame) -> DataFrame:
-    """Tiles that set a bucket's outsiders, who are not in its largest tied group, against all."""
-    tied = nodes.join(to_hubs.toDF("doc_id", "tied_to"), "doc_id", "left")
-    tied = tied.withColumn("tied_to", F.coalesce("tied_to", "doc_id"))
-    groups = members.join(tied, "doc_id").groupBy("bucket", "tied_to").count()
+def _own_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(doc_id, own) for all members of crowded buckets: the shingles that no other of them has."""
+    crowded = members.where(F.col("population") > _TILE_SIDE).select("doc_id").distinct()
+    held = sets.join(never_broadcast(crowded), "doc_id")
+    holders = (
+        held.select("doc_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+    )
+    own = holders.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+    return crowded.join(own, "doc_id", "left").fillna(0, ["own"])
+
+
+def _bucket_tiles(members: DataFrame, tied: DataFrame, rule: shingles.LinkRule) -> DataFrame:
+    """Tiles that set a bucket's outsiders, who are not in its largest party, against all of it.
+
+    No comparison is needed within a party. Its members are either tied to one hub, or are all
+    loners: too much their own to be the smaller side of a link, like pages of one template.
+    """
+    is_loner = ~rule.is_met(F.col("size") - F.col("own"), F.col("size") + F.col("own"))
+    tied_to = F.coalesce("tied_to", "doc_id")
+    party = F.when(F.col("tied_to").isNull() & is_loner, None).otherwise(tied_to)
+    node = _node(tied_to, F.coalesce("own", F.lit(shingles.NOT_COUNTED)))
+    parties = tied.select("doc_id", party.alias("party"), node.alias("node"))
+    groups = members.join(parties, "doc_id").groupBy("bucket", "party").count()
     undecided = (
         groups.groupBy("bucket")
         .agg(
-            F.max(F.struct("count", "tied_to"))["tied_to"].alias("largest"),
+            F.max(F.struct("count", "party"))["party"].alias("largest"),
             F.ceil((F.sum("count") - F.max("count")) / _TILE_SIDE).alias("rows"),
             F.ceil(F.sum("count") / _TILE_SIDE).alias("columns"),
         )
@@ -147,11 +171,11 @@ def _bucket_tiles(members: DataFrame, nodes: DataFrame, to_hubs: DataFrame) -> D
     rows, columns = F.col("rows"), F.col("columns")
     right = F.transform(F.sequence(F.lit(0), rows - 1), lambda r: seat(r, _part(columns), False))
     left = F.transform(F.sequence(F.lit(0), columns - 1), lambda c: seat(_part(rows), c, True))
-    seats = F.when(F.col("tied_to") == F.col("largest"), right).otherwise(F.concat(left, right))
+    seats = F.when(F.expr("party <=> largest"), right).otherwise(F.concat(left, right))
     return (
         lookup(members, undecided, "bucket", "inner")
-        .join(tied, "doc_id")
-        .select("bucket", "band", _node("tied_to").alias("node"), F.inline(seats))
+        .join(parties, "doc_id")
+        .select("bucket", "band", "node", F.inline(seats))
         .groupBy("bucket", "band", "row", "column")
         .agg(
             F.collect_list(F.when(F.col("is_left"), F.col("node"))).alias("left"),
@@ -165,8 +189,10 @@ def _links(tiles: DataFrame, sets: DataFrame, rule: shingles.LinkRule) -> DataFr
     """(left, right): confirmed links that connect all that the tiles' similar pairs connect."""
     estimated = tiles.mapInArrow(partial(shingles.estimate_tiles, rule=rule), shingles.CANDIDATES)
     candidates = settle(estimated)
-    needed = candidates.select("cells", F.explode(F.array_union("left", "right")).alias("doc_id"))
-    shipped = needed.distinct().join(sets, "doc_id").withColumnRenamed("cells", "shipped_to")
+    # The same documents turn up in every band, so their ids stay packed until they are distinct.
+    ids = F.array_distinct(F.flatten(F.collect_list(F.array_union("left", "right"))))
+    needed = candidates.groupBy(F.col("cells").alias("shipped_to")).agg(ids.alias("ids"))
+    shipped = needed.select("shipped_to", F.explode("ids").alias("doc_id")).join(sets, "doc_id")
     together = candidates.groupBy("cells").cogroup(shipped.groupBy("shipped_to"))
     return settle(
         together.applyInArrow(lambda c, s: shingles.verify(c, s, rule), "left long, right long")

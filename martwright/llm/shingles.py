@@ -6,11 +6,12 @@ from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from hashlib import sha256
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from martwright.llm.ragged import (
     alphabet,
@@ -29,13 +30,16 @@ from martwright.llm.ragged import (
 from martwright.llm.setsketch import REGISTER, REGISTERS, Comparison, sketch
 
 SKETCHES = "doc_id long, size long, digest binary, registers binary"
-SETS = "doc_id long, shingles binary"
+SETS = "doc_id long, shingles array<long>"
 CANDIDATES = "cells long, left array<long>, right array<long>"
 ANY_BAND = -1
+NOT_COUNTED = -1
 
 _PAIRS_AT_ONCE = 20_000
 _PAIRS_PER_OUTPUT = 500_000
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 
 class LinkRule(NamedTuple):
     """The least similarity of a link, and the number of registers in a band."""
@@ -43,7 +47,7 @@ class LinkRule(NamedTuple):
     threshold: Fraction
     band_width: int
 
-    def is_met(self, shared: np.ndarray, united: np.ndarray) -> np.ndarray:
+    def is_met(self, shared: Counts, united: Counts) -> Counts:
         """Whether `shared / united` reaches the threshold, without rounding."""
         return shared * self.threshold.denominator >= united * self.threshold.numerator
 
@@ -80,8 +84,9 @@ def sketch_texts(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.R
 def expand_texts(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """Turn (doc_id, text) into `SETS`."""
     for chunk in chunks(batches):
-        sets = [each.tobytes() for each in shingle_sets(chunk["text"], words)]
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "shingles": sets})
+        sets = [each.view(np.int64) for each in shingle_sets(chunk["text"], words)]
+        listed = pa.array(sets, pa.list_(pa.int64()))
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "shingles": listed})
 
 
 class _Side:
@@ -90,8 +95,8 @@ class _Side:
     def __init__(self, side: pa.ListArray) -> None:
         nodes = side.flatten()
         self.counts = side.value_lengths().to_numpy().astype(np.int64)
-        self.doc_id, self.tied_to, self.cell, self.size = (
-            nodes.field(name).to_numpy() for name in ("doc_id", "tied_to", "cell", "size")
+        self.doc_id, self.tied_to, self.cell, self.size, self.own = (
+            nodes.field(name).to_numpy() for name in ("doc_id", "tied_to", "cell", "size", "own")
         )
         joined = b"".join(nodes.field("registers").to_pylist())
         self.registers = np.frombuffer(joined, REGISTER).reshape(-1, REGISTERS)
@@ -126,9 +131,7 @@ def _plausible_pairs(
     for some in slices(partners, _PAIRS_AT_ONCE):
         counts = partners[some]
         pairs = np.stack([some.start + owners(counts), ranges(firsts[some], counts)])
-        sizes = left.size[pairs[0]], right.size[pairs[1]]
-        is_open = left.tied_to[pairs[0]] != right.tied_to[pairs[1]]
-        a, b = pairs = pairs[:, is_open & rule.is_met(np.minimum(*sizes), np.maximum(*sizes))]
+        a, b = pairs = pairs[:, _could_link(left, right, *pairs, rule)]
 
         equal = left.registers[a] == right.registers[b]
         width = rule.band_width
@@ -140,12 +143,22 @@ def _plausible_pairs(
         yield pairs[:, compared.may_reach(float(rule.threshold))]
 
 
+def _could_link(
+    left: _Side, right: _Side, a: np.ndarray, b: np.ndarray, rule: LinkRule
+) -> np.ndarray:
+    """Whether a pair is not tied yet, and has enough shingles that the two could have in common."""
+    counted = (left.own[a] != NOT_COUNTED) & (right.own[b] != NOT_COUNTED)
+    most = np.minimum(left.size[a] - counted * left.own[a], right.size[b] - counted * right.own[b])
+    is_open = left.tied_to[a] != right.tied_to[b]
+    return is_open & rule.is_met(most, left.size[a] + right.size[b] - most)
+
+
 def verify(candidates: pa.Table, sets: pa.Table, rule: LinkRule) -> pa.Table:
     """A spanning forest of the candidates whose full sets are similar enough."""
     doc_ids = sets["doc_id"].combine_chunks()
-    hashes = [np.frombuffer(each, np.uint64) for each in sets["shingles"].to_pylist()]
-    sizes = np.array([len(each) for each in hashes])
-    members = np.split(group_numbers(np.concatenate(hashes)), np.cumsum(sizes)[:-1])
+    sizes = pc.list_value_length(sets["shingles"]).to_numpy().astype(np.int64)
+    numbered = group_numbers(pc.list_flatten(sets["shingles"]).to_numpy())
+    members = np.split(numbered, np.cumsum(sizes)[:-1])
     left, right = (
         pc.index_in(pc.list_flatten(candidates[side]), doc_ids).to_numpy()
         for side in ("left", "right")

@@ -10,7 +10,7 @@ from martwright.llm import near_duplicates, queries
 from martwright.llm.near_duplicates import group_near_duplicates
 from martwright.llm.setsketch import Comparison, merge, sketch
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, edited, prose, words_of
-from tests.support import assert_same_result, rows_of
+from tests.support import assert_same_result, rows_of, values_of
 
 
 def grouped_plainly(texts):
@@ -50,6 +50,21 @@ def test_a_crowd_of_borderline_copies_is_split_over_tiles_and_loses_no_link(spar
     assert rows_of(group_near_duplicates(documents(spark, texts))) == expected
 
 
+def test_neither_copies_nor_pages_of_one_template_are_compared_pair_by_pair(spark, monkeypatch):
+    copies = [edited(prose(200, 1), [n % 200], f"n{n}-") for n in range(1500)]
+    pages = [f"{prose(160, 2)} {prose(40, 10 + n)}" for n in range(1500)]
+    compared, find_links = [], near_duplicates._links
+
+    def count_and_find(tiles, *arguments):
+        compared.append(tiles.selectExpr("sum(size(left) * size(right))").first()[0] or 0)
+        return find_links(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links", count_and_find)
+    groups = group_near_duplicates(documents(spark, copies + pages))
+    assert values_of(groups, "component_id") == [0] * 1500 + list(range(1500, 3000))
+    assert sum(compared) < 0.05 * 1500**2
+
+
 def test_merged_registers_are_those_of_the_union():
     elements = np.random.default_rng(0).integers(2**64, size=(20, 700), dtype=np.uint64)
     merged = merge(sketches(elements[:, :3]), sketches(elements[:, 1:]))
