@@ -21,7 +21,7 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_SHARDS_PER_PARTITION = 4
+_SHARDS_PER_CORE = 4
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,9 +89,8 @@ def total(rows: DataFrame, amount: Column | str) -> int:
 
 
 def shard_count(spark: SparkSession, load: int, load_per_shard: int) -> int:
-    """Enough shards to bound each one's load and to fill all shuffle partitions evenly."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(-(-load // load_per_shard), _SHARDS_PER_PARTITION * partitions)
+    """Enough shards to bound each one's load and to keep all cores evenly busy, and no more."""
+    return max(-(-load // load_per_shard), _SHARDS_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def text_or_empty() -> Column:

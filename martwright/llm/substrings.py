@@ -13,14 +13,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import count, pairwise
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.llm.blocks import BLOCKS, Post
 from martwright.llm.corpus import WORD, settle, shard_count, texts_of, total
 from martwright.llm.ragged import (
     alphabet,
@@ -38,7 +38,6 @@ from martwright.operators.frames import stack
 _WINDOWS_PER_SHARD = 750_000
 _BYTES_PER_WORD = 5
 _SPANS = "spans array<struct<start: long, end: long>>"
-_BLOCKS = "shard long, block binary"
 _PLACE = [("doc_id", "<i8"), ("start", "<u4")]
 _WORD_AND_GAP = re.compile(rf"{WORD}[\x20\x09-\x0D]*")
 
@@ -108,24 +107,20 @@ def _search(
 
     shards = shard_count(texts.sparkSession, windows, _WINDOWS_PER_SHARD)
     level = _Level(length, shards, exact, later_only)
-    sent = texts.mapInArrow(lambda batches: level.send(batches), _BLOCKS)
-    repeated = sent.groupBy("shard").applyInArrow(lambda blocks: level.compare(blocks), _BLOCKS)
-    schema = f"doc_id long, {_SPANS}"
-    return settle(repeated.groupBy("shard").applyInArrow(lambda b: level.join_up(b), schema))
+    sent = texts.mapInArrow(lambda batches: level.send(batches), BLOCKS)
+    repeated = level.outward.deliver(sent).applyInArrow(lambda got: level.compare(got), BLOCKS)
+    returned = level.homeward.deliver(repeated)
+    return settle(returned.applyInArrow(lambda got: level.join_up(got), f"doc_id long, {_SPANS}"))
 
 
-@dataclass(frozen=True)
 class _Level:
     """What the tasks of one level do."""
 
-    length: int
-    shards: int
-    exact: bool
-    later_only: bool
-
-    @property
-    def _record(self) -> np.dtype:
-        return np.dtype([*_PLACE, ("key", "V16" if self.exact else "<u4"), ("settled", "?")])
+    def __init__(self, length: int, shards: int, exact: bool, later_only: bool) -> None:
+        self.length, self.exact, self.later_only = length, exact, later_only
+        key = "key", "V16" if exact else "<u4"
+        self.outward = Post([*_PLACE, key, ("settled", "?")], shards)
+        self.homeward = Post(_PLACE, shards)
 
     def send(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Fingerprint the candidate windows and address them to shards."""
@@ -141,15 +136,15 @@ class _Level:
 
             groups = group_numbers(keys)
             is_copy = np.diff(np.maximum.accumulate(groups), prepend=-1) == 0
-            records = np.zeros(len(places), self._record)
-            records["doc_id"], records["start"] = chunk["doc_id"].to_numpy()[rows], starts
-            records["settled"] = is_copy if self.later_only else np.bincount(groups)[groups] > 1
-            records["key"][~is_copy] = keys[~is_copy]
-            yield self._blocks(records, np.where(is_copy, _home(records), hashes >> 32))
+            settled = is_copy if self.later_only else np.bincount(groups)[groups] > 1
+            doc_ids = chunk["doc_id"].to_numpy()[rows]
+            shards = np.where(is_copy, _home(doc_ids), hashes >> 32)
+            keys[is_copy] = np.zeros(1, keys.dtype)
+            yield self.outward.pack(shards, doc_id=doc_ids, start=starts, key=keys, settled=settled)
 
     def compare(self, blocks: pa.Table) -> pa.Table:
         """Address one shard's repeated windows back to their documents."""
-        records = _records(blocks, self._record)
+        records = self.outward.unpack(blocks)
         groups = group_numbers(records["key"])
         if self.later_only:
             earliest = np.full(len(records), np.iinfo(np.int64).max)
@@ -157,13 +152,13 @@ class _Level:
             repeats = records["doc_id"] > earliest[groups]
         else:
             repeats = np.bincount(groups)[groups] > 1
-        found = np.compress(repeats | records["settled"], records)
-        places = found[["doc_id", "start"]].astype(_PLACE)
-        return pa.Table.from_batches([self._blocks(places, _home(places))])
+        found = np.flatnonzero(repeats | records["settled"])
+        doc_ids, starts = records["doc_id"][found], records["start"][found]
+        return pa.table(self.homeward.pack(_home(doc_ids), doc_id=doc_ids, start=starts))
 
     def join_up(self, blocks: pa.Table) -> pa.Table:
         """Turn consecutive repeated windows into spans."""
-        places = _records(blocks, np.dtype(_PLACE))
+        places = self.homeward.unpack(blocks)
         docs = pa.array(places["doc_id"]).dictionary_encode()
         ordered = np.sort(docs.indices.to_numpy().astype(np.int64) << 32 | places["start"])
         runs = run_bounds(ordered - np.arange(len(ordered)))
@@ -181,27 +176,9 @@ class _Level:
         windows = np.maximum(end - start - self.length + 1, 0)
         return np.repeat(rows, windows), ranges(start, windows)
 
-    def _blocks(self, records: np.ndarray, addresses: np.ndarray) -> pa.RecordBatch:
-        """One row per shard, with the records' like bytes side by side so that they compress."""
-        shards = (addresses % self.shards).astype(np.min_scalar_type(self.shards))
-        order = np.argsort(shards, kind="stable")
-        bounds = run_bounds(shards[order])
-        raw = records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0)
-        blocks = pa.array((raw[a:b].T.tobytes() for a, b in pairwise(bounds)), pa.binary())
-        used = shards[order[bounds[:-1]]].astype(np.int64)
-        return pa.record_batch({"shard": used, "block": blocks})
-
-
-def _records(blocks: pa.Table, layout: np.dtype) -> np.ndarray:
-    planes = [
-        np.frombuffer(block, np.uint8).reshape(layout.itemsize, -1).T.copy()
-        for block in blocks["block"].to_pylist()
-    ]
-    return np.concatenate(planes).view(layout).ravel()
-
 
-def _home(records: np.ndarray) -> np.ndarray:
-    return mix(records["doc_id"].astype(np.uint64))
+def _home(doc_ids: np.ndarray) -> np.ndarray:
+    return mix(doc_ids.view(np.uint64))
 
 
 def _cut_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

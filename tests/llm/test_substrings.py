@@ -38,8 +38,9 @@ def test_the_first_occurrence_and_the_layout_around_a_cut_stay(spark):
     assert [found[n].text for n in range(4)] == [texts[0], " b\n\nc\td", *texts[2:]]
 
 
-@pytest.mark.parametrize(("length", "first_length"), [(9, 2), (7, 7)])
-def test_texts_of_few_different_words(spark, length, first_length):
+@pytest.mark.parametrize(("length", "first_length", "fan_out"), [(9, 2, 4096), (7, 7, 3)])
+def test_texts_of_few_different_words(spark, monkeypatch, length, first_length, fan_out):
+    monkeypatch.setattr("martwright.llm.blocks._FAN_OUT", fan_out)
     chance = random.Random(length)
     texts = {n: prose(chance.randrange(90), n, vocabulary=3) for n in range(-20, 40)}
     result = remove_repeats(documents(spark, texts), length, first_length)
