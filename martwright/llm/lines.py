@@ -55,8 +55,14 @@ class LineIndex:
         cls, docs: DataFrame, min_length: int = 40, min_documents: int = 5, shards: int = 0
     ) -> LineIndex:
         """Index documents. Give `shards` for an index that will far outgrow its first documents."""
-        spark = docs.sparkSession
-        holders = settle(_holders(texts_of(docs), min_length))
+        lines = _keyed_lines(texts_of(docs), min_length)
+        return cls._of_lines(lines, min_length, min_documents, shards)
+
+    @classmethod
+    def _of_lines(
+        cls, lines: DataFrame, min_length: int, min_documents: int, shards: int = 0
+    ) -> LineIndex:
+        spark, holders = lines.sparkSession, _holders(lines)
         counts = settle(_reference_counts(holders))
         shards = shards or shard_count(spark, counts.count(), _LINES_PER_SHARD)
         no_filters = spark.range(0).select(F.col("id").alias("shard"), F.lit(b"").alias("filter"))
@@ -79,11 +85,11 @@ class LineIndex:
     def insert(self, docs: DataFrame) -> LineIndex:
         """Add documents. One that is indexed already is replaced, so a replay changes nothing."""
         texts = texts_of(docs)
-        return self._exchange(texts.select("doc_id"), settle(_holders(texts, self.min_length)))
+        return self._exchange(texts, _holders(_keyed_lines(texts, self.min_length)))
 
     def delete(self, doc_ids: DataFrame) -> LineIndex:
         """Forget the documents with these `doc_id`s. Unknown and null ids are ignored."""
-        return self._exchange(doc_ids.select("doc_id"), self.holders.limit(0))
+        return self._exchange(doc_ids, self.holders.limit(0))
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """(doc_id, text, n_lines, n_dropped): the documents without the index's boilerplate.
@@ -91,7 +97,9 @@ class LineIndex:
         A null or empty text is one empty line. See the package for other odd input.
         """
         texts = texts_of(docs)
-        lines = settle(_keyed_lines(texts, self.min_length))
+        return self._cleaned(texts, settle(_keyed_lines(texts, self.min_length)))
+
+    def _cleaned(self, texts: DataFrame, lines: DataFrame) -> DataFrame:
         suspects = self._by_shard(lines.select("key").distinct(), _probe, "key binary")
         confirmed = self._boilerplate(self.counts).join(suspects, "key", "left_semi")
         dropped = (
@@ -135,8 +143,10 @@ class LineIndex:
 
 
 def remove_boilerplate(docs: DataFrame, min_length: int = 40, min_documents: int = 5) -> DataFrame:
-    """Index the documents and `clean` them against that index."""
-    return LineIndex.build(docs, min_length, min_documents).clean(docs)
+    """Index the documents and `clean` them against that index, digesting each line only once."""
+    texts = texts_of(docs)
+    lines = settle(_keyed_lines(texts, min_length))
+    return LineIndex._of_lines(lines, min_length, min_documents)._cleaned(texts, lines)
 
 
 def _lines() -> Column:
@@ -158,8 +168,8 @@ def _keyed_lines(texts: DataFrame, min_length: int) -> DataFrame:
     )
 
 
-def _holders(texts: DataFrame, min_length: int) -> DataFrame:
-    return _keyed_lines(texts, min_length).select("key", "doc_id").distinct()
+def _holders(lines: DataFrame) -> DataFrame:
+    return settle(lines.select("key", "doc_id").distinct())
 
 
 def _reference_counts(holders: DataFrame) -> DataFrame:
