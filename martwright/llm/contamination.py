@@ -40,8 +40,11 @@ def find_items(
     gives the item. The closest passage is reported, the first on a tie; `end_word` is exclusive.
 
     Items of fewer than `min_words` words, null ones included, prove nothing and match nothing.
-    Repeated items count once. See the package for odd documents. The benchmark reaches the tasks in
-    blocks of about `block_bytes`, and each block costs one pass over the corpus.
+    Repeated items count once. The benchmark reaches the tasks in blocks of about `block_bytes`, and
+    each block costs one pass over the corpus. A null or empty document contains no item.
+
+    Texts count whole, however long. Rows without a doc_id are left out, a repeated doc_id counts
+    once by its greatest text, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must be from 0 to 99")

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import json
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from contextlib import ExitStack
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from martwright.operators.frames import stage, staged
 from martwright.session import allow_hot_key_splits
@@ -29,14 +27,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def constant_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
-    """A few given rows as part of the plan, so that reading them starts no Python worker."""
-    schema = StructType.fromDDL(columns)
-    listed = json.dumps([dict(zip(schema.names, row)) for row in rows])
-    parsed = F.from_json(F.lit(listed), ArrayType(schema))
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
-
-
 def identified(docs: DataFrame) -> DataFrame:
     """One row per `doc_id`: none for a null id, and of several the one with the greatest text.
 
@@ -110,7 +100,7 @@ def matches(text: Column, pattern: Column | str) -> Column:
 
 def record(**fields: Column) -> Column:
     """A struct that keeps its field names also inside nested lambdas, which aliases do not."""
-    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
+    return F.named_struct(*(x for name, value in fields.items() for x in (F.lit(name), value)))
 
 
 def using(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -77,7 +77,10 @@ def plan_mix(
     No document is used more than `epochs` times, and what a source therefore cannot supply goes to
     the others by weight. Each source ends within half a document of its target. A null source is a
     source; one without a positive weight gets nothing. Documents without words are never drawn.
-    Equal moments go by doc_id, so reruns agree. See the package for other odd input.
+    Equal moments go by doc_id, so reruns agree.
+
+    Texts count whole, however long. Rows without a doc_id are left out, a repeated doc_id counts
+    once by its greatest text, other columns are ignored, and an empty table gives no rows.
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size")
     source = F.col("source").cast("string").alias("source")

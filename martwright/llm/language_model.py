@@ -94,8 +94,11 @@ class LanguageModel:
 
         `score` is the model's log10 chance of the whole text and `base_score` that of an add-one
         unigram model. `n_known` counts the tokens seen in training. A text without words is just
-        its end token; see the package for other odd input. A model fitted on nothing knows no
-        token.
+        its end token. A model fitted on nothing knows no token.
+
+        Texts count whole, however long. Rows without a doc_id are left out, a repeated doc_id
+        counts once by its greatest text, other columns are ignored, and an empty table gives no
+        rows.
         """
         vocabulary = self.vocabulary
         scorer = partial(_score, vocabulary=vocabulary, network=self.network, weights=self.weights)

@@ -18,16 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.corpus import (
-    ascii_lower,
-    constant_table,
-    matches,
-    record,
-    settle,
-    text_or_empty,
-    texts_of,
-)
+from martwright.llm.corpus import ascii_lower, matches, record, settle, text_or_empty, texts_of
 from martwright.llm.notices import MENTIONS, NOTICES, Notice
+from martwright.operators.frames import constant_table
 from martwright.operators.joins import never_broadcast
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -76,7 +69,9 @@ def scan_licenses(
 
     A notice's score is the share of its IDF weight found within `slack` words of where it belongs.
     A mention is a notice too, with a score of 1. A null or empty text has no words and no labels.
-    See the package for other odd input.
+
+    Texts count whole, however long. Rows without a doc_id are left out, a repeated doc_id counts
+    once by its greatest text, other columns are ignored, and an empty table gives no rows.
     """
     spark, notices = docs.sparkSession, [*mentions, *notices]
     vocabulary = sorted({word for notice in notices for word in _words(notice.text)})

@@ -94,7 +94,11 @@ class LineIndex:
     def clean(self, docs: DataFrame) -> DataFrame:
         """(doc_id, text, n_lines, n_dropped): the documents without the index's boilerplate.
 
-        A null or empty text is one empty line. See the package for other odd input.
+        A null or empty text is one empty line.
+
+        Texts count whole, however long. Rows without a doc_id are left out, a repeated doc_id
+        counts once by its greatest text, other columns are ignored, and an empty table gives no
+        rows.
         """
         texts = texts_of(docs)
         return self._cleaned(texts, settle(_keyed_lines(texts, self.min_length)))

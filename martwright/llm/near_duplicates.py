@@ -40,7 +40,10 @@ def group_near_duplicates(
     Two documents are linked if the Jaccard similarity of their sets of word shingles, with A-Z
     lower-cased, is at least `threshold`. `component_id` is the smallest doc_id reachable over
     links, and that document is the one kept. A text with fewer words than a shingle is one shingle.
-    One without words is linked with nothing. See the package for other odd input.
+    One without words is linked with nothing.
+
+    Texts count whole, however long. Rows without a doc_id are left out, a repeated doc_id counts
+    once by its greatest text, other columns are ignored, and an empty table gives no rows.
     """
     rule = shingles.LinkRule(Fraction(str(threshold)), _band_width(threshold))
     texts = texts_of(docs)

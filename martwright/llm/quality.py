@@ -81,7 +81,9 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     `n_lines` and `n_dup_lines` count lines with a word. `n_repeat_words` counts the words within
     three-word windows that the text has more than once. The base rules reject fewer than 50 words,
     as in a null or empty text, and more than half of them repeated. A null stratum is a stratum.
-    See the package for other odd input.
+
+    Texts count whole, however long. Rows without a doc_id are left out, a repeated doc_id counts
+    once by its greatest text, other columns are ignored, and an empty table gives no rows.
     """
     text = text_or_empty()
 

@@ -47,8 +47,10 @@ def remove_repeats(docs: DataFrame, length: int = 20, first_length: int = 5) ->
 
     Returns (doc_id, text, spans, n_words, n_removed). `spans` are the word ranges cut, from 0 with
     exclusive ends; they may overlap. A word goes together with the white space after it. All
-    windows are judged on the input. Texts with fewer words stay; see the package for other odd
-    input.
+    windows are judged on the input. Texts with fewer words stay.
+
+    Texts count whole, however long. Rows without a doc_id are left out, a repeated doc_id counts
+    once by its greatest text, other columns are ignored, and an empty table gives no rows.
     """
     texts = texts_of(docs)
     candidates = _narrowed(texts, first_length, length)

@@ -27,9 +27,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     Finds e-mail and IPv4 addresses, phone, card, account and social security numbers, secrets, and
     names with a title or a known given name. `replacements` lists (kind, surrogate) in text order,
     and holds no original value. A text without such data is returned unchanged, and a null text
-    stays null. See the package for other odd input.
+    stays null.
 
     Keep `key` secret, and with it the query plans, which hold keys derived from it.
+
+    Texts count whole, however long. Rows without a doc_id are left out, a repeated doc_id counts
+    once by its greatest text, other columns are ignored, and an empty table gives no rows.
     """
     texts = texts_of(docs)
     mentions = settle(find_mentions(texts))

@@ -34,7 +34,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """(doc_id, n_bytes, n_tokens), as the `tokenizers` library counts with a BPE .json file.
 
     Nothing is added, truncated or padded, and a special string in a text is one token. A null or
-    empty text has no tokens. See the package for other odd input.
+    empty text has no tokens.
+
+    Texts count whole, however long. Rows without a doc_id are left out, a repeated doc_id counts
+    once by its greatest text, other columns are ignored, and an empty table gives no rows.
     """
     counter = TokenCounter(Path(tokenizer_file).read_text(encoding="utf-8"))
     counted = partial(_count_batches, counter=counter)
