@@ -121,12 +121,16 @@ class LineIndex:
         )
 
     def _exchange(self, leaving: DataFrame, arriving: DataFrame) -> LineIndex:
-        """Swap some documents' references for others, and recount just the lines they touch."""
-        holders = settle(drop_matching(self.holders, leaving, "doc_id").unionByName(arriving))
+        """Swap some documents' references for others, and recount just the lines they touch.
+
+        Only the changes are written. They are laid over the large tables until the next `save`.
+        """
+        leaving = settle(leaving.select("doc_id").distinct())
+        holders = drop_matching(self.holders, leaving, "doc_id").unionByName(arriving)
         touched = keep_matching(self.holders, leaving, "doc_id").unionByName(arriving)
         touched = settle(touched.select("key").distinct())
-        recounted = _reference_counts(keep_matching(holders, touched, "key"))
-        counts = settle(drop_matching(self.counts, touched, "key").unionByName(recounted))
+        recounted = settle(_reference_counts(keep_matching(holders, touched, "key")))
+        counts = drop_matching(self.counts, touched, "key").unionByName(recounted)
         return self._updated(holders, counts)
 
     def _updated(self, holders: DataFrame, counts: DataFrame) -> LineIndex:
