@@ -2,10 +2,10 @@
 
 1. Documents with equal shingle sets are reduced to one representative.
 2. Representatives that agree in a band of registers share a bucket.
-3. Each is compared with one hub, the best connected member of any of its buckets. This alone ties
-   most of a group of near copies together, at one comparison per member.
-4. Bucket mates that are not yet tied together are compared in tiles of bounded size. In crowded
-   buckets, pairs whose shingles are too much their own for a link are ruled out first, exactly.
+3. Each is compared with a few hubs: the best connected member of all its buckets, and that of each
+   crowded one. This alone ties most of a group of near copies into one party, at linear cost.
+4. Bucket mates of different parties are compared in tiles of bounded size. In crowded buckets,
+   pairs whose shingles are too much their parties' own for a link are ruled out first, exactly.
 
 A comparison first estimates the similarity from the registers, by likelihood, and then confirms it
 on the full sets. No bucket is capped. A pair exactly at a threshold of 0.75 shares no band about
@@ -59,11 +59,11 @@ def group_near_duplicates(
     compared = texts.join(never_broadcast(nodes), "doc_id", "left_semi")
     sets = settle(compared.mapInArrow(expanded, shingles.SETS))
 
-    to_hubs = _links(_hub_tiles(nodes), sets, rule)
-    tied = nodes.join(to_hubs.toDF("doc_id", "tied_to"), "doc_id", "left")
-    tied = settle(tied.join(_own_shingles(members, sets), "doc_id", "left"))
+    ties = connected_components(_links(_hub_tiles(nodes), sets, rule)).toDF("doc_id", "tied_to")
+    tied = nodes.join(ties, "doc_id", "left").withColumn("tied_to", F.coalesce("tied_to", "doc_id"))
+    tied = settle(tied.join(_own_shingles(members, tied, sets), "doc_id", "left"))
     others = _links(_bucket_tiles(members, tied, rule), sets, rule)
-    components = connected_components(to_hubs.unionByName(others)).toDF("original", "component")
+    components = connected_components(ties.union(others)).toDF("original", "component")
     classes = originals.toDF("digest", "original").join(components, "original", "left")
     component = F.coalesce("component", "original", "doc_id")
     return lookup(sketches, classes, "digest").select(
@@ -94,13 +94,22 @@ def _shared_buckets(sketches: DataFrame, band_width: int) -> DataFrame:
     return settle(lookup(never_broadcast(banded), shared, "bucket", "inner"))
 
 
+def _is_crowded() -> Column:
+    return F.col("population") > _TILE_SIDE
+
+
 def _hubs(members: DataFrame) -> DataFrame:
-    """(doc_id, hub): among a document and its bucket mates, the one in the fullest buckets."""
+    """(doc_id, hub, crowd_hubs), where a hub is the document that lies in the fullest buckets.
+
+    `hub` is chosen among a document and all its bucket mates. It may belong to a larger group that
+    is similar but not linked, so each crowded bucket offers its own hub as well: one per band.
+    """
     reach = members.groupBy("doc_id").agg(F.sum("population").alias("reach"))
     best = F.max(F.struct("reach", "doc_id")).alias("best")
     of_bucket = members.join(reach, "doc_id").groupBy("bucket").agg(best)
-    offered = lookup(members, of_bucket, "bucket", "inner")
-    return offered.groupBy("doc_id").agg(F.max("best")["doc_id"].alias("hub"))
+    offered = lookup(members, of_bucket, "bucket", "inner").groupBy("doc_id")
+    of_crowds = F.collect_set(F.when(_is_crowded(), F.col("best.doc_id"))).alias("crowd_hubs")
+    return offered.agg(F.max("best")["doc_id"].alias("hub"), of_crowds)
 
 
 def _with_cells(nodes: DataFrame) -> DataFrame:
@@ -125,45 +134,53 @@ def _node(tied_to: Column, own: Column) -> Column:
 
 
 def _hub_tiles(nodes: DataFrame) -> DataFrame:
-    """A tile of one pair for each document and its hub."""
+    """A tile of one pair for each document and each of its hubs."""
     alone = F.array(_node(F.col("doc_id"), F.lit(shingles.NOT_COUNTED)))
-    followers = nodes.where("doc_id != hub").select("hub", alone.alias("left"))
+    wanted = F.array_except(F.array_append("crowd_hubs", F.col("hub")), F.array("doc_id"))
+    followers = nodes.select(F.explode(wanted).alias("hub"), alone.alias("left"))
     hubs = nodes.select(F.col("doc_id").alias("hub"), alone.alias("right"))
-    pairs = lookup(followers, hubs, "hub", "inner")
+    # Every hub is a node. The join is a left one so that the exploded side is never broadcast.
+    pairs = lookup(followers, hubs, "hub")
     return pairs.select(F.lit(shingles.ANY_BAND).alias("band"), "left", "right")
 
 
-def _own_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """(doc_id, own) for all members of crowded buckets: the shingles that no other of them has."""
-    crowded = members.where(F.col("population") > _TILE_SIDE).select("doc_id").distinct()
+def _own_shingles(members: DataFrame, tied: DataFrame, sets: DataFrame) -> DataFrame:
+    """(doc_id, own) for all members of crowded buckets: the shingles that only their party has.
+
+    Only those members are looked at, so the count says nothing about a pair with any other.
+    """
+    crowded = tied.join(members.where(_is_crowded()), "doc_id", "left_semi")
+    crowded = settle(crowded.select("doc_id", "tied_to", "size"))
     held = sets.join(never_broadcast(crowded), "doc_id")
-    holders = (
-        held.select("doc_id", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
-    )
-    own = holders.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
-    return crowded.join(own, "doc_id", "left").fillna(0, ["own"])
+    held = held.select("doc_id", "tied_to", F.explode("shingles").alias("shingle"))
+    spread = held.groupBy("shingle").agg((F.min("tied_to") < F.max("tied_to")).alias("is_common"))
+    common = settle(spread.where("is_common").select("shingle"))
+    counted = held.join(common, "shingle", "left_semi").groupBy("doc_id").count()
+    own = (F.col("size") - F.coalesce("count", F.lit(0))).alias("own")
+    return crowded.join(counted, "doc_id", "left").select("doc_id", own)
 
 
 def _bucket_tiles(members: DataFrame, tied: DataFrame, rule: shingles.LinkRule) -> DataFrame:
-    """Tiles that set a bucket's outsiders, who are not in its largest party, against all of it.
+    """Tiles that set a bucket's outsiders, who are not in its largest circle, against all of it.
 
-    No comparison is needed within a party. Its members are either tied to one hub, or are all
-    loners: too much their own to be the smaller side of a link, like pages of one template.
+    No comparison is needed within a circle. It is either one party or, named null, all loners:
+    those too much their party's own to be the smaller side of a link with another party, like pages
+    of one template or copies of different editions.
     """
     is_loner = ~rule.is_met(F.col("size") - F.col("own"), F.col("size") + F.col("own"))
-    tied_to = F.coalesce("tied_to", "doc_id")
-    party = F.when(F.col("tied_to").isNull() & is_loner, None).otherwise(tied_to)
-    node = _node(tied_to, F.coalesce("own", F.lit(shingles.NOT_COUNTED)))
-    parties = tied.select("doc_id", party.alias("party"), node.alias("node"))
-    groups = members.join(parties, "doc_id").groupBy("bucket", "party").count()
+    circles = F.when(is_loner, F.array("tied_to", F.lit(None))).otherwise(F.array("tied_to"))
+    node = _node(F.col("tied_to"), F.coalesce("own", F.lit(shingles.NOT_COUNTED)))
+    parties = tied.select("doc_id", circles.alias("circles"), node.alias("node"))
     undecided = (
-        groups.groupBy("bucket")
+        members.join(parties, "doc_id")
+        .select("bucket", "population", F.explode("circles").alias("circle"))
+        .groupBy("bucket", "population", "circle")
+        .count()
+        .groupBy("bucket")
         .agg(
-            F.max(F.struct("count", "party"))["party"].alias("largest"),
-            F.ceil((F.sum("count") - F.max("count")) / _TILE_SIDE).alias("rows"),
-            F.ceil(F.sum("count") / _TILE_SIDE).alias("columns"),
+            F.max(F.struct("count", "circle"))["circle"].alias("largest"),
+            F.ceil((F.max("population") - F.max("count")) / _TILE_SIDE).alias("rows"),
+            F.ceil(F.max("population") / _TILE_SIDE).alias("columns"),
         )
         .where("rows > 0")
     )
@@ -174,7 +191,8 @@ def _bucket_tiles(members: DataFrame, tied: DataFrame, rule: shingles.LinkRule)
     rows, columns = F.col("rows"), F.col("columns")
     right = F.transform(F.sequence(F.lit(0), rows - 1), lambda r: seat(r, _part(columns), False))
     left = F.transform(F.sequence(F.lit(0), columns - 1), lambda c: seat(_part(rows), c, True))
-    seats = F.when(F.expr("party <=> largest"), right).otherwise(F.concat(left, right))
+    is_insider = F.exists("circles", lambda circle: circle.eqNullSafe(F.col("largest")))
+    seats = F.when(is_insider, right).otherwise(F.concat(left, right))
     return (
         lookup(members, undecided, "bucket", "inner")
         .join(parties, "doc_id")

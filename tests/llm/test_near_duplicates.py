@@ -50,21 +50,49 @@ def test_a_crowd_of_borderline_copies_is_split_over_tiles_and_loses_no_link(spar
     assert rows_of(group_near_duplicates(documents(spark, texts))) == expected
 
 
-def test_neither_copies_nor_pages_of_one_template_are_compared_pair_by_pair(spark, monkeypatch):
-    copies = [edited(prose(200, 1), [n % 200], f"n{n}-") for n in range(1500)]
-    pages = [f"{prose(160, 2)} {prose(40, 10 + n)}" for n in range(1500)]
-    compared, find_links = [], near_duplicates._links
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs in the tiles of each search for links."""
+    counts, find_links = [], near_duplicates._links
 
     def count_and_find(tiles, *arguments):
-        compared.append(tiles.selectExpr("sum(size(left) * size(right))").first()[0] or 0)
+        counts.append(tiles.selectExpr("sum(size(left) * size(right))").first()[0] or 0)
         return find_links(tiles, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_links", count_and_find)
+    return counts
+
+
+def test_neither_copies_nor_pages_of_one_template_are_compared_pair_by_pair(spark, compared):
+    copies = [edited(prose(200, 1), [n % 200], f"n{n}-") for n in range(1500)]
+    pages = [f"{prose(160, 2)} {prose(40, 10 + n)}" for n in range(1500)]
     groups = group_near_duplicates(documents(spark, copies + pages))
     assert values_of(groups, "component_id") == [0] * 1500 + list(range(1500, 3000))
     assert sum(compared) < 0.05 * 1500**2
 
 
+def test_copies_of_two_editions_are_not_compared_pair_by_pair(spark, compared):
+    editions = [f"{prose(150, 1)} {prose(50, seed)}" for seed in (2, 3)]
+    texts = [edited(editions[n % 2], [n // 2 % 200], f"n{n}-") for n in range(3000)]
+    groups = group_near_duplicates(documents(spark, texts))
+    assert values_of(groups, "component_id") == [0] * 1500 + [1] * 1500
+    assert sum(compared) < 0.05 * 1500**2
+
+
+def test_one_pair_of_outliers_joins_the_crowds_of_two_editions(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_TILE_SIDE", 16)
+    words = prose(400, 1).split()
+    first, near_first, near_second, second, third = (
+        " ".join(words[start : start + 200]) for start in (0, 12, 40, 52, 104)
+    )
+    crowds = [first, second, third] * 50
+    texts = [edited(text, [n], f"n{n}-") for n, text in enumerate(crowds)]
+    texts += [near_first, near_second]
+    expected = grouped_plainly(dict(enumerate(texts)))
+    assert [doc_id for doc_id, *_, kept in expected if kept] == [0, 2]
+    assert rows_of(group_near_duplicates(documents(spark, texts))) == expected
+
+
 def test_merged_registers_are_those_of_the_union():
     elements = np.random.default_rng(0).integers(2**64, size=(20, 700), dtype=np.uint64)
     merged = merge(sketches(elements[:, :3]), sketches(elements[:, 1:]))
