@@ -109,7 +109,10 @@ def _search(
 
     shards = shard_count(texts.sparkSession, windows, _WINDOWS_PER_SHARD)
     level = _Level(length, shards, exact, later_only)
-    sent = texts.mapInArrow(lambda batches: level.send(batches), BLOCKS)
+    # Where a window goes depends on its chunk. A task that is run again after a loss must form the
+    # same chunks, since some shards may have read its first attempt already.
+    ordered = texts.sortWithinPartitions("doc_id")
+    sent = ordered.mapInArrow(lambda batches: level.send(batches), BLOCKS)
     repeated = level.outward.deliver(sent).applyInArrow(lambda got: level.compare(got), BLOCKS)
     returned = level.homeward.deliver(repeated)
     return settle(returned.applyInArrow(lambda got: level.join_up(got), f"doc_id long, {_SPANS}"))
@@ -125,9 +128,8 @@ class _Level:
         self.homeward = Post(_PLACE, shards)
 
     def send(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Fingerprint the candidate windows and address them to shards."""
+        """Fingerprint the candidate windows and address them to shards. Rows come by doc_id."""
         for chunk in chunks(batches):
-            chunk = chunk.sort_by("doc_id")
             words = split_words(chunk["text"], alphabet())
             rows, starts = self._candidates(chunk, words.counts)
             places = words.bounds[rows] + starts

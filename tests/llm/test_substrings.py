@@ -6,9 +6,10 @@ from collections import Counter
 import pytest
 
 from martwright.llm import queries
+from martwright.llm.blocks import Post
 from martwright.llm.substrings import remove_repeats, repeated_spans
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words_of
-from tests.support import assert_same_result
+from tests.support import assert_same_result, frame, rows_of
 
 
 def windows_of(text, length):
@@ -65,6 +66,25 @@ def test_doubling_goes_on_until_nothing_repeats(spark):
     }
 
 
+def test_a_rerun_task_sends_the_same_blocks_in_whatever_order_its_rows_arrive(
+    spark, configure, monkeypatch
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    sent, deliver = [], Post.deliver
+
+    def record_and_deliver(post, blocks):
+        sent[-1].append(rows_of(blocks))
+        return deliver(post, blocks)
+
+    monkeypatch.setattr(Post, "deliver", record_and_deliver)
+    for order in ([0, 1, 2, 3], [0, 2, 1, 3]):
+        sent.append([])
+        docs = frame(spark, "doc_id long, text string", [(n, prose(9, n % 2)) for n in order])
+        remove_repeats(docs.coalesce(1), length=5)
+    first_attempt, second_attempt = (outward for outward, _ in sent)
+    assert first_attempt == second_attempt
+
+
 def test_odd_and_missing_documents(spark, odd_docs, no_docs):
     result = remove_repeats(odd_docs)
     assert_cut_as_by_a_scan(result, ODD_TEXTS, 20)
