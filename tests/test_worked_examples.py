@@ -1,6 +1,6 @@
 """Jobs on a few rows each, with results worked out by hand."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -202,3 +202,154 @@ def test_a_profile_counts_spellings_both_apart_and_together(run):
     found = run("source_column_profile", **booked)
     assert ("vw_schedule", "status", 5, 1, 3, 2, 1, 2) in found
     assert ("vw_schedule", "sch_id", 5, 0, 5, 1, None, None) in found
+
+
+def test_a_charge_is_excluded_for_the_first_reason_that_applies(run):
+    faults = [
+        {"proc_dttm": None, "pat_id1": 99},
+        {"pat_id1": 99, "reviewed": 0},
+        {"reviewed": None, "is_void": 1},
+        {"is_void": None, "prof_esi": 0},
+        {"prof_esi": 0, "prs_id": 99},
+        {"prs_id": 99},
+    ]
+    charges = [charge(chg_id=n, **fault) for n, fault in enumerate([*faults, {}, {}, {}], 1)]
+    assert run("charge_exclusion_funnel", charge=charges * 2) == [
+        (None, "out_of_range", 1, 1.0),
+        (2021, "invalid_patient", 1, 0.125),
+        (2021, "not_billable", 1, 0.125),
+        (2021, "staged", 3, 0.375),
+        (2021, "unexported", 1, 0.125),
+        (2021, "unreviewed", 1, 0.125),
+        (2021, "void", 1, 0.125),
+    ]
+
+
+def test_why_a_day_with_drugs_has_no_visit(run):
+    doses = [charting(rxa_set_id=n + 1, adm_dttm=later(n)) for n in range(5)]
+    statuses = [(0, "F"), (2, "b "), (2, None), (3, " "), (4, "N")]
+    booked = slips(*({"app_dttm": later(days), "status": status} for days, status in statuses))
+    assert run("drugs_without_visit", pharm_adm=doses * 2, **booked) == [
+        (7, later(1).date(), 1, 0, "no_appointment"),
+        (7, later(2).date(), 1, 2, "break"),
+        (7, later(3).date(), 1, 1, "unstatused"),
+        (7, later(4).date(), 1, 1, "not_attended"),
+    ]
+
+
+def test_a_dose_dated_ahead_hides_all_doses_up_to_its_time(run):
+    doses = [charting(rxa_set_id=n, adm_dttm=later(d)) for n, d in enumerate([0, -3, -63, 1], 2)]
+    assert run("high_water_mark_losses", pharm_adm=[charting(create_dttm=later(-90)), *doses]) == [
+        (2, SEEN, SEEN, "tie", 0),
+        (3, later(-3), SEEN, "future_mark", 3),
+        (4, later(-63), SEEN, "late", 63),
+    ]
+
+
+def test_a_slip_is_reused_if_it_has_two_statuses_or_two_days(run):
+    history = [(1, "f, F ,"), (2, "n"), (2, "F"), (3, None), (3, None)]
+    revisions = [
+        revision(sch_id=n, sch_set_id=slip, status_hist=statuses)
+        for n, (slip, statuses) in enumerate(history, 1)
+    ]
+    booked = [appointment(), appointment(sch_id=4), appointment(sch_id=5, app_dttm=later(1))]
+    assert run("reused_appointment_slips", schedule_rev=revisions, vw_schedule=booked) == [
+        (2, 2, ["F", "N"], 0, None, None),
+        (3, 2, [], 2, DAY, later(1).date()),
+    ]
+
+
+def test_codes_share_an_activity_unless_it_is_blank(run):
+    codes = [code(prs_id=n, hsp_code=name) for n, name in enumerate(["V1", "v1 ", " ", " "], 1)]
+    uses = {
+        "charge": [charge(proc_dttm=later(3), is_void=1)] * 2,
+        "obs_req": [request()] * 2,
+        "pharm_adm": [charting(prs_id=3, adm_dttm=later(1))],
+    }
+    assert run("code_usage", cpt=codes, **uses) == [
+        (1, 1, 0, 1, 0, DAY, 1),
+        (2, 1, 1, 0, 0, later(3).date(), 1),
+        (3, 0, 0, 0, 1, later(1).date(), 0),
+        (4, 0, 0, 0, 0, None, 0),
+    ]
+
+
+def test_the_most_given_unmapped_drug_comes_first(run):
+    drugs = [*plain_tables()["drug"], {"drg_id": 2, "drug_label": "Beta 5"}]
+    doses = [charting(rxa_set_id=n, adm_code=drug) for n, drug in enumerate([2, 2, 99, 1], 1)]
+    assert run("unmapped_drugs", drug=drugs, pharm_adm=doses * 2) == [
+        (1, "no_mapping", 1, 1, 0.25, 2),
+        (2, "no_med_id", 2, 1, 0.5, 1),
+        (99, "unknown_drug", 1, 1, 0.25, 3),
+    ]
+
+
+def test_a_visit_day_takes_its_first_facility_and_points_to_the_day_before(run):
+    booked = slips({"app_dttm": later(0, 2), "dept": "RAD"}, {}, {"app_dttm": later(5)})
+    assert run("visit_occurrence_feed", **booked) == [
+        ("20210304-7", 7, DAY, SEEN, later(0, 2), 2, 2, 5, None, None),
+        ("20210309-7", 7, later(5).date(), later(5), later(5), 1, 1, 5, "20210304-7", 5),
+    ]
+
+
+def test_a_days_appointments_are_numbered_by_time_and_then_by_slip(run):
+    found = run("visit_detail_feed", **slips({"app_dttm": later(0, 2)}, {}, {}))
+    assert [(row[1], *row[-2:]) for row in found] == [(1, 3, 3), (2, 1, None), (3, 2, 2)]
+
+
+def test_only_current_requests_with_an_order_and_a_code_are_staged(run):
+    kept = [request(), request(obs_dttm=later(1))]
+    dropped = [request(version=1, obs_dttm=later(2)), request(prs_id=99), request(orc_set_id=2)]
+    assert run("observation_orders_mart", obs_req=kept * 2 + dropped, **slips({}, {})) == [
+        (1, 1, SEEN, 7, 42, "V1", "Follow-up", "20210304-7"),
+        (1, 1, later(1), 7, 42, "V1", "Follow-up", None),
+    ]
+
+
+def test_a_lag_may_be_negative_and_is_late_only_above_thirty_days(run):
+    charges = [charge(chg_id=n, create_dttm=later(d)) for n, d in enumerate([-1, 2, 30, 31], 1)]
+    found = run("charge_capture_lag", charge=[*charges * 2, charge(is_void=1)])
+    assert found == [(1, 2021, 4, 15.5, 2, 31, 0.25)]
+
+
+def test_the_trailing_no_show_rate_spans_twelve_calendar_months(run):
+    statuses = [(0, "F"), (0, "n "), (0, "X"), (0, " "), (0, "B"), (340, "O"), (365, "X")]
+    booked = slips(*({"app_dttm": later(days), "status": status} for days, status in statuses))
+    assert run("appointment_outcomes", **booked) == [
+        ("MED", date(2021, 3, 1), 1, 1, 1, 1, 1, 0.5, 0.5),
+        ("MED", date(2022, 2, 1), 1, 0, 0, 0, 0, 0.0, 1 / 3),
+        ("MED", date(2022, 3, 1), 0, 0, 1, 0, 0, None, 0.0),
+    ]
+
+
+def test_drugs_count_from_a_week_before_a_radiation_course_to_its_end(run):
+    given = enumerate([(-8, 1), (-7, 2), (10, 3), (11, 1)], 1)
+    doses = [charting(rxa_set_id=n, adm_dttm=later(d), adm_code=drug) for n, (d, drug) in given]
+    booked = slips({"dept": "RAD"}, {"dept": "RAD", "app_dttm": later(10)})
+    assert run("chemoradiation_cohort", pharm_adm=doses, **booked, **ANTICANCER) == [
+        (7, 1, DAY, later(-7).date(), 2, 2, ["b", "c"])
+    ]
+
+
+def test_the_lift_of_two_diagnoses_counts_patients(run):
+    coded = {7: (1, 2), 8: (2, 1), 9: (1, 2), 10: (1, 1), 11: (2, None)}
+    people = [person(pat_id1=n) for n in coded]
+    charges = [charge(chg_id=n, pat_id1=n, tpg_id1=a, tpg_id2=b) for n, (a, b) in coded.items()]
+    assert run("diagnosis_pairs", patient=people, charge=charges * 2) == [(1, 2, 3, 4, 4, 15 / 16)]
+
+
+def test_staying_with_a_provider_is_no_handoff(run):
+    seen = ({"app_dttm": later(n), "staff_id": who} for n, who in enumerate([40, 41, 41, 40]))
+    half = pytest.approx(0.5)
+    assert run("provider_handoff_rank", **slips(*seen)) == [(40, 1, 1, half), (41, 1, 1, half)]
+
+
+def test_last_names_match_within_one_edit_and_a_swap_is_two(run):
+    people = [
+        person(),
+        person(pat_id1=8, last_name=" river", mrns=["500002"]),
+        person(pat_id1=9, last_name="RIVERS"),
+        person(pat_id1=10, last_name="RIVRE"),
+    ]
+    found = run("duplicate_patient_candidates", patient=people)
+    assert found == [(7, 8, 0, False), (7, 9, 1, True), (8, 9, 1, False)]
