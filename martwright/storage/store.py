@@ -8,6 +8,7 @@ folders that make up each table. Folders that no such file lists are never read.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
@@ -52,10 +53,22 @@ class Store:
         self.version = 0
         self._tables: dict[str, list[Segment]] = {}
         self._progress: dict[str, Position] = {}
-        if version:
+        if version := self._newest_version() if version is None else version:
             self._load(_commit_name(version))
-        elif version is None and (names := self._commits.names()):
-            self._load(names[-1])
+
+    def _newest_version(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last of however many."""
+
+        def is_missing(version: int) -> bool:
+            return not (self._commits / _commit_name(version)).exists()
+
+        if is_missing(1):
+            # The store is new, or its oldest commits have been archived.
+            return max((int(name.partition(".")[0]) for name in self._commits.names()), default=0)
+        beyond = 2
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
 
     def _load(self, file_name: str) -> None:
         commit = json.loads((self._commits / file_name).read_text())

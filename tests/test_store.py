@@ -57,6 +57,24 @@ def test_earlier_deltas_stay_readable_by_version(spark, tmp_path, reopen, ids):
     assert values_of(Store(spark, str(tmp_path), version=1).read(PLAIN.delta), "id") == [1]
 
 
+def test_the_newest_commit_is_found_without_listing_them_all(reopen, monkeypatch):
+    store = reopen()
+    monkeypatch.delattr(Location, "names")
+    for position in range(1, 19):
+        with store.commit() as changes:
+            changes.record("writer", position)
+        assert reopen().progress("writer") == position
+
+
+def test_a_store_opens_after_its_oldest_commits_were_archived(tmp_path, reopen):
+    for position in range(1, 5):
+        with reopen().commit() as changes:
+            changes.record("writer", position)
+    for commit in sorted((tmp_path / "commits").glob("*.json"))[:2]:
+        commit.rename(tmp_path / commit.name)
+    assert reopen().progress("writer") == 4
+
+
 def test_nothing_of_a_stopped_commit_is_visible(reopen, ids):
     reopen().publish(PLAIN, ids(1))
     with pytest.raises(KeyboardInterrupt), reopen().commit() as changes:
