@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from martwright.functions.rules import first_label
 from martwright.functions.times import moment
 from martwright.marts.charges import CHARGES
-from martwright.marts.diagnoses import DIAGNOSES
+from martwright.marts.diagnoses import DIAGNOSES, UsualTexts
 from martwright.operators.differences import net_difference, without_rows
 from martwright.operators.frames import stack, stage
 from martwright.operators.joins import drop_matching, keep_matching
@@ -86,7 +86,9 @@ def _reconcile_diagnoses(work: Workspace, changes: Changes) -> None:
     if not work.store.holds(DIAGNOSES):
         return
     fresh = DIAGNOSES.conform(work.stamp(work.diagnosis_rows(changes.read(CHARGES))))
-    added, removed = net_difference(fresh, work.diagnoses)
+    texts = UsualTexts(work.sources.diagnosis_book)
+    difference = net_difference(texts.left_out(fresh), texts.left_out(work.diagnoses))
+    added, removed = (DIAGNOSES.conform(texts.restored(rows)) for rows in difference)
     years = partitions_of(DIAGNOSES, stack([added, removed]))
     kept = without_rows(work.store.read(DIAGNOSES, years), removed)
     changes.replace(DIAGNOSES, stack([kept, added]), years)

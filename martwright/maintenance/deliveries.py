@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from martwright.marts.listing import DELIVERED_MARTS
 from martwright.operators.differences import net_difference, without_rows
 from martwright.session import side_by_side
-from martwright.storage.folders import Location, unique_name
+from martwright.storage.folders import Location, compressed, unique_name
 from martwright.storage.store import Store, partitions_of
 from martwright.storage.tables import Table
 
@@ -78,7 +78,7 @@ def deliver(store: Store) -> int:
     def write(mart: Table) -> list[tuple[str, int]]:
         counts = []
         for part, rows in zip((mart.added, mart.removed), _changes_since(store, mart, sent)):
-            rows.write.parquet((folder / files / part.name).path)
+            compressed(rows).parquet((folder / files / part.name).path)
             counts.append((part.name, rows.count()))
         return counts
 
@@ -121,7 +121,9 @@ def receive(receiver: Store, outbox: Outbox, number: int) -> None:
                 touched = partitions_of(copy, removed)
                 changes.replace(copy, without_rows(receiver.read(copy, touched), removed), touched)
             if counts[mart.added.name]:
-                changes.append(copy, parts[mart.added].withColumn("run_number", F.lit(number)))
+                added = parts[mart.added].withColumn("run_number", F.lit(number))
+                # The first delivery is copied from the sender's partitions as they lie.
+                changes.append(copy, added, arranged=number == 1)
 
         side_by_side(receiver.spark, apply, DELIVERED_MARTS)
         changes.record("deliveries", number)

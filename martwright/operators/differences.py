@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.bitmaps import bitmap_of, sift
 from martwright.operators.frames import stack, stage
 
+# A bitmap of this many hash values takes at most 16 MB.
+_HASH_VALUES = 1 << 27
+
 
 def net_difference(gained: DataFrame, lost: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows added and the rows removed, once equal gains and losses have cancelled out."""
@@ -18,9 +22,18 @@ def net_difference(gained: DataFrame, lost: DataFrame) -> tuple[DataFrame, DataF
 
 
 def without_rows(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows that equal no unwanted one. Nulls equal each other."""
+    """The rows that equal no unwanted one. Nulls equal each other.
+
+    Only rows that share a hash value with an unwanted one are shuffled and compared in full. Both
+    tables are read twice, so they should be on disk.
+    """
     content = F.struct(*_content(unwanted))
-    return rows.join(unwanted.select(content.alias("_row")), content == F.col("_row"), "left_anti")
+    hashed = F.pmod(F.xxhash64(*_content(unwanted)), F.lit(_HASH_VALUES))
+    bitmap = bitmap_of(unwanted, hashed)
+    cleared = sift(rows, hashed, bitmap).join(
+        unwanted.select(content.alias("_row")), content == F.col("_row"), "left_anti"
+    )
+    return stack([sift(rows, hashed, bitmap, "left_anti"), cleared])
 
 
 def _content(rows: DataFrame) -> list[str]:

@@ -32,7 +32,7 @@ from martwright.plans.views import Publication
 from martwright.plans.workspace import Options, Workspace
 from martwright.session import side_by_side
 from martwright.settings import Site
-from martwright.storage.store import Changes, Store, arrange
+from martwright.storage.store import Changes, Store
 from martwright.storage.tables import Table
 
 log = logging.getLogger(__name__)
@@ -62,9 +62,8 @@ def _extend_visits(work: Workspace, changes: Changes) -> None:
 
 
 def append_charges(work: Workspace, changes: Changes, links: DataFrame) -> None:
-    """Add linked charges to the mart and its delta, arranging them before texts widen them."""
-    rows = work.stamp(work.charge_rows(arrange(CHARGES, links)))
-    changes.append(CHARGES, rows, as_delta=True, arranged=True)
+    """Add linked charges to the mart and its delta."""
+    changes.append(CHARGES, work.stamp(work.charge_rows(links)), as_delta=True)
 
 
 def _extend_charges(work: Workspace, changes: Changes) -> None:
