@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.rules import first_label
+from martwright.functions.text import fingerprint
 from martwright.functions.times import moment
 from martwright.marts.charges import CHARGES
 from martwright.marts.diagnoses import DIAGNOSES, UsualTexts
 from martwright.operators.differences import net_difference, without_rows
 from martwright.operators.frames import stack, stage
-from martwright.operators.joins import drop_matching, keep_matching
+from martwright.operators.incremental import all_but, cut_down_to
 from martwright.plans.views import update_views
 from martwright.plans.workspace import DEFAULTS, Options, Workspace
 from martwright.storage.store import Changes, partitions_of
@@ -26,11 +27,13 @@ from martwright.storage.store import Changes, partitions_of
 def compare_by_key(stored: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
     """Per key, the action that turns its stored rows into its fresh ones, and both row counts.
 
-    Rows are compared on everything but run_date, with nulls equal.
+    Rows are compared on everything but run_date, with nulls equal. Only their keys and
+    fingerprints are shuffled.
     """
     content = [name for name in stored.columns if name != "run_date"]
     sides = stack([stored.withColumn("old", F.lit(True)), fresh.withColumn("old", F.lit(False))])
-    per_row = sides.groupBy(content).agg(
+    prints = sides.select(key, "old", fingerprint(*content).alias("content")).repartition(key)
+    per_row = prints.groupBy(key, "content").agg(
         F.count_if("old").alias("before"), F.count_if(~F.col("old")).alias("after")
     )
     before, after = F.sum("before"), F.sum("after")
@@ -52,12 +55,13 @@ def merge_charge_corrections(work: Workspace, stored_visits: bool = False) -> Da
     fresh = stage(_as_of_today(work, stored_visits).charges)
     actions = stage(compare_by_key(stored, fresh, "chg_id"))
     changed = stage(actions.where(F.col("action") != "keep").select("chg_id"))
-    outgoing, incoming = (keep_matching(rows, changed, "chg_id") for rows in (stored, fresh))
+    outgoing, incoming = (cut_down_to(rows, changed, "chg_id") for rows in (stored, fresh))
     if years := partitions_of(CHARGES, stack([outgoing, incoming])):
-        kept = drop_matching(store.read(CHARGES, years), changed, "chg_id")
+        kept = all_but(store.read(CHARGES, years), changed, "chg_id")
         with store.commit() as changes:
-            changes.journal(CHARGES, added=incoming, removed=outgoing)
-            changes.replace(CHARGES, stack([kept, changes.read(CHARGES.delta)]), years)
+            changes.replace(CHARGES, kept, years)
+            changes.append(CHARGES, incoming, as_delta=True)
+            changes.append(CHARGES.removed, outgoing)
             _reconcile_diagnoses(work, changes)
     update_views(store)
     return actions

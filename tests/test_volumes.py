@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from martwright import Store
 from martwright.maintenance.corrections import merge_charge_corrections
 from martwright.maintenance.deliveries import Outbox, catch_up, deliver
+from martwright.marts.charges import CHARGES
 from martwright.marts.diagnoses import DIAGNOSES
-from martwright.operators import differences
+from martwright.operators import differences, incremental
 from martwright.operators.bitmaps import bitmap_of, sift
 from martwright.plans.refresh import refresh
 from tests.plain_clinic import charge
@@ -83,3 +84,22 @@ def test_a_repair_notices_new_diagnosis_texts_without_shuffling_them(clinic, mov
     assert rows_of(stamped) == [(1, "Tumour", 1), (2, None, 2)]
     assert values_of(work.store.read(DIAGNOSES.removed), "diag_desc") == ["Pain"]
     assert not carrying(moved, "pat_id1", "diag_desc")
+
+
+def test_a_merge_shuffles_no_described_charge(clinic, moved):
+    refresh(clinic(charge=[charge(), charge(chg_id=56, modifier1="a")]), CHARGES)
+    work = clinic(charge=[charge(), charge(chg_id=56, modifier2="a")])
+    assert rows_of(merge_charge_corrections(work)) == [(55, "keep", 1, 1), (56, "update", 1, 1)]
+    assert not carrying(moved, "chg_id", "cpt_desc")
+
+
+@pytest.mark.parametrize("most_blocks", [1, 1000])
+def test_a_large_batch_splits_history_exactly_however_sparse(spark, monkeypatch, most_blocks):
+    monkeypatch.setattr(incremental, "_MOST_IDS_BROADCAST", 2)
+    monkeypatch.setattr(incremental, "_MOST_BITMAP_BLOCKS", most_blocks)
+    batch, history = (
+        frame(spark, "id bigint", [(number,) for number in numbers])
+        for numbers in ([None, 0, 5, 5, 4000, 9000], [None, -1, 0, 5, 5, 6, 4000, 4001])
+    )
+    assert values_of(incremental.cut_down_to(history, batch, "id"), "id") == [0, 5, 5, 4000]
+    assert values_of(incremental.all_but(history, batch, "id"), "id") == [None, -1, 6, 4001]
