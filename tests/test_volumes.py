@@ -13,8 +13,11 @@ from martwright.marts.charges import CHARGES
 from martwright.marts.diagnoses import DIAGNOSES
 from martwright.operators import differences, incremental
 from martwright.operators.bitmaps import bitmap_of, sift
+from martwright.operators.sequences import numbered
 from martwright.plans.refresh import refresh
-from tests.plain_clinic import charge
+from martwright.research.model import load_model
+from martwright.research.model_tables import CONDITION_OCCURRENCE
+from tests.plain_clinic import charge, person
 from tests.support import frame, rows_of, values_of
 
 
@@ -103,3 +106,22 @@ def test_a_large_batch_splits_history_exactly_however_sparse(spark, monkeypatch,
     )
     assert values_of(incremental.cut_down_to(history, batch, "id"), "id") == [0, 5, 5, 4000]
     assert values_of(incremental.all_but(history, batch, "id"), "id") == [None, -1, 6, 4001]
+
+
+def test_numbering_a_table_takes_one_shuffle_and_one_sort(spark, many_tasks, moved):
+    rows = spark.range(1000, numPartitions=5).selectExpr("id * 7 % 1000 AS rank")
+    counted = numbered(rows, ["rank"], "position")
+    assert carrying([*moved, *moves_in(counted)], "rank") == 2
+    assert rows_of(counted) == [(rank, rank + 1) for rank in range(1000)]
+
+
+def test_the_model_numbers_its_rows_person_by_person(clinic):
+    ids = range(20, 32)
+    work = clinic(
+        patient=[person(pat_id1=n) for n in ids],
+        charge=[charge(chg_id=n, pat_id1=n, tpg_id2=2) for n in ids],
+    )
+    load_model(work)
+    stored = work.store.read(CONDITION_OCCURRENCE)
+    in_order = list(enumerate(sorted([*ids, *ids]), start=1))
+    assert rows_of(stored, "condition_occurrence_id", "person_id") == in_order
