@@ -125,3 +125,9 @@ def test_the_model_numbers_its_rows_person_by_person(clinic):
     stored = work.store.read(CONDITION_OCCURRENCE)
     in_order = list(enumerate(sorted([*ids, *ids]), start=1))
     assert rows_of(stored, "condition_occurrence_id", "person_id") == in_order
+
+
+def test_the_model_derives_its_conditions_once(clinic, configure, written_plans):
+    configure({"spark.sql.maxMetadataStringLength": 2000})
+    load_model(clinic())
+    assert sum("explode(array(tpg_id1" in plan for plan in written_plans) == 1
