@@ -37,11 +37,19 @@ def purge(work: Workspace) -> DataFrame:
             doomed = keep_matching(store.read(table), unwanted, "pat_id1")
             if touched := partitions_of(table, doomed):
                 rest = drop_matching(store.read(table, touched), unwanted, "pat_id1")
-                changes.replace(table, rest, touched)
+                changes.replace(table, rest, touched, arranged=True)
                 if table in DELIVERED_MARTS:
-                    changes.append(table.removed, doomed)
+                    changes.append(table.removed, doomed, arranged=True)
 
-        side_by_side(work.spark, clear, GROWING_MARTS + DELTAS)
+        # After a first load a delta is its whole mart, whose files are then rewritten only once.
+        twins = {
+            mart.delta: mart
+            for mart in DELIVERED_MARTS
+            if store.holds(mart) and store.paths(mart.name) == store.paths(mart.delta.name)
+        }
+        side_by_side(work.spark, clear, [t for t in GROWING_MARTS + DELTAS if t not in twins])
+        for delta, mart in twins.items():
+            changes.mirror(delta, mart)
     update_views(store)
 
     counts = stack(

@@ -1,6 +1,7 @@
 """Wide rows stay out of the shuffles and sorts that can do without them."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -9,14 +10,16 @@ from pyspark.sql import functions as F
 from martwright import Store
 from martwright.maintenance.corrections import merge_charge_corrections
 from martwright.maintenance.deliveries import Outbox, catch_up, deliver
+from martwright.maintenance.purge import purge
 from martwright.marts.charges import CHARGES
 from martwright.marts.diagnoses import DIAGNOSES
 from martwright.operators import differences, incremental
 from martwright.operators.bitmaps import bitmap_of, sift
 from martwright.operators.sequences import numbered
-from martwright.plans.refresh import refresh
+from martwright.plans.refresh import refresh, refresh_all
 from martwright.research.model import load_model
 from martwright.research.model_tables import CONDITION_OCCURRENCE
+from martwright.settings import PatientRules
 from tests.plain_clinic import charge, person
 from tests.support import frame, rows_of, values_of
 
@@ -131,3 +134,15 @@ def test_the_model_derives_its_conditions_once(clinic, configure, written_plans)
     configure({"spark.sql.maxMetadataStringLength": 2000})
     load_model(clinic())
     assert sum("explode(array(tpg_id1" in plan for plan in written_plans) == 1
+
+
+def test_a_purge_rewrites_each_row_once_and_where_it_lies(clinic, moved):
+    work = clinic(
+        patient=[person(), person(pat_id1=8)], charge=[charge(), charge(chg_id=56, pat_id1=8)]
+    )
+    refresh_all(work)
+    moved.clear()
+    purge(work := work.next_run(site=replace(work.site, patients=PatientRules(ids=(7,)))))
+    assert not carrying(moved, "visit_key")
+    assert work.store.paths(CHARGES.delta.name) == work.store.paths(CHARGES.name)
+    assert values_of(work.charges, "chg_id") == [56]
