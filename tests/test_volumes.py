@@ -13,7 +13,7 @@ from martwright.maintenance.deliveries import Outbox, catch_up, deliver
 from martwright.maintenance.purge import purge
 from martwright.marts.charges import CHARGES
 from martwright.marts.diagnoses import DIAGNOSES
-from martwright.operators import differences, incremental
+from martwright.operators import differences, incremental, neighbours
 from martwright.operators.bitmaps import bitmap_of, sift
 from martwright.operators.sequences import numbered
 from martwright.plans.refresh import refresh, refresh_all
@@ -21,7 +21,7 @@ from martwright.research.model import load_model
 from martwright.research.model_tables import CONDITION_OCCURRENCE
 from martwright.settings import PatientRules
 from tests.plain_clinic import charge, person
-from tests.support import frame, rows_of, values_of
+from tests.support import frame, plan_of, rows_of, values_of
 
 
 def moves_in(rows):
@@ -146,3 +146,12 @@ def test_a_purge_rewrites_each_row_once_and_where_it_lies(clinic, moved):
     assert not carrying(moved, "visit_key")
     assert work.store.paths(CHARGES.delta.name) == work.store.paths(CHARGES.name)
     assert values_of(work.charges, "chg_id") == [56]
+
+
+def test_twice_the_subsets_are_searched_by_twice_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_PROBES_PER_TASK", 8)
+    for count in (500, 1000):
+        sets = spark.range(count).selectExpr("id AS owner", "array(id, id + 1, id + 2) AS items")
+        plan = plan_of(neighbours.nearest_sets(sets, 5, 0.4))
+        for key in ("owner", "items"):
+            assert re.search(rf"hashpartitioning\({key}#\w+, {count}\)", plan)
