@@ -20,14 +20,19 @@ from pyspark.sql import functions as F
 from martwright.functions.times import moment
 from martwright.marts.charges import CHARGES, finalized_charges
 from martwright.marts.codes import CODES
-from martwright.marts.diagnoses import DIAGNOSES, DIAGNOSIS_FACT
+from martwright.marts.diagnoses import (
+    DIAGNOSES,
+    DIAGNOSIS_FACT,
+    coded_diagnoses,
+    describe_diagnoses,
+)
 from martwright.marts.drugs import CHARTING_KEY, DRUGS, as_charted, with_charting_key
 from martwright.marts.listing import DELTAS, MARTS, REBUILT_MARTS, UPSTREAM
 from martwright.marts.patients import PATIENTS
 from martwright.marts.visits import VISITS
 from martwright.operators.frames import stack, staged
 from martwright.operators.incremental import cut_down_to, high_water_mark, unseen_keys
-from martwright.operators.joins import drop_matching
+from martwright.operators.joins import never_broadcast
 from martwright.plans.views import Publication
 from martwright.plans.workspace import Options, Workspace
 from martwright.session import side_by_side
@@ -77,14 +82,19 @@ def _extend_charges(work: Workspace, changes: Changes) -> None:
         append_charges(work, changes, near.linked(rows))
 
 
-def append_diagnoses(work: Workspace, changes: Changes, found: DataFrame) -> None:
-    """Add to the mart and its delta the rows of patient-day diagnoses that it does not know."""
+def append_diagnoses(work: Workspace, changes: Changes, links: DataFrame) -> None:
+    """Add to the mart and its delta the linked charges' patient-day diagnoses that it lacks.
+
+    Texts are added after the comparison, to keep them out of its shuffle.
+    """
     if not work.store.holds(DIAGNOSES):
-        changes.append(DIAGNOSES, found, as_delta=True)
+        changes.append(DIAGNOSES, work.stamp(work.diagnosis_rows(links)), as_delta=True)
         return
-    with staged(found) as found:
+    with staged(coded_diagnoses(links)) as found:
         known = cut_down_to(work.store.read_around(DIAGNOSES, found), found, "pat_id1")
-        changes.append(DIAGNOSES, drop_matching(found, known, DIAGNOSIS_FACT), as_delta=True)
+        new = found.join(never_broadcast(known), list(DIAGNOSIS_FACT), "left_anti")
+        rows = describe_diagnoses(new, work.sources.diagnosis_book)
+        changes.append(DIAGNOSES, work.stamp(rows), as_delta=True)
 
 
 def _extend_diagnoses(work: Workspace, changes: Changes) -> None:
@@ -95,10 +105,9 @@ def _extend_diagnoses(work: Workspace, changes: Changes) -> None:
     (edition,) = work.sources.diagnosis_book.select(F.bit_xor(F.xxhash64("tpg_id"))).first()
     reader = f"diagnoses from charges, dictionary {edition}"
     if store.holds(CHARGES) and (read_up_to := store.progress(reader)):
-        found = work.stamp(work.diagnosis_rows(store.read_since(CHARGES, read_up_to)))
+        append_diagnoses(work, changes, store.read_since(CHARGES, read_up_to))
     else:
-        found = work.derive(DIAGNOSES)
-    append_diagnoses(work, changes, found)
+        append_diagnoses(work, changes, work.charges)
     changes.record(reader, version)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from martwright.marts.charges import CHARGES
-from martwright.marts.diagnoses import DIAGNOSES, DIAGNOSIS_FACT
+from martwright.marts.diagnoses import DIAGNOSES, DIAGNOSIS_FACT, UsualTexts
 from martwright.marts.drugs import DRUGS
 from martwright.marts.patients import PATIENTS
 from martwright.marts.visits import VISITS
@@ -61,8 +61,7 @@ def follow_diagnoses(work: Workspace, streams: Sources) -> DataStreamWriter:
 
     def merge(batch: DataFrame, changes: Changes) -> None:
         with _with_patients_of(work, batch).around_charges(batch) as near:
-            found = near.diagnosis_rows(near.billable_links(batch))
-            append_diagnoses(work, changes, work.stamp(found))
+            append_diagnoses(work, changes, near.billable_links(batch))
 
     return apply_batches(streams.charge, work.store, DIAGNOSES.name, merge)
 
@@ -80,5 +79,7 @@ def follow_administrations(work: Workspace, streams: Sources) -> DataStreamWrite
 
 def diagnosis_facts(diagnoses: DataFrame) -> DataFrame:
     """Each patient-day diagnosis once. Which visit keys it has depends on the batches."""
-    described = diagnoses.groupBy(*DIAGNOSIS_FACT, "diag_code", "diag_desc")
-    return described.agg(F.min("visit_key").alias("visit_key"))
+    texts = UsualTexts(diagnoses)
+    facts = texts.left_out(diagnoses).groupBy(*DIAGNOSIS_FACT, "other_texts")
+    described = texts.restored(facts.agg(F.min("visit_key").alias("visit_key")))
+    return described.select(*DIAGNOSIS_FACT, "diag_code", "diag_desc", "visit_key")

@@ -20,7 +20,8 @@ from martwright.plans.refresh import refresh, refresh_all
 from martwright.research.model import load_model
 from martwright.research.model_tables import CONDITION_OCCURRENCE
 from martwright.settings import PatientRules
-from tests.plain_clinic import charge, person
+from martwright.streaming.marts import diagnosis_facts
+from tests.plain_clinic import SEEN, charge, person
 from tests.support import frame, plan_of, rows_of, values_of
 
 
@@ -155,3 +156,10 @@ def test_twice_the_subsets_are_searched_by_twice_the_tasks(spark, monkeypatch):
         plan = plan_of(neighbours.nearest_sets(sets, 5, 0.4))
         for key in ("owner", "items"):
             assert re.search(rf"hashpartitioning\({key}#\w+, {count}\)", plan)
+
+
+def test_diagnosis_facts_are_grouped_without_their_texts(clinic):
+    refresh(work := clinic(charge=[charge(), charge(chg_id=56, sch_id=None)]), DIAGNOSES)
+    facts = diagnosis_facts(work.diagnoses)
+    assert not carrying(moves_in(facts), "diag_desc")
+    assert rows_of(facts) == [(7, SEEN.date(), 1, "TU1", "Tumour", "20210304-7")]
