@@ -52,18 +52,24 @@ def _rebuild_codes(work: Workspace, changes: Changes) -> None:
     changes.replace(CODES, work.derive(CODES))
 
 
+def _add_slips(work: Workspace, changes: Changes, slips: DataFrame) -> None:
+    rows = work.stamp(work.visit_rows(slips, arranged=True))
+    changes.append(VISITS, rows, as_delta=True, arranged=True)
+
+
 def append_visits(work: Workspace, changes: Changes, slips: DataFrame, stored: DataFrame) -> None:
     """Add to the mart and its delta the rows of those slips that are not `stored`."""
     new = unseen_keys(slips.select("sch_set_id").distinct(), stored, "sch_set_id")
     with staged(new) as new, work.around_slips(new) as near:
-        changes.append(VISITS, work.stamp(near.visit_rows(new)), as_delta=True)
+        _add_slips(near, changes, new)
 
 
 def _extend_visits(work: Workspace, changes: Changes) -> None:
+    slips = work.qualifying(work.sources.vw_schedule)
     if work.store.holds(VISITS):
-        append_visits(work, changes, work.qualifying(work.sources.vw_schedule), work.visits)
+        append_visits(work, changes, slips, work.visits)
     else:
-        changes.append(VISITS, work.derive(VISITS), as_delta=True)
+        _add_slips(work, changes, slips)
 
 
 def append_charges(work: Workspace, changes: Changes, links: DataFrame) -> None:

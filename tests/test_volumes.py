@@ -13,6 +13,7 @@ from martwright.maintenance.deliveries import Outbox, catch_up, deliver
 from martwright.maintenance.purge import purge
 from martwright.marts.charges import CHARGES
 from martwright.marts.diagnoses import DIAGNOSES
+from martwright.marts.visits import VISITS
 from martwright.operators import differences, incremental, neighbours
 from martwright.operators.bitmaps import bitmap_of, sift
 from martwright.operators.sequences import numbered
@@ -21,7 +22,7 @@ from martwright.research.model import load_model
 from martwright.research.model_tables import CONDITION_OCCURRENCE
 from martwright.settings import PatientRules
 from martwright.streaming.marts import diagnosis_facts
-from tests.plain_clinic import SEEN, charge, person
+from tests.plain_clinic import SEEN, appointment, charge, person, revision
 from tests.support import frame, plan_of, rows_of, values_of
 
 
@@ -163,3 +164,13 @@ def test_diagnosis_facts_are_grouped_without_their_texts(clinic):
     facts = diagnosis_facts(work.diagnoses)
     assert not carrying(moves_in(facts), "diag_desc")
     assert rows_of(facts) == [(7, SEEN.date(), 1, "TU1", "Tumour", "20210304-7")]
+
+
+def test_visits_are_deduplicated_and_arranged_in_one_shuffle(clinic, moved):
+    work = clinic(
+        schedule_rev=[revision(), revision(sch_id=2)],
+        vw_schedule=[appointment(), appointment(sch_id=2, short_desc="Seen again")],
+    )
+    refresh(work, VISITS)
+    assert values_of(work.visits, "visit_key") == ["20210304-7"]
+    assert carrying(moved, "activity_desc") == 1 and not carrying(moved, "visit_key")
