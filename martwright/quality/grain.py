@@ -10,8 +10,8 @@ from martwright.marts.codes import CODES
 from martwright.marts.drugs import DRUGS
 from martwright.marts.patients import PATIENTS
 from martwright.marts.visits import VISITS
-from martwright.operators.frames import stack
-from martwright.operators.joins import keep_matching
+from martwright.operators.frames import stack, stage
+from martwright.operators.incremental import cut_down_to
 from martwright.plans.workspace import DEFAULTS, Options, Workspace
 
 INTENDED_KEYS = {
@@ -24,7 +24,7 @@ INTENDED_KEYS = {
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Each key that has several rows, with the columns in which they differ.
+    """Each id that has several rows, with the columns in which they differ.
 
     The repeats are found from the key column alone, and only their rows are compared in full.
     """
@@ -32,10 +32,10 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     def differs(name: str) -> Column:
         return F.expr(f"min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*))")
 
-    repeats = rows.groupBy(key).count().where(F.col("count") > 1)
+    repeats = stage(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
     names = F.array(*(F.when(differs(name), name) for name in sorted(rows.columns)))
     return (
-        keep_matching(rows, repeats, key)
+        cut_down_to(rows, repeats, key)
         .groupBy(F.col(key).alias("key_value"))
         .agg(F.count("*").alias("row_count"), F.array_compact(names).alias("differing_columns"))
     )

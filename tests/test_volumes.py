@@ -16,8 +16,10 @@ from martwright.marts.diagnoses import DIAGNOSES
 from martwright.marts.visits import VISITS
 from martwright.operators import differences, incremental, neighbours
 from martwright.operators.bitmaps import bitmap_of, sift
+from martwright.operators.frames import stage
 from martwright.operators.sequences import numbered
 from martwright.plans.refresh import refresh, refresh_all
+from martwright.quality.grain import repeated_keys
 from martwright.research.model import load_model
 from martwright.research.model_tables import CONDITION_OCCURRENCE
 from martwright.settings import PatientRules
@@ -174,3 +176,11 @@ def test_visits_are_deduplicated_and_arranged_in_one_shuffle(clinic, moved):
     refresh(work, VISITS)
     assert values_of(work.visits, "visit_key") == ["20210304-7"]
     assert carrying(moved, "activity_desc") == 1 and not carrying(moved, "visit_key")
+
+
+def test_the_grain_audit_shuffles_only_the_rows_of_repeated_keys(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = stage(frame(spark, "id bigint, note string", [(1, "a"), (1, "b"), (2, "c")]))
+    repeats = repeated_keys(rows, "id")
+    assert "SortMergeJoin" not in plan_of(repeats)
+    assert rows_of(repeats) == [(1, 2, ["note"])]
