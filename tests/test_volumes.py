@@ -184,3 +184,20 @@ def test_the_grain_audit_shuffles_only_the_rows_of_repeated_keys(spark, configur
     repeats = repeated_keys(rows, "id")
     assert "SortMergeJoin" not in plan_of(repeats)
     assert rows_of(repeats) == [(1, 2, ["note"])]
+
+
+def test_a_large_batch_of_charges_finds_its_visits_without_shuffling_them(
+    clinic, configure, monkeypatch, moved
+):
+    work = clinic(
+        schedule_rev=[revision(sch_id=n, sch_set_id=n) for n in (1, 2, 3, 4)],
+        vw_schedule=[appointment(sch_id=n) for n in (1, 2, 3, 4)],
+        charge=[charge(chg_id=n, sch_id=n) for n in (1, 2, 4)],
+    )
+    refresh(work, VISITS)
+    moved.clear()
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(incremental, "_MOST_IDS_BROADCAST", 2)
+    with work.around_charges(work.sources.charge) as near:
+        assert not carrying([*moved, *moves_in(near.visits)], "activity")
+        assert values_of(near.visits, "sch_set_id") == [1, 2, 4]
