@@ -134,13 +134,14 @@ def append_doses(
 def _extend_drugs(work: Workspace, changes: Changes) -> None:
     stored, chartings = work.store.read(DRUGS), work.sources.pharm_adm
     if not work.store.holds(DRUGS):
-        changes.append(DRUGS, work.derive(DRUGS))
+        changes.append(DRUGS, work.stamp(work.drug_rows(chartings, arranged=True)), arranged=True)
     elif work.site.drugs.accept_late_doses:
         append_doses(work, changes, chartings, stored)
     else:
         mark = high_water_mark(stored, "adm_start_dttm", moment(work.site.history_floor))
         with staged(work.given(chartings).where(F.col("adm_dttm") > mark)) as batch:
-            changes.append(DRUGS, work.stamp(work.around_chartings(batch).drug_rows(batch)))
+            doses = work.around_chartings(batch).drug_rows(batch, arranged=True)
+            changes.append(DRUGS, work.stamp(doses), arranged=True)
 
 
 _STEPS: dict[Table, Callable[[Workspace, Changes], object]] = {

@@ -13,6 +13,7 @@ from martwright.maintenance.deliveries import Outbox, catch_up, deliver
 from martwright.maintenance.purge import purge
 from martwright.marts.charges import CHARGES
 from martwright.marts.diagnoses import DIAGNOSES
+from martwright.marts.drugs import DRUGS
 from martwright.marts.visits import VISITS
 from martwright.operators import differences, incremental, neighbours
 from martwright.operators.bitmaps import bitmap_of, sift
@@ -24,7 +25,7 @@ from martwright.research.model import load_model
 from martwright.research.model_tables import CONDITION_OCCURRENCE
 from martwright.settings import PatientRules
 from martwright.streaming.marts import diagnosis_facts
-from tests.plain_clinic import SEEN, appointment, charge, person, revision
+from tests.plain_clinic import SEEN, appointment, charge, charting, person, revision
 from tests.support import frame, plan_of, rows_of, values_of
 
 
@@ -201,3 +202,11 @@ def test_a_large_batch_of_charges_finds_its_visits_without_shuffling_them(
     with work.around_charges(work.sources.charge) as near:
         assert not carrying([*moved, *moves_in(near.visits)], "activity")
         assert values_of(near.visits, "sch_set_id") == [1, 2, 4]
+
+
+def test_doses_are_arranged_before_labels_widen_them(clinic, moved):
+    later = charting(rxa_set_id=2, adm_dttm=SEEN.replace(day=5))
+    refresh(clinic(), DRUGS)
+    refresh(work := clinic(pharm_adm=[charting(), later, later]), DRUGS)
+    assert values_of(work.drugs, "rxa_set_id") == [1, 2]
+    assert not carrying(moved, "rxa_set_id", "drug_label")
