@@ -20,6 +20,7 @@ from martwright.operators.bitmaps import bitmap_of, sift
 from martwright.operators.frames import stage
 from martwright.operators.sequences import numbered
 from martwright.plans.refresh import refresh, refresh_all
+from martwright.plans.views import publish_views
 from martwright.quality.grain import repeated_keys
 from martwright.research.model import load_model
 from martwright.research.model_tables import CONDITION_OCCURRENCE
@@ -210,3 +211,10 @@ def test_doses_are_arranged_before_labels_widen_them(clinic, moved):
     refresh(work := clinic(pharm_adm=[charting(), later, later]), DRUGS)
     assert values_of(work.drugs, "rxa_set_id") == [1, 2]
     assert not carrying(moved, "rxa_set_id", "drug_label")
+
+
+def test_published_views_read_tightly_compressed_files(spark, clinic):
+    refresh(work := clinic(), VISITS)
+    publish_views(work.store, "compressed_marts")
+    files = spark.table("compressed_marts.visits").inputFiles()
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
