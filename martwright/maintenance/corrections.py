@@ -71,9 +71,9 @@ def backfill_year(work: Workspace, year: int, stored_visits: bool = False) -> No
     """Replace one service year of the stored charge mart by what the sources now say."""
     done = F.col("proc_dttm")
     in_year = (done >= moment(datetime(year, 1, 1))) & (done < moment(datetime(year + 1, 1, 1)))
-    fresh = _as_of_today(work, stored_visits)
-    rows = fresh.charge_rows(fresh.billable_links(work.sources.charge.where(in_year)))
-    with work.store.commit() as changes:
+    fresh, charge = _as_of_today(work, stored_visits), work.sources.charge.where(in_year)
+    with fresh.around_charges(charge) as near, work.store.commit() as changes:
+        rows = near.charge_rows(near.billable_links(charge))
         written = changes.replace(CHARGES, work.stamp(rows), [year])
         changes.journal(CHARGES, *net_difference(written, work.store.read(CHARGES, [year])))
         _reconcile_diagnoses(work, changes)

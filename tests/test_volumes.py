@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from martwright import Store
-from martwright.maintenance.corrections import merge_charge_corrections
+from martwright import Store, Workspace
+from martwright.maintenance.corrections import backfill_year, merge_charge_corrections
 from martwright.maintenance.deliveries import Outbox, catch_up, deliver
 from martwright.maintenance.purge import purge
 from martwright.marts.charges import CHARGES
@@ -218,3 +218,21 @@ def test_published_views_read_tightly_compressed_files(spark, clinic):
     publish_views(work.store, "compressed_marts")
     files = spark.table("compressed_marts.visits").inputFiles()
     assert files and all(file.endswith(".zstd.parquet") for file in files)
+
+
+def test_a_backfill_links_only_the_visits_that_its_year_names(clinic, monkeypatch):
+    work = clinic(
+        schedule_rev=[revision(), revision(sch_id=2, sch_set_id=20)],
+        vw_schedule=[appointment(), appointment(sch_id=2)],
+        charge=[charge(), charge(chg_id=56, sch_id=2, proc_dttm=SEEN.replace(year=2015))],
+    )
+    offered, link = [], Workspace.linked
+
+    def record_and_link(near, finalized):
+        offered.extend(values_of(near.visits, "sch_set_id"))
+        return link(near, finalized)
+
+    monkeypatch.setattr(Workspace, "linked", record_and_link)
+    backfill_year(work, 2021)
+    assert offered == [10]
+    assert rows_of(work.charges, "chg_id", "visit_key") == [(55, "20210304-7")]
