@@ -236,3 +236,10 @@ def test_a_backfill_links_only_the_visits_that_its_year_names(clinic, monkeypatc
     backfill_year(work, 2021)
     assert offered == [10]
     assert rows_of(work.charges, "chg_id", "visit_key") == [(55, "20210304-7")]
+
+
+def test_a_diagnosis_refresh_shuffles_no_text(clinic, moved):
+    refresh(clinic(), DIAGNOSES)
+    refresh(work := clinic(charge=[charge(), charge(chg_id=56, tpg_id2=2)]), DIAGNOSES)
+    assert values_of(work.store.read(DIAGNOSES.delta), "diag_desc") == ["Pain"]
+    assert not carrying(moved, "diag_desc")
