@@ -243,3 +243,10 @@ def test_a_diagnosis_refresh_shuffles_no_text(clinic, moved):
     refresh(work := clinic(charge=[charge(), charge(chg_id=56, tpg_id2=2)]), DIAGNOSES)
     assert values_of(work.store.read(DIAGNOSES.delta), "diag_desc") == ["Pain"]
     assert not carrying(moved, "diag_desc")
+
+
+def test_linked_charges_are_stored_without_another_shuffle(clinic, moved):
+    refresh(clinic(), CHARGES)
+    refresh(work := clinic(charge=[charge(), charge(chg_id=56)]), CHARGES)
+    assert values_of(work.store.read(CHARGES, [2021]), "chg_id") == [55, 56]
+    assert not carrying(moved, "chg_id", "visit_key")
