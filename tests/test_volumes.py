@@ -24,6 +24,7 @@ from martwright.plans.views import publish_views
 from martwright.quality.grain import repeated_keys
 from martwright.research.model import load_model
 from martwright.research.model_tables import CONDITION_OCCURRENCE
+from martwright.research.records import roll_up
 from martwright.settings import PatientRules
 from martwright.streaming.marts import diagnosis_facts
 from tests.plain_clinic import SEEN, appointment, charge, charting, person, revision
@@ -250,3 +251,11 @@ def test_linked_charges_are_stored_without_another_shuffle(clinic, moved):
     refresh(work := clinic(charge=[charge(), charge(chg_id=56)]), CHARGES)
     assert values_of(work.store.read(CHARGES, [2021]), "chg_id") == [55, 56]
     assert not carrying(moved, "chg_id", "visit_key")
+
+
+def test_a_rollup_shuffles_no_patient_once_per_class(spark):
+    records = frame(spark, "pat_id1 bigint, concept_id bigint", [(7, 1), (7, 1), (7, 2), (8, 2)])
+    pairs = "ancestor_concept_id bigint, descendant_concept_id bigint"
+    counted = roll_up(stage(records), stage(frame(spark, pairs, [(1, 1), (2, 2), (2, 1)])))
+    assert not carrying(moves_in(counted), "class", "pat_id1")
+    assert rows_of(counted) == [(1, 0, 2, 2, 1), (2, 1, 2, 4, 2)]
