@@ -33,10 +33,13 @@ from martwright.llm.ragged import (
     split_words,
     window_hashes,
 )
+from martwright.operators.bitmaps import bitmap_of, sift
 from martwright.operators.frames import stack
 
 _WINDOWS_PER_SHARD = 750_000
 _BYTES_PER_WORD = 5
+# A prime, so that evenly spaced ids use all bits. It bounds the bitmap at 16 MiB.
+_DOCUMENT_BITS = (1 << 27) - 39
 _SPANS = "spans array<struct<start: long, end: long>>"
 _PLACE = [("doc_id", "<i8"), ("start", "<u4")]
 _WORD_AND_GAP = re.compile(rf"{WORD}[\x20\x09-\x0D]*")
@@ -55,7 +58,8 @@ def remove_repeats(docs: DataFrame, length: int = 20, first_length: int = 5) ->
     texts = texts_of(docs)
     candidates = _narrowed(texts, first_length, length)
     later = _search(texts, candidates, length, exact=True, later_only=True)
-    return texts.join(later, "doc_id", "left").mapInArrow(
+    touched, untouched = _split(texts, later)
+    return stack([touched.join(later, "doc_id", "left"), untouched]).mapInArrow(
         _cut_spans, f"doc_id long, text string, {_SPANS}, n_words long, n_removed long"
     )
 
@@ -85,6 +89,16 @@ def _narrowed(texts: DataFrame, first_length: int, length: int) -> DataFrame | N
     return found
 
 
+def _split(texts: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts that may have spans in `found`, and those that cannot and so need no join.
+
+    Both are picked where they lie. Ids that share a bit merely send some more texts to the join.
+    """
+    bit = F.pmod("doc_id", F.lit(_DOCUMENT_BITS))
+    bitmap = bitmap_of(found, bit)
+    return sift(texts, bit, bitmap), sift(texts, bit, bitmap, "left_anti")
+
+
 def _search(
     texts: DataFrame,
     candidates: DataFrame | None,
@@ -105,7 +119,8 @@ def _search(
         windows = total(candidates.select(F.explode("spans").alias("s")), windows_in(F.col("s")))
         if not windows:
             return candidates
-        texts = texts.join(candidates, "doc_id")
+        touched, _ = _split(texts, candidates)
+        texts = touched.join(candidates, "doc_id")
 
     shards = shard_count(texts.sparkSession, windows, _WINDOWS_PER_SHARD)
     level = _Level(length, shards, exact, later_only)

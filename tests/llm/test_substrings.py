@@ -8,8 +8,9 @@ import pytest
 from martwright.llm import queries
 from martwright.llm.blocks import Post
 from martwright.llm.substrings import remove_repeats, repeated_spans
+from martwright.operators.frames import stage
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words_of
-from tests.support import assert_same_result, frame, rows_of
+from tests.support import assert_same_result, frame, rows_carrying, rows_of, shuffled_rows
 
 
 def windows_of(text, length):
@@ -85,6 +86,20 @@ def test_a_rerun_task_sends_the_same_blocks_in_whatever_order_its_rows_arrive(
     assert first_attempt == second_attempt
 
 
+def test_texts_without_repeats_are_not_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    texts = {n: prose(30, n % 18) for n in range(20)}
+    result = remove_repeats(stage(documents(spark, texts)))
+    assert rows_carrying(shuffled_rows(result), "text") == 2
+    assert_cut_as_by_a_scan(result, texts, 20)
+
+
+def test_documents_that_share_a_bit_keep_their_own_spans(spark, monkeypatch):
+    monkeypatch.setattr("martwright.llm.substrings._DOCUMENT_BITS", 3)
+    texts = {n: prose(30, n % 11) for n in range(-6, 6)}
+    assert_cut_as_by_a_scan(remove_repeats(documents(spark, texts)), texts, 20)
+
+
 def test_odd_and_missing_documents(spark, odd_docs, no_docs):
     result = remove_repeats(odd_docs)
     assert_cut_as_by_a_scan(result, ODD_TEXTS, 20)

@@ -89,3 +89,26 @@ def assert_same_result(result: DataFrame, expected: duckdb.DuckDBPyRelation) ->
     assert len(found) == len(wanted)
     for row, wanted_row in zip(found, wanted):
         assert all(map(same, row, wanted_row)), f"{row} != {wanted_row}"
+
+
+def shuffled_rows(rows: DataFrame) -> list[tuple[set[str], int]]:
+    """Run a query, and give the columns and the number of rows of each shuffle that it took."""
+    rows.collect()
+    nodes, shuffles = [rows._jdf.queryExecution().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        if (name := node.nodeName()) == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif name == "Exchange":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            shuffles.append((set(node.schema().fieldNames()), written))
+        children = node.children()
+        nodes += [children.apply(index) for index in range(children.size())]
+    return shuffles
+
+
+def rows_carrying(shuffles: list[tuple[set[str], int]], *columns: str) -> int:
+    """How many of some `shuffled_rows` had all these columns."""
+    return sum(count for names, count in shuffles if names.issuperset(columns))
