@@ -49,8 +49,8 @@ def follow_charges(work: Workspace, streams: Sources) -> DataStreamWriter:
         # A charge that is sent again is a copy, so it can only be stored under its own year.
         dated = batch.withColumnRenamed("proc_dttm", "appt_date")
         stored = cut_down_to(work.store.read_around(CHARGES, dated), batch, "chg_id")
-        with _with_patients_of(work, batch).around_charges(batch) as near:
-            append_charges(work, changes, near.billable_links(batch, stored))
+        with _with_patients_of(work, batch).new_links(batch, stored) as links:
+            append_charges(work, changes, links)
 
     return apply_batches(streams.charge, work.store, CHARGES.name, merge)
 

@@ -18,6 +18,7 @@ from martwright.marts.visits import VISITS
 from martwright.operators import differences, incremental, neighbours
 from martwright.operators.bitmaps import bitmap_of, sift
 from martwright.operators.frames import stage
+from martwright.operators.joins import never_broadcast
 from martwright.operators.sequences import numbered
 from martwright.plans.refresh import refresh, refresh_all
 from martwright.plans.views import publish_views
@@ -26,9 +27,10 @@ from martwright.research.model import load_model
 from martwright.research.model_tables import CONDITION_OCCURRENCE
 from martwright.research.records import roll_up
 from martwright.settings import PatientRules
-from martwright.streaming.marts import diagnosis_facts
+from martwright.streaming.marts import diagnosis_facts, follow_charges
+from martwright.streaming.runner import arrivals
 from tests.plain_clinic import SEEN, appointment, charge, charting, person, revision
-from tests.support import frame, plan_of, rows_of, values_of
+from tests.support import frame, plan_of, rows_carrying, rows_of, shuffled_rows, values_of
 
 
 def moves_in(rows):
@@ -57,6 +59,23 @@ def moved(monkeypatch):
     return moves
 
 
+@pytest.fixture
+def shuffled(monkeypatch):
+    """The `shuffled_rows` of all that is staged or stored during the test."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        shuffles.extend(shuffled_rows(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return shuffles
+
+
+def as_if_large(work, *tables):
+    return work.narrowed(**{name: never_broadcast(work.sources.table(name)) for name in tables})
+
+
 def carrying(moves, *columns):
     return sum(move.issuperset(columns) for move in moves)
 
@@ -259,3 +278,24 @@ def test_a_rollup_shuffles_no_patient_once_per_class(spark):
     counted = roll_up(stage(records), stage(frame(spark, pairs, [(1, 1), (2, 2), (2, 1)])))
     assert not carrying(moves_in(counted), "class", "pat_id1")
     assert rows_of(counted) == [(1, 0, 2, 2, 1), (2, 1, 2, 4, 2)]
+
+
+def test_a_streamed_charge_is_shuffled_once_unless_it_has_copies(spark, clinic, shuffled, tmp_path):
+    refresh(work := clinic(charge=[charge(chg_id=n) for n in (1, 2, 3, 4, 4)]), VISITS)
+    work.sources.charge.write.parquet(str(tmp_path / "landing" / "charge"))
+    large = as_if_large(work, "schedule_rev").narrowed(visits=never_broadcast(work.visits))
+    follow_charges(large, arrivals(spark, str(tmp_path / "landing"))).start().awaitTermination()
+    assert rows_of(work.charges, "chg_id", "visit_key") == [(n, "20210304-7") for n in (1, 2, 3, 4)]
+    assert rows_carrying(shuffled, "chg_id", "modifier1") <= 4
+    assert rows_carrying(shuffled, "chg_id", "max") == 1
+
+
+def test_stored_ids_are_left_out_without_a_shuffle(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    candidates, stored = (
+        stage(frame(spark, "id bigint", [(number,) for number in numbers]))
+        for numbers in ([None, -1, 0, 5, 4000], [None, 0, 5, 5, 9000])
+    )
+    unseen = incremental.unseen_keys(candidates, stored, "id")
+    assert not carrying(moves_in(unseen), "id")
+    assert values_of(unseen, "id") == [None, -1, 4000]
