@@ -52,24 +52,17 @@ def _rebuild_codes(work: Workspace, changes: Changes) -> None:
     changes.replace(CODES, work.derive(CODES))
 
 
-def _add_slips(work: Workspace, changes: Changes, slips: DataFrame) -> None:
-    rows = work.stamp(work.visit_rows(slips, arranged=True))
-    changes.append(VISITS, rows, as_delta=True, arranged=True)
-
-
 def append_visits(work: Workspace, changes: Changes, slips: DataFrame, stored: DataFrame) -> None:
     """Add to the mart and its delta the rows of those slips that are not `stored`."""
     new = unseen_keys(slips.select("sch_set_id").distinct(), stored, "sch_set_id")
     with staged(new) as new, work.around_slips(new) as near:
-        _add_slips(near, changes, new)
+        rows = near.stamp(near.visit_rows(arranged=True))
+        changes.append(VISITS, rows, as_delta=True, arranged=True)
 
 
 def _extend_visits(work: Workspace, changes: Changes) -> None:
     slips = work.qualifying(work.sources.vw_schedule)
-    if work.store.holds(VISITS):
-        append_visits(work, changes, slips, work.visits)
-    else:
-        _add_slips(work, changes, slips)
+    append_visits(work, changes, slips, work.store.read(VISITS))
 
 
 def append_charges(work: Workspace, changes: Changes, links: DataFrame) -> None:
@@ -134,7 +127,8 @@ def append_doses(
 def _extend_drugs(work: Workspace, changes: Changes) -> None:
     stored, chartings = work.store.read(DRUGS), work.sources.pharm_adm
     if not work.store.holds(DRUGS):
-        changes.append(DRUGS, work.stamp(work.drug_rows(chartings, arranged=True)), arranged=True)
+        doses = work.around_chartings(work.given(chartings)).drug_rows(chartings, arranged=True)
+        changes.append(DRUGS, work.stamp(doses), arranged=True)
     elif work.site.drugs.accept_late_doses:
         append_doses(work, changes, chartings, stored)
     else:

@@ -299,3 +299,23 @@ def test_stored_ids_are_left_out_without_a_shuffle(spark, configure):
     unseen = incremental.unseen_keys(candidates, stored, "id")
     assert not carrying(moves_in(unseen), "id")
     assert values_of(unseen, "id") == [None, -1, 4000]
+
+
+def test_a_first_load_shuffles_only_the_appointments_of_visits(clinic, shuffled):
+    work = clinic(
+        schedule_rev=[revision(sch_id=n, sch_set_id=n) for n in (1, 2, 3)],
+        vw_schedule=[appointment(), *(appointment(sch_id=n, status=None) for n in (2, 3))],
+    )
+    refresh(as_if_large(work, "schedule_rev", "vw_schedule"), VISITS)
+    assert rows_of(work.visits, "sch_set_id", "duration_hrmin") == [(1, "00:30")]
+    assert rows_carrying(shuffled, "sch_id", "max") == 1
+    assert not rows_carrying(shuffled, "facility_name")
+
+
+def test_appointments_that_differ_only_in_an_invalid_duration_are_one_visit(clinic):
+    work = clinic(
+        schedule_rev=[revision(sch_id=n) for n in (1, 2)],
+        vw_schedule=[appointment(duration_time=-5), appointment(sch_id=2, duration_time=None)],
+    )
+    refresh(work, VISITS)
+    assert rows_of(work.visits, "sch_set_id", "duration_hrmin") == [(10, None)]
