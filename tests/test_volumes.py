@@ -12,7 +12,7 @@ from martwright.maintenance.corrections import backfill_year, merge_charge_corre
 from martwright.maintenance.deliveries import Outbox, catch_up, deliver
 from martwright.maintenance.purge import purge
 from martwright.marts.charges import CHARGES
-from martwright.marts.diagnoses import DIAGNOSES
+from martwright.marts.diagnoses import DIAGNOSES, coded_diagnoses
 from martwright.marts.drugs import DRUGS
 from martwright.marts.visits import VISITS
 from martwright.operators import differences, incremental, neighbours
@@ -319,3 +319,11 @@ def test_appointments_that_differ_only_in_an_invalid_duration_are_one_visit(clin
     )
     refresh(work, VISITS)
     assert rows_of(work.visits, "sch_set_id", "duration_hrmin") == [(10, None)]
+
+
+def test_the_diagnoses_of_a_visit_are_shuffled_as_one_row(clinic):
+    charges = [charge(tpg_id2=2), charge(chg_id=56, tpg_id3=2, tpg_id4=3)]
+    refresh(work := clinic(charge=charges), CHARGES)
+    coded = coded_diagnoses(stage(work.charges.coalesce(1)))
+    assert rows_carrying(shuffled_rows(coded), "visit_key") == 1
+    assert values_of(coded, "tpg_id") == [1, 2, 3]
