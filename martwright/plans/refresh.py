@@ -17,8 +17,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.rules import present
 from martwright.functions.times import moment
-from martwright.marts.charges import CHARGES, finalized_charges
+from martwright.marts.charges import CHARGES
 from martwright.marts.codes import CODES
 from martwright.marts.diagnoses import (
     DIAGNOSES,
@@ -71,14 +72,12 @@ def append_charges(work: Workspace, changes: Changes, links: DataFrame) -> None:
 
 
 def _extend_charges(work: Workspace, changes: Changes) -> None:
-    charge = work.sources.charge
-    if not work.store.holds(CHARGES):
-        append_charges(work, changes, work.billable_links(charge))
-        return
-    new = work.billable(charge, work.store.read(CHARGES)).select("chg_id", "sch_id")
-    with staged(new) as new, work.around_charges(new) as near:
-        rows = finalized_charges(cut_down_to(charge, new, "chg_id"), work.site.history_floor)
-        append_charges(work, changes, near.linked(rows))
+    charge, stored = work.sources.charge, None
+    if work.store.holds(CHARGES):
+        # A charge without an id would look new to every run.
+        charge, stored = charge.where(present("chg_id")), work.store.read(CHARGES)
+    with work.new_links(charge, stored) as links:
+        append_charges(work, changes, links)
 
 
 def append_diagnoses(work: Workspace, changes: Changes, links: DataFrame) -> None:

@@ -327,3 +327,18 @@ def test_the_diagnoses_of_a_visit_are_shuffled_as_one_row(clinic):
     coded = coded_diagnoses(stage(work.charges.coalesce(1)))
     assert rows_carrying(shuffled_rows(coded), "visit_key") == 1
     assert values_of(coded, "tpg_id") == [1, 2, 3]
+
+
+def test_a_refresh_groups_only_the_charges_that_have_copies(clinic, shuffled):
+    first = [charge(chg_id=n) for n in (1, 2, 3, 3)]
+    for charges in (first, first + [charge(chg_id=n) for n in (4, 5, 6, 6)]):
+        refresh(work := clinic(charge=charges), CHARGES)
+    stamped = work.charges.selectExpr("chg_id", "day(run_date)")
+    assert rows_of(stamped) == [(1, 1), (2, 1), (3, 1), (4, 2), (5, 2), (6, 2)]
+    assert rows_carrying(shuffled, "chg_id", "max") == 2
+
+
+def test_a_charge_without_an_id_is_stored_once(clinic):
+    for _ in range(2):
+        refresh(work := clinic(charge=[charge(), charge(chg_id=None)]), CHARGES)
+    assert values_of(work.charges, "chg_id") == [None, 55]
